@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from requestlake.plans.lake import Lake
 from requestlake.schema import RECORD_SCHEMA
-from requestlake.sources.landing import extract_name
-from requestlake.sources.paged import Extract, PagedSource, as_pages
+from requestlake.sources.paged import Extract, PagedSource, TableSource
 from requestlake.storage.location import Location
 from requestlake.storage.tables import Table
 
@@ -38,10 +37,9 @@ def land_extract(lake: Lake, source: PagedSource, extract: Extract) -> DataFrame
     return lake.landing.read_extract(landed[0])
 
 
-def land_json(lake: Lake, records: DataFrame, kind: str, day: date) -> Location | None:
-    """Land records that came from somewhere other than a paged source. None if there are none."""
-    landed = lake.landing.land_pages(as_pages(records, extract_name(kind, day)))
-    return landed[0] if landed else None
+def land_json(lake: Lake, records: DataFrame, kind: str, day: date) -> DataFrame:
+    """Land all of `records` as the extract of a kind and day, and return them as read back."""
+    return land_extract(lake, TableSource(records), Extract.everything(kind, day))
 
 
 def _land(lake: Lake, source: PagedSource, extracts: Sequence[Extract]) -> list[Location]:

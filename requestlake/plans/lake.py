@@ -33,3 +33,8 @@ class Lake:
     def stream(self, name: str) -> Layer:
         """The tables and checkpoint of one streaming job."""
         return Layer(self.root / "streams" / name)
+
+    def layers(self) -> list[Layer]:
+        """The layers whose tables get replaced again and again."""
+        streams = map(Layer, (self.root / "streams").children("*"))
+        return [self.bronze, self.silver, self.gold, self.rejects, *streams]

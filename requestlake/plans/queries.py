@@ -39,8 +39,7 @@ def extract_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of bronze, exported as a backfill extract for another deployment and read back."""
     lake = snapshot.empty_lake(spark)
-    extract.land_json(lake, dataset.bronze(spark, data_dir), BACKFILL, LAST_LOADED)
-    return lake.landing.read_json(BACKFILL).drop("file_path")
+    return extract.land_json(lake, dataset.bronze(spark, data_dir), BACKFILL, LAST_LOADED)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

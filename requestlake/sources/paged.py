@@ -25,11 +25,16 @@ PAGE_COLUMNS = "extract string, body string"
 
 @dataclass(frozen=True)
 class Extract:
-    """The records with one of `time_fields` in `period`, to be landed under `name`."""
+    """The records to land under `name`: those with one of `time_fields` in `period`, or else all."""
 
     name: str
-    period: Period
-    time_fields: tuple[str, ...]
+    period: Period | None = None
+    time_fields: tuple[str, ...] = ()
+
+    @classmethod
+    def everything(cls, kind: str, day: date) -> Self:
+        """All records, even those without a readable time."""
+        return cls(extract_name(kind, day))
 
     @classmethod
     def daily(cls, day: date) -> Self:
@@ -58,40 +63,36 @@ class TableSource:
     records: DataFrame
     page_size: int = PAGE_SIZE
 
+    def __post_init__(self) -> None:
+        if self.page_size < 1:
+            raise ValueError("page_size must be at least 1")
+
     def pages(self, extracts: Sequence[Extract]) -> DataFrame:
         """Serve any number of extracts from one filtered scan, without a shuffle."""
         fields = sorted({name for extract in extracts for name in extract.time_fields})
-        candidates = during(self.records, _span(extracts), fields).select(
+        periods = [extract.period for extract in extracts]
+        records = self.records if None in periods else during(self.records, _span(periods), fields)
+        timed = records.select(
             F.to_json(F.struct("*")).alias("record"),
             *(parse_timestamp(name).alias(name) for name in fields),
         )
         names = F.array(*(F.when(_wanted_by(extract), extract.name) for extract in extracts))
-        wanted = candidates.select(F.explode(names).alias("extract"), "record")
-        return _into_pages(wanted.where("extract IS NOT NULL"), self.page_size)
-
+        labelled = timed.select(F.explode(names).alias("extract"), "record")
+        fill_pages = partial(_fill_pages, page_size=self.page_size)
+        return labelled.where("extract IS NOT NULL").mapInArrow(fill_pages, PAGE_COLUMNS)
 
-def as_pages(records: DataFrame, name: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """All of `records`, as the pages of one extract."""
-    labelled = records.select(F.lit(name).alias("extract"), F.to_json(F.struct("*")).alias("record"))
-    return _into_pages(labelled, page_size)
 
-
-def _span(extracts: Sequence[Extract]) -> Period:
-    ends = [extract.period.end for extract in extracts]
-    start = min(extract.period.start for extract in extracts)
-    return Period(start, None if None in ends else max(ends))
+def _span(periods: Sequence[Period]) -> Period:
+    ends = [period.end for period in periods]
+    return Period(min(period.start for period in periods), None if None in ends else max(ends))
 
 
 def _wanted_by(extract: Extract) -> Column:
+    if extract.period is None:
+        return F.lit(True)
     return reduce(or_, (extract.period.holds(F.col(name)) for name in extract.time_fields))
 
 
-def _into_pages(labelled: DataFrame, page_size: int) -> DataFrame:
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
-    return labelled.mapInArrow(partial(_fill_pages, page_size=page_size), PAGE_COLUMNS)
-
-
 def _fill_pages(batches: Iterable[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     """Join JSON records into arrays, holding no more than one unfinished page per extract."""
     waiting: dict[str, list[str]] = defaultdict(list)

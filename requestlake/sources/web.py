@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.errors import PageError
+from requestlake.functions.dates import Period
 from requestlake.sources.paged import PAGE_COLUMNS, PAGE_SIZE, Extract
 
 # The source's own id of a row. Unlike the request number it is never null or repeated.
@@ -69,8 +70,10 @@ class HttpClient:
             return Answer(refusal.code, "", float(wait) if wait.isdecimal() else 0)
 
     def address_of(self, request: PageRequest) -> str:
-        extract = request.extract
-        conditions = [" OR ".join(_in_period(name, extract) for name in extract.time_fields)]
+        extract, conditions = request.extract, []
+        if extract.period is not None:
+            tests = (_in_period(name, extract.period) for name in extract.time_fields)
+            conditions.append(" OR ".join(tests))
         if request.after is not None:
             conditions.append(f"{ROW_ID} > {_quoted(request.after)}")
         if request.through is not None:
@@ -82,7 +85,7 @@ class HttpClient:
             "$limit": request.limit,
             "$offset": request.offset,
         }
-        return f"{self.url}?{urlencode(query)}"
+        return f"{self.url}?{urlencode({name: value for name, value in query.items() if value})}"
 
 
 @dataclass(frozen=True)
@@ -192,8 +195,8 @@ def _refuse_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
 
-def _in_period(name: str, extract: Extract) -> str:
-    bounds = {">=": extract.period.start, "<": extract.period.end}
+def _in_period(name: str, period: Period) -> str:
+    bounds = {">=": period.start, "<": period.end}
     return " AND ".join(
         f"{name} {test} {_quoted(bound.isoformat(timespec='milliseconds'))}"
         for test, bound in bounds.items()

@@ -96,7 +96,7 @@ class Layer:
 
     def stage(self, name: str, df: DataFrame) -> Table:
         """Write rows where they can be inspected, without making them live."""
-        path = (self.folder / name / uuid4().hex).path
+        path = (self.folder / "data" / f"{name}-{uuid4().hex}").path
         df.write.parquet(path)
         return Table(self.spark, df.schema, (path,))
 
@@ -133,3 +133,12 @@ class Layer:
         """Publish a table with the schema of `df` and no rows, unless the table exists."""
         if name not in self.current().tables:
             self.publish({name: Table(self.spark, df.schema)})
+
+    def unused_folders(self) -> list[Location]:
+        """The data folders that the current release has no use for, for a retention job to expire.
+
+        Readers of earlier releases and writes in progress may still need the recent ones.
+        """
+        paths = {path for table in self.current().tables.values() for path in table.paths}
+        in_use = {name for path in paths for name in path.split("/")[-2:]}
+        return [folder for folder in (self.folder / "data").children("*") if folder.name not in in_use]
