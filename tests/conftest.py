@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "10000",
             # A zone with daylight saving exposes any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         }

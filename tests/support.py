@@ -90,4 +90,5 @@ def waiting(lake: Lake) -> list[str]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan that the DataFrame ran with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
