@@ -16,6 +16,7 @@ _MODULES = (
     "models.queries",
     "streaming.queries",
     "operators.queries",
+    "storage.queries",
     "functions.queries",
 )
 

@@ -1,4 +1,4 @@
-"""Run a job on a lake, or a query on a data folder. A job that fails ends with a non-zero status."""
+"""Run a job on a lake, or a query on a data folder. A failure gives a non-zero exit status."""
 
 import argparse
 import logging

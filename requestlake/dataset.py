@@ -33,7 +33,7 @@ def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver(spark: SparkSession, data_dir: str, through: str = "legacy_record") -> DataFrame:
-    """Current requests, cleaned from the raw table on the fly, without the fields after `through`."""
+    """Current requests, cleaned from bronze on the fly, without the fields after `through`."""
     return current_requests(bronze(spark, data_dir).select(*fields_through(through)))
 
 

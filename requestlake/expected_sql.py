@@ -24,7 +24,8 @@ def _time(column: str) -> str:
 def _number(column: str) -> str:
     spelling = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     value = f"try_cast(trim({column}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({column}, '{spelling}') AND isfinite({value}) THEN {value} END"
+    is_readable = f"regexp_full_match({column}, '{spelling}') AND isfinite({value})"
+    return f"CASE WHEN {is_readable} THEN {value} END"
 
 
 def _json_field(name: str) -> str:
@@ -58,7 +59,8 @@ _FRAGMENTS = {
     "body_records": """
         CASE WHEN NOT coalesce(json_valid(body), false) THEN NULL
              WHEN json_type(body) != 'ARRAY' THEN NULL
-             WHEN list_has_all(['OBJECT'], json_type(body, '$$[*]')) THEN json_extract(body, '$$[*]')
+             WHEN NOT list_has_all(['OBJECT'], json_type(body, '$$[*]')) THEN NULL
+             ELSE json_extract(body, '$$[*]')
         END
     """,
     "record_fields": ", ".join(map(_json_field, RECORD_FIELDS)),

@@ -134,9 +134,8 @@ def _corrections(spellings: DataFrame) -> DataFrame:
         .agg(F.sum("request_count").alias("requests"), F.max("point").alias("point"))
     )
     streets = materialize(count_by(houses, "name", name="houses"))
-    houses = materialize(
-        spread_join(houses, streets, ["name"], "inner").select("*", "point.latitude", "point.longitude")
-    )
+    attested = spread_join(houses, streets, ["name"], "inner")
+    houses = materialize(attested.select("*", "point.latitude", "point.longitude").drop("point"))
     shortened = houses.withColumn(
         "shortened",
         F.expr(

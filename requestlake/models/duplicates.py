@@ -30,10 +30,9 @@ def predict_duplicate_flag(silver: DataFrame, since: date) -> DataFrame:
     The evidence is the latest earlier request of the same type close by: whether there is one, how
     long ago and how far away. All of it is known at the moment a request comes in.
     """
+    evidence = ("created_date", "latitude", "longitude", "is_missing_location")
     requests = materialize(
-        silver.withColumn("sr_type", fold_text("sr_type")).select(
-            KEY, "sr_type", "created_date", "latitude", "longitude", "is_missing_location", "duplicate"
-        )
+        silver.select(KEY, fold_text("sr_type").alias("sr_type"), *evidence, "duplicate")
     )
     neighbours = previous_nearby(requests, _RADIUS_M, _LOOK_BACK_HOURS)
     features = materialize(

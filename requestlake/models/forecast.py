@@ -42,10 +42,10 @@ def forecast_daily_volume(silver: DataFrame, start: date, days: int = 14) -> Dat
 
 
 def _daily_counts(silver: DataFrame, start: date, days: int) -> DataFrame:
-    """Requests per department and `day` from `start`, zeros included, since the department's first."""
+    """Requests per department and `day` from `start`, with zeros since the department's first."""
     day = days_between("created_date", F.lit(start)).alias("day")
-    counts = count_by(require_fields(silver, ["owner_department"]), "owner_department", day, name="n")
-    counts = materialize(counts)
+    owned = require_fields(silver, ["owner_department"])
+    counts = materialize(count_by(owned, "owner_department", day, name="n"))
     known = counts.where("day < 0").groupBy("owner_department").agg(F.min("day").alias("first_day"))
     calendar = known.selectExpr(
         "owner_department",
@@ -67,9 +67,11 @@ def _weekly_rhythm(history: DataFrame) -> DataFrame:
     weekdays = history.groupBy("owner_department", "weekday").agg(
         F.sum("n").alias("seen"), F.count("*").alias("days")
     )
-    of_department, of_weekday = Window.partitionBy("owner_department"), Window.partitionBy("weekday")
+    of_department = Window.partitionBy("owner_department")
+    of_weekday = Window.partitionBy("weekday")
     daily_mean = F.sum("seen").over(of_department) / F.sum("days").over(of_department)
     weekdays = weekdays.withColumn("even", F.col("days") * daily_mean)
     citywide = (F.sum("seen").over(of_weekday) + 1) / (F.sum("even").over(of_weekday) + 1)
-    factor = (F.col("seen") + citywide * _OWN_RHYTHM_REQUESTS) / (F.col("even") + _OWN_RHYTHM_REQUESTS)
+    prior = _OWN_RHYTHM_REQUESTS
+    factor = (F.col("seen") + citywide * prior) / (F.col("even") + prior)
     return weekdays.select("owner_department", "weekday", factor.alias("factor"))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.functions.dates import day_of
@@ -61,8 +61,12 @@ def _landmarks(examples: DataFrame) -> DataFrame:
 
 
 def _cells_around(points: DataFrame) -> DataFrame:
+    def two_nearest(coordinate: str) -> Column:
+        position = F.col(coordinate) * F.col("scale")
+        return F.explode(F.array(F.floor(position - 0.5), F.floor(position + 0.5)))
+
     return (
         points.withColumn("scale", F.explode(F.lit(_SCALES)))
-        .withColumn("row", F.expr("explode(array(floor(y * scale - 0.5), floor(y * scale + 0.5)))"))
-        .withColumn("column", F.expr("explode(array(floor(x * scale - 0.5), floor(x * scale + 0.5)))"))
+        .withColumn("row", two_nearest("y"))
+        .withColumn("column", two_nearest("x"))
     )

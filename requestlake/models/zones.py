@@ -39,9 +39,11 @@ def _k_means(points: DataFrame, zones: int, seed: int) -> list[Point]:
     if not extent or zones == 1:
         return [(south, west)]
     step = extent / _GRID_SIDE
-    cells = points.groupBy(
-        F.floor((F.col("latitude") - south) / step), F.floor((F.col("longitude") - west) / step)
-    ).agg(F.array(F.avg("latitude"), F.avg("longitude")).alias("mean"), F.count("*").alias("weight"))
+    row = F.floor((F.col("latitude") - south) / step)
+    column = F.floor((F.col("longitude") - west) / step)
+    cells = points.groupBy(row, column).agg(
+        F.array(F.avg("latitude"), F.avg("longitude")).alias("mean"), F.count("*").alias("weight")
+    )
     training = materialize(cells.select("mean", "weight")).withColumn(
         "features", array_to_vector("mean")
     )

@@ -18,18 +18,16 @@ def chain_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     distance covered: a chain of a million links takes twenty passes. Every pass settles part of
     each chain that ends, so the nodes left after a pass that settles none must lead into loops.
     """
-    latest = materialize(_first_links(nodes, key, parent))
-    settled = latest.where("outcome IS NOT NULL")
-    unsettled = latest.where("outcome IS NULL")
-    previous_count, count = None, unsettled.count()
-    while count not in (0, previous_count):
-        latest = materialize(_jump(unsettled, settled.union(unsettled)))
-        settled = settled.union(latest.where("outcome IS NOT NULL"))
-        unsettled = latest.where("outcome IS NULL")
-        previous_count, count = count, unsettled.count()
-    looping = unsettled.selectExpr("node", "NULL AS root", "NULL AS depth", "'cycle' AS outcome")
-    return settled.union(looping).select(
-        F.col("node").alias(key), "root", F.col("depth").cast("int"), "outcome"
+    traces = materialize(_first_links(nodes, key, parent))
+    previously_unsettled = None
+    while (unsettled := traces.where("outcome IS NULL").count()) not in (0, previously_unsettled):
+        previously_unsettled = unsettled
+        traces = materialize(_jump(traces))
+    return traces.selectExpr(
+        f"node AS {key}",
+        "if(outcome IS NULL, NULL, root) AS root",
+        "int(if(outcome IS NULL, NULL, depth)) AS depth",
+        "coalesce(outcome, 'cycle') AS outcome",
     )
 
 
@@ -45,10 +43,9 @@ def _first_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(unsettled: DataFrame, everyone: DataFrame) -> DataFrame:
-    ancestors = everyone.select(
-        F.col("node").alias("root"), F.struct("root", "depth", "outcome").alias("onward")
-    )
-    return spread_join(unsettled, ancestors, ["root"], "inner").selectExpr(
+def _jump(traces: DataFrame) -> DataFrame:
+    ancestors = traces.selectExpr("node AS root", "struct(root, depth, outcome) AS onward")
+    moved = spread_join(traces.where("outcome IS NULL"), ancestors, ["root"], "inner").selectExpr(
         "node", "onward.root", "depth + onward.depth AS depth", "onward.outcome"
     )
+    return traces.where("outcome IS NOT NULL").union(moved).hint("rebalance")

@@ -16,22 +16,11 @@ from requestlake.schema import CHANGE_FIELDS, UNKNOWN, VERSION
 BACKFILL_DAYS = 90
 
 
-def falls_in(df: DataFrame, column: str, period: Period) -> Column:
-    """Whether a time column of `df` lies in `period`; null or false if it can't be read."""
-    value = F.col(column)
-    if not isinstance(df.schema[column].dataType, StringType):
-        return period.holds(value)
-    # Readable text starts with its date or with a space. Testing that first gives Parquet a filter
-    # that it can skip row groups by, and spares most rows the parsing.
-    near = value >= period.start.date().isoformat()
-    if period.end is not None:
-        near &= value < (period.end.date() + timedelta(days=1)).isoformat()
-    return (near | value.startswith(" ")) & period.holds(parse_timestamp(value))
-
-
 def during(df: DataFrame, period: Period, columns: Sequence[str] = CHANGE_FIELDS) -> DataFrame:
     """Rows with at least one of the time `columns` in `period`."""
-    return df.where(reduce(or_, (falls_in(df, column, period) for column in columns)))
+    if all(_is_text(df, column) for column in columns):
+        df = df.where(reduce(or_, (_text_may_be_in(period, column) for column in columns)))
+    return df.where(reduce(or_, (period.holds(_time(df, column)) for column in columns)))
 
 
 def trailing_window(
@@ -56,7 +45,8 @@ def updated_on(
 ) -> DataFrame:
     """The rows that `changed_on` keeps and `created_on` doesn't."""
     period = Period.of_days(day)
-    return during(df, period, [modified]).where(~falls_in(df, created, period).eqNullSafe(True))
+    is_new = period.holds(_time(df, created)).eqNullSafe(True)
+    return during(df, period, [modified]).where(~is_new)
 
 
 def require_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,3 +57,23 @@ def require_fields(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def exclude_sentinel(df: DataFrame, column: str, sentinel: str = UNKNOWN) -> DataFrame:
     """Rows in which `column` is really known: neither null nor the value that stands for it."""
     return df.where(F.col(column) != sentinel)
+
+
+def _is_text(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, StringType)
+
+
+def _time(df: DataFrame, column: str) -> Column:
+    return parse_timestamp(column) if _is_text(df, column) else F.col(column)
+
+
+def _text_may_be_in(period: Period, column: str) -> Column:
+    """A rough test that Parquet can skip row groups by, and that spares most rows the parsing.
+
+    It misses nothing, since a readable time starts either with its date or with a space.
+    """
+    text = F.col(column)
+    near = text >= period.start.date().isoformat()
+    if period.end is not None:
+        near &= text < (period.end.date() + timedelta(days=1)).isoformat()
+    return near | text.startswith(" ")

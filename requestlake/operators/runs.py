@@ -1,4 +1,4 @@
-"""Collapsing timelines into runs and sessions, without ever sorting a whole timeline in one task."""
+"""Collapsing timelines into runs and sessions, without sorting a whole timeline in one task."""
 
 from collections.abc import Sequence
 

@@ -50,4 +50,9 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark puts the size of `df` within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(df) <= limit
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of `df`. For stored rows it is the size of the files."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -19,7 +19,6 @@ from requestlake.schema import KEY, RECORD_FIELDS, RECORD_SCHEMA, VERSION
 from requestlake.session import small_frame
 from requestlake.sources.landing import delivered_records
 from requestlake.sources.paged import Extract, PagedSource
-from requestlake.storage.scratch import materialize
 from requestlake.storage.tables import Layer, Table
 
 log = logging.getLogger(__name__)
@@ -41,13 +40,18 @@ def backfill(
     telling which row is meant: the merge raises `AmbiguousMatchError` and changes nothing. With
     `hold_back_ambiguous`, such rows go to a table of `lake.rejects` and the rest are merged.
     """
-    records = materialize(land_extract(lake, source, Extract.backfill(as_of, days)))
+    landed = lake.bronze.stage(REQUESTS, land_extract(lake, source, Extract.backfill(as_of, days)))
+    records = landed.read()
     lake.bronze.create_empty_like(REQUESTS, records)
     touched, untouched = lake.bronze.table(REQUESTS).split(records, KEY)
     if hold_back_ambiguous:
         records, ambiguous = split_ambiguous(touched.read(), records)
         lake.rejects.replace_table(HELD_BACK, ambiguous)
-    merged = untouched + lake.bronze.stage(REQUESTS, upsert(touched.read(), records))
+    if touched.paths:
+        merged = untouched + lake.bronze.stage(REQUESTS, upsert(touched.read(), records))
+    else:
+        # No key matches, so every record is an insert and needn't be written again.
+        merged = untouched + landed
     lake.bronze.publish({REQUESTS: merged})
     size = merged.read().count()
     log.info("bronze has %d rows after the backfill", size)
@@ -76,22 +80,23 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
     """
     if lake.bronze.current().notes.get("files_to_archive"):
         raise RuntimeError("the files of the last load must be archived before the next merge")
-    load_id = load_id or uuid4().hex
     deliveries = lake.bronze.stage(LAST_DELIVERIES, lake.landing.deliveries())
     batch = delivered_records(deliveries.read())
     profile = _profile_and_warn(batch)
-    tables = {LAST_DELIVERIES: deliveries}
     try:
         require_nonempty(profile)
+        merged = _stage_merge(lake, batch)
     except EmptyBatchError:
         if not allow_empty:
             lake.landing.file_away(deliveries.read().where("NOT sound"), uuid4().hex)
             lake.landing.quarantine_zero_byte_files()
             raise
-    else:
-        tables[REQUESTS] = _stage_merge(lake, batch)
+        merged = lake.bronze.table(REQUESTS, if_missing=RECORD_SCHEMA)
     lake.bronze.publish(
-        tables, load_id=load_id, files_to_archive=True, profile=profile.first().asDict()
+        {REQUESTS: merged, LAST_DELIVERIES: deliveries},
+        load_id=load_id or uuid4().hex,
+        files_to_archive=True,
+        profile=profile.first().asDict(),
     )
 
 
@@ -106,7 +111,7 @@ def archive_loaded_files(lake: Lake, layer: Layer) -> bool:
 
 
 def catch_up(lake: Lake, source: PagedSource, last_loaded: date, as_of: datetime) -> None:
-    """After an outage, extract each day after `last_loaded` up to yesterday and load them at once."""
+    """After an outage, extract each day after `last_loaded` up to yesterday, and load them all."""
     extract_days(lake, source, last_loaded + timedelta(days=1), previous_day(as_of))
     load_bronze(lake, allow_empty=True)
 

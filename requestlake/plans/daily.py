@@ -60,7 +60,7 @@ def run_daily(
     """Process the day before `as_of`. A failure stops the later steps and raises `StepFailedError`.
 
     Each step's outcome goes into the day's journal. Calling this again for the same day keeps the
-    steps that are done and carries on after them, so nothing is extracted, merged or reported twice.
+    steps that are done and carries on from there: nothing is extracted, merged or reported twice.
     """
     day = previous_day(as_of)
     journal = Journal(lake, day)

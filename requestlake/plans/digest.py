@@ -2,6 +2,7 @@
 
 from datetime import date
 from html import escape
+from operator import attrgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row
@@ -39,10 +40,10 @@ def _render(digest: list[Row]) -> str:
         f"<title>Service requests: {day}</title>",
         f'<h1>Service requests on <time datetime="{day}">{long_day}</time></h1>',
     ]
-    headlines = sorted((row for row in digest if row.rank is None), key=lambda row: row.section)
+    headlines = sorted((row for row in digest if row.rank is None), key=attrgetter("section"))
     lines += [f"<p>{row.label}: <strong>{row.value_text}</strong></p>" for row in headlines]
     for section, heading in _RANKINGS.items():
-        ranking = sorted((row for row in digest if row.section == section), key=lambda row: row.rank)
+        ranking = sorted((row for row in digest if row.section == section), key=attrgetter("rank"))
         lines += [f"<h2>{heading}</h2>", "<ol>", *map(_list_item, ranking), "</ol>"]
     return "\n".join([*lines, "</html>", ""])
 

@@ -71,24 +71,15 @@ def refresh_silver(lake: Lake, batch: DataFrame) -> DataFrame:
     """
     base = lake.silver.current().number
     rows = materialize(conform(newest_records(batch)))
-    requests, changes = stage_request_changes(lake.silver, REQUESTS, rows)
-    require_unique(requests.read())
-    lake.silver.publish({REQUESTS: requests, CHANGES: changes}, changes_since=base)
+    touched, untouched = lake.silver.table(REQUESTS).split(rows, KEY)
+    found = find_changes(touched.read(), rows, belongs=F.isnotnull("created_date"))
+    changes = lake.silver.stage(CHANGES, found)
+    updated = untouched + lake.silver.stage(REQUESTS, apply_changes(touched.read(), changes.read()))
+    require_unique(updated.read())
+    lake.silver.publish({REQUESTS: updated, CHANGES: changes}, changes_since=base)
     return changes.read()
 
 
-def stage_request_changes(
-    layer: Layer, name: str, rows: DataFrame, belongs: str = "created_date IS NOT NULL"
-) -> tuple[Table, Table]:
-    """Stage table `name` with `rows` in place of the same requests' old rows, and the changes.
-
-    A row that fails the SQL condition `belongs` removes its request from the table.
-    """
-    touched, untouched = layer.table(name, if_missing=rows.schema).split(rows, KEY)
-    changes = layer.stage(CHANGES, find_changes(touched.read(), rows, F.expr(belongs)))
-    return untouched + layer.stage(name, apply_changes(touched.read(), changes.read())), changes
-
-
 def quarantine_rejects(lake: Lake) -> DataFrame:
     """Store and return each bronze row that doesn't reach silver, with the reason."""
     return lake.rejects.replace_table(REJECTED, rejected_records(lake.bronze.read_table(REQUESTS)))

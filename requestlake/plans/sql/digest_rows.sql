@@ -5,10 +5,10 @@ counts AS (
     UNION ALL
     SELECT 'top_wards', 'Ward ' || ward, count(*) FROM fresh WHERE ward != 'Unknown' GROUP BY ward
 )
-SELECT section,
-       (row_number() OVER (PARTITION BY section ORDER BY value DESC, label NULLS LAST))::INT AS rank,
-       label, value, trunc(value / max(value) OVER (PARTITION BY section) * 100)::INT AS pct_of_max
+SELECT section, (row_number() OVER in_order)::INT AS rank, label, value,
+       trunc(value / max(value) OVER in_order * 100)::INT AS pct_of_max
 FROM counts
+WINDOW in_order AS (PARTITION BY section ORDER BY value DESC, label NULLS LAST)
 QUALIFY rank <= 5
 UNION ALL
 SELECT 'new', NULL, 'New Requests', count(*), NULL FROM fresh

@@ -9,4 +9,6 @@ FROM (
     FROM $newest_bronze AS newest
     WHERE newest.created_date IS NOT NULL
 )
-UNPIVOT (raw_value FOR field IN (created_date, last_modified_date, closed_date, latitude, longitude))
+UNPIVOT (
+    raw_value FOR field IN (created_date, last_modified_date, closed_date, latitude, longitude)
+)

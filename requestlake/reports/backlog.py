@@ -23,10 +23,8 @@ def open_backlog_by_day(silver: DataFrame) -> DataFrame:
     A request that claims to close before it opens is taken to close on its opening day.
     """
     closing = F.when(F.isnotnull("closed_date"), F.greatest("created_date", "closed_date"))
-    moves = silver.select(
-        "owner_department",
-        F.posexplode(F.array(day_of("created_date"), day_of(closing))).alias("slot", "activity_date"),
-    )
+    dates = F.array(day_of("created_date"), day_of(closing))
+    moves = silver.select("owner_department", F.posexplode(dates).alias("slot", "activity_date"))
     days = (
         require_fields(moves, ["activity_date"])
         .groupBy("owner_department", "activity_date")

@@ -1,4 +1,4 @@
-"""Cheap estimates from summaries of fixed size, for when exact answers would shuffle every value."""
+"""Estimates from summaries of fixed size, for when exact answers would shuffle every value."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def approx_batch_profile(archive: DataFrame) -> DataFrame:
 
 
 def address_sketches(silver: DataFrame) -> DataFrame:
-    """Per ward and month: its requests with an address, and a sketch of those addresses to store."""
+    """Per ward and month: its requests with an address, and a storable sketch of the addresses."""
     month = F.trunc(day_of("created_date"), "month").alias("request_month")
     return (
         silver.where(F.trim("street_address") != "")

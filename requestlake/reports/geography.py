@@ -61,7 +61,8 @@ def geo_points_sample(silver: DataFrame, per_ward: int = 200, seed: int = 0) ->
     )
     located = F.col("located")
     weight = (located / F.least(located, F.lit(per_ward))).alias("weight")
-    return drawn.join(count_by(points, "ward", name="located"), "ward").select(*points.columns, weight)
+    wards = count_by(points, "ward", name="located")
+    return drawn.join(wards, "ward").select(*points.columns, weight)
 
 
 def _in_cells(silver: DataFrame) -> DataFrame:

@@ -65,12 +65,16 @@ AGGREGATES = {
 
 def tally(silver: DataFrame, tables: Iterable[str] = AGGREGATES, weight: str = "1") -> DataFrame:
     """Sum up requests per `table_name` and `group_value`, each counting for the SQL `weight`."""
-    entries = ", ".join(
-        f"struct('{name}', {AGGREGATES[name].group} AS col2, {AGGREGATES[name].covers} AS col3)"
+    entries = [
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.expr(f"{AGGREGATES[name].group} AS group_value"),
+            F.expr(f"{AGGREGATES[name].covers} AS covered"),
+        )
         for name in tables
-    )
-    spread = silver.withColumns({"weight": F.expr(weight), "days": days_to_close()}).selectExpr(
-        f"inline(array({entries})) AS (table_name, group_value, covered)", "weight", "days"
+    ]
+    spread = silver.select(
+        F.inline(F.array(*entries)), F.expr(weight).alias("weight"), days_to_close().alias("days")
     )
     return (
         spread.where("covered")
@@ -115,7 +119,7 @@ def resolution_rate(silver: DataFrame) -> DataFrame:
 
 
 def daily_volume(silver: DataFrame) -> DataFrame:
-    """The requests created on each day, and how many have no closing time, whatever their status."""
+    """The requests created on each day, and those without a closing time, whatever their status."""
     return _aggregate(silver, "daily_volume")
 
 

@@ -23,9 +23,8 @@ def versions(archive: DataFrame) -> DataFrame:
 
 def request_status_history(archive: DataFrame) -> DataFrame:
     """The periods that each request spent in each status, without gaps or overlaps."""
-    return _status_periods(archive).select(
-        KEY, "valid_from", "valid_to", "status", "versions", F.isnull("valid_to").alias("is_current")
-    )
+    periods = _status_periods(archive).withColumn("is_current", F.isnull("valid_to"))
+    return periods.select(KEY, "valid_from", "valid_to", "status", "versions", "is_current")
 
 
 def status_transitions(archive: DataFrame) -> DataFrame:

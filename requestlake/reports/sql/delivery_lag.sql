@@ -6,7 +6,7 @@ WITH lags AS (
 totals AS (
     SELECT *, (SELECT sum(records) FROM lags) AS total,
            (SELECT sum(records) FROM lags WHERE lag_days IS NOT NULL) AS known,
-           (SELECT sum(records) FROM lags AS sooner WHERE sooner.lag_days <= lags.lag_days) AS so_far
+           (SELECT sum(records) FROM lags AS other WHERE other.lag_days <= lags.lag_days) AS so_far
     FROM lags
 )
 SELECT lag_days, records, ((20000 * records + total) // (2 * total)) / 100 AS pct_of_total,

@@ -1,5 +1,5 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(extract_date), max(extract_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(range(min(extract_date), max(extract_date) + 1, INTERVAL 1 DAY))::DATE AS day
     FROM archived_records
 )
 SELECT day AS extract_date, count(archived_records.extract_date) AS total_records,

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, status = 'Open' AND bool_or(status IN ('Completed', 'Canceled')) OVER so_far AS reopens
+    SELECT *,
+           status = 'Open' AND bool_or(status IN ('Completed', 'Canceled')) OVER so_far AS reopens
     FROM $request_versions
     WINDOW so_far AS (PARTITION BY sr_number ORDER BY modified)
 ),

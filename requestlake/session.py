@@ -1,6 +1,7 @@
 """Starting a Spark session for the command line, and small things that need one."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,19 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, apply those of `settings` that the session doesn't set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A DataFrame of a few given rows, held in the plan itself so that it needs no Python task."""
     schema = StructType.fromDDL(columns)

@@ -56,7 +56,8 @@ def audit_pulls(answers: DataFrame) -> DataFrame:
 
 def _offsets(answers: DataFrame) -> DataFrame:
     """One narrow row per pull and offset: its answers, and its `page` if it has one that counts."""
-    sized = with_record_count(answers.withColumn("body", F.expr("if(http_status = 200, body, NULL)")))
+    delivered = answers.withColumn("body", F.expr("if(http_status = 200, body, NULL)"))
+    sized = with_record_count(delivered)
     page = "struct(response_id, records, records < page_limit AS is_short)"
     offsets = materialize(
         sized.groupBy("pull_id", "page_offset").agg(

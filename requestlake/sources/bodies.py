@@ -100,8 +100,10 @@ def _with_elements(bodies: DataFrame, text: Column, element: DataType) -> DataFr
     )
     # Exploding a single value keeps the optimizer from copying the parser into every later filter.
     parsed = bodies.withColumn("nested", F.explode(F.array(nested)))
-    sound = "size(nested) = 2 AND get(nested, 1) IS NULL AND forall(get(nested, 0), x -> x IS NOT NULL)"
-    return parsed.withColumn("elements", F.expr(f"if({sound}, nested[0], NULL)")).drop("nested")
+    is_whole = F.expr("size(nested) = 2 AND get(nested, 1) IS NULL")
+    elements = F.get("nested", 0)
+    sound = F.when(is_whole & F.forall(elements, F.isnotnull), elements)
+    return parsed.withColumn("elements", sound).drop("nested")
 
 
 def _numbers_quoted(names: list[str]) -> Column:

@@ -21,6 +21,12 @@ BACKFILL = "backfill"
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Delivered files have no checksum files, and looking for one fails if a name holds a colon.
+_NO_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def extract_name(kind: str, day: date) -> str:
     return f"requests_{kind}_{day.isoformat()}.pages"
@@ -100,6 +106,7 @@ class LandingFolder:
             .options(
                 recursiveFileLookup="true",
                 pathGlobFilter=f"{{requests_{kind}_*.json,part-*}}",
+                **_NO_LOCAL_CHECKSUMS,
                 **options,
             )
             .load(self.folder.path)
@@ -145,14 +152,12 @@ class LandingFolder:
     def quarantine_zero_byte_files(self) -> None:
         """Set aside the daily files that are too empty for Spark to list."""
         shelf = self.root / "quarantine" / uuid4().hex
-        for file in self.folder.children(f"requests_{DAILY}_*.json"):
-            size, _ = file.stamp()
-            if size == 0 and not file.children("*"):
-                file.move_to(shelf / file.name)
+        for file in self.folder.empty_files(f"requests_{DAILY}_*.json"):
+            file.move_to(shelf / file.name)
 
     def _relative(self, full_path: str) -> Column:
-        scheme_and_host = r"^[^/]*(//[^/]*)?"
-        return F.regexp_replace(full_path, rf"{scheme_and_host}(/[^/]+){{{self.folder.depth}}}/", "")
+        scheme_and_host, folder = r"^[^/]*(//[^/]*)?", rf"(/[^/]+){{{self.folder.depth}}}/"
+        return F.regexp_replace(full_path, scheme_and_host + folder, "")
 
     def _task_count(self) -> int:
         return self.spark.sparkContext.defaultParallelism

@@ -25,7 +25,7 @@ PAGE_COLUMNS = "extract string, body string"
 
 @dataclass(frozen=True)
 class Extract:
-    """The records to land under `name`: those with one of `time_fields` in `period`, or else all."""
+    """The records to land under `name`: those with one of `time_fields` in `period`, if any."""
 
     name: str
     period: Period | None = None

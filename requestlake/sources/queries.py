@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake import dataset
+from requestlake.operators import quality
 from requestlake.snapshot import empty_lake
 from requestlake.sources import answer_log, inspection
-from requestlake.sources.landing import BACKFILL, LandingFolder
+from requestlake.sources.landing import BACKFILL, DAILY, LandingFolder
+from requestlake.storage.scratch import materialize
 
 
 def read_paged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +25,17 @@ def read_backfill_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return _restored_folder(spark, data_dir).read_json(BACKFILL)
 
 
+def read_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting daily files under an inferred schema, with the fields that bronze drops."""
+    return _restored_folder(spark, data_dir).read_json(DAILY, schema=None)
+
+
+def require_nonempty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile of the waiting batch, if it passes the gate against loads without records."""
+    profile = quality.batch_profile(read_landing(spark, data_dir))
+    return quality.require_nonempty(materialize(profile))
+
+
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the waiting daily files, with the file and day that each came from."""
     return _restored_folder(spark, data_dir).read_landing()

@@ -56,13 +56,19 @@ class Location:
 
     def children(self, pattern: str) -> list[Self]:
         """The entries of this folder whose names match a glob pattern, in order of name."""
-        return [self / status.getPath().getName() for status in self._matches(pattern)]
+        names = (status.getPath().getName() for status in self._matches(pattern))
+        return [self / name for name in sorted(names)]
 
     def last_child(self, pattern: str) -> Self | None:
         """The last of `children`, found without fetching the names of the others."""
-        matches = self._matches(pattern)
+        matches = self._fs.globStatus((self / pattern)._hadoop_path)
         return self / matches[-1].getPath().getName() if matches else None
 
+    def empty_files(self, pattern: str) -> list[Self]:
+        """Those of `children` that are files of zero bytes."""
+        empty = (entry for entry in self._matches(pattern) if not entry.getLen() and entry.isFile())
+        return [self / status.getPath().getName() for status in empty]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
@@ -111,11 +117,17 @@ class Location:
         return folder
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._hadoop_path) or []
+        if not self.exists():
+            return []
+        names = self._java_class("org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._fs.listStatus(self._hadoop_path, names)
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
 
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _fs(self):

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requestlake.operators.skew import spread_join
+from requestlake.operators.skew import estimated_bytes, spread_join
 from requestlake.storage.location import Location
 
+SMALL_FILE_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,19 +39,22 @@ class Table:
         return replace(self, paths=self.paths + more.paths)
 
     def split(self, batch: DataFrame, key: str) -> tuple[Self, Self]:
-        """Divide the files into those that hold a key of `batch` and those that don't.
+        """Divide the files into those that a merge of `batch` should rewrite, and the others.
 
-        A merge has to rewrite only the former. Finding them reads just the key column.
+        The former are the files that hold a key of the batch, found by reading just the key
+        column, and all small files, so that these don't pile up.
         """
-        if not self.paths:
-            return self, self
-        stored = self.read().select(key, "_metadata.file_path")
+        stored = self.read()
+        if estimated_bytes(stored) <= SMALL_FILE_BYTES:
+            return self, replace(self, paths=())
+        keys = stored.select(key, "_metadata.file_path", "_metadata.file_size")
         wanted = batch.select(key).distinct().withColumn("wanted", F.lit(True))
-        files = spread_join(stored, wanted, [key], "left").groupBy("file_path")
-        hits = {unquote(path): count for path, count in files.agg(F.count("wanted")).collect()}
+        files = spread_join(keys, wanted, [key], "left").groupBy("file_path")
+        due = F.expr(f"count(wanted) > 0 OR max(file_size) <= {SMALL_FILE_BYTES}")
+        is_due = {unquote(path): verdict for path, verdict in sorted(files.agg(due).collect())}
         return (
-            replace(self, paths=tuple(path for path in sorted(hits) if hits[path])),
-            replace(self, paths=tuple(path for path in sorted(hits) if not hits[path])),
+            replace(self, paths=tuple(path for path in is_due if is_due[path])),
+            replace(self, paths=tuple(path for path in is_due if not is_due[path])),
         )
 
 
@@ -141,4 +146,5 @@ class Layer:
         """
         paths = {path for table in self.current().tables.values() for path in table.paths}
         in_use = {name for path in paths for name in path.split("/")[-2:]}
-        return [folder for folder in (self.folder / "data").children("*") if folder.name not in in_use]
+        folders = (self.folder / "data").children("*")
+        return [folder for folder in folders if folder.name not in in_use]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requestlake.plans.bronze import LAST_DELIVERIES, archive_loaded_files
 from requestlake.plans.lake import Lake
+from requestlake.session import default_settings
 from requestlake.sources.landing import delivered_records
 from requestlake.streaming.runner import Publish, start_stream
 
@@ -38,6 +39,15 @@ def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
     return start_stream(stream, layer, store_and_archive, every=every)
 
 
+def ingest_waiting_files(lake: Lake) -> None:
+    """Run `ingest_new_files` until it has caught up."""
+    # Left alone, Spark starts a task for each file of a batch merely to look up its size.
+    tasks = lake.spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    with default_settings(lake.spark, listing):
+        ingest_new_files(lake).awaitTermination()
+
+
 def ingested_records(lake: Lake) -> DataFrame:
     """Every record taken in so far, with the `file_path` that it came from."""
     return delivered_records(lake.stream(_STREAM).read_table(_DELIVERIES), "file_path")

@@ -10,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requestlake.functions.dates import day_of, hour_start
 from requestlake.functions.parsing import parse_timestamp
-from requestlake.operators.changes import weighted_rows
 from requestlake.operators.cleaning import SILVER_FIELDS, conform
 from requestlake.operators.versions import latest_per_key, newest_records
 from requestlake.plans.lake import REQUESTS
-from requestlake.plans.silver import stage_request_changes
 from requestlake.schema import KEY, RECORD_FIELDS, VERSION, fields_through
-from requestlake.storage.tables import Layer
+from requestlake.storage.tables import Layer, Table
 from requestlake.streaming.runner import Publish, start_stream
 
 WARD_STATUS_COUNTS = "ward_status_counts"
@@ -38,7 +36,7 @@ def keep_silver(records: DataFrame, layer: Layer, every: str | None = None) -> S
     layer.create_empty_like(REQUESTS, newest)
 
     def merge(batch: DataFrame, publish: Publish) -> None:
-        requests, _ = stage_request_changes(layer, REQUESTS, batch)
+        requests, _ = _stage_replacement(layer, REQUESTS, batch, "created_date IS NOT NULL")
         publish({REQUESTS: requests})
 
     return start_stream(newest, layer, merge, stateful=True, every=every)
@@ -61,15 +59,13 @@ def keep_ward_status_counts(
     layer.create_empty_like(WARD_STATUS_COUNTS, newest.drop(KEY))
 
     def recount(batch: DataFrame, publish: Publish) -> None:
-        counted, changes = stage_request_changes(layer, _COUNTED, batch, "request_count = 1")
-        stored = layer.read_table(WARD_STATUS_COUNTS).withColumn("weight", F.lit(1))
+        counted, replaced = _stage_replacement(layer, _COUNTED, batch, "request_count = 1")
         counts = (
-            stored.unionByName(weighted_rows(changes.read()).drop(KEY))
+            layer.read_table(WARD_STATUS_COUNTS)
+            .union(batch.where("request_count = 1").drop(KEY))
+            .union(replaced.selectExpr("ward", "status", "-request_count", "-still_open"))
             .groupBy("ward", "status")
-            .agg(
-                F.expr("sum(weight * request_count) AS request_count"),
-                F.expr("sum(weight * still_open) AS still_open"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in ("request_count", "still_open")))
             .where("request_count > 0")
         )
         publish({_COUNTED: counted, WARD_STATUS_COUNTS: layer.stage(WARD_STATUS_COUNTS, counts)})
@@ -103,7 +99,7 @@ def keep_overdue_requests(
     def relist(batch: DataFrame, publish: Publish) -> None:
         clock = F.lit(layer.current().notes.get("clock"))
         (clock,) = batch.agg(F.greatest(F.max("last_seen"), clock)).first()
-        still_open, _ = stage_request_changes(layer, _OPEN, batch.drop("last_seen"), "is_open")
+        still_open, _ = _stage_replacement(layer, _OPEN, batch.drop("last_seen"), "is_open")
         listed = layer.stage(OVERDUE_REQUESTS, overdue(still_open.read(), clock))
         publish({_OPEN: still_open, OVERDUE_REQUESTS: listed}, clock=clock)
 
@@ -139,7 +135,7 @@ def keep_version_log(records: DataFrame, layer: Layer, every: str | None = None)
 
     The log is its own memory: beside each record it keeps a SHA-256 `fingerprint` and the
     `modified_day`. A batch is compared with the fingerprints of the days that it touches, and with
-    no others. `dropDuplicates` would instead send every copy of a flooded record to one task.
+    no others. Deduplicating in Spark's state would send all copies of a record to one task.
     """
     fields = records.select(*RECORD_FIELDS)
     marks = {
@@ -149,11 +145,24 @@ def keep_version_log(records: DataFrame, layer: Layer, every: str | None = None)
     layer.create_empty_like(VERSION_LOG, fields.withColumns(marks))
 
     def append_new(batch: DataFrame, publish: Publish) -> None:
-        logged = layer.table(VERSION_LOG)
+        logged, marked = layer.table(VERSION_LOG), batch.withColumns(marks)
         # The calendar limits the number of days, so they are always few enough to broadcast.
-        days = F.broadcast(batch.withColumns(marks).select("modified_day").distinct())
+        days = F.broadcast(marked.select("modified_day").distinct())
         known = logged.read().join(days, "modified_day", "left_semi")
-        new = batch.distinct().withColumns(marks).join(known, "fingerprint", "left_anti")
+        new = marked.dropDuplicates(["fingerprint"]).join(known, "fingerprint", "left_anti")
         publish({VERSION_LOG: logged + layer.stage(VERSION_LOG, new)})
 
     return start_stream(fields, layer, append_new, every=every)
+
+
+def _stage_replacement(
+    layer: Layer, name: str, batch: DataFrame, belongs: str
+) -> tuple[Table, DataFrame]:
+    """Stage a table with the batch's rows in place of their requests' old ones; return both.
+
+    A row that fails the SQL condition `belongs` only removes its request from the table.
+    """
+    touched, untouched = layer.table(name, if_missing=batch.schema).split(batch, KEY)
+    old, keys = touched.read(), batch.select(KEY)
+    rewritten = old.join(keys, KEY, "left_anti").unionByName(batch.where(belongs))
+    return untouched + layer.stage(name, rewritten), old.join(keys, KEY, "left_semi")

@@ -12,19 +12,19 @@ from requestlake.plans.lake import REQUESTS
 from requestlake.schema import RECORD_FIELDS
 from requestlake.snapshot import empty_lake
 from requestlake.streaming import live_tables
-from requestlake.streaming.ingest import ingest_new_files, ingested_records
+from requestlake.streaming.ingest import ingest_waiting_files, ingested_records
 from requestlake.streaming.replay import StreamingJob, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the daily files, the earlier files taken in by one run and the rest by another."""
+    """The records of the daily files, taken in by one run half-way and another at the end."""
     lake = empty_lake(spark)
     files = dataset.landing_files(spark, data_dir)
     arrival = epoch_micros("landed_at")
-    (midpoint,) = files.agg(F.avg(arrival)).first()
+    (midpoint,) = files.agg(F.percentile_approx(arrival, 0.5)).first()
     for wave in (arrival <= midpoint, arrival > midpoint):
         lake.landing.restore(files.where(wave))
-        ingest_new_files(lake).awaitTermination()
+        ingest_waiting_files(lake)
     return ingested_records(lake)
 
 

@@ -1,6 +1,8 @@
 """Feeding the archive through a streaming job, to give a new live table its history."""
 
 from collections.abc import Callable
+from datetime import timedelta
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -24,19 +26,17 @@ def follow(inbox: Location) -> DataFrame:
 def replay(
     archive: DataFrame, inbox: Location, job: StreamingJob, layer: Layer, instalments: int = 3
 ) -> None:
-    """Deliver the archive to `inbox` in equal spans of days, oldest first, running `job` after each.
+    """Deliver the archive to `inbox` in equal spans of days, and run `job` after each.
 
     The job starts afresh from its checkpoint for each instalment, as it does for later deliveries.
     """
-    day = F.unix_date("extract_date")
+    day = F.col("extract_date")
     first, last = archive.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        job(follow(inbox), layer).awaitTermination()
-        return
-    drafts = inbox.parent / "drafts" / uuid4().hex
-    instalment = F.floor((day - first) * instalments / (last - first + 1))
-    labelled = archive.withColumn("instalment", F.format_string("%06d", instalment))
-    labelled.write.partitionBy("instalment").parquet(drafts.path)
-    for draft in drafts.children("instalment=*"):
-        draft.move_to(inbox / uuid4().hex)
+    parts = [archive]
+    if first is not None:
+        span = last - first + timedelta(days=1)
+        starts = [first + span * n / instalments for n in range(instalments + 1)]
+        parts = [archive.where((day >= start) & (day < end)) for start, end in pairwise(starts)]
+    for part in parts:
+        part.write.parquet((inbox / uuid4().hex).path)
         job(follow(inbox), layer).awaitTermination()

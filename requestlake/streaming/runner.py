@@ -4,21 +4,21 @@ Spark may hand over a batch again after a crash. Its number is therefore publish
 step as the tables that it changed, and a batch whose number is already there is skipped.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from requestlake.session import default_settings
 from requestlake.storage.scratch import materialized
 from requestlake.storage.tables import Layer
 
 # `Layer.publish`, with the batch's number filled in. A handler must call it once.
 Publish = Callable[..., None]
 
-# State grows with the number of requests, so it is kept on disk rather than on the heap. These
-# apply only where the session doesn't say otherwise.
+# State grows with the number of requests, so it is kept on disk rather than on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,18 +53,6 @@ def start_stream(
         .option("checkpointLocation", (layer.folder / "checkpoint").path)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _defaults(layer.spark, _STATE_DEFAULTS if stateful else {}):
+    # A query copies the session's settings as it starts, so they need only hold for that moment.
+    with default_settings(stream.sparkSession, _STATE_DEFAULTS if stateful else {}):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need only hold for that moment."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -130,6 +130,7 @@ def _files(rng: random.Random) -> list[dict]:
         "requests_daily_2025-02-30_1.json",
         "requests_daily_.json",
         "requests_daily_2025-05-07 é+%20[a]{b}*#?.json",
+        "requests_daily_2025-05-07T08:00.json",
         "requests_daily_2025-05-08_1.json.tmp",
         "requests_daily_2025-05-08_1.JSON",
         "Requests_daily_2025-05-08_2.json",

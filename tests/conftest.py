@@ -6,6 +6,7 @@ import pytest
 from requestlake.operators import skew
 from requestlake.plans.lake import Lake
 from requestlake.session import start_session
+from requestlake.storage import tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -39,7 +40,8 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths meant for large ones: no broadcasts, and hot keys split."""
+    """Treat small inputs as large: no broadcasts, hot keys split, and no file counted as small."""
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -25,7 +25,9 @@ def record(key: str | None, modified: str | None = "2025-04-30T09:00:00.000", **
     return {"sr_number": key, "last_modified_date": modified} | created | fields
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType = RECORD_SCHEMA) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], schema: StructType = RECORD_SCHEMA
+) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 

@@ -46,7 +46,8 @@ def test_a_session_ends_only_after_more_than_the_gap(spark):
         if pause > gap:
             groups.append([])
         groups[-1].append(time)
-    df = small_frame(spark, [(None, t) for g in groups for t in g], "key string, time timestamp_ntz")
+    events = [(None, time) for group in groups for time in group]
+    df = small_frame(spark, events, "key string, time timestamp_ntz")
     found = sessions(df, ["key"], "time", gap_hours=2, n=F.lit(True))
     assert rows(found) == [(None, group[0], group[-1], len(group)) for group in groups]
 
@@ -54,7 +55,8 @@ def test_a_session_ends_only_after_more_than_the_gap(spark):
 def test_chains_of_any_length_loops_and_missing_parents(spark):
     rng = random.Random(0)
     parents = {n: n - 1 for n in range(1, 300)} | {0: None, 300: 300, 301: 302, 302: 301, 303: -1}
-    parents |= {n: n - 1 for n in range(304, 320)} | {n: n + 1 for n in range(320, 399)} | {399: 301}
+    parents |= {n: n - 1 for n in range(304, 320)}
+    parents |= {n: n + 1 for n in range(320, 399)} | {399: 301}
     parents |= {n: rng.choice([None, rng.randrange(-20, 600)]) for n in range(400, 600)}
 
     def trace(node):
@@ -83,7 +85,8 @@ def test_regions_reach_across_tiles_of_every_size(spark):
             touching = unseen.intersection(product((y - 1, y, y + 1), (x - 1, x, x + 1)))
             unseen -= touching
             frontier += touching
-    assert rows(label_regions(small_frame(spark, cells, "cell_y int, cell_x int"))) == sorted(expected)
+    labelled = label_regions(small_frame(spark, cells, "cell_y int, cell_x int"))
+    assert rows(labelled) == sorted(expected)
 
 
 def _metres_between(a, b):

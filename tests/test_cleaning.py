@@ -75,7 +75,8 @@ def test_time_filters(spark, prepare):
     assert values(filters.created_on(df, DAY)) == ["first", "last"]
     assert values(filters.updated_on(df, DAY)) == ["older", "vague"]
     assert values(filters.changed_on(df, DAY)) == ["first", "last", "older", "vague"]
-    assert values(filters.trailing_window(df, datetime(2025, 4, 30), 0)) == ["first", "last", "next"]
+    recent = filters.trailing_window(df, datetime(2025, 5, 2), days=2)
+    assert values(recent) == ["first", "last", "next"]
 
 
 def test_null_keys_count_as_duplicates_in_a_profile(spark):

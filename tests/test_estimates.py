@@ -62,7 +62,8 @@ def test_distinct_addresses_and_their_totals(spark, folder):
 
 def test_percentiles_lie_within_one_percent_of_their_rank(spark, folder):
     exact = f"""
-        SELECT ward, sr_type, list_sort(list((epoch_us(closed_date) - epoch_us(created_date)) / 3.6e9))
+        SELECT ward, sr_type,
+               list_sort(list((epoch_us(closed_date) - epoch_us(created_date)) / 3.6e9))
         FROM {SILVER}
         WHERE closed_date IS NOT NULL
         GROUP BY ALL
@@ -105,5 +106,5 @@ def test_the_sample_is_drawn_from_every_ward_and_weighs_as_much_as_the_whole(spa
 
 def test_the_sample_does_not_depend_on_row_order(spark, test_data):
     silver = dataset.silver(spark, str(test_data / "sf0.001"))
-    samples = [geography.geo_points_sample(df, per_ward=3) for df in (silver, silver.repartition(5))]
-    assert rows(samples[0]) == rows(samples[1])
+    sample = geography.geo_points_sample(silver, per_ward=3)
+    assert rows(sample) == rows(geography.geo_points_sample(silver.repartition(5), per_ward=3))

@@ -28,7 +28,8 @@ def test_readable_times(spark):
 
 def test_unreadable_times(spark):
     # Made up for the test: near misses, most of which a plain cast would accept.
-    texts = [None, "", "2025", "2025-4-30", "2025-02-30", "0000-01-01", "\t2025-04-30", "2025-04-30\n"]
+    texts = [None, "", "2025", "2025-4-30", "2025-02-30", "0000-01-01"]
+    texts += ["\t2025-04-30", "2025-04-30\n"]
     texts += [f"2025-04-30T{t}" for t in ("", "09:15", "24:00:00", "23:59:60", "09:15:00Z")]
     texts += ["2025-04-30T09:15:00.", "2025-04-30T09:15:00.1234567", "２０２５-04-30", "now"]
     assert set(evaluate(spark, parsing.parse_timestamp("x"), texts)) == {None}
@@ -69,9 +70,9 @@ def test_days_between_counts_midnights(spark):
 
 
 def test_times_in_a_daylight_saving_gap_are_taken_as_written(spark):
-    gap = [datetime(2025, 3, 9, 2, 30, 0, 1)]
-    assert evaluate(spark, dates.hour_start("x"), gap, "x timestamp_ntz") == [datetime(2025, 3, 9, 2)]
-    assert evaluate(spark, dates.epoch_micros("x"), gap, "x timestamp_ntz") == [1741487400000001]
+    gap, column = [datetime(2025, 3, 9, 2, 30, 0, 1)], "x timestamp_ntz"
+    assert evaluate(spark, dates.hour_start("x"), gap, column) == [datetime(2025, 3, 9, 2)]
+    assert evaluate(spark, dates.epoch_micros("x"), gap, column) == [1741487400000001]
     assert evaluate(spark, dates.timestamp_literal(gap[0]), [""]) == gap
 
 
@@ -90,12 +91,14 @@ def test_rounding_is_exact_with_halves_away_from_zero(spark):
 def test_percentages_and_bars(spark):
     part, whole, columns = F.col("a"), F.col("n"), "a long, n long"
     assert evaluate(spark, ratios.percentage(part, whole), [(1, 32)], columns) == [3.13]
-    assert evaluate(spark, ratios.bar_length(part, whole), [(29, 100), (7, 7)], columns) == [28, 100]
+    bars = evaluate(spark, ratios.bar_length(part, whole), [(29, 100), (7, 7)], columns)
+    assert bars == [28, 100]
 
 
 def test_display_labels(spark):
     labels = text.display_labels("n", "ward", "day")
-    (shown,) = evaluate(spark, labels, [(1234567, "7", date(2025, 4, 3))], "n long, ward string, day date")
+    row = (1234567, "7", date(2025, 4, 3))
+    (shown,) = evaluate(spark, labels, [row], "n long, ward string, day date")
     assert list(shown.values()) == ["1,234,567", "Ward 7", "April 03, 2025", "2025-04-03"]
 
 
@@ -104,7 +107,7 @@ def test_folding_touches_only_case_and_spaces(spark):
 
 
 def test_distances(spark):
-    points = [(38.3, -41.2, (38.3, -41.2)), (0, 180, (0, -179)), (90, 0, (-90, 0)), (None, 0, (0, 0))]
+    points = [(38.3, -41, (38.3, -41)), (0, 180, (0, -179)), (90, 0, (-90, 0)), (None, 0, (0, 0))]
     columns = "latitude double, longitude double, to struct<latitude double, longitude double>"
     distances = evaluate(spark, geo.metres_to("to"), points, columns)
     assert distances == [0, pytest.approx(111_194.93), pytest.approx(20_015_086.8), None]

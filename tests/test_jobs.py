@@ -130,7 +130,7 @@ class TestLoad:
         bronze.load_bronze(lake)
         assert (live(lake.bronze), waiting(lake)) == (list("ABCDE"), [])
 
-    def test_files_without_a_key_of_the_batch_are_not_rewritten(self, lake):
+    def test_files_without_a_key_of_the_batch_are_not_rewritten(self, lake, as_if_large):
         before = set(seed_bronze(lake, [record("A"), record("B")]).inputFiles())
         deliver(lake, "requests_daily_1.json", [record("B", status="new")])
         bronze.load_bronze(lake)

@@ -67,8 +67,8 @@ def test_values_keep_their_json_text(spark):
 
 
 def test_drift_goes_by_the_last_value_of_a_repeated_name(spark):
-    long_text = json.dumps('\\"' * 50_000)
-    body = f'[{{"ward": "7", "ward": 7, "x": {{"ward": 1, "ward": 2}}, "": 1e999, "city": {long_text}}}]'
+    body = '[{"ward": "7", "ward": 7, "x": {"ward": 1, "ward": 2}, "": 1e999, "city": LONG}]'
+    body = body.replace("LONG", json.dumps('\\"' * 50_000))
     drift = inspection.schema_drift(daily_files(spark, body)).where("json_type != 'absent'")
     assert rows(drift, "field", "json_type", "is_expected") == [
         ("", "number", False),
@@ -88,7 +88,8 @@ def test_an_empty_folder_reads_as_no_rows(lake):
 
 
 def test_the_schema_can_be_supplied_or_inferred(lake):
-    deliver(lake, "requests_backfill_1.json", [{"ward": 7, "urgent": True}, {"ward": "x", "a.b": None}])
+    records = [{"ward": 7, "urgent": True}, {"ward": "x", "a.b": None}]
+    deliver(lake, "requests_backfill_1.json", records)
     deliver(lake, "requests_backfill_2.json", '[{"only_in_a_broken_file": 1}')
     inferred = lake.landing.read_json(BACKFILL, schema=None).drop("file_path")
     assert inferred.dtypes == [("a.b", "string"), ("urgent", "boolean"), ("ward", "string")]

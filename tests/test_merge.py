@@ -53,7 +53,8 @@ def test_the_targets_columns_rule(spark):
 
 def test_upsert_latest_lets_one_keyless_row_through(spark):
     source = states(spark, (None, "1"), (None, "2"), (None, "3"))
-    assert rows(upsert_latest(states(spark, (None, "0")), source), *STATE) == [(None, "0"), (None, "3")]
+    merged = upsert_latest(states(spark, (None, "0")), source)
+    assert rows(merged, *STATE) == [(None, "0"), (None, "3")]
 
 
 @pytest.mark.parametrize(("guard", "kept"), [(False, []), (True, ["newer", "newer than null"])])
@@ -76,7 +77,8 @@ def test_guarded_merges_do_not_depend_on_batching_or_repetition(spark):
 
 
 def test_changes_lead_from_the_old_table_to_the_new(spark):
-    table = states(spark, ("gone", "x"), ("other", "x"), ("same", None), ("set", None)).select(*STATE)
+    old = [("gone", "x"), ("other", "x"), ("same", None), ("set", None)]
+    table = states(spark, *old).select(*STATE)
     batch = states(spark, ("gone", "-"), ("never", "-"), ("new", "x"), ("same", None), ("set", "x"))
     found = changes.find_changes(table, batch, ~F.col("status").eqNullSafe("-"))
     assert rows(changes.describe_changes(found)) == [
@@ -92,7 +94,8 @@ def test_changes_lead_from_the_old_table_to_the_new(spark):
 def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     keys = ["hot", "hot", "lonely", None] * 30 + ["cold", "unmatched"]
     facts = small_frame(spark, enumerate(keys), "id int, key string")
-    lookup = small_frame(spark, [("hot", 1), ("cold", 2), (None, 3), ("idle", 4)], "key string, n int")
+    entries = [("hot", 1), ("cold", 2), (None, 3), ("idle", 4)]
+    lookup = small_frame(spark, entries, "key string, n int")
     assert rows(spread_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 

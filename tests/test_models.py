@@ -1,4 +1,4 @@
-"""The models: their accuracy on requests they didn't learn from, and what may not influence them."""
+"""The models: their accuracy on held-out requests, and what may not influence them."""
 
 from datetime import date, timedelta
 
@@ -56,7 +56,8 @@ class TestDaysToClose:
 
     def test_the_outcome_of_a_predicted_request_has_no_influence(self, silver):
         blind = blanked_since(silver, MARCH, "status", "closed_date", "last_modified_date")
-        assert rows(predict_days_to_close(blind, MARCH)) == rows(predict_days_to_close(silver, MARCH))
+        expected = rows(predict_days_to_close(silver, MARCH))
+        assert rows(predict_days_to_close(blind, MARCH)) == expected
 
     def test_unseen_values_and_missing_history_still_give_a_number(self, spark):
         past, new = EARLY | {"closed_date": "2025-01-08"}, {"sr_type": "Unheard of", "ward": "99"}
@@ -69,7 +70,8 @@ class TestDuplicateScore:
     def test_flagged_requests_score_higher(self, silver):
         scored = with_truth(predict_duplicate_flag(silver, MARCH), silver)
         assert scored.duplicate_score.between(0, 1).all()
-        flagged, others = (scored.duplicate_score[scored.duplicate == f].values for f in (True, False))
+        by_flag = scored.groupby("duplicate").duplicate_score
+        flagged, others = by_flag.get_group(True).values, by_flag.get_group(False).values
         area_under_curve = (np.sign(flagged[:, None] - others).mean() + 1) / 2
         assert area_under_curve > 0.93
 
@@ -88,7 +90,8 @@ class TestWards:
         checks = [ward == predicted for _, ward, predicted in predictions if ward != "Unknown"]
         assert np.mean(checks) > 0.95
         blind = blanked_since(silver, APRIL, "ward").fillna({"ward": "Unknown"})
-        assert [row[2] for row in rows(impute_ward(blind, APRIL))] == [row[2] for row in predictions]
+        unaided = rows(impute_ward(blind, APRIL), "sr_number", "predicted_ward")
+        assert unaided == [(key, predicted) for key, _, predicted in predictions]
 
     def test_a_map_is_learned_even_if_no_point_repeats(self, spark):
         rng = np.random.default_rng(0)
@@ -109,7 +112,8 @@ class TestForecast:
     def test_it_beats_the_mean_of_the_last_four_weeks(self, large_silver):
         age = F.datediff(F.lit(MID_APRIL), "created_date")
         recent = large_silver.where(age.between(1, 28)).groupBy("owner_department").count()
-        days = with_truth(forecast_daily_volume(large_silver, MID_APRIL), recent, "owner_department")
+        forecast = forecast_daily_volume(large_silver, MID_APRIL)
+        days = with_truth(forecast, recent, "owner_department")
         error = (days.forecast_requests - days.actual_requests).abs().sum()
         assert error < 0.75 * (days["count"] / 28 - days.actual_requests).abs().sum()
 
@@ -119,7 +123,8 @@ class TestForecast:
         assert len({tuple(rows(df.drop("actual_requests"))) for df in forecasts}) == 1
 
     def test_a_storm_is_not_carried_forward_and_every_known_department_is_covered(self, spark):
-        ages = {"Steady": [*range(1, 85)] * 5 + [2] * 500, "Dormant": [900], "New": [1], "Later": [0]}
+        ages = {"Dormant": [900], "New": [1], "Later": [0]}
+        ages["Steady"] = [*range(1, 85)] * 5 + [2] * 500
         requests = [
             {"owner_department": name, "created_date": str(MID_APRIL - timedelta(days=age))}
             for name in ages
@@ -180,9 +185,10 @@ class TestAddresses:
 
     def test_different_addresses_stay_apart(self, spark):
         next_door = ["12 N MORWICK ST", "13 N MORWICK ST", "12 S MORWICK ST", "12 N MORWICK AVE"]
-        next_door += ["5 W 103RD ST", "5 W 113RD ST", "5 A ST", "5 B ST", "7 ELM ST NW", "7 ELM ST SE"]
-        next_door += ["9 PARK LN", "9 PARK LANE AVE", "TOWN HALL", "?", "!"]
-        found = self.matches(spark, [*((text, 38.3) for text in next_door), ("12 N TORWICK ST", 38.4)])
+        next_door += ["5 W 103RD ST", "5 W 113RD ST", "5 A ST", "5 B ST", "TOWN HALL", "?", "!"]
+        next_door += ["7 ELM ST NW", "7 ELM ST SE", "9 PARK LN", "9 PARK LANE AVE"]
+        far_away = ("12 N TORWICK ST", 38.4)
+        found = self.matches(spark, [*((text, 38.3) for text in next_door), far_away])
         assert all(text == address for text, address in found.items())
 
     def test_without_coordinates_only_a_much_commoner_street_takes_over(self, spark):
@@ -193,7 +199,8 @@ class TestAddresses:
     def test_matches_agree_with_where_the_requests_are(self, large_silver):
         lookup = materialize(match_addresses(large_silver))
         requests = with_truth(lookup, large_silver, "street_address")
-        assert (requests.groupby("address").address.transform("size") == requests.address_requests).all()
+        sizes = requests.groupby("address").address.transform("size")
+        assert (sizes == requests.address_requests).all()
         placed = requests[requests.latitude.between(38, 39) & requests.longitude.between(-42, -41)]
         names = placed.groupby(["latitude", "longitude"])[["street_address", "address"]].nunique()
         assert (names.address > 1).sum() < 0.02 * (names.street_address > 1).sum()

@@ -41,7 +41,8 @@ class Portal:
         self.calls += 1
         ids = [i for i in self.ids if (request.after or "") < i <= (request.through or "~")]
         page = ids[request.offset :][: request.limit]
-        return Answer(200, json.dumps([{ROW_ID: i, "sr_number": i, "city": time.time()} for i in page]))
+        records = [{ROW_ID: i, "sr_number": i, "city": time.time()} for i in page]
+        return Answer(200, json.dumps(records))
 
 
 class UnreliablePortal(Portal):

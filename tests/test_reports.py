@@ -43,7 +43,8 @@ def test_tied_wards_rank_as_text_and_unknown_does_not_compete(spark):
 
 
 def test_percentiles_are_values_that_occur(spark):
-    requests = [{"closed_date": f"2025-05-{day:02d}"} for day in (1, 2, 3, 4, 5, 11, 12, 13, 14, 30)]
+    days = (1, 2, 3, 4, 5, 11, 12, 13, 14, 30)
+    requests = [{"closed_date": f"2025-05-{day:02d}"} for day in days]
     assert rows(backlog.close_time_percentiles(silver_of(spark, requests))) == [
         (None, 10, 5, 14, 30, 30)
     ]
@@ -63,14 +64,15 @@ def test_a_ward_with_slow_types_is_not_a_slow_ward(spark):
     mix = [("1", "quick"), ("1", "quick"), ("1", "slow"), ("2", "slow")]
     requests = [{"ward": w, "sr_type": kind, "closed_date": closings[kind]} for w, kind in mix]
     index = backlog.ward_response_index(silver_of(spark, requests))
-    assert rows(index, "avg_days", "response_index") == [(4, pytest.approx(1)), (10, pytest.approx(1))]
+    assert values(index, "avg_days") == [4, 10]
+    assert values(index, "response_index") == pytest.approx([1, 1])
 
 
 def test_a_late_version_changes_history_but_no_snapshot(spark):
-    deliveries = [(1, "2025-04-01", "Open"), (3, "2025-04-03", "Completed"), (9, "2025-04-02", "Held")]
+    deliveries = [(1, 1, "Open"), (3, 3, "Completed"), (9, 2, "Held")]
     records = [
-        record("A", modified, status=status, extract_date=date(2025, 4, day))
-        for day, modified, status in deliveries
+        record("A", f"2025-04-0{saved}", status=status, extract_date=date(2025, 4, delivered))
+        for delivered, saved, status in deliveries
     ]
     archive = frame(spark, records, ARCHIVE_SCHEMA)
     snapshots = rows(history.status_snapshots_by_day(archive), "extract_date", "status")

@@ -1,8 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
-from requestlake.storage import scratch
+from requestlake.storage import scratch, tables
 from requestlake.storage.location import Location, TaskLocation, for_each_file
 from requestlake.storage.tables import Layer
 from tests.support import frame, local, record, rows, values
@@ -30,7 +29,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, layer):
 
 def test_a_failed_write_leaves_every_live_table(spark, layer):
     layer.publish(layer.stage_all({"a": spark.range(1), "b": spark.range(1)}))
-    broken = spark.range(9).withColumn("id", F.when(F.expr("id > 7"), F.raise_error("no")).otherwise(1))
+    broken = spark.range(9).selectExpr("if(id > 7, raise_error('no'), id) AS id")
     with pytest.raises(PySparkException):
         layer.publish(layer.stage_all({"a": spark.range(9), "b": broken}))
     assert [layer.read_table(name).count() for name in "ab"] == [1, 1]
@@ -52,7 +51,7 @@ def test_create_empty_like_never_touches_an_existing_table(spark, layer):
     assert rows(layer.read_table("t")) == [(0,), (1,)]
 
 
-def test_split_finds_the_files_that_hold_a_batchs_keys(spark, layer):
+def test_split_finds_the_files_that_hold_a_batchs_keys(spark, as_if_large, layer):
     old = layer.stage("t", frame(spark, [record("A"), record(None)]).coalesce(1))
     recent = layer.stage("t", frame(spark, [record("B"), record("C")]).coalesce(1))
     batch = frame(spark, [record("C"), record("C"), record("D"), record(None)])
@@ -63,6 +62,13 @@ def test_split_finds_the_files_that_hold_a_batchs_keys(spark, layer):
     assert tuple(folder.path for folder in layer.unused_folders()) == recent.paths
 
 
+def test_small_files_are_rewritten_even_without_a_key_of_the_batch(spark, layer, monkeypatch):
+    table = layer.stage("t", spark.range(50_000).coalesce(1)) + layer.stage("t", spark.range(1))
+    assert [part.read().count() for part in table.split(spark.range(0), "id")] == [50_001, 0]
+    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 10_000)
+    assert [part.read().count() for part in table.split(spark.range(0), "id")] == [1, 50_000]
+
+
 def test_files_are_never_overwritten(lake):
     file = lake.root / "notes" / "é.txt"
     file.write_text("first 🚧")
