@@ -11,14 +11,13 @@ from requestlake.catalog import all_queries
 from requestlake.functions.dates import previous_day
 from requestlake.operators.filters import BACKFILL_DAYS
 from requestlake.plans import bronze, daily, digest, extract, gold, silver
-from requestlake.plans.lake import Lake
-from requestlake.schema import RECORD_SCHEMA
+from requestlake.plans.lake import REQUESTS, Lake
+from requestlake.schema import KEY, RECORD_SCHEMA
 from requestlake.session import start_session
 from requestlake.sources.paged import PAGE_SIZE, PagedSource, TableSource
 from requestlake.sources.web import HttpClient, Limits, WebSource
 from requestlake.streaming import live_tables
 from requestlake.streaming.ingest import ingest_new_files
-from requestlake.streaming.replay import follow
 
 Arguments = argparse.Namespace
 
@@ -72,7 +71,8 @@ def _digest(lake: Lake, args: Arguments) -> None:
 
 def _daily(lake: Lake, args: Arguments) -> None:
     """Run or resume all daily steps for the day before."""
-    daily.run_daily(lake, _source(lake.spark, args), args.as_of)
+    steps = daily.INCREMENTAL_STEPS if args.incremental else daily.STEPS
+    daily.run_daily(lake, _source(lake.spark, args), args.as_of, steps)
     daily.run_summary(lake, previous_day(args.as_of)).show(truncate=False)
 
 
@@ -81,14 +81,25 @@ def _catch_up(lake: Lake, args: Arguments) -> None:
     bronze.catch_up(lake, _source(lake.spark, args), args.last_loaded, args.as_of)
 
 
+def _repair(lake: Lake, args: Arguments) -> None:
+    """Bring bronze's stale and missing requests up to their newest archived version."""
+    bronze.repair_from_archive(lake, lake.landing.read_archive())
+
+
+def _compact(lake: Lake, args: Arguments) -> None:
+    """Sort bronze and silver by request number, so that merges rewrite fewer files."""
+    for layer in (lake.bronze, lake.silver):
+        layer.compact(REQUESTS, KEY)
+
+
 def _ingest(lake: Lake, args: Arguments) -> None:
     """Take in daily files as a stream."""
     ingest_new_files(lake, args.every).awaitTermination()
 
 
 def _keep(lake: Lake, args: Arguments) -> None:
-    """Keep a table current from extracted records that arrive as Parquet files."""
-    records = follow(lake.root / "inbox")
+    """Keep a table current from the daily files, as they reach the archive."""
+    records = lake.landing.read_archive(streaming=True)
     _LIVE_TABLES[args.table](records, lake.stream(args.table), args.every).awaitTermination()
 
 
@@ -137,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     backfill = job("backfill", _backfill, clock, source)
     backfill.add_argument("--days", type=int, default=BACKFILL_DAYS)
     backfill.add_argument("--hold-back", action="store_true", help="set ambiguous keys aside")
-    job("daily", _daily, clock, source)
+    run = job("daily", _daily, clock, source)
+    run.add_argument("--incremental", action="store_true", help="refresh instead of rebuilding")
     job("extract", _extract, clock, source)
     job("load", _load).add_argument("--allow-empty", action="store_true")
     clean = job("silver", _silver)
@@ -147,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     job("digest", _digest, clock)
     catch_up = job("catch-up", _catch_up, clock, source)
     catch_up.add_argument("--last-loaded", type=date.fromisoformat, required=True)
+    job("repair", _repair)
+    job("compact", _compact)
     job("ingest", _ingest, stream)
     job("keep", _keep, stream).add_argument("table", choices=_LIVE_TABLES)
     job("unused", _unused)

@@ -35,13 +35,19 @@ def impute_ward(silver: DataFrame, learn_before: date) -> DataFrame:
         )
     )
     landmarks = materialize(_landmarks(located.where("teaches")))
-    probes = _cells_around(located.where("NOT teaches"))
-    found = spread_join(probes, landmarks, ["scale", "row", "column"], "left")
+    others = located.where("NOT teaches")
+    predictions = materialize(_predict(others.select("y", "x").distinct(), landmarks))
+    predicted = spread_join(others, predictions, ["y", "x"], "inner")
+    return predicted.select(KEY, "ward", "predicted_ward")
+
+
+def _predict(points: DataFrame, landmarks: DataFrame) -> DataFrame:
+    found = spread_join(_cells_around(points), landmarks, ["scale", "row", "column"], "left")
     distance = F.hypot(F.col("y") - F.col("landmark.y"), F.col("x") - F.col("landmark.x"))
     nearest = F.min(F.when(F.isnotnull("landmark"), F.struct(distance, "landmark.ward")))["ward"]
     best_attested = landmarks.agg(F.max("landmark")["ward"]).scalar()
     return (
-        found.groupBy(KEY, "ward")
+        found.groupBy("y", "x")
         .agg(nearest.alias("predicted_ward"))
         .withColumn("predicted_ward", F.coalesce("predicted_ward", best_attested))
     )

@@ -34,28 +34,32 @@ def backfill(
     days: int = BACKFILL_DAYS,
     hold_back_ambiguous: bool = False,
 ) -> int:
-    """Merge the requests created in the last `days` days into bronze, and return its size.
+    """Land the requests created in the last `days` days, merge them, and return bronze's size."""
+    landed = land_extract(lake, source, Extract.backfill(as_of, days))
+    lake.bronze.create_empty_like(REQUESTS, landed)
+    merge_backfill(lake, landed, hold_back_ambiguous)
+    size = lake.bronze.read_table(REQUESTS).count()
+    log.info("bronze has %d rows after the backfill", size)
+    return size
+
 
-    Nothing is deduplicated. If the source repeats a key that bronze already has, there is no
-    telling which row is meant: the merge raises `AmbiguousMatchError` and changes nothing. With
-    `hold_back_ambiguous`, such rows go to a table of `lake.rejects` and the rest are merged.
+def merge_backfill(lake: Lake, records: DataFrame, hold_back_ambiguous: bool = False) -> None:
+    """Merge records into bronze without deduplicating them.
+
+    If they repeat a key that bronze already has, there is no telling which row is meant: the merge
+    raises `AmbiguousMatchError` and changes nothing. With `hold_back_ambiguous`, such rows go to a
+    table of `lake.rejects` and the rest are merged.
     """
-    landed = lake.bronze.stage(REQUESTS, land_extract(lake, source, Extract.backfill(as_of, days)))
-    records = landed.read()
-    lake.bronze.create_empty_like(REQUESTS, records)
-    touched, untouched = lake.bronze.table(REQUESTS).split(records, KEY)
+    incoming = lake.bronze.stage(REQUESTS, records)
+    touched, untouched = lake.bronze.table(REQUESTS).split(incoming.read(), KEY)
+    accepted = incoming.read()
     if hold_back_ambiguous:
-        records, ambiguous = split_ambiguous(touched.read(), records)
+        accepted, ambiguous = split_ambiguous(touched.read(), accepted)
         lake.rejects.replace_table(HELD_BACK, ambiguous)
+    # If no file is touched, every record is an insert and needn't be written a second time.
     if touched.paths:
-        merged = untouched + lake.bronze.stage(REQUESTS, upsert(touched.read(), records))
-    else:
-        # No key matches, so every record is an insert and needn't be written again.
-        merged = untouched + landed
-    lake.bronze.publish({REQUESTS: merged})
-    size = merged.read().count()
-    log.info("bronze has %d rows after the backfill", size)
-    return size
+        incoming = lake.bronze.stage(REQUESTS, upsert(touched.read(), accepted))
+    lake.bronze.publish({REQUESTS: untouched + incoming})
 
 
 def load_bronze(lake: Lake, allow_empty: bool = False, load_id: str | None = None) -> None:
@@ -80,20 +84,24 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
     """
     if lake.bronze.current().notes.get("files_to_archive"):
         raise RuntimeError("the files of the last load must be archived before the next merge")
+    before = lake.bronze.table(REQUESTS, if_missing=RECORD_SCHEMA)
     deliveries = lake.bronze.stage(LAST_DELIVERIES, lake.landing.deliveries())
     batch = delivered_records(deliveries.read())
     profile = _profile_and_warn(batch)
     try:
         require_nonempty(profile)
-        merged = _stage_merge(lake, batch)
+        after = _stage_merge(lake, before, batch)
     except EmptyBatchError:
         if not allow_empty:
             lake.landing.file_away(deliveries.read().where("NOT sound"), uuid4().hex)
             lake.landing.quarantine_zero_byte_files()
             raise
-        merged = lake.bronze.table(REQUESTS, if_missing=RECORD_SCHEMA)
+        if deliveries.read().isEmpty():
+            return
+        after = before
     lake.bronze.publish(
-        {REQUESTS: merged, LAST_DELIVERIES: deliveries},
+        {REQUESTS: after, LAST_DELIVERIES: deliveries},
+        last_merge=[before.version, after.version],
         load_id=load_id or uuid4().hex,
         files_to_archive=True,
         profile=profile.first().asDict(),
@@ -122,7 +130,8 @@ def repair_from_archive(lake: Lake, archive: DataFrame) -> None:
     No row is ever set back, so the repair can be repeated freely.
     """
     keyed = archive.where(F.isnotnull(KEY)).select(*RECORD_FIELDS)
-    lake.bronze.publish({REQUESTS: _stage_merge(lake, keyed, guard=True)})
+    repaired = _stage_merge(lake, lake.bronze.table(REQUESTS), keyed, guard=True)
+    lake.bronze.publish({REQUESTS: repaired})
 
 
 def replay_archive(lake: Lake, archive: DataFrame) -> DataFrame:
@@ -140,8 +149,8 @@ def replay_archive(lake: Lake, archive: DataFrame) -> DataFrame:
     return rebuilt.read()
 
 
-def _stage_merge(lake: Lake, batch: DataFrame, guard: bool = False) -> Table:
-    touched, untouched = lake.bronze.table(REQUESTS, if_missing=RECORD_SCHEMA).split(batch, KEY)
+def _stage_merge(lake: Lake, table: Table, batch: DataFrame, guard: bool = False) -> Table:
+    touched, untouched = table.split(batch, KEY)
     merged = upsert_latest(touched.read(), batch, guard=guard)
     return untouched + lake.bronze.stage(REQUESTS, merged)
 

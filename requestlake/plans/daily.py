@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from requestlake.operators.quality import row_count
 from requestlake.plans.bronze import load_bronze
 from requestlake.plans.digest import DIGEST, publish_digest
 from requestlake.plans.extract import extract_daily
-from requestlake.plans.gold import build_gold, gold_inventory
+from requestlake.plans.gold import GOLD_TABLES, build_gold, gold_inventory, refresh_gold
 from requestlake.plans.lake import REQUESTS, Lake
-from requestlake.plans.silver import build_silver
+from requestlake.plans.silver import build_silver, update_silver
 from requestlake.sources.paged import PagedSource
 
 # A step does its work for a day, and returns the number of rows in what it stored.
 Step = Callable[[Lake, PagedSource, date], int]
+Job = Callable[[Lake], object]
 
 
 def _extract(lake: Lake, source: PagedSource, day: date) -> int:
@@ -32,13 +34,15 @@ def _bronze(lake: Lake, source: PagedSource, day: date) -> int:
     return lake.bronze.read_table(REQUESTS).count()
 
 
-def _silver(lake: Lake, source: PagedSource, day: date) -> int:
-    return build_silver(lake)
+def _silver(lake: Lake, source: PagedSource, day: date, job: Job = build_silver) -> int:
+    job(lake)
+    return lake.silver.read_table(REQUESTS).count()
 
 
-def _gold(lake: Lake, source: PagedSource, day: date) -> int:
-    build_gold(lake)
-    return gold_inventory(lake).agg(F.sum("row_count")).first()[0]
+def _gold(lake: Lake, source: PagedSource, day: date, job: Job = build_gold) -> int:
+    job(lake)
+    tables = lake.gold.current().tables
+    return reduce(DataFrame.union, (tables[name].read().select() for name in GOLD_TABLES)).count()
 
 
 def _digest(lake: Lake, source: PagedSource, day: date) -> int:
@@ -53,6 +57,13 @@ STEPS: Mapping[str, Step] = {
     "digest": _digest,
 }
 
+# These give the same tables, but clean and aggregate only the day's batch instead of all requests.
+INCREMENTAL_STEPS: Mapping[str, Step] = {
+    **STEPS,
+    "silver": partial(_silver, job=update_silver),
+    "gold": partial(_gold, job=refresh_gold),
+}
+
 
 def run_daily(
     lake: Lake, source: PagedSource, as_of: datetime, steps: Mapping[str, Step] = STEPS

@@ -33,10 +33,12 @@ def load_bronze_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     interrupted = snapshot.lake_with_bronze(spark, data_dir)
     interrupted.landing.restore(files.where(is_early))
     merge_pending(interrupted, allow_empty=True)
+    interrupted.landing.restore(files.where(~is_early))
 
-    lake = Lake(spark, interrupted.root.path)
-    lake.landing.restore(files.where(~is_early))
-    load_bronze(lake, allow_empty=True)
+    # The first restart finishes the interrupted load and merges the rest. The second finds no work.
+    for _ in range(2):
+        lake = Lake(spark, interrupted.root.path)
+        load_bronze(lake, allow_empty=True)
     return lake.bronze.read_table(REQUESTS)
 
 

@@ -17,31 +17,28 @@ def build_gold(lake: Lake) -> None:
 
     They are published in one step, so a dashboard never mixes tables from different runs.
     """
-    release = lake.silver.current().number
-    silver = lake.silver.read_table(REQUESTS)
-    tables = lake.gold.stage_all({TALLIES: tally(silver), GEO_POINTS: geo_points(silver)})
-    tables |= lake.gold.stage_all(_aggregates(tables[TALLIES].read()))
-    lake.gold.publish(tables, silver_release=release)
+    silver = lake.silver.table(REQUESTS)
+    requests = silver.read()
+    _publish(lake, {TALLIES: tally(requests), GEO_POINTS: geo_points(requests)}, silver.version)
 
 
 def refresh_gold(lake: Lake) -> None:
-    """Bring the five aggregate tables up to date from the changes of the last silver refresh.
+    """Bring gold up to date, applying only the last silver refresh's changes to the aggregates.
 
-    Only the changed requests are read; `geo_points` is left for the next `build_gold`. If those
+    The map points have no key to apply changes by, so they are copied from silver again. If the
     changes don't lead from gold's state to silver's, gold is rebuilt instead. If gold is already
     up to date nothing happens, so no change is ever counted twice.
     """
     silver, gold = lake.silver.current(), lake.gold.current()
-    built_from = gold.notes.get("silver_release")
-    if built_from == silver.number:
+    requests, built_from = silver.tables[REQUESTS], gold.notes.get("built_from")
+    if built_from == requests.version:
         return
-    if built_from is None or built_from != silver.notes.get("changes_since"):
+    if silver.notes.get("last_refresh") != [built_from, requests.version]:
         build_gold(lake)
         return
     difference = tally(weighted_rows(silver.tables[CHANGES].read()), weight="weight")
-    tallies = lake.gold.stage(TALLIES, add_tallies(gold.tables[TALLIES].read(), difference))
-    tables = {TALLIES: tallies} | lake.gold.stage_all(_aggregates(tallies.read()))
-    lake.gold.publish(tables, silver_release=silver.number)
+    tallies = add_tallies(gold.tables[TALLIES].read(), difference)
+    _publish(lake, {TALLIES: tallies, GEO_POINTS: geo_points(requests.read())}, requests.version)
 
 
 def gold_inventory(lake: Lake) -> DataFrame:
@@ -65,5 +62,8 @@ def gold_inventory(lake: Lake) -> DataFrame:
     return inventory
 
 
-def _aggregates(tallies: DataFrame) -> dict[str, DataFrame]:
-    return {name: present(tallies, name) for name in AGGREGATES}
+def _publish(lake: Lake, frames: dict[str, DataFrame], silver_version: str) -> None:
+    tables = lake.gold.stage_all(frames)
+    tallies = tables[TALLIES].read()
+    tables |= lake.gold.stage_all({name: present(tallies, name) for name in AGGREGATES})
+    lake.gold.publish(tables, built_from=silver_version)

@@ -9,7 +9,7 @@ from requestlake import dataset, snapshot
 from requestlake.errors import UnreadableValuesError
 from requestlake.functions.dates import previous_day
 from requestlake.operators.changes import describe_changes
-from requestlake.operators.filters import during
+from requestlake.operators.filters import during, trailing_window
 from requestlake.plans import bronze, daily, digest, extract, gold, silver
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.snapshot import AS_OF, LAST_LOADED, LAST_RUN, MISSED_DAYS, YESTERDAY
@@ -26,7 +26,8 @@ def backfill_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing bronze after another backfill, whose ambiguous keys are held back."""
     lake = snapshot.lake_with_bronze(spark, data_dir)
-    bronze.backfill(lake, snapshot.source(spark, data_dir), AS_OF, hold_back_ambiguous=True)
+    records = trailing_window(dataset.portal(spark, data_dir), AS_OF)
+    bronze.merge_backfill(lake, records, hold_back_ambiguous=True)
     return lake.bronze.read_table(REQUESTS)
 
 
@@ -129,6 +130,15 @@ def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_summary(lake, YESTERDAY)
 
 
+def run_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same as `run_daily`, reached by applying the day's batch to existing silver and gold."""
+    lake = snapshot.lake_with_landing(spark, data_dir)
+    silver.build_silver(lake)
+    gold.build_gold(lake)
+    daily.run_daily(lake, snapshot.source(spark, data_dir), AS_OF, daily.INCREMENTAL_STEPS)
+    return daily.run_summary(lake, YESTERDAY)
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = snapshot.lake_with_bronze(spark, data_dir)
     silver.build_silver(lake)

@@ -15,8 +15,10 @@ from requestlake.operators.cleaning import (
 )
 from requestlake.operators.quality import require_unique
 from requestlake.operators.versions import newest_records
+from requestlake.plans.bronze import LAST_DELIVERIES
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.schema import KEY
+from requestlake.sources.landing import delivered_records
 from requestlake.storage.scratch import materialize
 from requestlake.storage.tables import Layer, Table
 
@@ -34,12 +36,25 @@ def build_silver(lake: Lake, strict: bool = False) -> int:
     Unreadable dates and coordinates become null. With `strict` they stop the job instead: they
     are listed in a table of `lake.rejects`, and `UnreadableValuesError` is raised.
     """
-    bronze = lake.bronze.read_table(REQUESTS)
+    bronze = lake.bronze.table(REQUESTS)
     if strict:
-        offenders = lake.rejects.replace_table(UNREADABLE, unreadable_values(bronze)).count()
+        offenders = lake.rejects.replace_table(UNREADABLE, unreadable_values(bronze.read())).count()
         if offenders:
             raise UnreadableValuesError(f"{offenders} values are unreadable; see {UNREADABLE}")
-    return validate_and_promote(lake.silver, current_requests(bronze))
+    return validate_and_promote(lake.silver, current_requests(bronze.read()), bronze.version)
+
+
+def update_silver(lake: Lake) -> None:
+    """Bring silver up to date with bronze: by a refresh if it is one load behind, else in full."""
+    bronze = lake.bronze.current()
+    version = bronze.tables[REQUESTS].version
+    built_from = lake.silver.current().notes.get("built_from")
+    if built_from == version:
+        return
+    if bronze.notes.get("last_merge") == [built_from, version]:
+        refresh_silver(lake, delivered_records(bronze.tables[LAST_DELIVERIES].read()), version)
+    else:
+        build_silver(lake)
 
 
 def staging_view(layer: Layer, candidate: DataFrame, name: str = STAGING_VIEW) -> Table:
@@ -49,34 +64,39 @@ def staging_view(layer: Layer, candidate: DataFrame, name: str = STAGING_VIEW) -
     return staged
 
 
-def validate_and_promote(layer: Layer, candidate: DataFrame) -> int:
+def validate_and_promote(layer: Layer, candidate: DataFrame, built_from: str | None = None) -> int:
     """Replace the layer's requests with `candidate` and return its size, if its keys are unique.
 
     Otherwise `DuplicateKeysError` is raised and the live table stays. The check reads the very
-    files that would be published, so the candidate is computed only once.
+    files that would be published, so the candidate is computed only once. `built_from` is the
+    version of bronze that the candidate reflects, if that is known.
     """
     staged = staging_view(layer, candidate)
     size = require_unique(staged.read())
-    layer.publish({REQUESTS: staged}, changes_since=None)
+    layer.publish({REQUESTS: staged}, built_from=built_from)
     log.info("published %d requests in %s", size, layer.folder.path)
     return size
 
 
-def refresh_silver(lake: Lake, batch: DataFrame) -> DataFrame:
+def refresh_silver(lake: Lake, batch: DataFrame, built_from: str | None = None) -> DataFrame:
     """Apply a batch of raw records to the published silver, and return what changed.
 
     The result is the same as loading the batch into bronze and rebuilding, but only the batch is
     cleaned and only the files that hold its keys are rewritten. The changes are published too, for
     `refresh_gold` to use.
     """
-    base = lake.silver.current().number
+    before = lake.silver.table(REQUESTS)
     rows = materialize(conform(newest_records(batch)))
-    touched, untouched = lake.silver.table(REQUESTS).split(rows, KEY)
+    touched, untouched = before.split(rows, KEY)
     found = find_changes(touched.read(), rows, belongs=F.isnotnull("created_date"))
     changes = lake.silver.stage(CHANGES, found)
-    updated = untouched + lake.silver.stage(REQUESTS, apply_changes(touched.read(), changes.read()))
-    require_unique(updated.read())
-    lake.silver.publish({REQUESTS: updated, CHANGES: changes}, changes_since=base)
+    after = untouched + lake.silver.stage(REQUESTS, apply_changes(touched.read(), changes.read()))
+    require_unique(after.read())
+    lake.silver.publish(
+        {REQUESTS: after, CHANGES: changes},
+        built_from=built_from,
+        last_refresh=[before.version, after.version],
+    )
     return changes.read()
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from requestlake.functions.parsing import parse_flag
+from requestlake.operators.ranking import count_by
 from requestlake.schema import RECORD_SCHEMA
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -37,11 +38,11 @@ def with_records(bodies: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     parsed = _with_elements(bodies, _numbers_quoted(schema.names), as_text)
     kept = [name for name in bodies.columns if name != "body"]
-    records = parsed.select(
-        *kept,
-        F.isnotnull("elements").alias("sound"),
-        F.posexplode_outer("elements").alias("index", "record"),
-    ).select(*kept, "sound", "index", "record.*")
+    records = (
+        parsed.withColumn("sound", F.isnotnull("elements"))
+        .select(*kept, "sound", F.posexplode_outer("elements").alias("index", "record"))
+        .select(*kept, "sound", "index", "record.*")
+    )
     return records.withColumns(
         {field.name: _typed(field) for field in schema if field.dataType != StringType()}
     )
@@ -58,30 +59,31 @@ def with_record_count(bodies: DataFrame) -> DataFrame:
     return parsed.withColumn("records", F.array_size("elements").cast("long")).drop("elements")
 
 
-def members_of(bodies: DataFrame) -> DataFrame:
-    """Replace `body` with one row per record, whose `members` list each `field` and `json_type`.
+def record_shapes(bodies: DataFrame) -> DataFrame:
+    """Replace `body` with one row per shape of record in it, and the number of such `records`.
 
-    If a record repeats a name, its last value counts.
+    A shape's `members` list each `field` with its `json_type`. If a name repeats in a record, its
+    last value counts. Most records of a body share a shape, so there is little left to take apart.
     """
     # Read as text, "7" and 7 look the same. Starting every string with a mark tells them apart.
     marked = F.regexp_replace("body", _STRING, '"s$1"')
     parsed = _with_elements(bodies, marked, MapType(StringType(), StringType()))
     kept = [name for name in bodies.columns if name != "body"]
-    records = parsed.select(*kept, F.explode("elements").alias("record")).select(
-        *kept, F.reverse(F.map_entries("record")).alias("last_first")
+    shapes = count_by(
+        parsed.select(*kept, F.explode("elements").alias("record")),
+        *kept,
+        F.map_keys("record").alias("names"),
+        F.expr("transform(map_values(record), value -> left(value, 1))").alias("openings"),
+        name="records",
     )
-    names = F.col("last_first.key")
-    repeats_a_name = F.size(F.array_distinct(names)) < F.size(names)
-    deciding = F.when(
-        repeats_a_name,
-        F.filter("last_first", lambda entry, i: F.array_position(names, entry["key"]) == i + 1),
-    ).otherwise(F.col("last_first"))
-    return records.select(*kept, F.transform(deciding, _describe_member).alias("members"))
+    names = F.col("names")
+    members = F.transform(F.array_distinct(names), lambda name: _member(name, names, "openings"))
+    return shapes.select(*kept, members.alias("members"), "records")
 
 
 def infer_schema(bodies: DataFrame) -> StructType:
     """A raw schema for whatever the sound bodies hold: flags stay flags and the rest is text."""
-    members = members_of(bodies.select("body")).select(F.inline("members"))
+    members = record_shapes(bodies.select("body")).select(F.inline("members"))
     is_flag = F.expr("bool_and(json_type = 'boolean') FILTER (WHERE json_type != 'null')")
     fields = members.groupBy("field").agg(is_flag).orderBy("field").collect()
     return StructType(
@@ -119,8 +121,10 @@ def _typed(field: StructField) -> Column:
     return parse_flag(text) if field.dataType == BooleanType() else text.try_cast(field.dataType)
 
 
-def _describe_member(entry: Column) -> Column:
-    opening = F.substring(entry["value"], 1, 1)
+def _member(marked_name: Column, names: Column, openings: str) -> Column:
+    """A field and its type, which the first character of its last value gives away."""
+    from_end = F.array_position(F.reverse(names), marked_name).cast("int")
+    opening = F.element_at(openings, -from_end)
     json_type = (
         F.when(opening == "s", "string")
         .when(opening.isNull(), "null")
@@ -129,4 +133,4 @@ def _describe_member(entry: Column) -> Column:
         .when(opening == "[", "array")
         .otherwise("number")
     )
-    return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
+    return F.struct(F.substr(marked_name, F.lit(2)).alias("field"), json_type.alias("json_type"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from requestlake.operators.skew import spread_join
 from requestlake.schema import FLAG_FIELDS, RECORD_FIELDS
-from requestlake.sources.bodies import members_of, with_record_count
-from requestlake.sources.landing import BACKFILL, DAILY, is_pending
+from requestlake.sources.bodies import record_shapes, with_record_count
+from requestlake.sources.landing import BACKFILL, DAILY, is_extract
 from requestlake.storage.scratch import materialize
 from requestlake.storage.tables import Layer
 
@@ -21,7 +21,7 @@ def check_files(files: DataFrame, rejects: Layer) -> DataFrame:
     body, which is compared by SHA-256 so that no body is shuffled.
     """
     path, body = F.col("file_path"), F.col("body")
-    is_daily = is_pending(path, DAILY)
+    is_daily = is_extract(path, DAILY)
     sized = files.select(
         "file_path",
         F.octet_length(body).cast("long").alias("body_bytes"),
@@ -29,7 +29,7 @@ def check_files(files: DataFrame, rejects: Layer) -> DataFrame:
     )
     verdict = (
         F.when(path.startswith("processed/"), "archived")
-        .when(is_pending(path, BACKFILL), "backfill")
+        .when(is_extract(path, BACKFILL), "backfill")
         .when(~is_daily, "stray")
         .when(F.isnull("records"), "broken")
         .when(F.col("records") == 0, "empty")
@@ -59,19 +59,18 @@ def schema_drift(files: DataFrame) -> DataFrame:
     Bronze's schema is fixed, so a new field or a changed type would otherwise pass unnoticed.
     Those rows have `is_expected` false.
     """
-    daily = files.where(is_pending(F.col("file_path"), DAILY)).select("file_path", "body")
-    # Most records of a file have the same members, so each shape is taken apart only once.
-    shapes = members_of(daily).groupBy("file_path", "members").count()
+    daily = files.where(is_extract(F.col("file_path"), DAILY)).select("file_path", "body")
     absent = F.transform(
         F.array_except(F.lit(list(RECORD_FIELDS)), "members.field"),
         lambda name: F.struct(name.alias("field"), F.lit("absent").alias("json_type")),
     )
-    seen = shapes.select("file_path", "count", F.inline(F.concat("members", absent)))
+    shapes = record_shapes(daily)
+    seen = shapes.select("file_path", "records", F.inline(F.concat("members", absent)))
     field, json_type = F.col("field"), F.col("json_type")
     own_type = F.when(field.isin(*FLAG_FIELDS), "boolean").otherwise("string")
     return (
         seen.groupBy(field, json_type)
-        .agg(F.sum("count").alias("records"), F.count_distinct("file_path").alias("files"))
+        .agg(F.sum("records").alias("records"), F.count_distinct("file_path").alias("files"))
         .withColumn(
             "is_expected", field.isin(*RECORD_FIELDS) & json_type.isin("absent", "null", own_type)
         )

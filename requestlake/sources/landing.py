@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requestlake.schema import RECORD_SCHEMA
+from requestlake.schema import RECORD_FIELDS, RECORD_SCHEMA
 from requestlake.sources.bodies import infer_schema, records_of, with_records
 from requestlake.storage.location import Location, TaskLocation, for_each_file
 
@@ -21,8 +21,11 @@ BACKFILL = "backfill"
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Delivered files have no checksum files, and looking for one fails if a name holds a colon.
-_NO_LOCAL_CHECKSUMS = {
+_SCAN_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # By default a stream ignores files that are a week older than the newest. None is too late.
+    "maxFileAge": "36500d",
+    # Delivered files have no checksum files, and looking for one fails on a name with a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -32,8 +35,8 @@ def extract_name(kind: str, day: date) -> str:
     return f"requests_{kind}_{day.isoformat()}.pages"
 
 
-def is_pending(file_path: Column, kind: str) -> Column:
-    """Whether a path within the landing folder is that of a waiting file of this kind."""
+def is_extract(file_path: Column, kind: str) -> Column:
+    """Whether a path in the landing folder names an extract of this kind, or a page of one."""
     return file_path.rlike(rf"^requests_{kind}_[^/]*(\.json|\.pages/part-[^/]*)\z")
 
 
@@ -84,46 +87,32 @@ class LandingFolder:
 
         Without a schema, one is inferred from the files. The files stay where they are.
         """
-        files = self.pending_files(kind).select("file_path", "body")
+        files = _scan(self.folder, kind).select("file_path", "body")
         return records_of(files, infer_schema(files) if schema is None else schema).drop("index")
 
     def read_landing(self) -> DataFrame:
         """The records of the waiting daily files, with the `extract_date` in each file's name."""
-        day = F.regexp_substr("file_path", F.lit(r"(?<=^requests_daily_)(?!0000)\d{4}-\d\d-\d\d"))
-        return self.read_json(DAILY).select(
-            "file_path", day.try_cast("date").alias("extract_date"), *RECORD_SCHEMA.names
-        )
+        return self.read_json(DAILY).select("file_path", _extract_date(), *RECORD_FIELDS)
 
-    def pending_files(self, kind: str, streaming: bool = False, **options: str) -> DataFrame:
-        """The `file_path`, `body`, `file_size` and `file_time` of the waiting files of a kind.
+    def read_archive(self, streaming: bool = False) -> DataFrame:
+        """The records of all loaded daily files and their `extract_date`: the history of changes.
 
-        Other files are dropped from the listing and never opened. So are files of zero bytes.
+        A file whose name holds no date is dated by its arrival.
         """
-        reader = self.spark.readStream if streaming else self.spark.read
-        files = (
-            reader.format("binaryFile")
-            .schema(_FILE_COLUMNS)
-            .options(
-                recursiveFileLookup="true",
-                pathGlobFilter=f"{{requests_{kind}_*.json,part-*}}",
-                **_NO_LOCAL_CHECKSUMS,
-                **options,
-            )
-            .load(self.folder.path)
-        )
-        return files.where(is_pending(self._relative("_metadata.file_path"), kind)).select(
-            self._relative("path").alias("file_path"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-            F.col("length").alias("file_size"),
-            F.unix_millis("modificationTime").alias("file_time"),
-        )
-
-    def deliveries(self, streaming: bool = False, **options: str) -> DataFrame:
+        archive = self.root / "archive"
+        archive.make_folder()
+        records = records_of(_scan(archive, DAILY, streaming, levels_down=1))
+        arrival = F.expr("date_from_unix_date(int(file_time DIV 86400000))")
+        day = F.coalesce(_extract_date(), arrival).alias("extract_date")
+        return records.select(*RECORD_FIELDS, day)
+
+    def deliveries(self, streaming: bool = False) -> DataFrame:
         """The waiting daily files, as a row per record and a row for each file without any.
 
         Once stored, this is both the batch to load and the exact list of the files it came from.
+        A batch always takes all waiting files, so it never holds part of an extract.
         """
-        return with_records(self.pending_files(DAILY, streaming, **options))
+        return with_records(_scan(self.folder, DAILY, streaming))
 
     def file_away(self, deliveries: DataFrame, load_id: str) -> None:
         """Move the files of stored `deliveries` to the archive, or to quarantine if broken.
@@ -155,17 +144,41 @@ class LandingFolder:
         for file in self.folder.empty_files(f"requests_{DAILY}_*.json"):
             file.move_to(shelf / file.name)
 
-    def _relative(self, full_path: str) -> Column:
-        scheme_and_host, folder = r"^[^/]*(//[^/]*)?", rf"(/[^/]+){{{self.folder.depth}}}/"
-        return F.regexp_replace(full_path, scheme_and_host + folder, "")
-
     def _task_count(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 
 
 def delivered_records(deliveries: DataFrame, *extra_columns: str) -> DataFrame:
     """The records among `LandingFolder.deliveries`."""
-    return deliveries.where("index IS NOT NULL").select(*extra_columns, *RECORD_SCHEMA.names)
+    return deliveries.where("index IS NOT NULL").select(*extra_columns, *RECORD_FIELDS)
+
+
+def _scan(folder: Location, kind: str, streaming: bool = False, levels_down: int = 0) -> DataFrame:
+    """The `file_path`, `body`, `file_size` and `file_time` of the extracts of a kind.
+
+    They lie `levels_down` folders below `folder`. Other files are dropped from the listing and
+    never opened, and so are files of zero bytes.
+    """
+    reader = folder.spark.readStream if streaming else folder.spark.read
+    files = (
+        reader.format("binaryFile")
+        .schema(_FILE_COLUMNS)
+        .options(pathGlobFilter=f"{{requests_{kind}_*.json,part-*}}", **_SCAN_OPTIONS)
+        .load(folder.path)
+    )
+    scheme_and_host, folders = r"^[^/]*(//[^/]*)?", rf"(/[^/]+){{{folder.depth + levels_down}}}/"
+    listed_path = F.regexp_replace("_metadata.file_path", scheme_and_host + folders, "")
+    return files.where(is_extract(listed_path, kind)).select(
+        F.regexp_replace("path", scheme_and_host + folders, "").alias("file_path"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("length").alias("file_size"),
+        F.unix_millis("modificationTime").alias("file_time"),
+    )
+
+
+def _extract_date() -> Column:
+    day = F.regexp_substr("file_path", F.lit(r"(?<=^requests_daily_)(?!0000)\d{4}-\d\d-\d\d"))
+    return day.try_cast("date").alias("extract_date")
 
 
 def _write_file(folder: Location | TaskLocation, file: Row) -> None:

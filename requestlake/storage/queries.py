@@ -8,6 +8,7 @@ from requestlake import dataset
 from requestlake.operators.merge import upsert_latest
 from requestlake.plans import silver
 from requestlake.plans.lake import REQUESTS
+from requestlake.schema import KEY
 from requestlake.snapshot import empty_lake, lake_with_bronze
 
 
@@ -26,9 +27,8 @@ def create_empty_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, replaced by itself without the exact copies that have piled up in it."""
-    layer = lake_with_bronze(spark, data_dir).bronze
-    return layer.replace_table(REQUESTS, layer.read_table(REQUESTS).distinct())
+    """Bronze, replaced by a compacted copy of itself."""
+    return lake_with_bronze(spark, data_dir).bronze.compact(REQUESTS, KEY)
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from hashlib import sha256
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -32,6 +33,11 @@ class Table:
     schema: StructType
     paths: tuple[str, ...] = ()
 
+    @property
+    def version(self) -> str:
+        """A name for the table's content. Files never change, so equal paths mean equal rows."""
+        return sha256(json.dumps(self.paths).encode()).hexdigest()
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*self.paths)
 
@@ -139,6 +145,16 @@ class Layer:
         if name not in self.current().tables:
             self.publish({name: Table(self.spark, df.schema)})
 
+    def compact(self, name: str, key: str) -> DataFrame:
+        """Rewrite a table in order of `key`, and read it back.
+
+        Merges gradually scatter neighbouring keys over many files. Recent requests have
+        neighbouring numbers, so after this a day's batch touches few files again.
+        """
+        # The second sort key only serves to let the rows of a hot key go to several files.
+        rows = self.read_table(name).withColumn("_origin", F.spark_partition_id())
+        return self.replace_table(name, rows.orderBy(key, "_origin").drop("_origin"))
+
     def unused_folders(self) -> list[Location]:
         """The data folders that the current release has no use for, for a retention job to expire.
 

@@ -14,9 +14,6 @@ from requestlake.streaming.runner import Publish, start_stream
 _STREAM = "ingest"
 _DELIVERIES = "deliveries"
 
-# By default Spark ignores files that are a week older than the newest. None is too late here.
-_SOURCE_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(64 * 2**30)}
-
 
 def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append the records of each new daily file to a table, once, and then archive the file.
@@ -25,7 +22,7 @@ def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
     corrected file needs a new name. Use either this or `load_bronze` on a landing folder, not both.
     """
     layer = lake.stream(_STREAM)
-    stream = lake.landing.deliveries(streaming=True, **_SOURCE_OPTIONS)
+    stream = lake.landing.deliveries(streaming=True)
     layer.create_empty_like(_DELIVERIES, stream)
     archive_loaded_files(lake, layer)
 

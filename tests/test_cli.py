@@ -6,6 +6,7 @@ from requestlake.catalog import all_queries
 from requestlake.cli import main
 from requestlake.errors import EmptyBatchError
 from requestlake.plans.digest import DIGEST
+from requestlake.streaming.live_tables import WARD_STATUS_COUNTS
 from tests.support import frame, record, rows
 
 
@@ -20,13 +21,15 @@ def test_a_deployment_from_backfill_through_an_outage(spark, lake, tmp_path, cap
     run("backfill", "2025-05-01T08:00", [record("A", status="Open")])
     run("daily", "2025-05-02T08:00", [closed])
     run("catch-up", "2025-05-05T08:00", [closed, missed], "--last-loaded", "2025-05-01")
-    for command in ("silver", "gold", "unused"):
-        main([command, "--root", lake.root.path])
+    for command in ("repair", "compact", "silver", "gold", "keep counts", "unused"):
+        main([*command.split(), "--root", lake.root.path])
 
     digest = lake.report(date(2025, 5, 1)).read_table(DIGEST)
     assert rows(digest, "section", "value") == [("new", 0), ("updated", 1)]
     assert rows(lake.gold.read_table("resolution_rate")) == [("Completed", 1, 50), ("Open", 1, 50)]
-    assert capsys.readouterr().out.count("/silver/data/") == 1
+    assert capsys.readouterr().out.count("/silver/data/") == 2
+    live_counts = lake.stream("counts").read_table(WARD_STATUS_COUNTS)
+    assert rows(live_counts, "status", "request_count") == [("Completed", 1), ("Open", 1)]
 
 
 def test_a_failed_gate_reaches_the_caller(lake):

@@ -18,7 +18,7 @@ from requestlake.plans import bronze, daily, digest, gold, silver
 from requestlake.plans.extract import extract_daily
 from requestlake.plans.lake import REQUESTS
 from requestlake.reports import gold as gold_reports
-from requestlake.schema import ARCHIVE_SCHEMA, RECORD_FIELDS
+from requestlake.schema import RECORD_FIELDS
 from requestlake.sources.paged import TableSource
 from requestlake.storage.tables import Layer
 from tests.support import deliver, frame, local, record, rows, shelved, values, waiting
@@ -146,8 +146,7 @@ class TestLoad:
             deliver(lake, f"requests_daily_{day}.json", batch)
             bronze.load_bronze(lake)
         loaded = rows(lake.bronze.read_table(REQUESTS))
-        archive = [row | {"extract_date": day} for day, batch in batches.items() for row in batch]
-        bronze.replay_archive(lake, frame(lake.spark, archive, ARCHIVE_SCHEMA))
+        bronze.replay_archive(lake, lake.landing.read_archive())
         assert rows(lake.bronze.read_table(REQUESTS)) == loaded
 
 
@@ -180,7 +179,7 @@ class TestRefresh:
     BATCH = [
         record("moves", "2020-01-01", ward="3", sr_type="Hole", closed_date="2025-05-08"),
         record("leaves", created_date=None),
-        record("joins", created_date="2025-05-02"),
+        record("joins", created_date="2025-05-02", latitude="38.3", longitude="-41.2"),
     ]
 
     @pytest.fixture(autouse=True)
@@ -193,7 +192,7 @@ class TestRefresh:
         merged = upsert_latest(frame(lake.spark, self.OLD), frame(lake.spark, self.BATCH))
         refreshed = lake.silver.read_table(REQUESTS)
         assert rows(refreshed) == rows(current_requests(merged))
-        for name in gold_reports.AGGREGATES:
+        for name in gold.GOLD_TABLES:
             assert rows(lake.gold.read_table(name)) == rows(getattr(gold_reports, name)(refreshed))
 
     def test_changes_are_applied_once_and_without_a_rebuild(self, lake, monkeypatch):
@@ -253,3 +252,18 @@ class TestDailyRun:
         assert live(lake.bronze) == [None, "A"]
         assert self.outcomes(lake, 2) == ["kept", "done", "done", "done", "done"]
         assert self.outcomes(lake, 3) == ["kept"] * 5
+
+    def test_an_incremental_run_rebuilds_only_when_it_has_to(self, lake, monkeypatch):
+        def run(day, *records):
+            source, as_of = source_of(lake, records), datetime(2025, 5, day + 1)
+            daily.run_daily(lake, source, as_of, daily.INCREMENTAL_STEPS)
+            return rows(lake.gold.read_table("requests_by_ward"))
+
+        assert run(1, record("A", "2025-05-01", ward="1")) == [("1", 1)]
+        with monkeypatch.context() as patch:
+            patch.setattr(silver, "build_silver", crash)
+            patch.setattr(gold, "build_gold", crash)
+            assert run(2, record("A", "2025-05-02", ward="2")) == [("2", 1)]
+        deliver(lake, "requests_daily_extra.json", [record("B", ward="2")])
+        bronze.load_bronze(lake)
+        assert run(3, record("C", "2025-05-03", ward="2")) == [("2", 3)]

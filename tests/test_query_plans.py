@@ -12,7 +12,7 @@ from requestlake.reports import activity, gold
 from requestlake.sources.bodies import records_of
 from requestlake.sources.paged import Extract
 from requestlake.storage.scratch import materialize
-from tests.support import frame, plan_of, record
+from tests.support import deliver, frame, plan_of, record
 
 DAY = date(2025, 4, 30)
 
@@ -69,6 +69,15 @@ def test_a_body_is_parsed_once_whatever_is_filtered_afterwards(spark, folder):
     assert plan_of(records).count("from_json") == 1
 
 
+def test_only_the_waiting_daily_files_are_opened(lake):
+    for name in ("requests_daily_1", "requests_backfill_1", "processed/requests_daily_1"):
+        deliver(lake, f"{name}.json", [record("A")])
+    records = lake.landing.read_landing()
+    records.collect()
+    scan = records._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
 def test_a_small_batch_is_merged_without_shuffling_the_tables_rows(spark, folder):
     plan = plan_of(upsert_latest(dataset.bronze(spark, folder), frame(spark, [record("A")])))
     assert "SortMergeJoin" not in plan

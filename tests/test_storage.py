@@ -69,6 +69,16 @@ def test_small_files_are_rewritten_even_without_a_key_of_the_batch(spark, layer,
     assert [part.read().count() for part in table.split(spark.range(0), "id")] == [1, 50_000]
 
 
+def test_compacting_gathers_neighbouring_keys_into_few_files(spark, as_if_large, layer):
+    scattered = layer.replace_table("t", spark.range(2_000_000).repartition(8, "id"))
+    recent = spark.range(1_999_000, 2_000_000)
+    assert layer.table("t").split(recent, "id")[1].paths == ()
+    assert layer.compact("t", "id").exceptAll(scattered).isEmpty()
+    touched, untouched = (part.read().count() for part in layer.table("t").split(recent, "id"))
+    assert touched + untouched == 2_000_000
+    assert touched < untouched
+
+
 def test_files_are_never_overwritten(lake):
     file = lake.root / "notes" / "é.txt"
     file.write_text("first 🚧")
