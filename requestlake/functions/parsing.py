@@ -29,8 +29,8 @@ def parse_timestamp(text: Column | str, strict: bool = False) -> Column:
 
 def parse_double(text: Column | str, strict: bool = False) -> Column:
     """A finite decimal number. Other text gives null, or fails the job when `strict`."""
-    number = _cast_matching(text, _NUMBER_TEXT, "double")
-    value = F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = F.trim(text).try_cast("double")
+    value = F.when(F.rlike(text, F.lit(_NUMBER_TEXT)) & (F.abs(number) < math.inf), number)
     return _or_fail(value, text, "number") if strict else value
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.parsing import any_missing, fill_unknown, parse_double, parse_timestamp
 from requestlake.operators.filters import require_fields
-from requestlake.operators.skew import hot_key_test
-from requestlake.operators.versions import newest_records
+from requestlake.operators.skew import hot_keys, is_hot
+from requestlake.operators.versions import newest_records, newest_row
 from requestlake.schema import (
     AREA_FIELDS,
     COORDINATE_FIELDS,
@@ -23,7 +23,6 @@ _PARSERS = {
     **dict.fromkeys(TIME_FIELDS, parse_timestamp),
     **dict.fromkeys(COORDINATE_FIELDS, parse_double),
 }
-_CLEANERS = {**_PARSERS, **dict.fromkeys(AREA_FIELDS, fill_unknown)}
 
 
 def conform(records: DataFrame, *extra_columns: str) -> DataFrame:
@@ -32,19 +31,8 @@ def conform(records: DataFrame, *extra_columns: str) -> DataFrame:
     Times and coordinates that can't be read become null, and missing area codes `Unknown`.
     Fields that `records` lacks are skipped. Other columns are dropped unless they are named.
     """
-    columns = [name for name in SILVER_FIELDS if name in records.columns]
-    typed = records.withColumns(
-        {name: clean(name) for name, clean in _CLEANERS.items() if name in columns}
-    )
-    if "longitude" in columns:
-        flag = any_missing(*COORDINATE_FIELDS).alias("is_missing_location")
-        columns.insert(columns.index("longitude") + 1, flag)
-    return typed.select(*columns, *extra_columns)
-
-
-def admit(newest: DataFrame) -> DataFrame:
-    """Silver rows for records that are known to be the newest of their keys."""
-    return require_fields(conform(newest), [KEY, "created_date"])
+    parsed = {name: parse(name) for name, parse in _PARSERS.items() if name in records.columns}
+    return _laid_out(records.withColumns(parsed), *extra_columns)
 
 
 def current_requests(records: DataFrame) -> DataFrame:
@@ -53,8 +41,13 @@ def current_requests(records: DataFrame) -> DataFrame:
     The newest version is chosen first and judged second. If it has no readable creation time the
     request is left out, rather than shown in a state that is known to be stale.
     """
-    needed = [name for name in SILVER_FIELDS if name in records.columns]
-    return admit(newest_records(records.select(*needed)))
+    fields = [name for name in SILVER_FIELDS if name in records.columns and name != KEY]
+    newest = newest_row(fields)
+    # Parsed in a projection, a field would be parsed again by every filter that is pushed below it.
+    parsed = [parse(newest[name]).alias(name) for name, parse in _PARSERS.items() if name in fields]
+    requests = require_fields(records, [KEY]).groupBy(KEY).agg(newest.alias("raw"), *parsed)
+    typed = requests.select(KEY, *(name if name in _PARSERS else f"raw.{name}" for name in fields))
+    return require_fields(_laid_out(typed), ["created_date"])
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -79,6 +72,16 @@ def unreadable_values(records: DataFrame) -> DataFrame:
     return require_fields(values, ["raw_value"])
 
 
+def _laid_out(typed: DataFrame, *extra_columns: str) -> DataFrame:
+    """Silver's columns, from records whose times and coordinates have been parsed."""
+    names = [name for name in SILVER_FIELDS if name in typed.columns]
+    columns = [fill_unknown(name).alias(name) if name in AREA_FIELDS else name for name in names]
+    if "longitude" in names:
+        flag = any_missing(*COORDINATE_FIELDS).alias("is_missing_location")
+        columns.insert(names.index("longitude") + 1, flag)
+    return typed.select(*columns, *extra_columns)
+
+
 def _mark_superseded(records: DataFrame) -> DataFrame:
     """Flag all rows but the one newest of each key.
 
@@ -90,7 +93,10 @@ def _mark_superseded(records: DataFrame) -> DataFrame:
     def beaten(*group: str) -> Column:
         return F.row_number().over(Window.partitionBy(*group).orderBy(*newest_first)) > 1
 
-    heat = F.when(hot_key_test(records, [KEY]), F.spark_partition_id())
+    hot = hot_keys(records, [KEY])
+    if not hot:
+        return records.withColumn("_superseded", beaten(KEY))
+    heat = F.when(is_hot([KEY], hot), F.spark_partition_id())
     heats = records.withColumn("_heat", heat).withColumn("_superseded", beaten(KEY, "_heat"))
     undecided = F.isnotnull("_heat") & ~F.col("_superseded")
     final = heats.where(undecided).withColumn("_superseded", beaten(KEY))

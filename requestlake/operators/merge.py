@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from requestlake.errors import AmbiguousMatchError
 from requestlake.operators.ranking import count_by
-from requestlake.operators.skew import spread_join
+from requestlake.operators.skew import spread_full_join, spread_join
 from requestlake.operators.versions import is_older, latest_per_key
 from requestlake.schema import KEY, VERSION
 from requestlake.storage.scratch import materialize
@@ -21,17 +21,20 @@ def upsert(target: DataFrame, source: DataFrame, key: str = KEY) -> DataFrame:
 
     Raises `AmbiguousMatchError` if the source repeats a key that the target has.
     """
-    source = _aligned(source, target)
-    matches = _matched_keys(target, source, key)
-    ambiguous = matches.where("claims > 1").first()
-    if ambiguous:
+    repeats = _repeated_keys(target, source, key)
+    if ambiguous := repeats.where("_in_target").first():
         raise AmbiguousMatchError(
-            f"{ambiguous['claims']} source rows match the target's {key} {ambiguous[key]!r}"
+            f"{ambiguous['_claims']} source rows match the target's {key} {ambiguous[key]!r}"
         )
-    routed = spread_join(source, matches, [key], "left")
-    updates = routed.where("claims IS NOT NULL").select(*target.columns)
-    inserts = routed.where("claims IS NULL").select(*target.columns)
-    return _overwritten(target, updates, key).unionByName(inserts)
+    merged, _ = _merge_around(repeats, target, source, key)
+    return merged
+
+
+def upsert_unambiguous(
+    target: DataFrame, source: DataFrame, key: str = KEY
+) -> tuple[DataFrame, DataFrame]:
+    """`upsert` without the source rows that it would refuse. Returns the table and those rows."""
+    return _merge_around(_repeated_keys(target, source, key), target, source, key)
 
 
 def upsert_latest(
@@ -47,38 +50,42 @@ def upsert_latest(
     new as the target row, so that late deliveries can't set a record back.
     """
     newest = latest_per_key(_aligned(source, target), [key], [version])
-    inserts = newest.join(target.select(key).distinct(), key, "left_anti")
-    return _overwritten(target, newest, key, version if guard else None).unionByName(inserts)
+    return _merged(target, newest, key, version if guard else None)
 
 
-def split_ambiguous(
-    target: DataFrame, source: DataFrame, key: str = KEY
-) -> tuple[DataFrame, DataFrame]:
-    """Divide `source` into the rows that `upsert` accepts and the rows that it would refuse."""
-    ambiguous = _matched_keys(target, source, key).where("claims > 1")
-    routed = spread_join(source, ambiguous, [key], "left")
-    return (
-        routed.where("claims IS NULL").select(*source.columns),
-        routed.where("claims IS NOT NULL").select(*source.columns),
-    )
+def _repeated_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The keys that `source` repeats, with their number of rows and whether `target` has them."""
+    claims = count_by(source.where(F.isnotnull(key)), key, name="_claims").where("_claims > 1")
+    held = target.select(key).distinct().withColumn("_in_target", F.lit(True))
+    return materialize(claims.join(held, key, "left"))
 
 
-def _matched_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The keys that both sides have, with their number of source rows as `claims`."""
-    claims = count_by(source, key, name="claims")
-    return materialize(claims.join(target.select(key).distinct(), key, "left_semi"))
+def _merge_around(
+    repeats: DataFrame, target: DataFrame, source: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Only rows with a key of their own can update. The others are inserted, or else returned."""
+    routed = spread_join(_aligned(source, target), repeats, [key], "left")
+    is_single = F.isnotnull(key) & F.isnull("_claims")
+    singles, inserts, ambiguous = (
+        routed.where(condition).select(*target.columns)
+        for condition in (is_single, ~is_single & F.isnull("_in_target"), F.col("_in_target"))
+    )
+    return _merged(target, singles, key).unionByName(inserts), ambiguous
 
 
-def _overwritten(
-    target: DataFrame, updates: DataFrame, key: str, guard_version: str | None = None
+def _merged(
+    target: DataFrame, source: DataFrame, key: str, guard_version: str | None = None
 ) -> DataFrame:
-    row = F.struct(*target.columns)
-    paired = spread_join(target, updates.select(key, row.alias("_update")), [key], "left")
-    stays = F.isnull("_update")
+    """Merge a source that has the target's columns and at most one row per key."""
+    fields = F.struct(*(name for name in target.columns if name != key))
+    pairs = spread_full_join(
+        target.select(key, fields.alias("_old")), source.select(key, fields.alias("_new")), key
+    )
+    stays = F.isnull("_new")
     if guard_version:
-        stays |= is_older(f"_update.{guard_version}", guard_version)
-    chosen = F.when(stays, row).otherwise(F.col("_update"))
-    return paired.select(chosen.alias("_row")).select("_row.*")
+        stays |= is_older(f"_new.{guard_version}", f"_old.{guard_version}")
+    chosen = F.when(stays, F.col("_old")).otherwise(F.col("_new"))
+    return pairs.select(key, chosen.alias("_row")).select(key, "_row.*").select(*target.columns)
 
 
 def _aligned(source: DataFrame, target: DataFrame) -> DataFrame:

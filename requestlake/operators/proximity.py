@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.dates import MICROS_PER_HOUR, epoch_micros
 from requestlake.functions.geo import EARTH_RADIUS_M, metres_to, on_globe
-from requestlake.operators.skew import fits_broadcast
+from requestlake.operators.sizes import fits_broadcast
 from requestlake.schema import KEY
 from requestlake.storage.scratch import materialize
 

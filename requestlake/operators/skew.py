@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.operators.sizes import fits_broadcast
+
 # A key is hot from about this many rows. Past the heaviest thousand, none holds over 0.1%.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
@@ -18,15 +20,16 @@ PROBE_SHARE = 0.01
 _MIN_LANES = 64
 
 
-def hot_key_test(df: DataFrame, keys: Sequence[str]) -> Column:
-    """Find the hot keys of `df`, and return a test for them that works on any DataFrame.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys of `df`. A null key counts too: its rows also go to one task."""
+    probe = df.select(F.xxhash64(*keys).alias("key")).sample(PROBE_SHARE, seed=0)
+    heavy = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
+    return [row["key"] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
-    A null key counts like any other, since its rows also all go to one task.
-    """
-    fingerprint = F.xxhash64(*keys)
-    counts = df.select(fingerprint.alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
-    heaviest = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count"))
-    return fingerprint.isin([row["key"] for row in heaviest.take(MAX_HOT_KEYS)])
+
+def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
+    """Whether a row's key is among the `hot_keys` of this or another DataFrame."""
+    return F.xxhash64(*keys).isin(hot)
 
 
 def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -39,7 +42,10 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hot = hot_key_test(facts, keys)
+    hashes = hot_keys(facts, keys)
+    if not hashes:
+        return facts.join(lookup, list(keys), how)
+    hot = is_hot(keys, hashes)
     lanes = max(_MIN_LANES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     spread = facts.withColumn("_lane", F.when(hot, F.spark_partition_id() % lanes).otherwise(0))
     last_lane = F.when(hot, lanes - 1).otherwise(0)
@@ -47,12 +53,23 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark puts the size of `df` within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+def spread_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Like `spread_join`, but keeping the unmatched rows of both sides.
 
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's estimate of the size of `df`. For stored rows it is the size of the files."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    Each side is shuffled at most once. The rows of hot keys aren't shuffled at all: their lookup
+    rows, of which there is at most one for each of `MAX_HOT_KEYS`, are broadcast to them.
+    """
+    if fits_broadcast(lookup):
+        return _broadcast_full_join(facts, lookup, key)
+    hashes = hot_keys(facts, [key])
+    if not hashes:
+        return facts.join(lookup, key, "full")
+    hot = is_hot([key], hashes)
+    others = facts.where(~hot).join(lookup.where(~hot), key, "full")
+    return others.unionByName(_broadcast_full_join(facts.where(hot), lookup.where(hot), key))
+
+
+def _broadcast_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    unmatched = lookup.join(facts.select(key).distinct(), key, "left_anti")
+    matched = facts.join(F.broadcast(lookup), key, "left")
+    return matched.unionByName(unmatched, allowMissingColumns=True)

@@ -22,15 +22,19 @@ def latest_per_key(
     This is an aggregation, not a ranking: each task passes on one row per key, however many it
     read, and it works on streams too.
     """
-    others = [name for name in df.columns if name not in (*keys, *version)]
     newest = df.groupBy(*keys).agg(
-        F.max(F.struct(*version, *others)).alias("_newest"),
+        newest_row([name for name in df.columns if name not in keys], version).alias("_newest"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     columns = [name if name in keys else f"_newest.{name}" for name in df.columns]
     return newest.select(*columns, *measures)
 
 
+def newest_row(columns: Sequence[str], version: Sequence[str] = (VERSION,)) -> Column:
+    """The aggregate behind `latest_per_key`: a struct of the newest row's `columns`."""
+    return F.max(F.struct(*version, *(name for name in columns if name not in version)))
+
+
 def newest_records(records: DataFrame) -> DataFrame:
     """The newest raw record of every request that has a number."""
     return latest_per_key(records.where(F.isnotnull(KEY)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from requestlake.errors import EmptyBatchError
 from requestlake.functions.dates import previous_day
 from requestlake.operators.filters import BACKFILL_DAYS
-from requestlake.operators.merge import split_ambiguous, upsert, upsert_latest
+from requestlake.operators.merge import upsert, upsert_latest, upsert_unambiguous
 from requestlake.operators.quality import batch_profile, quality_findings, require_nonempty
 from requestlake.operators.versions import latest_per_key
 from requestlake.plans.extract import extract_days, land_extract
@@ -52,14 +52,16 @@ def merge_backfill(lake: Lake, records: DataFrame, hold_back_ambiguous: bool = F
     """
     incoming = lake.bronze.stage(REQUESTS, records)
     touched, untouched = lake.bronze.table(REQUESTS).split(incoming.read(), KEY)
-    accepted = incoming.read()
     if hold_back_ambiguous:
-        accepted, ambiguous = split_ambiguous(touched.read(), accepted)
+        merged, ambiguous = upsert_unambiguous(touched.read(), incoming.read())
         lake.rejects.replace_table(HELD_BACK, ambiguous)
-    # If no file is touched, every record is an insert and needn't be written a second time.
-    if touched.paths:
-        incoming = lake.bronze.stage(REQUESTS, upsert(touched.read(), accepted))
-    lake.bronze.publish({REQUESTS: untouched + incoming})
+        rewritten = lake.bronze.stage(REQUESTS, merged)
+    elif touched.paths:
+        rewritten = lake.bronze.stage(REQUESTS, upsert(touched.read(), incoming.read()))
+    else:
+        # Every record is an insert, and needn't be written a second time.
+        rewritten = incoming
+    lake.bronze.publish({REQUESTS: untouched + rewritten})
 
 
 def load_bronze(lake: Lake, allow_empty: bool = False, load_id: str | None = None) -> None:

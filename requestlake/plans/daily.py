@@ -99,9 +99,9 @@ class Journal:
         self._folder = lake.journal(day)
         past = [json.loads(file.read_text()) for file in self._folder.children("*.json")]
         self._attempt = 1 + max((entry["attempt"] for entry in past), default=0)
-        self.finished = {
-            entry["step"]: entry["output_rows"] for entry in past if entry["outcome"] == "done"
-        }
+        done = {entry["step"]: entry["output_rows"] for entry in past if entry["outcome"] == "done"}
+        # A run that stored no rows starts over, or an empty extract would fail every later attempt.
+        self.finished = done if any(done.values()) else {}
 
     def record(self, step: str, outcome: str, output_rows: int | None = None, **more: str) -> None:
         entry = dict(attempt=self._attempt, step=step, outcome=outcome, output_rows=output_rows)

@@ -90,8 +90,10 @@ def refresh_silver(lake: Lake, batch: DataFrame, built_from: str | None = None)
     touched, untouched = before.split(rows, KEY)
     found = find_changes(touched.read(), rows, belongs=F.isnotnull("created_date"))
     changes = lake.silver.stage(CHANGES, found)
-    after = untouched + lake.silver.stage(REQUESTS, apply_changes(touched.read(), changes.read()))
-    require_unique(after.read())
+    rewritten = lake.silver.stage(REQUESTS, apply_changes(touched.read(), changes.read()))
+    # The other files passed this gate before, and share no key with the batch or the touched files.
+    require_unique(rewritten.read())
+    after = untouched + rewritten
     lake.silver.publish(
         {REQUESTS: after, CHANGES: changes},
         built_from=built_from,

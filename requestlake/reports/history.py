@@ -9,7 +9,7 @@ from requestlake.functions.ratios import percentage
 from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import share_of_total
 from requestlake.operators.runs import value_runs
-from requestlake.operators.versions import latest_per_key
+from requestlake.operators.versions import latest_per_key, newest_row
 from requestlake.schema import FINISHED_STATUSES, KEY, OPEN_STATUS, VERSION, fields_through
 
 _FIELDS = fields_through(VERSION)
@@ -129,10 +129,10 @@ def _statuses_as_known(archive: DataFrame) -> DataFrame:
     keyed = require_fields(archive, [KEY]).select(*_FIELDS, "extract_date")
     daily = latest_per_key(keyed, [KEY, "extract_date"])
     in_order = Window.partitionBy(KEY).orderBy("extract_date")
-    record = F.struct(VERSION, *(name for name in _FIELDS if name not in (KEY, VERSION)))
+    newest = newest_row([name for name in _FIELDS if name != KEY])
     in_silver = F.isnotnull(parse_timestamp("newest.created_date"))
     return (
-        daily.withColumn("newest", F.max(record).over(in_order))
+        daily.withColumn("newest", newest.over(in_order))
         .withColumn("after", F.when(in_silver, F.struct("newest.status")))
         .withColumn("before", F.lag("after").over(in_order))
     )

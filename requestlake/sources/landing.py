@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from requestlake.operators.sizes import packed
 from requestlake.schema import RECORD_FIELDS, RECORD_SCHEMA
 from requestlake.sources.bodies import infer_schema, records_of, with_records
 from requestlake.storage.location import Location, TaskLocation, for_each_file
@@ -168,7 +169,8 @@ def _scan(folder: Location, kind: str, streaming: bool = False, levels_down: int
     )
     scheme_and_host, folders = r"^[^/]*(//[^/]*)?", rf"(/[^/]+){{{folder.depth + levels_down}}}/"
     listed_path = F.regexp_replace("_metadata.file_path", scheme_and_host + folders, "")
-    return files.where(is_extract(listed_path, kind)).select(
+    wanted = files.where(is_extract(listed_path, kind))
+    return (wanted if streaming else packed(wanted)).select(
         F.regexp_replace("path", scheme_and_host + folders, "").alias("file_path"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
         F.col("length").alias("file_size"),

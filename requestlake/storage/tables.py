@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requestlake.operators.skew import estimated_bytes, spread_join
+from requestlake.operators.sizes import estimated_bytes
+from requestlake.operators.skew import spread_join
 from requestlake.storage.location import Location
 
 SMALL_FILE_BYTES = 4 * 2**20

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from requestlake.operators.sizes import packed
 from requestlake.plans.bronze import LAST_DELIVERIES, archive_loaded_files
 from requestlake.plans.lake import Lake
 from requestlake.session import default_settings
@@ -27,7 +28,7 @@ def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
     archive_loaded_files(lake, layer)
 
     def store_and_archive(batch: DataFrame, publish: Publish) -> None:
-        new = layer.stage(_DELIVERIES, batch)
+        new = layer.stage(_DELIVERIES, packed(batch))
         tables = {_DELIVERIES: layer.table(_DELIVERIES) + new, LAST_DELIVERIES: new}
         publish(tables, load_id=uuid4().hex, files_to_archive=True)
         archive_loaded_files(lake, layer)

@@ -1,8 +1,7 @@
 """Feeding the archive through a streaming job, to give a new live table its history."""
 
+import math
 from collections.abc import Callable
-from datetime import timedelta
-from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,9 @@ from requestlake.storage.tables import Layer
 
 StreamingJob = Callable[[DataFrame, Layer], StreamingQuery]
 
+# Small row groups let an instalment of few files still be read by many tasks.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def follow(inbox: Location) -> DataFrame:
     """The stream of extracted records that appear as Parquet files anywhere under `inbox`."""
@@ -30,13 +32,22 @@ def replay(
 
     The job starts afresh from its checkpoint for each instalment, as it does for later deliveries.
     """
-    day = F.col("extract_date")
-    first, last = archive.agg(F.min(day), F.max(day)).first()
-    parts = [archive]
-    if first is not None:
-        span = last - first + timedelta(days=1)
-        starts = [first + span * n / instalments for n in range(instalments + 1)]
-        parts = [archive.where((day >= start) & (day < end)) for start, end in pairwise(starts)]
+    parts = _write_instalments(archive, inbox.parent / "drafts" / uuid4().hex, instalments)
+    if not parts:
+        job(follow(inbox), layer).awaitTermination()
     for part in parts:
-        part.write.parquet((inbox / uuid4().hex).path)
+        part.move_to(inbox / uuid4().hex)
         job(follow(inbox), layer).awaitTermination()
+
+
+def _write_instalments(archive: DataFrame, folder: Location, count: int) -> list[Location]:
+    """Cut the archive into `count` spans of days in one pass; return those with rows, in order."""
+    day = F.unix_date("extract_date")
+    first, last = archive.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return []
+    span = math.ceil((last - first + 1) / count)
+    dated = archive.withColumn("since", F.date_from_unix_date(day - (day - first) % span))
+    writer = dated.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("since").parquet(folder.path)
+    return folder.children("since=*")

@@ -10,6 +10,11 @@ from requestlake.storage import tables
 
 pytest.register_assert_rewrite("tests.support")
 
+_QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+    " -XX:+UseSerialGC -Xms3g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +22,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, so quick compilation beats peak speed.
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "10000",
             # A zone with daylight saving exposes any result that depends on the session's zone.

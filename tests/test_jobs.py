@@ -238,6 +238,13 @@ class TestDailyRun:
         assert self.outcomes(lake, 1) == ["done", "failed", "not_run", "not_run", "not_run"]
         assert not lake.report(DAY).folder.exists()
 
+    def test_an_empty_extract_is_repeated_once_the_source_has_recovered(self, lake):
+        steps = {name: daily.STEPS[name] for name in ("extract", "bronze")}
+        with pytest.raises(StepFailedError):
+            daily.run_daily(lake, source_of(lake, []), AS_OF, steps)
+        daily.run_daily(lake, source_of(lake, [record("A")]), AS_OF, steps)
+        assert live(lake.bronze) == ["A"]
+
     def test_a_crash_between_a_step_and_its_journal_entry_merges_nothing_twice(self, lake):
         def load_then_crash(*args):
             daily.STEPS["bronze"](*args)

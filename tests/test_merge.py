@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from requestlake.errors import AmbiguousMatchError
 from requestlake.operators import changes
-from requestlake.operators.merge import split_ambiguous, upsert, upsert_latest
-from requestlake.operators.skew import spread_join
+from requestlake.operators.merge import upsert, upsert_latest, upsert_unambiguous
+from requestlake.operators.skew import spread_full_join, spread_join
 from requestlake.operators.versions import latest_per_key
 from requestlake.session import small_frame
 from requestlake.storage.scratch import materialize
@@ -39,8 +39,9 @@ def test_upsert_refuses_two_claims_on_one_row_even_if_equal(spark):
     source = states(spark, ("A", "new"), ("A", "new"), ("B", "1"), ("B", "2"), (None, "1"))
     with pytest.raises(AmbiguousMatchError, match="2 source rows .* 'A'"):
         upsert(target, source)
-    accepted, held_back = split_ambiguous(target, source)
-    assert (values(accepted), values(held_back)) == ([None, "B", "B"], ["A", "A"])
+    merged, held_back = upsert_unambiguous(target, source)
+    assert rows(merged, *STATE) == [(None, "1"), ("A", "old"), ("B", "1"), ("B", "2")]
+    assert values(held_back) == ["A", "A"]
 
 
 def test_the_targets_columns_rule(spark):
@@ -99,6 +100,23 @@ def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     assert rows(spread_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("copies", [1, 30])
+def test_spread_full_join_equals_a_plain_join(spark, as_if_large, copies):
+    keys = ["hot", "hot", "lonely", None] * copies + ["cold", "unmatched"]
+    facts = small_frame(spark, enumerate(keys), "id int, key string")
+    entries = [("hot", 1), ("cold", 2), (None, 3), ("idle", 4)]
+    lookup = small_frame(spark, entries, "key string, n int")
+    assert rows(spread_full_join(facts, lookup, "key")) == rows(facts.join(lookup, "key", "full"))
+
+
+def test_a_merge_leaves_a_hot_keys_rows_in_the_tasks_that_read_them(spark, as_if_large):
+    target = spark.range(0, 900, numPartitions=9).selectExpr("if(id % 3 = 0, 0, id) AS k", "0 AS v")
+    source = small_frame(spark, [(0, 1), (1, 1), (-1, 1)], "k long, v int")
+    merged = materialize(upsert_latest(target, source, "k", "v"))
+    assert rows(merged.groupBy("v").count()) == [(0, 599), (1, 302)]
+    assert merged.where("k = 0").select("_metadata.file_name").distinct().count() == 9
+
+
 def test_spread_join_shares_a_hot_key_between_tasks(spark, as_if_large):
     facts = spark.range(0, 6400, numPartitions=64).withColumn("key", F.expr("sign(id)"))
     joined = spread_join(facts, small_frame(spark, [(1.0,)], "key double"), ["key"], "left")

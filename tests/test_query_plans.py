@@ -7,8 +7,10 @@ import pytest
 
 from requestlake import dataset, snapshot
 from requestlake.catalog import all_queries
+from requestlake.functions.geo import on_globe
 from requestlake.operators.merge import upsert_latest
 from requestlake.reports import activity, gold
+from requestlake.schema import COORDINATE_FIELDS, TIME_FIELDS
 from requestlake.sources.bodies import records_of
 from requestlake.sources.paged import Extract
 from requestlake.storage.scratch import materialize
@@ -41,6 +43,12 @@ def test_silver_takes_one_shuffle_and_combines_a_keys_rows_before_it(spark, fold
     assert "partial_max" in plan and "Window" not in plan
 
 
+def test_filters_on_silver_do_not_parse_its_text_again(spark, folder):
+    located = dataset.silver(spark, folder).where(on_globe()).where("closed_date > created_date")
+    assert plan_of(located).count("RLIKE") <= len(TIME_FIELDS + COORDINATE_FIELDS)
+    assert not re.search("Filter .*RLIKE", plan_of(located))
+
+
 def test_a_report_on_early_fields_leaves_the_later_ones_unread(spark, folder):
     assert "street_address" not in plan_of(all_queries()["response_time_by_type"](spark, folder))
 
@@ -83,6 +91,20 @@ def test_a_small_batch_is_merged_without_shuffling_the_tables_rows(spark, folder
     assert "SortMergeJoin" not in plan
 
 
+def test_a_large_batch_and_the_table_are_each_shuffled_once(spark, as_if_large):
+    table = materialize(frame(spark, [record("A"), record("B")]))
+    batch = materialize(frame(spark, [record("B"), record("B"), record("C")]))
+    plan = plan_of(upsert_latest(table, batch))
+    assert (scans(plan), shuffles(plan)) == (2, 2)
+
+
+def test_many_small_files_share_few_tasks(spark, lake):
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(40 * cores):
+        deliver(lake, f"requests_daily_{n}.json", [record("A")])
+    assert lake.landing.read_landing().rdd.getNumPartitions() == cores
+
+
 @pytest.mark.parametrize("name", ["daily_top_types", "repeat_addresses", "geo_points_sample"])
 def test_rankings_are_cut_before_the_shuffle(spark, folder, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(all_queries()[name](spark, folder)))
