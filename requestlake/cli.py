@@ -5,12 +5,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.catalog import all_queries
 from requestlake.functions.dates import previous_day
 from requestlake.operators.filters import BACKFILL_DAYS
-from requestlake.plans import bronze, daily, digest, extract, gold, silver
+from requestlake.plans import analyses, bronze, daily, digest, extract, gold, silver, views
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.schema import KEY, RECORD_SCHEMA
 from requestlake.session import start_session
@@ -83,7 +83,33 @@ def _catch_up(lake: Lake, args: Arguments) -> None:
 
 def _repair(lake: Lake, args: Arguments) -> None:
     """Bring bronze's stale and missing requests up to their newest archived version."""
-    bronze.repair_from_archive(lake, lake.landing.read_archive())
+    bronze.repair_from_archive(lake, bronze.read_history(lake))
+
+
+def _rebuild(lake: Lake, args: Arguments) -> None:
+    """Rebuild a lost bronze from the archived daily files and the backfills."""
+    bronze.rebuild_bronze(lake)
+
+
+def _reconcile(lake: Lake, args: Arguments) -> None:
+    """Compare bronze with the whole source, and publish the requests on which they differ."""
+    analyses.reconcile(lake, _source(lake.spark, args)).groupBy("difference").count().show()
+
+
+def _analyze(lake: Lake, args: Arguments) -> None:
+    """Publish reports, audits and predictions, each as a table of its name."""
+    analyses.publish_analyses(lake, args.names, args.as_of.date(), args.recent_days)
+
+
+def _sql(lake: Lake, args: Arguments) -> None:
+    """Run a statement on the live tables, such as silver_service_requests or gold_daily_volume."""
+    views.open_views(lake)
+    _deliver(lake.spark.sql(args.statement), args)
+
+
+def _share(lake: Lake, args: Arguments) -> None:
+    """Point views in a database of the catalog at the live gold tables, for dashboards."""
+    views.share_gold(lake, args.database)
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
@@ -118,7 +144,10 @@ def _list_queries(args: Arguments) -> None:
 
 def _query(args: Arguments) -> None:
     """Run a query on a data folder."""
-    result = all_queries()[args.name](start_session(), args.data)
+    _deliver(all_queries()[args.name](start_session(), args.data), args)
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -136,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="requestlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     clock, source, stream = _clock_options(), _source_options(), _stream_options()
+    output = _output_options()
 
     def job(
         name: str, work: Callable[[Lake, Arguments], None], *options: argparse.ArgumentParser
@@ -160,16 +190,29 @@ def _parser() -> argparse.ArgumentParser:
     catch_up = job("catch-up", _catch_up, clock, source)
     catch_up.add_argument("--last-loaded", type=date.fromisoformat, required=True)
     job("repair", _repair)
+    job("rebuild", _rebuild)
+    job("reconcile", _reconcile, source)
+    analyze = job("analyze", _analyze, clock)
+    analyze.add_argument(
+        "names", nargs="+", choices=analyses.ANALYSES, metavar="name", help="any of %(choices)s"
+    )
+    analyze.add_argument(
+        "--recent-days",
+        type=int,
+        default=analyses.RECENT_DAYS,
+        help="models predict for the requests of this many last days",
+    )
+    job("sql", _sql, output).add_argument("statement")
+    job("share", _share).add_argument("--database", required=True)
     job("compact", _compact)
     job("ingest", _ingest, stream)
     job("keep", _keep, stream).add_argument("table", choices=_LIVE_TABLES)
     job("unused", _unused)
 
     commands.add_parser("queries", help=_list_queries.__doc__).set_defaults(run=_list_queries)
-    query = commands.add_parser("query", help=_query.__doc__)
+    query = commands.add_parser("query", help=_query.__doc__, parents=[output])
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the data folder")
-    query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     query.set_defaults(run=_query)
     return parser
 
@@ -194,6 +237,12 @@ def _source_options() -> argparse.ArgumentParser:
     return options
 
 
+def _output_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    return options
+
+
 def _stream_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--every", help='keep running, with an interval such as "5 minutes"')

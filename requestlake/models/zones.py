@@ -30,6 +30,20 @@ def cluster_service_zones(
     return zoned.select(KEY, "zone.zone_id", "zone.centre_latitude", "zone.centre_longitude")
 
 
+def city_box(silver: DataFrame) -> tuple[Span, Span]:
+    """The latitudes and longitudes of the city, judged from where its requests are.
+
+    The range of the middle nine tenths is tripled, which takes in the outskirts but not the zero
+    and swapped coordinates that would otherwise get zones of their own.
+    """
+    located = silver.where("NOT is_missing_location")
+    middles = located.approxQuantile(["latitude", "longitude"], [0.05, 0.95], 0.001)
+    latitudes, longitudes = (
+        (2 * low - high, 2 * high - low) for low, high in (ends or (0, 0) for ends in middles)
+    )
+    return latitudes, longitudes
+
+
 def _k_means(points: DataFrame, zones: int, seed: int) -> list[Point]:
     south, west, extent = points.selectExpr(
         "coalesce(min(latitude), 0)",

@@ -15,14 +15,15 @@ from requestlake.operators.quality import batch_profile, quality_findings, requi
 from requestlake.operators.versions import latest_per_key
 from requestlake.plans.extract import extract_days, land_extract
 from requestlake.plans.lake import REQUESTS, Lake
-from requestlake.schema import KEY, RECORD_FIELDS, RECORD_SCHEMA, VERSION
+from requestlake.schema import ARCHIVE_SCHEMA, KEY, RECORD_FIELDS, RECORD_SCHEMA, VERSION
 from requestlake.session import small_frame
-from requestlake.sources.landing import delivered_records
+from requestlake.sources.landing import dated_records, delivered_records
 from requestlake.sources.paged import Extract, PagedSource
 from requestlake.storage.tables import Layer, Table
 
 log = logging.getLogger(__name__)
 
+DELIVERIES = "deliveries"
 LAST_DELIVERIES = "last_deliveries"
 HELD_BACK = "ambiguous_backfill_records"
 
@@ -102,7 +103,7 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
             return
         after = before
     lake.bronze.publish(
-        {REQUESTS: after, LAST_DELIVERIES: deliveries},
+        {REQUESTS: after, **delivery_tables(lake.bronze, deliveries)},
         last_merge=[before.version, after.version],
         load_id=load_id or uuid4().hex,
         files_to_archive=True,
@@ -110,6 +111,22 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
     )
 
 
+def delivery_tables(layer: Layer, new: Table) -> dict[str, Table]:
+    """The tables of the last and of all deliveries, once `layer` has taken in the `new` ones."""
+    return {LAST_DELIVERIES: new, DELIVERIES: layer.table(DELIVERIES, if_missing=new.schema) + new}
+
+
+def read_history(lake: Lake) -> DataFrame:
+    """Every record that a load has taken in, with its `extract_date`.
+
+    These are the rows of the archive, read from the Parquet that each load staged its batch in.
+    """
+    deliveries = lake.bronze.current().tables.get(DELIVERIES)
+    if deliveries is None:
+        return Table(lake.spark, ARCHIVE_SCHEMA).read()
+    return dated_records(deliveries.read())
+
+
 def archive_loaded_files(lake: Lake, layer: Layer) -> bool:
     """Move away the files whose records `layer` last took in. False if that was done already."""
     release = layer.current()
@@ -151,6 +168,18 @@ def replay_archive(lake: Lake, archive: DataFrame) -> DataFrame:
     return rebuilt.read()
 
 
+def rebuild_bronze(lake: Lake) -> None:
+    """Rebuild a lost bronze and its history from the lake's own JSON: archive and backfills.
+
+    A backfill counts as part of the last day that it covered in full.
+    """
+    deliveries = lake.bronze.stage(DELIVERIES, lake.landing.archived_deliveries())
+    lake.bronze.publish({DELIVERIES: deliveries})
+    day_before = F.date_sub("extract_date", 1)
+    backfills = lake.landing.read_backfills().withColumn("extract_date", day_before)
+    replay_archive(lake, read_history(lake).unionByName(backfills))
+
+
 def _stage_merge(lake: Lake, table: Table, batch: DataFrame, guard: bool = False) -> Table:
     touched, untouched = table.split(batch, KEY)
     merged = upsert_latest(touched.read(), batch, guard=guard)

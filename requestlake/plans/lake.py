@@ -22,6 +22,7 @@ class Lake:
         self.bronze = Layer(self.root / "bronze")
         self.silver = Layer(self.root / "silver")
         self.gold = Layer(self.root / "gold")
+        self.analyses = Layer(self.root / "analyses")
         self.rejects = Layer(self.root / "rejects")
 
     def report(self, day: date) -> Layer:
@@ -37,4 +38,4 @@ class Lake:
     def layers(self) -> list[Layer]:
         """The layers whose tables get replaced again and again."""
         streams = map(Layer, (self.root / "streams").children("*"))
-        return [self.bronze, self.silver, self.gold, self.rejects, *streams]
+        return [self.bronze, self.silver, self.gold, self.analyses, self.rejects, *streams]

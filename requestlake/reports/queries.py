@@ -234,5 +234,5 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many addresses were served per ward and month, with totals from stored sketches."""
     sketches = estimates.address_sketches(silver(spark, data_dir, through="ward"))
-    stored = empty_lake(spark).gold.replace_table("address_sketches", sketches)
+    stored = empty_lake(spark).analyses.replace_table("address_sketches", sketches)
     return estimates.approx_distinct_addresses(stored)

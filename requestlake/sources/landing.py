@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from requestlake.operators.sizes import packed
-from requestlake.schema import RECORD_FIELDS, RECORD_SCHEMA
+from requestlake.schema import ARCHIVE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from requestlake.session import small_frame
 from requestlake.sources.bodies import infer_schema, records_of, with_records
 from requestlake.storage.location import Location, TaskLocation, for_each_file
 
@@ -83,6 +84,12 @@ class LandingFolder:
         pages = self.spark.read.text(extract.path, wholetext=True).toDF("body")
         return records_of(pages).drop("index")
 
+    def files(self) -> DataFrame:
+        """The `file_path` and `body` of every file, whatever its name. `restore` is the reverse."""
+        blanks = [(file.name, "") for file in self.folder.empty_files("[!._]*")]
+        listed = _scan(self.folder).select("file_path", "body")
+        return listed.union(small_frame(self.spark, blanks, "file_path string, body string"))
+
     def read_json(self, kind: str, schema: StructType | None = RECORD_SCHEMA) -> DataFrame:
         """The `file_path` and fields of every record in the sound, waiting files of a kind.
 
@@ -96,16 +103,12 @@ class LandingFolder:
         return self.read_json(DAILY).select("file_path", _extract_date(), *RECORD_FIELDS)
 
     def read_archive(self, streaming: bool = False) -> DataFrame:
-        """The records of all loaded daily files and their `extract_date`: the history of changes.
+        """The `dated_records` of all loaded daily files, parsed anew from the archived JSON."""
+        return dated_records(self.archived_deliveries(streaming))
 
-        A file whose name holds no date is dated by its arrival.
-        """
-        archive = self.root / "archive"
-        archive.make_folder()
-        records = records_of(_scan(archive, DAILY, streaming, levels_down=1))
-        arrival = F.expr("date_from_unix_date(int(file_time DIV 86400000))")
-        day = F.coalesce(_extract_date(), arrival).alias("extract_date")
-        return records.select(*RECORD_FIELDS, day)
+    def read_backfills(self) -> DataFrame:
+        """The `dated_records` of the backfill extracts, which stay in the landing folder."""
+        return dated_records(with_records(_scan(self.folder, BACKFILL)))
 
     def deliveries(self, streaming: bool = False) -> DataFrame:
         """The waiting daily files, as a row per record and a row for each file without any.
@@ -115,6 +118,12 @@ class LandingFolder:
         """
         return with_records(_scan(self.folder, DAILY, streaming))
 
+    def archived_deliveries(self, streaming: bool = False) -> DataFrame:
+        """`deliveries`, for the files that have been loaded."""
+        archive = self.root / "archive"
+        archive.make_folder()
+        return with_records(_scan(archive, DAILY, streaming, levels_down=1))
+
     def file_away(self, deliveries: DataFrame, load_id: str) -> None:
         """Move the files of stored `deliveries` to the archive, or to quarantine if broken.
 
@@ -154,22 +163,32 @@ def delivered_records(deliveries: DataFrame, *extra_columns: str) -> DataFrame:
     return deliveries.where("index IS NOT NULL").select(*extra_columns, *RECORD_FIELDS)
 
 
-def _scan(folder: Location, kind: str, streaming: bool = False, levels_down: int = 0) -> DataFrame:
-    """The `file_path`, `body`, `file_size` and `file_time` of the extracts of a kind.
+def dated_records(deliveries: DataFrame) -> DataFrame:
+    """`delivered_records` with an `extract_date`: the one in the file's name, else its arrival."""
+    arrival = F.expr("date_from_unix_date(int(file_time DIV 86400000))")
+    dated = deliveries.withColumn("extract_date", F.coalesce(_extract_date(), arrival))
+    return delivered_records(dated, "extract_date").select(*ARCHIVE_SCHEMA.names)
+
+
+def _scan(
+    folder: Location, kind: str | None = None, streaming: bool = False, levels_down: int = 0
+) -> DataFrame:
+    """The `file_path`, `body`, `file_size` and `file_time` of all files, or of a kind's extracts.
 
     They lie `levels_down` folders below `folder`. Other files are dropped from the listing and
     never opened, and so are files of zero bytes.
     """
     reader = folder.spark.readStream if streaming else folder.spark.read
+    names = f"{{requests_{kind}_*.json,part-*}}" if kind else "*"
     files = (
         reader.format("binaryFile")
         .schema(_FILE_COLUMNS)
-        .options(pathGlobFilter=f"{{requests_{kind}_*.json,part-*}}", **_SCAN_OPTIONS)
+        .options(pathGlobFilter=names, **_SCAN_OPTIONS)
         .load(folder.path)
     )
     scheme_and_host, folders = r"^[^/]*(//[^/]*)?", rf"(/[^/]+){{{folder.depth + levels_down}}}/"
     listed_path = F.regexp_replace("_metadata.file_path", scheme_and_host + folders, "")
-    wanted = files.where(is_extract(listed_path, kind))
+    wanted = files.where(is_extract(listed_path, kind)) if kind else files
     return (wanted if streaming else packed(wanted)).select(
         F.regexp_replace("path", scheme_and_host + folders, "").alias("file_path"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
@@ -179,7 +198,7 @@ def _scan(folder: Location, kind: str, streaming: bool = False, levels_down: int
 
 
 def _extract_date() -> Column:
-    day = F.regexp_substr("file_path", F.lit(r"(?<=^requests_daily_)(?!0000)\d{4}-\d\d-\d\d"))
+    day = F.regexp_extract("file_path", r"^requests_[a-z]+_(?!0000)(\d{4}-\d\d-\d\d)", 1)
     return day.try_cast("date").alias("extract_date")
 
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from requestlake.operators.sizes import packed
-from requestlake.plans.bronze import LAST_DELIVERIES, archive_loaded_files
+from requestlake.plans.bronze import DELIVERIES, archive_loaded_files, delivery_tables
 from requestlake.plans.lake import Lake
 from requestlake.session import default_settings
 from requestlake.sources.landing import delivered_records
 from requestlake.streaming.runner import Publish, start_stream
 
 _STREAM = "ingest"
-_DELIVERIES = "deliveries"
 
 
 def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -24,13 +23,12 @@ def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
     """
     layer = lake.stream(_STREAM)
     stream = lake.landing.deliveries(streaming=True)
-    layer.create_empty_like(_DELIVERIES, stream)
+    layer.create_empty_like(DELIVERIES, stream)
     archive_loaded_files(lake, layer)
 
     def store_and_archive(batch: DataFrame, publish: Publish) -> None:
-        new = layer.stage(_DELIVERIES, packed(batch))
-        tables = {_DELIVERIES: layer.table(_DELIVERIES) + new, LAST_DELIVERIES: new}
-        publish(tables, load_id=uuid4().hex, files_to_archive=True)
+        new = layer.stage(DELIVERIES, packed(batch))
+        publish(delivery_tables(layer, new), load_id=uuid4().hex, files_to_archive=True)
         archive_loaded_files(lake, layer)
         lake.landing.quarantine_zero_byte_files()
 
@@ -48,4 +46,4 @@ def ingest_waiting_files(lake: Lake) -> None:
 
 def ingested_records(lake: Lake) -> DataFrame:
     """Every record taken in so far, with the `file_path` that it came from."""
-    return delivered_records(lake.stream(_STREAM).read_table(_DELIVERIES), "file_path")
+    return delivered_records(lake.stream(_STREAM).read_table(DELIVERIES), "file_path")

@@ -148,6 +148,18 @@ class TestLoad:
         loaded = rows(lake.bronze.read_table(REQUESTS))
         bronze.replay_archive(lake, lake.landing.read_archive())
         assert rows(lake.bronze.read_table(REQUESTS)) == loaded
+        assert rows(bronze.read_history(lake)) == rows(lake.landing.read_archive())
+
+    def test_a_lost_bronze_is_rebuilt_with_its_backfill_and_its_history(self, lake):
+        bronze.backfill(lake, source_of(lake, [record("A", "9"), record("B", "1")]), AS_OF)
+        assert rows(bronze.read_history(lake)) == []
+        deliver(lake, "requests_daily_2025-05-01.json", [record("A", "2"), record("C")])
+        bronze.load_bronze(lake)
+        before = rows(lake.bronze.read_table(REQUESTS)), rows(bronze.read_history(lake))
+
+        lake.bronze = Layer(lake.root / "replacement")
+        bronze.rebuild_bronze(lake)
+        assert (rows(lake.bronze.read_table(REQUESTS)), rows(bronze.read_history(lake))) == before
 
 
 class TestSilver:
