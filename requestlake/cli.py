@@ -34,7 +34,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("requestlake").setLevel(logging.INFO)
-    args.run(args)
+    callers_session = SparkSession.getActiveSession()
+    try:
+        args.run(args)
+    finally:
+        # Without this, a stream's state stores are still open when their files are removed at exit.
+        if callers_session is None and (own_session := SparkSession.getActiveSession()):
+            own_session.stop()
 
 
 def _backfill(lake: Lake, args: Arguments) -> None:

@@ -26,6 +26,10 @@ class AmbiguousMatchError(QualityError):
     """Several source rows of a merge claim the same target row."""
 
 
+class ConcurrentChangeError(Exception):
+    """Another job changed a layer while this one worked on it. Running it again is safe."""
+
+
 class PageError(Exception):
     """A page of the source could not be fetched, so the read would have a gap."""
 

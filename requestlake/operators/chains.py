@@ -18,12 +18,13 @@ def chain_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     distance covered: a chain of a million links takes twenty passes. Every pass settles part of
     each chain that ends, so the nodes left after a pass that settles none must lead into loops.
     """
-    traces = materialize(_first_links(nodes, key, parent))
-    previously_unsettled = None
-    while (unsettled := traces.where("outcome IS NULL").count()) not in (0, previously_unsettled):
-        previously_unsettled = unsettled
-        traces = materialize(_jump(traces))
-    return traces.selectExpr(
+    settled, unsettled = _by_outcome(_first_links(nodes, key, parent))
+    previously_left = None
+    while (left := unsettled.count()) not in (0, previously_left):
+        previously_left = left
+        newly_settled, unsettled = _by_outcome(_jump(unsettled, settled.union(unsettled)))
+        settled = settled.union(newly_settled)
+    return settled.union(unsettled).selectExpr(
         f"node AS {key}",
         "if(outcome IS NULL, NULL, root) AS root",
         "int(if(outcome IS NULL, NULL, depth)) AS depth",
@@ -43,9 +44,16 @@ def _first_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(traces: DataFrame) -> DataFrame:
+def _jump(unsettled: DataFrame, traces: DataFrame) -> DataFrame:
     ancestors = traces.selectExpr("node AS root", "struct(root, depth, outcome) AS onward")
-    moved = spread_join(traces.where("outcome IS NULL"), ancestors, ["root"], "inner").selectExpr(
+    moved = spread_join(unsettled, ancestors, ["root"], "inner").selectExpr(
         "node", "onward.root", "depth + onward.depth AS depth", "onward.outcome"
     )
-    return traces.where("outcome IS NOT NULL").union(moved).hint("rebalance")
+    # Otherwise each pass could write as many files as all those before it together.
+    return moved.hint("rebalance")
+
+
+def _by_outcome(traces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store one pass, and return its settled and its unsettled nodes. Only the latter move on."""
+    stored = materialize(traces)
+    return stored.where("outcome IS NOT NULL"), stored.where("outcome IS NULL")

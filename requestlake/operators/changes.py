@@ -7,6 +7,7 @@ and `after` for a delete.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.operators.sieve import split_by_keys
 from requestlake.schema import KEY
 
 
@@ -16,15 +17,15 @@ def find_changes(table: DataFrame, batch: DataFrame, belongs: Column, key: str =
     A batch row for which `belongs` doesn't hold deletes its key. Equal rows are no change.
     """
     row = F.struct(*table.columns)
-    # The semi-join lets Spark pick out the rows of a small batch without shuffling the table.
-    before = table.join(batch.select(key), key, "left_semi").select(key, row.alias("before"))
+    matched, _ = split_by_keys(table, batch, key)
+    before = matched.select(key, row.alias("before"))
     after = batch.select(key, F.when(belongs, row).alias("after"))
     return after.join(before, key, "left").where("before IS DISTINCT FROM after")
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str = KEY) -> DataFrame:
     """The table as it is after the changes."""
-    unchanged = table.join(changes.select(key), key, "left_anti").select(*table.columns)
+    _, unchanged = split_by_keys(table, changes, key)
     return unchanged.unionByName(changes.where("after IS NOT NULL").select("after.*"))
 
 

@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from requestlake.functions.parsing import any_missing, fill_unknown, parse_double, parse_timestamp
+from requestlake.functions.parsing import (
+    any_missing,
+    computed_once,
+    fill_unknown,
+    parse_double,
+    parse_timestamp,
+)
 from requestlake.operators.filters import require_fields
+from requestlake.operators.sieve import sift_repeats
 from requestlake.operators.skew import hot_keys, is_hot
-from requestlake.operators.versions import newest_records, newest_row
+from requestlake.operators.versions import deduplicated
 from requestlake.schema import (
     AREA_FIELDS,
     COORDINATE_FIELDS,
@@ -31,8 +38,15 @@ def conform(records: DataFrame, *extra_columns: str) -> DataFrame:
     Times and coordinates that can't be read become null, and missing area codes `Unknown`.
     Fields that `records` lacks are skipped. Other columns are dropped unless they are named.
     """
-    parsed = {name: parse(name) for name, parse in _PARSERS.items() if name in records.columns}
-    return _laid_out(records.withColumns(parsed), *extra_columns)
+    columns = [name for name in SILVER_FIELDS if name in records.columns]
+    typed = records.withColumns(
+        {name: computed_once(parse(name)) for name, parse in _PARSERS.items() if name in columns}
+        | {name: fill_unknown(name) for name in AREA_FIELDS if name in columns}
+    )
+    if "longitude" in columns:
+        flag = any_missing(*COORDINATE_FIELDS).alias("is_missing_location")
+        columns.insert(columns.index("longitude") + 1, flag)
+    return typed.select(*columns, *extra_columns)
 
 
 def current_requests(records: DataFrame) -> DataFrame:
@@ -41,13 +55,8 @@ def current_requests(records: DataFrame) -> DataFrame:
     The newest version is chosen first and judged second. If it has no readable creation time the
     request is left out, rather than shown in a state that is known to be stale.
     """
-    fields = [name for name in SILVER_FIELDS if name in records.columns and name != KEY]
-    newest = newest_row(fields)
-    # Parsed in a projection, a field would be parsed again by every filter that is pushed below it.
-    parsed = [parse(newest[name]).alias(name) for name, parse in _PARSERS.items() if name in fields]
-    requests = require_fields(records, [KEY]).groupBy(KEY).agg(newest.alias("raw"), *parsed)
-    typed = requests.select(KEY, *(name if name in _PARSERS else f"raw.{name}" for name in fields))
-    return require_fields(_laid_out(typed), ["created_date"])
+    needed = [name for name in SILVER_FIELDS if name in records.columns]
+    return require_fields(conform(deduplicated(records.select(*needed))), ["created_date"])
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -58,13 +67,14 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(F.isnull("created_date"), "null_created_date")
         .when(F.isnull(parse_timestamp("created_date")), "unreadable_created_date")
     )
-    judged = _mark_superseded(records).select(*RECORD_FIELDS, reason.alias("reason"))
-    return require_fields(judged, ["reason"])
+    singles, others = sift_repeats(records, KEY)
+    marked = singles.withColumn("_superseded", F.lit(False)).union(_mark_superseded(others))
+    return require_fields(marked.select(*RECORD_FIELDS, reason.alias("reason")), ["reason"])
 
 
 def unreadable_values(records: DataFrame) -> DataFrame:
     """The times and coordinates of current versions that cleaning would silently turn to null."""
-    newest = newest_records(records.select(*fields_through("longitude")))
+    newest = deduplicated(records.select(*fields_through("longitude")))
     suspects = require_fields(newest, ["created_date"]).withColumns(
         {name: F.when(F.isnull(parse(name)), F.col(name)) for name, parse in _PARSERS.items()}
     )
@@ -72,16 +82,6 @@ def unreadable_values(records: DataFrame) -> DataFrame:
     return require_fields(values, ["raw_value"])
 
 
-def _laid_out(typed: DataFrame, *extra_columns: str) -> DataFrame:
-    """Silver's columns, from records whose times and coordinates have been parsed."""
-    names = [name for name in SILVER_FIELDS if name in typed.columns]
-    columns = [fill_unknown(name).alias(name) if name in AREA_FIELDS else name for name in names]
-    if "longitude" in names:
-        flag = any_missing(*COORDINATE_FIELDS).alias("is_missing_location")
-        columns.insert(names.index("longitude") + 1, flag)
-    return typed.select(*columns, *extra_columns)
-
-
 def _mark_superseded(records: DataFrame) -> DataFrame:
     """Flag all rows but the one newest of each key.
 
@@ -100,4 +100,4 @@ def _mark_superseded(records: DataFrame) -> DataFrame:
     heats = records.withColumn("_heat", heat).withColumn("_superseded", beaten(KEY, "_heat"))
     undecided = F.isnotnull("_heat") & ~F.col("_superseded")
     final = heats.where(undecided).withColumn("_superseded", beaten(KEY))
-    return heats.where(~undecided).unionByName(final)
+    return heats.where(~undecided).unionByName(final).drop("_heat")

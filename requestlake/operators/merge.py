@@ -2,7 +2,7 @@
 
 A matched target row is overwritten whole, nulls included; if the target repeats a key, each of
 its rows is. Unmatched source rows are inserted. A null key matches nothing, and nothing is
-deleted. The target's columns rule: extra source columns are dropped and absent ones are null.
+deleted. The target's schema rules: extra source columns are dropped and absent ones are null.
 """
 
 from pyspark.sql import DataFrame
@@ -64,12 +64,14 @@ def _merge_around(
     repeats: DataFrame, target: DataFrame, source: DataFrame, key: str
 ) -> tuple[DataFrame, DataFrame]:
     """Only rows with a key of their own can update. The others are inserted, or else returned."""
-    routed = spread_join(_aligned(source, target), repeats, [key], "left")
-    is_single = F.isnotnull(key) & F.isnull("_claims")
-    singles, inserts, ambiguous = (
-        routed.where(condition).select(*target.columns)
-        for condition in (is_single, ~is_single & F.isnull("_in_target"), F.col("_in_target"))
+    source = _aligned(source, target)
+    # Spark knows an anti-join to be no larger than its input, so a small batch is seen to be small.
+    singles = spread_join(source.where(F.isnotnull(key)), repeats, [key], "left_anti")
+    others = spread_join(source, repeats, [key], "left").where(
+        F.isnull(key) | F.isnotnull("_claims")
     )
+    inserts = others.where("_in_target IS NULL").select(*target.columns)
+    ambiguous = others.where("_in_target").select(*target.columns)
     return _merged(target, singles, key).unionByName(inserts), ambiguous
 
 
@@ -89,9 +91,10 @@ def _merged(
 
 
 def _aligned(source: DataFrame, target: DataFrame) -> DataFrame:
-    absent = {
-        column.name: F.lit(None).cast(column.dataType)
-        for column in target.schema
-        if column.name not in source.columns
+    given = {column.name: column.dataType for column in source.schema}
+    misfits = {
+        name: (F.col(name) if name in given else F.lit(None)).cast(target.schema[name].dataType)
+        for name in target.columns
+        if given.get(name) != target.schema[name].dataType
     }
-    return source.withColumns(absent).select(*target.columns)
+    return source.withColumns(misfits).select(*target.columns)

@@ -1,0 +1,77 @@
+"""Letting the rows that a merge or a deduplication can't affect go past its shuffle.
+
+The keys that matter are put into a Bloom filter of fixed size, which is broadcast to the table.
+A row that fails the filter surely has none of these keys, and stays in the task that read it. The
+more keys there are, the more other rows get through to the exact work, so this affects speed but
+never a result. The table is scanned once for each part, so it should be a stored one.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from requestlake.operators.sizes import estimated_bytes, fits_broadcast
+
+# The filter has at most this many rows of 64 bits. With ten million keys it passes one row in 12.
+SIEVE_WORDS = 2**20
+
+# A table this small is shuffled faster than it is sifted. A batch this large fills the filter.
+SMALL_TABLE_BYTES = 16 * 2**20
+_LARGE_BATCH_BYTES = 2 * 2**30
+
+
+class Sifted(NamedTuple):
+    """Every row of a table is in exactly one of the two."""
+
+    bystanders: DataFrame
+    suspects: DataFrame
+
+
+def sift_repeats(table: DataFrame, key: str) -> Sifted:
+    """Set aside rows that are surely the only one of their key. Only hashes are shuffled."""
+    if estimated_bytes(table) <= SMALL_TABLE_BYTES:
+        return _unsifted(table)
+    copies = table.groupBy(F.xxhash64(key).alias("hash")).count()
+    return _sifted(table, key, copies.where("count > 1"))
+
+
+def sift_matches(table: DataFrame, batch: DataFrame, key: str) -> Sifted:
+    """Set aside rows whose key is surely not in `batch`, if it is much the smaller of the two."""
+    size = estimated_bytes(table)
+    if size <= SMALL_TABLE_BYTES or estimated_bytes(batch) > min(size // 2, _LARGE_BATCH_BYTES):
+        return _unsifted(table)
+    keys = F.col(key).cast(table.schema[key].dataType)
+    return _sifted(table, key, batch.select(F.xxhash64(keys).alias("hash")))
+
+
+def split_by_keys(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide a table with unique keys into the rows whose key is in `batch`, and the others."""
+    keys = batch.select(key)
+    sifted = _unsifted(table) if fits_broadcast(keys) else sift_matches(table, batch, key)
+    matched, unmatched = (
+        sifted.suspects.join(keys, key, how).select(*table.columns) for how in ("semi", "anti")
+    )
+    return matched, sifted.bystanders.union(unmatched)
+
+
+def _unsifted(table: DataFrame) -> Sifted:
+    return Sifted(table.where(F.lit(False)), table)
+
+
+def _sifted(table: DataFrame, key: str, hashes: DataFrame) -> Sifted:
+    word, bits = _place_of(F.col("hash"))
+    sieve = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _place_of(F.xxhash64(key))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.zeroifnull("_bits")) == bits)
+    return Sifted(table.join(sieve, passes, "anti"), table.join(sieve, passes, "semi"))
+
+
+def _place_of(hashed: Column) -> tuple[Column, Column]:
+    """The word of the filter that a key belongs to, and the two bits that it sets there."""
+    one = F.lit(1).cast("long")
+    first, second = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, start).bitwiseAND(63).cast("int"))
+        for start in (32, 40)
+    )
+    return hashed.bitwiseAND(SIEVE_WORDS - 1), first.bitwiseOR(second)

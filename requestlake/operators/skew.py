@@ -1,5 +1,6 @@
 """Joins that hold up when a few keys own much of the data.
 
+Keys are recognized by their hash, so they must have the same type on both sides of a join.
 Aggregations need no such care, as Spark combines each key's rows before it shuffles them.
 """
 
@@ -8,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.operators.sieve import sift_matches
 from requestlake.operators.sizes import fits_broadcast
 
 # A key is hot from about this many rows. Past the heaviest thousand, none holds over 0.1%.
@@ -63,12 +65,17 @@ def spread_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame
         return _broadcast_full_join(facts, lookup, key)
     hashes = hot_keys(facts, [key])
     if not hashes:
-        return facts.join(lookup, key, "full")
+        return _shuffled_full_join(facts, lookup, key)
     hot = is_hot([key], hashes)
-    others = facts.where(~hot).join(lookup.where(~hot), key, "full")
+    others = _shuffled_full_join(facts.where(~hot), lookup.where(~hot), key)
     return others.unionByName(_broadcast_full_join(facts.where(hot), lookup.where(hot), key))
 
 
+def _shuffled_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    bystanders, suspects = sift_matches(facts, lookup, key)
+    return suspects.join(lookup, key, "full").unionByName(bystanders, allowMissingColumns=True)
+
+
 def _broadcast_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     unmatched = lookup.join(facts.select(key).distinct(), key, "left_anti")
     matched = facts.join(F.broadcast(lookup), key, "left")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.operators.sieve import sift_repeats
 from requestlake.schema import KEY, VERSION
 
 
@@ -40,6 +41,12 @@ def newest_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(F.isnotnull(KEY)))
 
 
+def deduplicated(table: DataFrame) -> DataFrame:
+    """`newest_records` for a stored table in which few keys repeat: only those are shuffled."""
+    singles, others = sift_repeats(table.where(F.isnotnull(KEY)), KEY)
+    return singles.union(latest_per_key(others))
+
+
 def is_older(version: Column | str, other: Column | str) -> Column:
     """Whether `version` is lower than `other`, where null is lowest. The answer is never null."""
     return F.array(version) < F.array(other)

@@ -51,6 +51,7 @@ def merge_backfill(lake: Lake, records: DataFrame, hold_back_ambiguous: bool = F
     raises `AmbiguousMatchError` and changes nothing. With `hold_back_ambiguous`, such rows go to a
     table of `lake.rejects` and the rest are merged.
     """
+    release = lake.bronze.current()
     incoming = lake.bronze.stage(REQUESTS, records)
     touched, untouched = lake.bronze.table(REQUESTS).split(incoming.read(), KEY)
     if hold_back_ambiguous:
@@ -62,7 +63,7 @@ def merge_backfill(lake: Lake, records: DataFrame, hold_back_ambiguous: bool = F
     else:
         # Every record is an insert, and needn't be written a second time.
         rewritten = incoming
-    lake.bronze.publish({REQUESTS: untouched + rewritten})
+    lake.bronze.publish({REQUESTS: untouched + rewritten}, based_on=release)
 
 
 def load_bronze(lake: Lake, allow_empty: bool = False, load_id: str | None = None) -> None:
@@ -85,7 +86,8 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
     The list of files is published in the same step as the merged table. However the job is
     interrupted, bronze therefore knows exactly which waiting files it already contains.
     """
-    if lake.bronze.current().notes.get("files_to_archive"):
+    release = lake.bronze.current()
+    if release.notes.get("files_to_archive"):
         raise RuntimeError("the files of the last load must be archived before the next merge")
     before = lake.bronze.table(REQUESTS, if_missing=RECORD_SCHEMA)
     deliveries = lake.bronze.stage(LAST_DELIVERIES, lake.landing.deliveries())
@@ -104,6 +106,7 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
         after = before
     lake.bronze.publish(
         {REQUESTS: after, **delivery_tables(lake.bronze, deliveries)},
+        based_on=release,
         last_merge=[before.version, after.version],
         load_id=load_id or uuid4().hex,
         files_to_archive=True,
@@ -148,9 +151,10 @@ def repair_from_archive(lake: Lake, archive: DataFrame) -> None:
 
     No row is ever set back, so the repair can be repeated freely.
     """
+    release = lake.bronze.current()
     keyed = archive.where(F.isnotnull(KEY)).select(*RECORD_FIELDS)
     repaired = _stage_merge(lake, lake.bronze.table(REQUESTS), keyed, guard=True)
-    lake.bronze.publish({REQUESTS: repaired})
+    lake.bronze.publish({REQUESTS: repaired}, based_on=release)
 
 
 def replay_archive(lake: Lake, archive: DataFrame) -> DataFrame:

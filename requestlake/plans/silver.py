@@ -85,7 +85,7 @@ def refresh_silver(lake: Lake, batch: DataFrame, built_from: str | None = None)
     cleaned and only the files that hold its keys are rewritten. The changes are published too, for
     `refresh_gold` to use.
     """
-    before = lake.silver.table(REQUESTS)
+    release, before = lake.silver.current(), lake.silver.table(REQUESTS)
     rows = materialize(conform(newest_records(batch)))
     touched, untouched = before.split(rows, KEY)
     found = find_changes(touched.read(), rows, belongs=F.isnotnull("created_date"))
@@ -96,6 +96,7 @@ def refresh_silver(lake: Lake, batch: DataFrame, built_from: str | None = None)
     after = untouched + rewritten
     lake.silver.publish(
         {REQUESTS: after, CHANGES: changes},
+        based_on=release,
         built_from=built_from,
         last_refresh=[before.version, after.version],
     )

@@ -8,7 +8,7 @@ from requestlake.operators.chains import chain_roots
 from requestlake.operators.proximity import previous_nearby
 from requestlake.operators.ranking import top_k
 from requestlake.operators.runs import sessions
-from requestlake.operators.versions import newest_records
+from requestlake.operators.versions import deduplicated
 from requestlake.schema import KEY
 
 
@@ -64,7 +64,7 @@ def duplicate_chain_roots(bronze: DataFrame) -> DataFrame:
 
     This reads bronze, as silver doesn't keep the parent. `chain_roots` explains the outcomes.
     """
-    roots = chain_roots(newest_records(bronze), KEY, "parent_sr_number")
+    roots = chain_roots(deduplicated(bronze), KEY, "parent_sr_number")
     return roots.withColumnRenamed("root", "root_sr_number")
 
 

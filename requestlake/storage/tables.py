@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from requestlake.errors import ConcurrentChangeError
 from requestlake.operators.sizes import estimated_bytes
 from requestlake.operators.skew import spread_join
 from requestlake.storage.location import Location
@@ -121,9 +122,19 @@ class Layer:
             }
         return {name: write.result() for name, write in writes.items()}
 
-    def publish(self, tables: Mapping[str, Table], **notes: Any) -> None:
-        """Make tables and notes live in one step. Those that aren't named stay as they are."""
+    def publish(
+        self, tables: Mapping[str, Table], based_on: Release | None = None, **notes: Any
+    ) -> None:
+        """Make tables and notes live in one step. Those that aren't named stay as they are.
+
+        A job that derived its tables from the layer's own names the release it is `based_on`. If
+        there is a later one, `ConcurrentChangeError` is raised rather than that work undone.
+        """
         previous = self.current()
+        if based_on is not None and based_on.number != previous.number:
+            raise ConcurrentChangeError(
+                f"{self.folder.path} went from release {based_on.number} to {previous.number}"
+            )
         release = {
             "number": previous.number + 1,
             "tables": {
@@ -152,9 +163,12 @@ class Layer:
         Merges gradually scatter neighbouring keys over many files. Recent requests have
         neighbouring numbers, so after this a day's batch touches few files again.
         """
+        release = self.current()
         # The second sort key only serves to let the rows of a hot key go to several files.
         rows = self.read_table(name).withColumn("_origin", F.spark_partition_id())
-        return self.replace_table(name, rows.orderBy(key, "_origin").drop("_origin"))
+        compacted = self.stage(name, rows.orderBy(key, "_origin").drop("_origin"))
+        self.publish({name: compacted}, based_on=release)
+        return compacted.read()
 
     def unused_folders(self) -> list[Location]:
         """The data folders that the current release has no use for, for a retention job to expire.

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from requestlake.functions.dates import day_of, hour_start
 from requestlake.functions.parsing import parse_timestamp
 from requestlake.operators.cleaning import SILVER_FIELDS, conform
+from requestlake.operators.sieve import split_by_keys
 from requestlake.operators.versions import latest_per_key, newest_records
 from requestlake.plans.lake import REQUESTS
 from requestlake.schema import KEY, RECORD_FIELDS, VERSION, fields_through
@@ -163,6 +164,5 @@ def _stage_replacement(
     A row that fails the SQL condition `belongs` only removes its request from the table.
     """
     touched, untouched = layer.table(name, if_missing=batch.schema).split(batch, KEY)
-    old, keys = touched.read(), batch.select(KEY)
-    rewritten = old.join(keys, KEY, "left_anti").unionByName(batch.where(belongs))
-    return untouched + layer.stage(name, rewritten), old.join(keys, KEY, "left_semi")
+    replaced, kept = split_by_keys(touched.read(), batch, KEY)
+    return untouched + layer.stage(name, kept.unionByName(batch.where(belongs))), replaced

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from requestlake.operators import skew
+from requestlake.operators import sieve, skew
 from requestlake.plans.lake import Lake
 from requestlake.session import start_session
 from requestlake.storage import tables
@@ -46,7 +46,14 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def sifting(monkeypatch):
+    """Sift even small tables, through a sieve so small that it passes many rows by mistake."""
+    monkeypatch.setattr(sieve, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 4)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch, sifting):
     """Treat small inputs as large: no broadcasts, hot keys split, and no file counted as small."""
     monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)

@@ -7,6 +7,7 @@ import pytest
 
 from requestlake.errors import (
     AmbiguousMatchError,
+    ConcurrentChangeError,
     DuplicateKeysError,
     EmptyBatchError,
     StepFailedError,
@@ -104,6 +105,21 @@ class TestLoad:
         bronze.load_bronze(lake)
         assert live(lake.bronze) == [None, "old"]
 
+    def test_a_compaction_that_a_load_overtakes_does_not_undo_the_load(self, lake, monkeypatch):
+        stage = Layer.stage
+
+        def load_then_stage(*args):
+            monkeypatch.undo()
+            bronze.load_bronze(lake)
+            return stage(*args)
+
+        seed_bronze(lake, [record("old")])
+        deliver(lake, "requests_daily_1.json", [record("new")])
+        monkeypatch.setattr(Layer, "stage", load_then_stage)
+        with pytest.raises(ConcurrentChangeError):
+            lake.bronze.compact(REQUESTS, "sr_number")
+        assert live(lake.bronze) == ["new", "old"]
+
     def test_a_crash_while_archiving_merges_nothing_twice(self, lake):
         for n in (1, 2):
             deliver(lake, f"requests_daily_{n}.json", [record(None)])

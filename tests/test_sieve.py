@@ -1,0 +1,61 @@
+"""The sieve has to spare most rows the shuffle, and never change a result."""
+
+import pytest
+
+from requestlake.operators import sieve
+from requestlake.operators.merge import upsert, upsert_latest
+from requestlake.session import small_frame
+from requestlake.storage.scratch import materialize
+from tests.support import plan_of, rows, values
+
+SIZE = 20_000
+BATCH_KEYS = [*range(0, SIZE, 200), -1]
+
+
+@pytest.fixture(scope="module")
+def table(spark):
+    unique = spark.range(SIZE).selectExpr("id AS key", "0 AS version")
+    repeats = small_frame(spark, [(0, 0), (1, 0), (None, 0), (None, 0)], "key long, version int")
+    return materialize(unique.union(repeats).coalesce(2))
+
+
+@pytest.fixture(scope="module")
+def batch(spark):
+    """Its keys are of a narrower type than the table's, so that their hashes differ."""
+    return small_frame(spark, [(key, 1) for key in [*BATCH_KEYS, None]], "key int, version int")
+
+
+def test_few_but_all_repeated_rows_are_suspected(table, monkeypatch):
+    monkeypatch.setattr(sieve, "SMALL_TABLE_BYTES", 0)
+    singles, suspects = sieve.sift_repeats(table, "key")
+    assert values(suspects, "key") == [None, None, 0, 0, 1, 1]
+    assert singles.count() == SIZE - 2
+    assert "ReusedExchange" in plan_of(singles.union(suspects))
+
+
+def test_a_crowded_sieve_suspects_more_rows_but_misses_none(table, batch, sifting):
+    bystanders, suspects = (values(part, "key") for part in sieve.sift_matches(table, batch, "key"))
+    assert len(bystanders) + len(suspects) == table.count()
+    assert len(bystanders) > len(suspects) > 10 * len(BATCH_KEYS)
+    assert not set(bystanders) & set(BATCH_KEYS)
+
+
+def test_a_batch_as_large_as_the_table_is_not_worth_sifting_by(table, sifting):
+    assert sieve.sift_matches(table, table, "key").suspects is table
+
+
+def test_splitting_by_keys_is_exact(table, batch, as_if_large):
+    matched, others = sieve.split_by_keys(table, batch, "key")
+    assert rows(matched) == rows(table.join(batch, "key", "semi"))
+    assert rows(others) == rows(table.join(batch, "key", "anti"))
+
+
+@pytest.mark.parametrize("latest_only", [False, True])
+def test_a_sifted_merge_is_exact(table, batch, as_if_large, latest_only):
+    if latest_only:
+        merged = upsert_latest(table, batch, "key", "version")
+    else:
+        merged = upsert(table, batch, "key")
+    assert "bit_or" in plan_of(merged)
+    assert values(merged.where("version = 1"), "key") == [None, *sorted([0, *BATCH_KEYS])]
+    assert merged.count() == table.count() + 2
