@@ -1,11 +1,24 @@
 """Points on the globe, held in `latitude` and `longitude` columns of decimal degrees."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
 
 
+class Box(NamedTuple):
+    """The area between two latitudes and two longitudes, edges included."""
+
+    latitudes: tuple[float, float]
+    longitudes: tuple[float, float]
+
+    def holds(self, latitude: str = "latitude", longitude: str = "longitude") -> Column:
+        """Whether the row's point lies in the box; never true if a coordinate is missing."""
+        return F.col(latitude).between(*self.latitudes) & F.col(longitude).between(*self.longitudes)
+
+
 def on_globe() -> Column:
     """Whether the row has coordinates, and they are in range."""
     return (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)

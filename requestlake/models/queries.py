@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.dataset import silver
 from requestlake.models import addresses, close_time, duplicates, forecast, wards, zones
-from requestlake.snapshot import CITY_LATITUDES, CITY_LONGITUDES
+from requestlake.snapshot import CITY
 
 
 def predict_days_to_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def forecast_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone of each request in the city, out of twelve compact ones."""
-    return zones.cluster_service_zones(silver(spark, data_dir), CITY_LATITUDES, CITY_LONGITUDES)
+    return zones.cluster_service_zones(silver(spark, data_dir), CITY)
 
 
 def address_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.functions.geo import Box
 from requestlake.schema import KEY
 from requestlake.storage.scratch import materialize
 
 Point = tuple[float, float]
-Span = tuple[float, float]
 
 # Centres are learned from the mean points of a grid with this many cells along each side of the
 # area that has requests. That is far finer than any zone, and doesn't grow with the data.
@@ -17,31 +17,28 @@ _GRID_SIDE = 256
 
 
 def cluster_service_zones(
-    silver: DataFrame, latitudes: Span, longitudes: Span, zones: int = 12, seed: int = 0
+    silver: DataFrame, city: Box, zones: int = 12, seed: int = 0
 ) -> DataFrame:
-    """Assign each request inside the given box to the nearest of `zones` k-means centres.
+    """Assign each request inside the `city` to the nearest of `zones` k-means centres.
 
     Distance is Euclidean in degrees. Every zone is used if there are that many distinct points.
     """
-    inside = F.col("latitude").between(*latitudes) & F.col("longitude").between(*longitudes)
-    points = materialize(silver.where(inside).select(KEY, "latitude", "longitude"))
+    points = materialize(silver.where(city.holds()).select(KEY, "latitude", "longitude"))
     centres = _fill_unused_zones(points, _k_means(points, zones, seed), zones)
     zoned = points.select(KEY, _nearest(centres).alias("zone"))
     return zoned.select(KEY, "zone.zone_id", "zone.centre_latitude", "zone.centre_longitude")
 
 
-def city_box(silver: DataFrame) -> tuple[Span, Span]:
-    """The latitudes and longitudes of the city, judged from where its requests are.
+def city_box(silver: DataFrame) -> Box:
+    """The box that the city lies in, judged from where its requests are.
 
     The range of the middle nine tenths is tripled, which takes in the outskirts but not the zero
     and swapped coordinates that would otherwise get zones of their own.
     """
     located = silver.where("NOT is_missing_location")
     middles = located.approxQuantile(["latitude", "longitude"], [0.05, 0.95], 0.001)
-    latitudes, longitudes = (
-        (2 * low - high, 2 * high - low) for low, high in (ends or (0, 0) for ends in middles)
-    )
-    return latitudes, longitudes
+    spans = (ends or (0, 0) for ends in middles)
+    return Box(*((2 * low - high, 2 * high - low) for low, high in spans))
 
 
 def _k_means(points: DataFrame, zones: int, seed: int) -> list[Point]:

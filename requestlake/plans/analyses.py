@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from requestlake.functions.geo import Box
 from requestlake.models import addresses, close_time, duplicates, forecast, wards, zones
 from requestlake.operators import quality
 from requestlake.plans.bronze import read_history
@@ -20,6 +21,7 @@ from requestlake.reports import (
     geography,
     gold,
     history,
+    hygiene,
     repeats,
 )
 from requestlake.schema import RECORD_FIELDS
@@ -61,6 +63,10 @@ class Inputs:
     def files(self) -> DataFrame:
         return self.lake.landing.files()
 
+    @cached_property
+    def city(self) -> Box:
+        return zones.city_box(self.silver)
+
 
 def _batch_profile(data: Inputs) -> DataFrame:
     return quality.batch_profile(data.history, per=["extract_date"])
@@ -76,10 +82,6 @@ def _distinct_addresses(data: Inputs) -> DataFrame:
     return estimates.approx_distinct_addresses(stored)
 
 
-def _service_zones(data: Inputs) -> DataFrame:
-    return zones.cluster_service_zones(data.silver, *zones.city_box(data.silver))
-
-
 ANALYSES: Mapping[str, Callable[[Inputs], DataFrame]] = {
     # Volume and response times
     "dashboard_feed": lambda data: gold.dashboard_feed(data.silver),
@@ -91,6 +93,7 @@ ANALYSES: Mapping[str, Callable[[Inputs], DataFrame]] = {
     "volume_spikes": lambda data: activity.volume_spikes(data.silver),
     "open_backlog_by_day": lambda data: backlog.open_backlog_by_day(data.silver),
     "backlog_aging": lambda data: backlog.backlog_aging(data.silver, data.today),
+    "late_open_requests": lambda data: backlog.late_open_requests(data.silver, data.today),
     "close_time_percentiles": lambda data: backlog.close_time_percentiles(data.silver),
     "approx_close_time_percentiles": (
         lambda data: estimates.approx_close_time_percentiles(data.silver)
@@ -101,6 +104,7 @@ ANALYSES: Mapping[str, Callable[[Inputs], DataFrame]] = {
     "geo_grid_counts": lambda data: geography.geo_grid_counts(data.silver),
     "geo_points_sample": lambda data: geography.geo_points_sample(data.silver),
     "hotspot_regions": lambda data: geography.hotspot_regions(data.silver),
+    "recover_locations": lambda data: hygiene.recover_locations(data.silver, data.city),
     "approx_distinct_addresses": _distinct_addresses,
     "repeat_addresses": lambda data: repeats.repeat_addresses(data.silver),
     "repeat_request_episodes": lambda data: repeats.repeat_request_episodes(data.silver),
@@ -122,8 +126,11 @@ ANALYSES: Mapping[str, Callable[[Inputs], DataFrame]] = {
     "delivery_lag": lambda data: audits.delivery_lag(data.history),
     "approx_heavy_keys": lambda data: estimates.approx_heavy_keys(data.history),
     "merge_outcomes_by_day": lambda data: audits.merge_outcomes_by_day(data.history),
+    "overwritten_fields": lambda data: audits.overwritten_fields(data.history),
     "unmerged_batch_audit": lambda data: audits.unmerged_batch_audit(data.history, data.bronze),
     "column_completeness": lambda data: quality.column_completeness(data.bronze),
+    "missing_request_numbers": lambda data: hygiene.missing_request_numbers(data.bronze),
+    "label_variants": lambda data: hygiene.label_variants(data.silver),
     "lifecycle_anomalies": lambda data: audits.lifecycle_anomalies(data.silver),
     # Models
     "predict_days_to_close": (
@@ -134,7 +141,7 @@ ANALYSES: Mapping[str, Callable[[Inputs], DataFrame]] = {
     ),
     "impute_ward": lambda data: wards.impute_ward(data.silver, data.recent),
     "forecast_daily_volume": lambda data: forecast.forecast_daily_volume(data.silver, data.today),
-    "cluster_service_zones": _service_zones,
+    "cluster_service_zones": lambda data: zones.cluster_service_zones(data.silver, data.city),
     "address_matching": lambda data: addresses.match_addresses(data.silver),
 }
 

@@ -62,14 +62,7 @@ def empty_batch_gate(archive: DataFrame) -> DataFrame:
 def merge_outcomes_by_day(archive: DataFrame) -> DataFrame:
     """What each daily merge did with its records: discarded as repeats within the batch, inserted,
     updated, unchanged, or regressed, which is an older version overwriting a newer one.
-
-    A request has one row per day by the time it is sorted, however often it was delivered.
     """
-    records = archive.select(*RECORD_FIELDS, "extract_date")
-    survivors = latest_per_key(records, [KEY, "extract_date"], delivered=F.count("*"))
-    compared = survivors.withColumn("record", F.struct(*RECORD_FIELDS)).withColumn(
-        "previous", F.lag("record").over(Window.partitionBy(KEY).orderBy("extract_date"))
-    )
     outcome = (
         F.when(F.isnull(KEY) | F.isnull("previous"), "inserted")
         .when(F.equal_null("record", "previous"), "unchanged")
@@ -77,7 +70,8 @@ def merge_outcomes_by_day(archive: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        compared.withColumn("outcome", outcome)
+        _merged_records(archive)
+        .withColumn("outcome", outcome)
         .groupBy("extract_date")
         .agg(
             F.expr("sum(delivered) AS total_records"),
@@ -90,6 +84,29 @@ def merge_outcomes_by_day(archive: DataFrame) -> DataFrame:
     )
 
 
+def overwritten_fields(archive: DataFrame) -> DataFrame:
+    """How often the daily merges `filled` in, `changed` or `erased` each field of a request.
+
+    A merge overwrites whole rows, so a feed that stops sending a field silently erases it.
+    """
+    differences = []
+    for name in RECORD_FIELDS[1:]:
+        old, new = f"previous.{name}", f"record.{name}"
+        found = f"struct('{name}' AS field, {old} IS NULL AS filled, {new} IS NULL AS erased)"
+        differences.append(f"if({old} <=> {new}, NULL, {found})")
+    updates = require_fields(_merged_records(require_fields(archive, [KEY])), ["previous"])
+    writes = updates.selectExpr(f"inline(array({', '.join(differences)}))")
+    return (
+        require_fields(writes, ["field"])
+        .groupBy("field")
+        .agg(
+            F.expr("count_if(filled) AS filled"),
+            F.expr("count_if(NOT filled AND NOT erased) AS changed"),
+            F.expr("count_if(erased) AS erased"),
+        )
+    )
+
+
 def source_reconciliation(source: DataFrame, bronze: DataFrame) -> DataFrame:
     """The requests on which bronze and the source disagree.
 
@@ -148,3 +165,15 @@ def lifecycle_anomalies(silver: DataFrame) -> DataFrame:
     anomalies = F.array(*(F.when(broken, name) for name, broken in rules.items()))
     listed = silver.select(KEY, F.explode(anomalies).alias("anomaly"), status, *TIME_FIELDS)
     return require_fields(listed, ["anomaly"])
+
+
+def _merged_records(archive: DataFrame) -> DataFrame:
+    """Per request and batch: the rows `delivered`, the `record` merged, and the `previous` one.
+
+    A request has one row per day by the time it is sorted, however often it was delivered.
+    """
+    records = archive.select(*RECORD_FIELDS, "extract_date")
+    survivors = latest_per_key(records, [KEY, "extract_date"], delivered=F.count("*"))
+    return survivors.withColumn("record", F.struct(*RECORD_FIELDS)).withColumn(
+        "previous", F.lag("record").over(Window.partitionBy(KEY).orderBy("extract_date"))
+    )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from requestlake.functions.dates import day_of, days_between, days_to_close
 from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import count_by, share_of_total
+from requestlake.operators.skew import spread_join
 from requestlake.schema import KEY
+from requestlake.storage.scratch import materialize
 
 PERCENTILES = (50, 90, 99)
 
@@ -73,6 +75,23 @@ def close_time_percentiles(silver: DataFrame) -> DataFrame:
     )
 
 
+def late_open_requests(silver: DataFrame, as_of: date) -> DataFrame:
+    """The open requests that have already waited longer than nine in ten of their type took.
+
+    One limit for all would miss a late urgent repair and flag every tree planting. Types that have
+    no closed request yet aren't judged.
+    """
+    # Structs match even where the type is null, which bare join keys don't.
+    of_type = F.struct("sr_type").alias("of_type")
+    usual = materialize(close_time_percentiles(silver).select(of_type, "p90_days"))
+    days_open = days_between(F.lit(as_of), "created_date").alias("days_open")
+    waiting = silver.where(F.isnull("closed_date")).select(
+        KEY, "sr_type", "owner_department", days_open, of_type
+    )
+    judged = spread_join(waiting, usual, ["of_type"], "inner")
+    return judged.where("days_open > p90_days").drop("of_type")
+
+
 def closure_survival(silver: DataFrame, as_of: date) -> DataFrame:
     """The Kaplan-Meier estimate of the share of each type still open after a number of days.
 

@@ -11,9 +11,10 @@ from requestlake.reports import (
     geography,
     gold,
     history,
+    hygiene,
     repeats,
 )
-from requestlake.snapshot import LAST_LOADED, LAST_RUN, empty_lake
+from requestlake.snapshot import CITY, LAST_LOADED, LAST_RUN, empty_lake
 
 
 def requests_by_ward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +112,12 @@ def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.backlog_aging(silver(spark, data_dir, through="closed_date"), LAST_RUN.date())
 
 
+def late_open_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that, at the last daily run, had waited longer than 90% of their type took."""
+    requests = silver(spark, data_dir, through="closed_date")
+    return backlog.late_open_requests(requests, LAST_RUN.date())
+
+
 def close_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and tail days to close of each type."""
     return backlog.close_time_percentiles(silver(spark, data_dir, through="closed_date"))
@@ -141,6 +148,11 @@ def geo_points_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.geo_points_sample(silver(spark, data_dir))
 
 
+def recover_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A point in the city for requests whose coordinates are missing, swapped or far off."""
+    return hygiene.recover_locations(silver(spark, data_dir), CITY)
+
+
 def repeat_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten addresses with the most requests in each ward."""
     return repeats.repeat_addresses(silver(spark, data_dir, through="ward"))
@@ -201,6 +213,21 @@ def merge_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.merge_outcomes_by_day(archive(spark, data_dir))
 
 
+def overwritten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the daily merges filled in, changed or erased each field."""
+    return audits.overwritten_fields(archive(spark, data_dir))
+
+
+def missing_request_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of request numbers that bronze skips, which point to lost requests."""
+    return hygiene.missing_request_numbers(bronze(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarer spellings of a type, department, status, channel or ward that split its group."""
+    return hygiene.label_variants(silver(spark, data_dir, through="ward"))
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests on which bronze and the source disagree."""
     return audits.source_reconciliation(portal(spark, data_dir), bronze(spark, data_dir))

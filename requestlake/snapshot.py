@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from requestlake import dataset
 from requestlake.functions.dates import Period, previous_day
+from requestlake.functions.geo import Box
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.sources.paged import TableSource
 from requestlake.storage.scratch import scratch_folder
@@ -20,8 +21,7 @@ LAST_LOADED = previous_day(LAST_RUN)
 MISSED_DAYS = Period.of_days(LAST_RUN.date(), YESTERDAY)
 
 # The box that the city lies in.
-CITY_LATITUDES = (38.0, 39.0)
-CITY_LONGITUDES = (-42.0, -41.0)
+CITY = Box(latitudes=(38.0, 39.0), longitudes=(-42.0, -41.0))
 
 
 def source(spark: SparkSession, data_dir: str) -> TableSource:

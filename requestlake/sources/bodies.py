@@ -112,7 +112,8 @@ def _numbers_quoted(names: list[str]) -> Column:
     """The body with the named fields' numbers in quotes, or `38.3600` would be read as `38.36`."""
     member = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)({_NUMBER})'
     body = F.col("body")
-    has_numbers = body.rlike(r'"\s*+:\s*+-?\d')
+    # Most bodies have none. Searching from the colons, which are rarer than quotes, is quicker.
+    has_numbers = body.rlike(r':(?!")(?<!\d:)\s*+-?\d')
     return F.when(has_numbers, F.regexp_replace(body, member, '$1"$2"')).otherwise(body)
 
 

@@ -10,6 +10,11 @@ from requestlake.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For files that are read once or twice, dictionaries cost more to build than they save. Without
+# them a file's size also says more about the memory that its rows would take if broadcast. Small
+# row groups let a few files still be read by many tasks.
+SHORT_LIVED_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 2**20)}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder that every executor can reach. It lasts as long as the application."""
@@ -34,7 +39,7 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def _written(df: DataFrame, folder: Location) -> DataFrame:
     path = (folder / "rows").path
-    df.write.parquet(path)
+    df.write.options(**SHORT_LIVED_PARQUET).parquet(path)
     return folder.spark.read.schema(df.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from requestlake import dataset
 from requestlake.functions.dates import epoch_micros
 from requestlake.plans.lake import REQUESTS
-from requestlake.schema import RECORD_FIELDS
+from requestlake.schema import RECORD_FIELDS, fields_through
 from requestlake.snapshot import empty_lake
 from requestlake.streaming import live_tables
 from requestlake.streaming.ingest import ingest_waiting_files, ingested_records
@@ -36,18 +36,19 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per ward and status, as kept current from the archived extracts."""
     job, table = live_tables.keep_ward_status_counts, live_tables.WARD_STATUS_COUNTS
-    return _replayed(spark, data_dir, job, table)
+    return _replayed(spark, data_dir, job, table, through="ward")
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests open for more than 30 days on the day of the last archived extract."""
     job, table = live_tables.keep_overdue_requests, live_tables.OVERDUE_REQUESTS
-    return _replayed(spark, data_dir, job, table)
+    return _replayed(spark, data_dir, job, table, through="closed_date")
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records per hour of modification and department."""
-    return _replayed(spark, data_dir, live_tables.keep_hourly_changes, live_tables.HOURLY_CHANGES)
+    job, table = live_tables.keep_hourly_changes, live_tables.HOURLY_CHANGES
+    return _replayed(spark, data_dir, job, table, through="closed_date")
 
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +57,16 @@ def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*RECORD_FIELDS)
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: StreamingJob, table: str) -> DataFrame:
+def _replayed(
+    spark: SparkSession,
+    data_dir: str,
+    job: StreamingJob,
+    table: str,
+    through: str = RECORD_FIELDS[-1],
+) -> DataFrame:
+    """The job's table after a replay of the archive, without the fields after `through`."""
     lake = empty_lake(spark)
     layer = lake.stream(table)
-    replay(dataset.archive(spark, data_dir), lake.root / "inbox", job, layer)
+    archive = dataset.archive(spark, data_dir).select(*fields_through(through), "extract_date")
+    replay(archive, lake.root / "inbox", job, layer)
     return layer.read_table(table)

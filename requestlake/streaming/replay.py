@@ -10,13 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from requestlake.schema import ARCHIVE_SCHEMA
 from requestlake.storage.location import Location
+from requestlake.storage.scratch import SHORT_LIVED_PARQUET
 from requestlake.storage.tables import Layer
 
 StreamingJob = Callable[[DataFrame, Layer], StreamingQuery]
 
-# Small row groups let an instalment of few files still be read by many tasks.
-_ROW_GROUP_BYTES = 8 * 2**20
-
 
 def follow(inbox: Location) -> DataFrame:
     """The stream of extracted records that appear as Parquet files anywhere under `inbox`."""
@@ -48,6 +46,5 @@ def _write_instalments(archive: DataFrame, folder: Location, count: int) -> list
         return []
     span = math.ceil((last - first + 1) / count)
     dated = archive.withColumn("since", F.date_from_unix_date(day - (day - first) % span))
-    writer = dated.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("since").parquet(folder.path)
+    dated.write.options(**SHORT_LIVED_PARQUET).partitionBy("since").parquet(folder.path)
     return folder.children("since=*")

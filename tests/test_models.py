@@ -14,7 +14,7 @@ from requestlake.models.duplicates import predict_duplicate_flag
 from requestlake.models.forecast import forecast_daily_volume
 from requestlake.models.wards import impute_ward
 from requestlake.models.zones import cluster_service_zones
-from requestlake.snapshot import CITY_LATITUDES, CITY_LONGITUDES
+from requestlake.snapshot import CITY
 from requestlake.storage.scratch import materialize
 from tests.support import rows, silver_of, values
 
@@ -139,7 +139,7 @@ class TestForecast:
 
 class TestZones:
     def zoned(self, silver) -> pd.DataFrame:
-        zoned = with_truth(cluster_service_zones(silver, CITY_LATITUDES, CITY_LONGITUDES), silver)
+        zoned = with_truth(cluster_service_zones(silver, CITY), silver)
         points = zoned[["latitude", "longitude"]].values
         own = zoned[["centre_latitude", "centre_longitude"]].values
         squares = ((points[:, None] - np.unique(own, axis=0)) ** 2).sum(axis=2)

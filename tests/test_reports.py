@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from requestlake.reports import activity, backlog, gold, history
+from requestlake.reports import activity, audits, backlog, gold, history, hygiene
 from requestlake.schema import ARCHIVE_SCHEMA
+from requestlake.snapshot import CITY
 from tests.support import frame, record, rows, silver_of, values
 
 DAY = date(2025, 4, 30)
@@ -85,3 +86,66 @@ def test_a_late_version_changes_history_but_no_snapshot(spark):
         ("Held", "Completed", 1, 1, 24),
         ("Open", "Held", 1, 1, 24),
     ]
+
+
+def test_a_request_is_late_by_the_standard_of_its_own_type(spark):
+    old = {"created_date": "2025-04-20"}
+    closed = [{"closed_date": "2025-04-29"}, {"sr_type": "Tree", "closed_date": "2025-04-30"}]
+    waiting = [{}, {"sr_type": "Tree"}, {"sr_type": "Never closed"}]
+    requests = silver_of(spark, [old | fields for fields in closed + waiting])
+    assert rows(backlog.late_open_requests(requests, DAY)) == [("R00002", None, None, 10, 9)]
+
+
+def test_merges_are_compared_field_by_field(spark):
+    batches = [[{"ward": "1"}], [{"city": "x"}, {"ward": "lost within its batch"}], [{"city": "y"}]]
+    archive = [
+        record(key, extract_date=date(2025, 5, day), **fields)
+        for day, batch in enumerate(batches, start=1)
+        for fields in batch
+        for key in ("A", None)
+    ]
+    overwritten = audits.overwritten_fields(frame(spark, archive, ARCHIVE_SCHEMA))
+    assert rows(overwritten) == [("city", 1, 1, 0), ("ward", 0, 0, 1)]
+
+
+def test_variants_point_to_the_commonest_spelling(spark):
+    wards = [{"ward": ward} for ward in ("7", "7", "07", "70", "0", "")]
+    statuses = [{"status": status} for status in ("On Hold", " ON  HOLD")]
+    assert rows(hygiene.label_variants(silver_of(spark, wards + statuses))) == [
+        ("status", "On Hold", 1, " ON  HOLD", 1),
+        ("ward", "07", 1, "7", 2),
+    ]
+
+
+@pytest.mark.parametrize("block", [1, 10, 1_000_000])
+def test_holes_in_the_numbering_are_found_within_and_across_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(hygiene, "SERIALS_PER_BLOCK", block)
+    keys = ["RQ-01", "RQ-01", " rq-2 ", "RQ-4", "RQ-9", "RQ-10", "RQ-35", "RQ-999999999999"]
+    keys += ["X3", "X5", "RQ-", "RQ-3-3", "RQ-" + "9" * 30, "", None]
+    assert rows(hygiene.missing_request_numbers(frame(spark, map(record, keys)))) == [
+        ("RQ-", 3, 3, 1),
+        ("RQ-", 5, 8, 4),
+        ("RQ-", 11, 34, 24),
+        ("RQ-", 36, 999_999_999_998, 999_999_999_963),
+        ("X", 4, 4, 1),
+    ]
+
+
+def test_a_location_is_recovered_by_swapping_or_else_from_the_address(spark):
+    places = [
+        ("1 Elm St", "38.1", "-41.1"),
+        ("1 Elm St", "38.1", "-41.1"),
+        ("1 Elm St", "38.2", "-41.2"),
+        ("1 Elm St", "-41.3", "38.3"),
+        ("1  ELM ST", "0", "0"),
+        ("1 Elm St", None, "-41.5"),
+        ("", None, None),
+        ("", "38.4", "-41.4"),
+    ]
+    requests = [dict(zip(("street_address", "latitude", "longitude"), place)) for place in places]
+    assert rows(hygiene.recover_locations(silver_of(spark, requests), CITY)) == [
+        ("R00003", "swapped", 38.3, -41.3),
+        ("R00004", "address", 38.1, -41.1),
+        ("R00005", "address", 38.1, -41.1),
+        ("R00006", "none", None, None),
+    ]
