@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from requestlake.functions.dates import day_of
+from requestlake.functions.dates import MICROS_PER_HOUR, day_of, epoch_micros
 from requestlake.functions.text import fold_text
 from requestlake.models.effects import AdditiveModel
 from requestlake.operators.proximity import previous_nearby
+from requestlake.operators.skew import spread_join
 from requestlake.schema import KEY
 from requestlake.storage.scratch import materialize
 
@@ -16,38 +17,68 @@ _RADIUS_M = 100
 _LOOK_BACK_HOURS = 7 * 24
 
 # A recent neighbour means little for a type that is all logged at one address, such as enquiries,
-# so the type is learned together with whether there is one.
+# so the type is learned together with the kind of evidence.
 _TERMS = [
-    ("has_neighbour", "is_missing_location"),
-    ("has_neighbour", "sr_type"),
-    ("wait_band", "distance_band"),
+    ("evidence",),
+    ("evidence", "sr_type"),
+    ("evidence", "wait_band", "distance_band"),
 ]
 
 
 def predict_duplicate_flag(silver: DataFrame, since: date) -> DataFrame:
     """Score requests created from `since` on between 0 and 1, learning from earlier ones' flags.
 
-    The evidence is the latest earlier request of the same type close by: whether there is one, how
-    long ago and how far away. All of it is known at the moment a request comes in.
+    The evidence is the latest earlier request of the same type at the very same spot, or failing
+    that close by: how long ago and how far away it was. The spot comes first because in a busy
+    city nearly every request has some neighbour. All of it is known when a request comes in.
     """
-    evidence = ("created_date", "latitude", "longitude", "is_missing_location")
-    requests = materialize(
-        silver.select(KEY, fold_text("sr_type").alias("sr_type"), *evidence, "duplicate")
-    )
+    known = ("created_date", "latitude", "longitude", "is_missing_location", "duplicate")
+    requests = materialize(silver.select(KEY, fold_text("sr_type").alias("sr_type"), *known))
+    features = materialize(_features(requests))
+    is_new = F.col("day") >= since
+    examples = features.where(~is_new & F.isnotnull("duplicate"))
+    model = AdditiveModel.fit(examples, F.col("duplicate").cast("double"), _TERMS)
+    scored = model.predict(features.where(is_new), "rate")
+    return scored.selectExpr(KEY, "round(least(greatest(rate, 0), 1), 6) AS duplicate_score")
+
+
+def _features(requests: DataFrame) -> DataFrame:
     neighbours = previous_nearby(requests, _RADIUS_M, _LOOK_BACK_HOURS)
-    features = materialize(
-        requests.join(neighbours, KEY, "left").select(
+    at_spot = F.col("hours_at_spot") <= _LOOK_BACK_HOURS
+    evidence = (
+        F.when(F.col("is_missing_location"), "no location")
+        .when(at_spot, "same spot")
+        .when(F.isnotnull("distance_m"), "close by")
+    )
+    hours = F.coalesce(F.when(at_spot, F.col("hours_at_spot")), "hours_apart")
+    metres = F.when(at_spot, 0).otherwise(F.col("distance_m"))
+    return (
+        _with_hours_at_spot(requests)
+        .join(neighbours, KEY, "left")
+        .select(
             KEY,
             "sr_type",
-            "is_missing_location",
             "duplicate",
-            (day_of("created_date") >= since).alias("is_new"),
-            F.expr("distance_m IS NOT NULL AS has_neighbour"),
-            F.expr("floor(log2(1 + hours_apart / 12)) AS wait_band"),
-            F.expr("ceil(distance_m / 35) AS distance_band"),
+            day_of("created_date").alias("day"),
+            evidence.alias("evidence"),
+            F.floor(F.log2(1 + hours / 6)).alias("wait_band"),
+            F.ceil(metres / 35).alias("distance_band"),
         )
     )
-    examples = features.where("NOT is_new AND duplicate IS NOT NULL")
-    model = AdditiveModel.fit(examples, F.col("duplicate").cast("double"), _TERMS)
-    scored = model.predict(features.where("is_new"), "rate")
-    return scored.selectExpr(KEY, "round(least(greatest(rate, 0), 1), 6) AS duplicate_score")
+
+
+def _with_hours_at_spot(requests: DataFrame) -> DataFrame:
+    """Add the whole hours since an earlier request of the same type at the same coordinates.
+
+    A spot has one row per hour by the time it is sorted, however many requests it has.
+    """
+    timed = requests.withColumns(
+        {
+            "spot": F.xxhash64("sr_type", "latitude", "longitude"),
+            "hour": F.floor(epoch_micros("created_date") / MICROS_PER_HOUR),
+        }
+    )
+    hours = timed.groupBy("spot", "hour").agg(F.min("created_date").alias("first_of_hour"))
+    pause = F.col("hour") - F.lag("hour").over(Window.partitionBy("spot").orderBy("hour"))
+    paused = spread_join(timed, hours.withColumn("pause", pause), ["spot", "hour"], "left")
+    return paused.withColumn("hours_at_spot", F.expr("if(created_date > first_of_hour, 0, pause)"))

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.functions.geo import Box
@@ -25,8 +25,13 @@ def cluster_service_zones(
     """
     points = materialize(silver.where(city.holds()).select(KEY, "latitude", "longitude"))
     centres = _fill_unused_zones(points, _k_means(points, zones, seed), zones)
-    zoned = points.select(KEY, _nearest(centres).alias("zone"))
-    return zoned.select(KEY, "zone.zone_id", "zone.centre_latitude", "zone.centre_longitude")
+    latitudes, longitudes = (F.lit(list(values)) for values in zip(*centres))
+    return _with_zone(points, centres).select(
+        KEY,
+        "zone_id",
+        F.get(latitudes, "zone_id").alias("centre_latitude"),
+        F.get(longitudes, "zone_id").alias("centre_longitude"),
+    )
 
 
 def city_box(silver: DataFrame) -> Box:
@@ -65,9 +70,8 @@ def _k_means(points: DataFrame, zones: int, seed: int) -> list[Point]:
 def _fill_unused_zones(points: DataFrame, centres: list[Point], zones: int) -> list[Point]:
     """Drop centres that no point is nearest to, and start new zones at the worst-served points."""
     while True:
-        worst_of_zone = F.max(F.struct("zone.distance", "latitude", "longitude")).alias("worst")
-        used = points.withColumn("zone", _nearest(centres)).groupBy("zone.zone_id")
-        worst = dict(used.agg(worst_of_zone).collect())
+        worst_of_zone = F.max(F.struct("distance", "latitude", "longitude")).alias("worst")
+        worst = dict(_with_zone(points, centres).groupBy("zone_id").agg(worst_of_zone).collect())
         if not worst:
             return centres
         centres = [centres[zone_id] for zone_id in sorted(worst)]
@@ -77,10 +81,11 @@ def _fill_unused_zones(points: DataFrame, centres: list[Point], zones: int) -> l
         centres += [(point.latitude, point.longitude) for point in strays[: zones - len(centres)]]
 
 
-def _nearest(centres: list[Point]) -> Column:
-    options = ", ".join(
-        f"struct(pow(latitude - {y!r}D, 2) + pow(longitude - {x!r}D, 2) AS distance,"
-        f" {zone_id} AS zone_id, {y!r}D AS centre_latitude, {x!r}D AS centre_longitude)"
-        for zone_id, (y, x) in enumerate(centres)
+def _with_zone(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the `zone_id` of the nearest centre, and the squared `distance` to it."""
+    to_each = [F.expr(f"pow(latitude - {y}D, 2) + pow(longitude - {x}D, 2)") for y, x in centres]
+    return (
+        points.withColumn("distances", F.array(*to_each))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("zone_id", F.expr("int(array_position(distances, distance)) - 1"))
     )
-    return F.expr(f"array_min(array({options}))")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.dates import MICROS_PER_HOUR, epoch_micros
 from requestlake.functions.geo import EARTH_RADIUS_M, metres_to, on_globe
-from requestlake.operators.sizes import fits_broadcast
+from requestlake.operators.sieve import sift
 from requestlake.schema import KEY
 from requestlake.storage.scratch import materialize
 
@@ -118,13 +118,9 @@ def _in_turn(requests: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def _visits(points: DataFrame, grid: _Grid) -> DataFrame:
-    visits = grid.with_reached_cells(points)
-    # Visits to cells without residents lead nowhere. They are worth dropping before the shuffle
-    # exactly when few cells have residents, which is also when the list of them is small.
-    homes = materialize(points.select(F.xxhash64("sr_type", "home").alias("lived_in")).distinct())
-    if fits_broadcast(homes):
-        is_lived_in = F.xxhash64("sr_type", "cell") == F.col("lived_in")
-        visits = visits.join(F.broadcast(homes), is_lived_in, "left_semi")
+    # Visits to cells without residents lead nowhere, so most are dropped before the shuffle.
+    homes = points.select(F.xxhash64("sr_type", "home").alias("hash"))
+    visits = sift(grid.with_reached_cells(points), ["sr_type", "cell"], homes).suspects
     return visits.selectExpr(
         "sr_type", "cell", f"turn DIV {SLICE_ROWS} AS slice", "cell = home AS at_home", *_POINT
     )

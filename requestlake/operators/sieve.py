@@ -6,6 +6,7 @@ more keys there are, the more other rows get through to the exact work, so this
 never a result. The table is scanned once for each part, so it should be a stored one.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from requestlake.operators.sizes import estimated_bytes, fits_broadcast
 SIEVE_WORDS = 2**20
 
 # A table this small is shuffled faster than it is sifted. A batch this large fills the filter.
-SMALL_TABLE_BYTES = 16 * 2**20
+SMALL_TABLE_BYTES = 64 * 2**20
 _LARGE_BATCH_BYTES = 2 * 2**30
 
 
@@ -28,12 +29,22 @@ class Sifted(NamedTuple):
     suspects: DataFrame
 
 
+def sift(table: DataFrame, keys: Sequence[str], wanted: DataFrame) -> Sifted:
+    """Set aside rows whose `xxhash64` of `keys` is surely not in the `hash` column of `wanted`."""
+    word, bits = _place_of(F.col("hash"))
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    word, bits = _place_of(F.xxhash64(*keys))
+    # With no null check for Spark to infer for just one of the joins, they share the broadcast.
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.zeroifnull("_bits")) == bits)
+    return Sifted(table.join(sieve, passes, "anti"), table.join(sieve, passes, "semi"))
+
+
 def sift_repeats(table: DataFrame, key: str) -> Sifted:
     """Set aside rows that are surely the only one of their key. Only hashes are shuffled."""
     if estimated_bytes(table) <= SMALL_TABLE_BYTES:
         return _unsifted(table)
     copies = table.groupBy(F.xxhash64(key).alias("hash")).count()
-    return _sifted(table, key, copies.where("count > 1"))
+    return sift(table, [key], copies.where("count > 1"))
 
 
 def sift_matches(table: DataFrame, batch: DataFrame, key: str) -> Sifted:
@@ -42,7 +53,7 @@ def sift_matches(table: DataFrame, batch: DataFrame, key: str) -> Sifted:
     if size <= SMALL_TABLE_BYTES or estimated_bytes(batch) > min(size // 2, _LARGE_BATCH_BYTES):
         return _unsifted(table)
     keys = F.col(key).cast(table.schema[key].dataType)
-    return _sifted(table, key, batch.select(F.xxhash64(keys).alias("hash")))
+    return sift(table, [key], batch.select(F.xxhash64(keys).alias("hash")))
 
 
 def split_by_keys(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +70,6 @@ def _unsifted(table: DataFrame) -> Sifted:
     return Sifted(table.where(F.lit(False)), table)
 
 
-def _sifted(table: DataFrame, key: str, hashes: DataFrame) -> Sifted:
-    word, bits = _place_of(F.col("hash"))
-    sieve = F.broadcast(hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    word, bits = _place_of(F.xxhash64(key))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.zeroifnull("_bits")) == bits)
-    return Sifted(table.join(sieve, passes, "anti"), table.join(sieve, passes, "semi"))
-
-
 def _place_of(hashed: Column) -> tuple[Column, Column]:
     """The word of the filter that a key belongs to, and the two bits that it sets there."""
     one = F.lit(1).cast("long")

@@ -41,6 +41,12 @@ def blanked_since(silver, day, *columns):
     return silver.withColumns({name: F.when(is_earlier, F.col(name)) for name in columns})
 
 
+def area_under_curve(scored):
+    by_flag = scored.groupby("duplicate").duplicate_score
+    flagged, others = by_flag.get_group(True).values, by_flag.get_group(False).values
+    return (np.sign(flagged[:, None] - others).mean() + 1) / 2
+
+
 def at(latitude, longitude, **fields):
     return {"latitude": str(latitude), "longitude": str(longitude)} | fields
 
@@ -70,10 +76,12 @@ class TestDuplicateScore:
     def test_flagged_requests_score_higher(self, silver):
         scored = with_truth(predict_duplicate_flag(silver, MARCH), silver)
         assert scored.duplicate_score.between(0, 1).all()
-        by_flag = scored.groupby("duplicate").duplicate_score
-        flagged, others = by_flag.get_group(True).values, by_flag.get_group(False).values
-        area_under_curve = (np.sign(flagged[:, None] - others).mean() + 1) / 2
-        assert area_under_curve > 0.93
+        assert area_under_curve(scored) > 0.93
+
+    def test_it_still_works_where_nearly_every_request_has_a_neighbour(self, large_silver):
+        folded = {name: F.col(name) % 0.005 for name in ("latitude", "longitude")}
+        crowded = large_silver.withColumns(folded)
+        assert area_under_curve(with_truth(predict_duplicate_flag(crowded, MARCH), crowded)) > 0.85
 
     def test_flags_and_later_requests_have_no_influence(self, silver):
         blind = blanked_since(silver, MARCH, "duplicate").where(F.to_date("created_date") < APRIL)
