@@ -1,9 +1,11 @@
 """Run a job on a lake, or a query on a data folder. A failure gives a non-zero exit status."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +52,7 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 
 def _extract(lake: Lake, args: Arguments) -> None:
     """Land the records that were created or modified on the day before."""
-    extract.extract_daily(lake, _source(lake.spark, args), previous_day(args.as_of))
+    extract.extract_daily(lake, _source(lake.spark, args), previous_day(args.as_of), args.look_back)
 
 
 def _load(lake: Lake, args: Arguments) -> None:
@@ -78,10 +80,24 @@ def _digest(lake: Lake, args: Arguments) -> None:
 def _daily(lake: Lake, args: Arguments) -> None:
     """Run or resume all daily steps for the day before."""
     steps = daily.INCREMENTAL_STEPS if args.incremental else daily.STEPS
+    steps = daily.with_look_back(steps, args.look_back)
     daily.run_daily(lake, _source(lake.spark, args), args.as_of, steps)
     daily.run_summary(lake, previous_day(args.as_of)).show(truncate=False)
 
 
+def _status(lake: Lake, args: Arguments) -> None:
+    """Show each layer's live tables, and how the attempts at the day before went."""
+    for layer in lake.layers():
+        release = layer.current()
+        print(f"{layer.folder.name}, release {release.number}: {', '.join(release.tables) or '-'}")
+    day = previous_day(args.as_of)
+    if lake.journal(day).exists():
+        attempts = daily.read_journal(lake, day).groupBy("attempt").pivot("step", list(daily.STEPS))
+        attempts.agg({"outcome": "first"}).orderBy("attempt").show()
+    else:
+        print(f"no daily run has been attempted for {day}")
+
+
 def _catch_up(lake: Lake, args: Arguments) -> None:
     """Extract and load every day that was missed."""
     bronze.catch_up(lake, _source(lake.spark, args), args.last_loaded, args.as_of)
@@ -163,7 +179,8 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 def _source(spark: SparkSession, args: Arguments) -> PagedSource:
     if args.source.startswith(("http://", "https://")):
         limits = Limits(args.readers, args.requests_per_second)
-        return WebSource(spark, HttpClient(args.source), args.page_size, limits)
+        headers = json.loads(args.headers.read_text()) if args.headers else {}
+        return WebSource(spark, HttpClient(args.source, headers), args.page_size, limits)
     return TableSource(spark.read.schema(RECORD_SCHEMA).parquet(args.source), args.page_size)
 
 
@@ -171,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="requestlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     clock, source, stream = _clock_options(), _source_options(), _stream_options()
-    output = _output_options()
+    look_back, output = _look_back_options(), _output_options()
 
     def job(
         name: str, work: Callable[[Lake, Arguments], None], *options: argparse.ArgumentParser
@@ -184,9 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill = job("backfill", _backfill, clock, source)
     backfill.add_argument("--days", type=int, default=BACKFILL_DAYS)
     backfill.add_argument("--hold-back", action="store_true", help="set ambiguous keys aside")
-    run = job("daily", _daily, clock, source)
+    run = job("daily", _daily, clock, source, look_back)
     run.add_argument("--incremental", action="store_true", help="refresh instead of rebuilding")
-    job("extract", _extract, clock, source)
+    job("status", _status, clock)
+    job("extract", _extract, clock, source, look_back)
     job("load", _load).add_argument("--allow-empty", action="store_true")
     clean = job("silver", _silver)
     clean.add_argument("--strict", action="store_true", help="refuse unreadable values")
@@ -238,11 +256,24 @@ def _source_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--source", required=True, help="a web endpoint, or a Parquet export")
     options.add_argument("--page-size", type=int, default=PAGE_SIZE)
+    options.add_argument("--headers", type=Path, help="a JSON file of HTTP headers, for a token")
     options.add_argument("--readers", type=int, default=Limits.readers)
     options.add_argument("--requests-per-second", type=float, default=Limits.requests_per_second)
     return options
 
 
+def _look_back_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(
+        "--look-back",
+        type=int,
+        default=0,
+        metavar="DAYS",
+        help="extract this many earlier days again, for changes that the source publishes late",
+    )
+    return options
+
+
 def _output_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--output", help="a new folder for the whole result, as Parquet")

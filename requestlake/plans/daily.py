@@ -25,8 +25,8 @@ Step = Callable[[Lake, PagedSource, date], int]
 Job = Callable[[Lake], object]
 
 
-def _extract(lake: Lake, source: PagedSource, day: date) -> int:
-    return extract_daily(lake, source, day).count()
+def _extract(lake: Lake, source: PagedSource, day: date, look_back_days: int = 0) -> int:
+    return extract_daily(lake, source, day, look_back_days).count()
 
 
 def _bronze(lake: Lake, source: PagedSource, day: date) -> int:
@@ -65,6 +65,11 @@ INCREMENTAL_STEPS: Mapping[str, Step] = {
 }
 
 
+def with_look_back(steps: Mapping[str, Step], days: int) -> Mapping[str, Step]:
+    """The same steps, with an extract that also covers the `days` days before its own."""
+    return {**steps, "extract": partial(_extract, look_back_days=days)}
+
+
 def run_daily(
     lake: Lake, source: PagedSource, as_of: datetime, steps: Mapping[str, Step] = STEPS
 ) -> None:

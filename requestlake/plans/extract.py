@@ -15,12 +15,13 @@ from requestlake.storage.tables import Table
 log = logging.getLogger(__name__)
 
 
-def extract_daily(lake: Lake, source: PagedSource, day: date) -> DataFrame:
+def extract_daily(lake: Lake, source: PagedSource, day: date, look_back_days: int = 0) -> DataFrame:
     """Land the records created or last modified on `day`, and return them as read back.
 
     A day without records writes nothing. Running a day again replaces its waiting extract.
+    `look_back_days` takes earlier days in again, for changes that the source publishes late.
     """
-    return land_extract(lake, source, Extract.daily(day))
+    return land_extract(lake, source, Extract.daily(day, look_back_days))
 
 
 def extract_days(lake: Lake, source: PagedSource, first: date, last: date) -> list[Location]:

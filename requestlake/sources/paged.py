@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 from operator import or_
 from typing import Protocol, Self
@@ -37,9 +37,12 @@ class Extract:
         return cls(extract_name(kind, day))
 
     @classmethod
-    def daily(cls, day: date) -> Self:
-        """The records created or last modified on `day`."""
-        return cls(extract_name(DAILY, day), Period.of_days(day), CHANGE_FIELDS)
+    def daily(cls, day: date, look_back_days: int = 0) -> Self:
+        """The records created or last modified on `day`, or up to `look_back_days` before it."""
+        if look_back_days < 0:
+            raise ValueError("look_back_days must not be negative")
+        period = Period.of_days(day - timedelta(days=look_back_days), day)
+        return cls(extract_name(DAILY, day), period, CHANGE_FIELDS)
 
     @classmethod
     def backfill(cls, as_of: datetime, days: int) -> Self:

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from hashlib import sha256
+from pathlib import PurePosixPath
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -59,11 +60,19 @@ class Table:
         wanted = batch.select(key).distinct().withColumn("wanted", F.lit(True))
         files = spread_join(keys, wanted, [key], "left").groupBy("file_path")
         due = F.expr(f"count(wanted) > 0 OR max(file_size) <= {SMALL_FILE_BYTES}")
+        # This is one row per file, which is no more than Spark holds to plan any scan of the table.
         is_due = {unquote(path): verdict for path, verdict in sorted(files.agg(due).collect())}
-        return (
-            replace(self, paths=tuple(path for path in is_due if is_due[path])),
-            replace(self, paths=tuple(path for path in is_due if not is_due[path])),
-        )
+        touched = [file for file in is_due if is_due[file]]
+        untouched = [file for file in is_due if not is_due[file]]
+        return self._part(touched, rest=untouched), self._part(untouched, rest=touched)
+
+    def _part(self, files: list[str], rest: list[str]) -> Self:
+        """Just `files`. A folder with none of the `rest` is named whole, as that lists faster."""
+        shared = {PurePosixPath(file).parent for file in rest}
+        whole = {PurePosixPath(path): path for path in self.paths}
+        whole = {folder: path for folder, path in whole.items() if folder not in shared}
+        paths = dict.fromkeys(whole.get(PurePosixPath(file).parent, file) for file in files)
+        return replace(self, paths=tuple(paths))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ import pytest
 from requestlake.catalog import all_queries
 from requestlake.cli import main
 from requestlake.errors import EmptyBatchError
+from requestlake.plans import extract
 from requestlake.plans.digest import DIGEST
 from requestlake.streaming.live_tables import WARD_STATUS_COUNTS
 from tests.support import frame, record, rows
@@ -19,7 +20,9 @@ def test_a_deployment_from_backfill_through_an_outage(spark, lake, tmp_path, cap
     closed = record("A", "2025-05-01T10:00:00.000", status="Completed")
     missed = record("B", "2025-05-02", created_date="2025-05-02", status="Open")
     run("backfill", "2025-05-01T08:00", [record("A", status="Open")])
-    run("daily", "2025-05-02T08:00", [closed])
+    run("daily", "2025-05-02T08:00", [closed], "--look-back", "1")
+    main(["status", "--root", lake.root.path, "--as-of", "2025-05-02T09:00"])
+    assert "|1|done|done|done|done|done|" in capsys.readouterr().out.replace(" ", "")
     run("catch-up", "2025-05-05T08:00", [closed, missed], "--last-loaded", "2025-05-01")
     for command in ("repair", "compact", "silver", "gold", "keep counts", "unused"):
         main([*command.split(), "--root", lake.root.path])
@@ -32,6 +35,19 @@ def test_a_deployment_from_backfill_through_an_outage(spark, lake, tmp_path, cap
     assert rows(live_counts, "status", "request_count") == [("Completed", 1), ("Open", 1)]
 
 
+def test_a_web_source_gets_the_headers_and_limits(lake, tmp_path, monkeypatch):
+    # The address and the token are made up for the test.
+    url, headers, calls = "https://portal.example/requests.json", tmp_path / "headers.json", []
+    headers.write_text('{"X-Token": "not-a-secret"}')
+    monkeypatch.setattr(extract, "extract_daily", lambda *args: calls.append(args))
+    options = ["--headers", str(headers), "--readers", "3", "--look-back", "2"]
+    main(["extract", "--root", lake.root.path, "--source", url, "--as-of", "2025-05-02", *options])
+    ((_, source, day, look_back),) = calls
+    assert source.client.headers == {"X-Token": "not-a-secret"}
+    assert (source.limits.readers, day, look_back) == (3, date(2025, 5, 1), 2)
+    assert "not-a-secret" not in repr(source)
+
+
 def test_a_failed_gate_reaches_the_caller(lake):
     with pytest.raises(EmptyBatchError):
         main(["load", "--root", lake.root.path])

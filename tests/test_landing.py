@@ -127,6 +127,14 @@ def test_a_rerun_replaces_the_days_extract(spark, lake):
     assert shelved(lake, "superseded") == ["requests_daily_2025-04-30.pages"]
 
 
+def test_an_extract_can_look_back_for_changes_that_were_published_late(spark, lake):
+    changes = {"too old": "2025-04-27T23:59:59", "late": "2025-04-28", "next": "2025-05-01"}
+    records = [record(key, time, created_date="2025-01-01") for key, time in changes.items()]
+    extract_daily(lake, TableSource(frame(spark, [*records, record("new")])), DAY, look_back_days=2)
+    landed = lake.landing.read_landing()
+    assert rows(landed, "extract_date", "sr_number") == [(DAY, "late"), (DAY, "new")]
+
+
 def test_a_failed_page_lands_nothing_and_keeps_the_earlier_extract(spark, lake):
     extract_daily(lake, TableSource(frame(spark, [record("earlier")])), DAY)
     records = lake.bronze.stage("source", frame(spark, [record(f"R{n}") for n in range(9)])).read()

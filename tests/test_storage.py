@@ -57,6 +57,7 @@ def test_split_finds_the_files_that_hold_a_batchs_keys(spark, as_if_large, layer
     batch = frame(spark, [record("C"), record("C"), record("D"), record(None)])
     touched, untouched = (old + recent).split(batch, "sr_number")
     assert (values(touched.read()), values(untouched.read())) == (["B", "C"], [None, "A"])
+    assert (touched.paths, untouched.paths) == (recent.paths, old.paths)
 
     layer.publish({"t": untouched})
     assert tuple(folder.path for folder in layer.unused_folders()) == recent.paths
