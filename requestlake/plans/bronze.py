@@ -175,10 +175,11 @@ def replay_archive(lake: Lake, archive: DataFrame) -> DataFrame:
 def rebuild_bronze(lake: Lake) -> None:
     """Rebuild a lost bronze and its history from the lake's own JSON: archive and backfills.
 
-    A backfill counts as part of the last day that it covered in full.
+    A backfill counts as part of the last day that it covered in full. Files that an interrupted
+    load left in the landing folder are not in the result, so the next load merges them again.
     """
     deliveries = lake.bronze.stage(DELIVERIES, lake.landing.archived_deliveries())
-    lake.bronze.publish({DELIVERIES: deliveries})
+    lake.bronze.publish({DELIVERIES: deliveries}, files_to_archive=False, load_id=None)
     day_before = F.date_sub("extract_date", 1)
     backfills = lake.landing.read_backfills().withColumn("extract_date", day_before)
     replay_archive(lake, read_history(lake).unionByName(backfills))

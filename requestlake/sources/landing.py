@@ -61,18 +61,11 @@ class LandingFolder:
         An extract is written aside and then renamed into place, so a load sees all of it or none.
         It replaces a waiting extract of the same name.
         """
-        attempt = uuid4().hex
-        drafts = self.root / "drafts" / attempt
         writer = pages.select("extract", "body").write.partitionBy("extract")
-        writer.option("maxRecordsPerFile", 1).text(drafts.path)
-        landed = []
-        for draft in drafts.children("extract=*"):
-            extract = self.folder / draft.name.removeprefix("extract=")
-            if extract.exists():
-                extract.move_to(self.root / "superseded" / attempt / extract.name)
-            draft.move_to(extract)
-            landed.append(extract)
-        return landed
+        with (self.root / "drafts").temporary_folder("extract") as folder:
+            drafts = folder / "pages"
+            writer.option("maxRecordsPerFile", 1).text(drafts.path)
+            return [self._move_in(draft) for draft in drafts.children("extract=*")]
 
     def restore(self, files: DataFrame) -> None:
         """Put back files that were kept as rows of `file_path` and `body`."""
@@ -154,6 +147,13 @@ class LandingFolder:
         for file in self.folder.empty_files(f"requests_{DAILY}_*.json"):
             file.move_to(shelf / file.name)
 
+    def _move_in(self, draft: Location) -> Location:
+        extract = self.folder / draft.name.removeprefix("extract=")
+        if extract.exists():
+            extract.move_to(self.root / "superseded" / uuid4().hex / extract.name)
+        draft.move_to(extract)
+        return extract
+
     def _task_count(self) -> int:
         return self.spark.sparkContext.defaultParallelism
 

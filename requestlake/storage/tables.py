@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from requestlake.errors import ConcurrentChangeError
 from requestlake.operators.sizes import estimated_bytes
 from requestlake.operators.skew import spread_join
+from requestlake.session import small_frame
 from requestlake.storage.location import Location
 
 SMALL_FILE_BYTES = 4 * 2**20
@@ -42,6 +43,8 @@ class Table:
         return sha256(json.dumps(self.paths).encode()).hexdigest()
 
     def read(self) -> DataFrame:
+        if not self.paths:
+            return small_frame(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*self.paths)
 
     def __add__(self, more: Self) -> Self:

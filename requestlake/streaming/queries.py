@@ -10,6 +10,7 @@ from requestlake import dataset
 from requestlake.functions.dates import epoch_micros
 from requestlake.plans.lake import REQUESTS
 from requestlake.schema import RECORD_FIELDS, fields_through
+from requestlake.session import default_settings
 from requestlake.snapshot import empty_lake
 from requestlake.streaming import live_tables
 from requestlake.streaming.ingest import ingest_waiting_files, ingested_records
@@ -68,5 +69,8 @@ def _replayed(
     lake = empty_lake(spark)
     layer = lake.stream(table)
     archive = dataset.archive(spark, data_dir).select(*fields_through(through), "extract_date")
-    replay(archive, lake.root / "inbox", job, layer)
+    # Spark can't coalesce a stream's state stores, and would start 200 on a cluster of any size.
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, one_per_core):
+        replay(archive, lake.root / "inbox", job, layer)
     return layer.read_table(table)

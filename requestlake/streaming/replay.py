@@ -30,11 +30,13 @@ def replay(
 
     The job starts afresh from its checkpoint for each instalment, as it does for later deliveries.
     """
-    parts = _write_instalments(archive, inbox.parent / "drafts" / uuid4().hex, instalments)
+    with (inbox.parent / "drafts").temporary_folder("replay") as folder:
+        parts = _write_instalments(archive, folder / "instalments", instalments)
+        for part in parts:
+            part.move_to(inbox / uuid4().hex)
+            job(follow(inbox), layer).awaitTermination()
     if not parts:
-        job(follow(inbox), layer).awaitTermination()
-    for part in parts:
-        part.move_to(inbox / uuid4().hex)
+        # Even without any history, the job has to create its tables.
         job(follow(inbox), layer).awaitTermination()
 
 

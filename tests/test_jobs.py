@@ -177,6 +177,14 @@ class TestLoad:
         bronze.rebuild_bronze(lake)
         assert (rows(lake.bronze.read_table(REQUESTS)), rows(bronze.read_history(lake))) == before
 
+    def test_a_rebuild_after_an_interrupted_load_loses_none_of_its_files(self, lake):
+        deliver(lake, "requests_daily_1.json", [record("A")])
+        bronze.merge_pending(lake, load_id="today")
+        bronze.rebuild_bronze(lake)
+        bronze.load_bronze(lake, load_id="today")
+        assert (live(lake.bronze), waiting(lake)) == (["A"], [])
+        assert values(bronze.read_history(lake)) == ["A"]
+
 
 class TestSilver:
     def test_a_refused_candidate_can_be_queried_and_leaves_the_live_table(self, spark, lake):

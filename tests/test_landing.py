@@ -125,6 +125,7 @@ def test_a_rerun_replaces_the_days_extract(spark, lake):
         extract_daily(lake, TableSource(frame(spark, [record(key)])), DAY)
     assert rows(lake.landing.read_landing(), "extract_date", "sr_number") == [(DAY, "second")]
     assert shelved(lake, "superseded") == ["requests_daily_2025-04-30.pages"]
+    assert (lake.root / "drafts").children("*") == []
 
 
 def test_an_extract_can_look_back_for_changes_that_were_published_late(spark, lake):
