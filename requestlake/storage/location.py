@@ -44,6 +44,14 @@ class Location:
     def uri(self) -> str:
         return self._hadoop_path.toUri().toASCIIString()
 
+    def for_tasks(self) -> str:
+        """The address under which tasks open this path as a `TaskLocation`."""
+        try:
+            TaskLocation.of(self.uri)
+        except (OSError, pyarrow.ArrowException) as error:
+            raise OSError(f"tasks can't reach {self.path} through Arrow: {error}") from error
+        return self.uri
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
@@ -152,10 +160,17 @@ class TaskLocation:
         info = self.fs.get_file_info(self.path)
         return (info.size, info.mtime_ns // 1_000_000) if info.is_file else None
 
+    def open(self) -> pyarrow.NativeFile:
+        """The file, open for reading at any position."""
+        return self.fs.open_input_file(self.path)
+
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         draft = f"{self._made_parent()}/_draft-{uuid4().hex}"
         with self.fs.open_output_stream(draft) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.fs.move(draft, self.path)
 
     def move_to(self, target: Self) -> None:

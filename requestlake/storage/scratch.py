@@ -1,11 +1,14 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from requestlake.session import default_settings
 from requestlake.storage.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -15,40 +18,55 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # row groups let a few files still be read by many tasks.
 SHORT_LIVED_PARQUET = {"parquet.enable.dictionary": "false", "parquet.block.size": str(16 * 2**20)}
 
+# Once a result is stored, nothing reads the shuffles that led to it, so their disk can be freed.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder that every executor can reach. It lasts as long as the application."""
-    return Location.of(spark, _shared_folder(spark)).folder_for_this_run(purpose)
+    return _shared_folder(spark).folder_for_this_run(purpose)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and continue from the written result.
+    """Compute `df` once and continue from the written result, which lasts with the application.
 
     This cuts the lineage, fixes values that would differ between evaluations, and tells the
-    optimizer the real size of the data.
+    optimizer the real size of the data. Steps on the way to a result belong in a `workspace`.
     """
     return _written(df, scratch_folder(df.sparkSession, "step"))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like `materialize`, whose results `spark` can read until the block ends."""
+    with _shared_folder(spark).temporary_folder("work") as folder:
+        yield lambda df: _written(df, folder)
+
+
 @contextmanager
 def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """`materialize` for jobs that never end: `spark` can read the rows until the block is left."""
-    with Location.of(spark, _shared_folder(spark)).temporary_folder("batch") as folder:
-        yield _written(df, folder)
+    """A `workspace` for a single result."""
+    with workspace(spark) as store:
+        yield store(df)
 
 
 def _written(df: DataFrame, folder: Location) -> DataFrame:
-    path = (folder / "rows").path
-    df.write.options(**SHORT_LIVED_PARQUET).parquet(path)
+    path = (folder / uuid4().hex).path
+    with default_settings(df.sparkSession, _FREE_SHUFFLES):
+        df.write.options(**SHORT_LIVED_PARQUET).parquet(path)
     return folder.spark.read.schema(df.schema).parquet(path)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
+    if not named and not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="requestlake-"))
-    return context.getCheckpointDir()
+    return Location.of(spark, named or _folder_for_local_mode())
+
+
+@cache
+def _folder_for_local_mode() -> str:
+    return tempfile.mkdtemp(prefix="requestlake-")
