@@ -133,16 +133,16 @@ def _spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(text_edges, first, side="right")
     inside = np.flatnonzero((text == np.searchsorted(text_edges, last)) & (last < len(edges)))
     inside = inside[np.argsort(first[inside], kind="stable")]
-    first, last = first[inside], last[inside]
+    first, last, text = first[inside], last[inside], text[inside] - 1
 
     sentences = hash_sequences(words.hashes(), np.diff(edges))
     members = sentences[np.repeat(first, last - first) + ramps(last - first)]
     return (
-        np.bincount(text[inside] - 1, minlength=len(text_edges) - 1),
+        np.bincount(text, minlength=len(text_edges) - 1),
         hash_sequences(members, last - first, seed=1),
         hash_sequences(members, last - first, seed=2),
-        words.starts[edges[first]],
-        words.ends[edges[last] - 1],
+        words.starts[edges[first]] - words.origins[text],
+        words.ends[edges[last] - 1] - words.origins[text],
     )
 
 
