@@ -86,8 +86,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
         readable = {row: text for row, text in enumerate(map(_segmented, texts)) if text}
         if readable and model.languages:
             segments = _Segments.of(list(readable.values()), model)
-            shares = segments.select_mixture(penalty)
-            for row, mixture, expected in zip(readable, shares.T, segments.expected(shares).T):
+            unrestricted = segments.fit(np.ones((len(model.languages), len(readable))))
+            shares = segments.select_mixture(unrestricted, penalty)
+            for row, mixture, expected in zip(readable, shares.T, segments.hedged(unrestricted).T):
                 ranked = np.argsort(-mixture, kind="stable")[: np.count_nonzero(mixture)]
                 listed = [(model.languages[i], round(mixture[i], 6)) for i in ranked]
                 results[row] = (listed[0][0], round(expected[ranked[0]], 6), listed)
@@ -117,17 +118,16 @@ class _Segments:
         per_text = np.array([len(text) // _SEGMENT_BYTES for text in texts])
         return cls(np.exp(relative), filled / _SEGMENT_BYTES, per_text)
 
-    def select_mixture(self, penalty: float) -> np.ndarray:
+    def select_mixture(self, unrestricted: np.ndarray, penalty: float) -> np.ndarray:
         """Admit languages in the order of their unrestricted shares, for as long as that pays."""
-        n_languages, n_texts = len(self.likelihoods), len(self.per_text)
-        unrestricted = self._fit(np.ones((n_languages, n_texts)))
+        n_languages, n_texts = unrestricted.shape
         rank = np.argsort(np.argsort(-unrestricted, axis=0, kind="stable"), axis=0)
         price = penalty + np.log(self.per_text) / 2
 
         chosen = (rank == 0).astype(float)
         fit, growing = self._log_likelihood(chosen), np.ones(n_texts, bool)
         for size in range(2, n_languages + 1):
-            wider = self._fit((rank < size).astype(float))
+            wider = self.fit((rank < size).astype(float))
             previous, fit = fit, self._log_likelihood(wider)
             growing &= fit - previous > price
             if not growing.any():
@@ -135,11 +135,12 @@ class _Segments:
             chosen[:, growing] = wider[:, growing]
         return chosen
 
-    def expected(self, shares: np.ndarray) -> np.ndarray:
-        """The shares after one step from a prior that also gives unselected languages a chance."""
-        return self._step(shares * self.per_text + 1)
+    def hedged(self, shares: np.ndarray) -> np.ndarray:
+        """The shares after one more step, from a prior that gives every language a chance."""
+        return self._step(shares * (self.per_text - 1) + 1)
 
-    def _fit(self, shares: np.ndarray) -> np.ndarray:
+    def fit(self, shares: np.ndarray) -> np.ndarray:
+        """Expectation-maximisation from the given shares. A language without any gets none."""
         for _ in range(_EM_STEPS):
             shares = self._step(shares)
         return shares
@@ -187,12 +188,12 @@ def _segmented(text: bytes) -> bytes:
 def _ngram_slots(data: bytes) -> Iterator[tuple[int, np.ndarray]]:
     """For each order and stretch of `data`: its first segment, and a row of slots per segment.
 
-    Padding gets slot 0, which carries no evidence.
+    Padding and the space before it get slot 0, which carries no evidence.
     """
     quads = np.ndarray(len(data), "<u4", data + bytes(4), strides=(1,))
     for start in range(0, len(data), CHUNK_BYTES):
         stretch = quads[start : start + CHUNK_BYTES].copy()
-        stretch *= (stretch & 0xFF) != 0
+        stretch *= (stretch & 0xFF != 0) & (stretch & 0xFF00 != 0)
         for order in _ORDERS:
             grams = stretch & np.uint32(256**order - 1)
             slots = (grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)
