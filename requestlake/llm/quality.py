@@ -158,7 +158,7 @@ def _add_contexts(
 
 
 def _pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
-    """Each text's mean word vector, likeness of nearby words, spread of words, and length."""
+    """Each text's mean word vector, likeness of nearby words, spread of words, and brevity."""
     slots, bounds = word_slots(texts)
     sums = np.zeros((len(texts), DIMENSIONS + len(_LAGS)))
     for row, (first, last) in zip(sums, pairwise(bounds.tolist())):
@@ -169,7 +169,7 @@ def _pooled(texts: list[bytes], vectors: np.ndarray) -> np.ndarray:
     lengths = np.diff(bounds)
     means = sums / np.maximum(lengths, 1)[:, None]
     spread = 1 - np.linalg.norm(means[:, :DIMENSIONS], axis=1)
-    return np.column_stack([means, spread, np.log1p(lengths)])
+    return np.column_stack([means, spread, 1 / np.sqrt(1 + lengths)])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
