@@ -30,6 +30,7 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
@@ -123,7 +124,9 @@ class _TreeBuilder(HTMLParser):
             self._link_chars += len(data.strip()) if self._stack[-1].in_link else 0
 
     def close(self) -> None:
-        super().close()
+        # Where a page is cut off inside a tag, the standard parser would take the stump for text.
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         while self._stack:
             self._pop()
 
