@@ -6,10 +6,11 @@ from page to page, such as reader comments, or anything on a host with few pages
 markup of what is left decides.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.llm.frames import map_texts, unused_name, with_fields
@@ -20,13 +21,13 @@ from requestlake.storage.scratch import materialize, workspace
 
 # Tags, and words in class names, ids and roles, that mark what surrounds an article.
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_SURROUNDING_NAMES = frozenset(
+_COMMENT_NAMES = frozenset("comment comments discussion replies reply respond".split())
+_SURROUNDING_NAMES = _COMMENT_NAMES | frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
-_COMMENT_NAMES = frozenset("comment comments discussion replies reply respond".split())
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     """
     host, template = unused_name(), unused_name()
     templates = site_templates(pages, rule).select(
-        F.col("host").alias(host), F.struct("recurring", "ubiquitous").alias(template)
+        F.col("host").alias(host),
+        F.struct(_packed("recurring"), _packed("ubiquitous")).alias(template),
     )
     marked = spread_join(pages.withColumn(host, host_of("url")), templates, [host], "left")
     returns = "text string, n_chars long, n_template_chars long"
@@ -104,37 +106,49 @@ def _main_texts(pages: list[bytes], templates: list[dict | None]) -> Iterator[tu
         article = _marked_article(page, surroundings)
         deleted = _template_elements(page, article, **template) if template else set()
         left = [block for block in page.blocks if block.element not in deleted]
-        text = "\n".join(block.text for block in left if _is_main(block, article, surroundings))
-        yield text, len(text), page.elements[0].chars - sum(len(block.text) for block in left)
+        own = [block for block in left if block.element not in surroundings]
+        main = _within(own, article) if article else _unmarked_article(page, own)
+        text = "\n".join(block.text for block in main)
+        yield text, len(text), _chars(page.blocks) - _chars(left)
 
 
 def _template_elements(
-    page: Page, article: set[Element], recurring: list[int], ubiquitous: list[int]
+    page: Page, article: set[Element], recurring: bytes, ubiquitous: bytes
 ) -> set[Element]:
-    """The elements that the host's template covers.
+    """The elements that the host's template covers, which comes as strings of eight-byte digests.
 
     An article that would lose half its text is a near copy of others, and is left whole.
     """
-    outer, inner = set(recurring), set(ubiquitous)
-    around = _subtrees(page, {each for each in page.elements if each.digest in outer}) - article
-    within = _subtrees(page, {each for each in article if each.digest in inner})
-    return around | within if 2 * _chars(page, within) < _chars(page, article) else around
+
+    def listed(elements: set[Element], digests: bytes) -> set[Element]:
+        roots = {each for each in elements if each.digest.to_bytes(8, signed=True) in digests}
+        return _subtrees(page, roots)
+
+    around = listed(set(page.elements) - article, recurring) - article
+    inside = listed(article, ubiquitous)
+    loss, whole = (_chars(_within(page.blocks, part)) for part in (inside, article))
+    return around | inside if 2 * loss < whole else around
 
 
 def _surroundings(page: Page) -> set[Element]:
     """The elements that their markup sets apart from the article.
 
-    A wrapper with the title and most of the page's text isn't one of them, whatever it is called,
-    and neither is the title in an article's own header.
+    A wrapper isn't one of them, whatever it is called, if it holds the main part, a titled article,
+    or the title and most of the page's text. Neither is the title in an article's own header.
     """
+    wrappers = set()
+    for each in reversed(page.elements):
+        is_large = 2 * each.chars > page.elements[0].chars
+        is_core = each.tag == "main" or (each.has_title and (each.tag == "article" or is_large))
+        if is_core or each in wrappers:
+            wrappers |= {each, each.parent}
 
     def is_apart(element: Element) -> bool:
-        if element.has_title and 2 * element.chars > page.elements[0].chars:
+        if element in wrappers:
             return element.tag in _SURROUNDING_TAGS - {"form"}
-        names = _COMMENT_NAMES if element.tag in ("article", "main") else all_names
+        names = _COMMENT_NAMES if element.tag == "article" else _SURROUNDING_NAMES
         return element.tag in _SURROUNDING_TAGS or not element.names.isdisjoint(names)
 
-    all_names = _SURROUNDING_NAMES | _COMMENT_NAMES
     apart = _subtrees(page, set(filter(is_apart, page.elements)))
     in_articles = _subtrees(page, {each for each in page.elements if each.tag == "article"})
     headers = {
@@ -161,10 +175,17 @@ def _marked_article(page: Page, surroundings: set[Element]) -> set[Element]:
     return set()
 
 
-def _is_main(block: Block, article: set[Element], surroundings: set[Element]) -> bool:
-    if block.element in surroundings:
-        return False
-    return block.element in article if article else 2 * block.link_chars <= len(block.text)
+def _unmarked_article(page: Page, blocks: list[Block]) -> list[Block]:
+    """The blocks that aren't mostly links, in the title's nearest wrapper that has most of them."""
+    prose = [block for block in blocks if 2 * block.link_chars <= len(block.text)]
+    held: Counter[Element | None] = Counter()
+    for block in prose:
+        held[block.element] += len(block.text)
+    for element in reversed(page.elements):
+        held[element.parent] += held[element]
+    wrappers = [e for e in page.elements if e.has_title and 2 * held[e] > held[None]]
+    nearest = [each for each in wrappers if each.tag != "h1"][-1:]
+    return _within(prose, _subtrees(page, set(nearest))) if nearest else prose
 
 
 def _subtrees(page: Page, roots: set[Element]) -> set[Element]:
@@ -175,5 +196,15 @@ def _subtrees(page: Page, roots: set[Element]) -> set[Element]:
     return covered
 
 
-def _chars(page: Page, elements: set[Element]) -> int:
-    return sum(len(block.text) for block in page.blocks if block.element in elements)
+def _within(blocks: list[Block], elements: set[Element]) -> list[Block]:
+    return [block for block in blocks if block.element in elements]
+
+
+def _chars(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _packed(digests: str) -> Column:
+    """A list of digests as one binary value, which is far cheaper to hand to every page's task."""
+    as_hex = F.transform(digests, lambda digest: F.lpad(F.hex(digest), 16, "0"))
+    return F.unhex(F.array_join(as_hex, "")).alias(digests)

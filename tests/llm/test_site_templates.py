@@ -69,9 +69,11 @@ def test_markup_decides_where_there_is_nothing_to_count(spark):
           <section id="comments"><article>First!</article></section>
         </article><article>Teaser</article><aside>More</aside><footer>©</footer></form>"""
     plain = "<div><a href=/>Home</a> | <a href=/a>About</a></div><table><tr><td>A<td>B</table>"
-    assert texts_of(spark, marked, plain) == [
+    titled = f"<div><div><h1>Title</h1><p>{prose(2, 3)}</div><div><p>Nice post!</div></div>"
+    assert texts_of(spark, marked, plain, titled) == [
         f"Title\nFish & chips, café!\nNext\n{prose(1, 3)}",
         "A\nB",
+        f"Title\n{prose(2, 3)}",
     ]
 
 
