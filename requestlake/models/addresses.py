@@ -91,34 +91,46 @@ def _spellings(silver: DataFrame) -> DataFrame:
 def _standardized(spellings: DataFrame) -> DataFrame:
     """Add `address`, and its parts `house` (number and direction), `name` and `kind`.
 
-    Text that doesn't look like a street address is only tidied, and has empty parts.
+    In "5 ELM ST NEAR PARK AVE" the words after the first kind of street are a note, but in
+    "5 OLD ST MARY AVE" they are part of the name. They are therefore dropped only if the shorter
+    address is in use too, and isn't known to lie elsewhere. Text that doesn't look like a street
+    address is only tidied, and has empty parts.
     """
+    kinds = "|".join(_accepted_spellings(_KINDS))
+    # Neither a second kind of street, as in "9 PARK LANE AVE", nor a quadrant is a note.
+    readings = {"whole": _reading("$"), "short": _reading(f"(?! (?:{kinds})(?: |$)) ")}
+    tidied = spellings.withColumn("tidy", _tidied("street_address"))
+    read = materialize(tidied.withColumns(readings).withColumn("stem", F.col("short.address")))
+
+    plain = read.where("short IS NULL").groupBy(F.col("whole.address").alias("stem"))
+    witnesses = plain.agg(F.max("point").alias("place"), F.lit(True).alias("attested"))
+    compared = spread_join(read, witnesses, ["stem"], "left").select("*", "point.*")
+    same_place = F.coalesce(metres_to("place") <= _SAME_PLACE_M, "attested")
+
+    as_it_is = F.coalesce(F.nullif("tidy", F.lit("")), "street_address").alias("address")
+    unparsed = F.struct(as_it_is, *(F.lit("").alias(part) for part in ("house", "name", "kind")))
+    chosen = F.coalesce(F.when(same_place, F.col("short")), "whole", unparsed)
+    return compared.withColumn("chosen", chosen).select(*spellings.columns, "chosen.*")
+
+
+def _reading(ending: str) -> Column:
+    """The shortest start of `tidy` that is an address and is followed by the pattern `ending`."""
     directions, kinds = _accepted_spellings(_DIRECTIONS), _accepted_spellings(_KINDS)
-    street = (
-        rf"^(\d+\p{{L}}?) (?:({'|'.join(directions)}) )?(\S+(?: \S+){{0,3}}?) ({'|'.join(kinds)})"
-        r"( [NS][EW])?"
+    pattern = (
+        rf"^(\d+\p{{L}}?) (?:({'|'.join(directions)}) )?(.+?) ({'|'.join(kinds)})"
+        rf"( [NS][EW](?= |$))?+{ending}"
     )
-    # In "5 PARK LANE AVE" the kind is the last word, but in "5 ELM ST BY THE LANE GATE" the first.
-    tidy, whole, annotated = F.col("tidy"), street + "$", street + "(?: |$)"
     number, direction, name, kind, quadrant = (
-        F.when(tidy.rlike(whole), F.regexp_extract(tidy, whole, group)).otherwise(
-            F.regexp_extract(tidy, annotated, group)
-        )
-        for group in range(1, 6)
-    )
-    parts = spellings.withColumn("tidy", _tidied("street_address")).withColumns(
-        {
-            "house": F.concat_ws(" ", number, _look_up(directions, direction)),
-            "name": name,
-            "kind": F.concat_ws("", _look_up(kinds, kind), quadrant),
-        }
+        F.regexp_extract("tidy", pattern, group) for group in range(1, 6)
     )
-    address = (
-        F.when(F.col("name") != "", F.concat_ws(" ", "house", "name", "kind"))
-        .when(tidy != "", tidy)
-        .otherwise(F.col("street_address"))
-    )
-    return parts.withColumn("address", address).drop("tidy")
+    parts = {
+        "house": F.concat_ws(" ", number, _look_up(directions, direction)),
+        "name": name,
+        "kind": F.concat_ws("", _look_up(kinds, kind), quadrant),
+    }
+    address = F.concat_ws(" ", *parts.values()).alias("address")
+    reading = F.struct(address, *(value.alias(part) for part, value in parts.items()))
+    return F.when(F.col("tidy").rlike(pattern), reading)
 
 
 def _corrections(spellings: DataFrame) -> DataFrame:

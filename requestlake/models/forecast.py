@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlake.functions.dates import days_between
@@ -10,8 +10,12 @@ from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import count_by
 from requestlake.storage.scratch import materialize
 
-_HISTORY_DAYS = 12 * 7
-_HALF_LIFE_DAYS = 10
+# Every day of the past counts, but half as much for every so many days that it lies back.
+_LEVEL_HALF_LIFE = 10
+_RHYTHM_HALF_LIFE = 84
+
+# A day's count is a surge or not by the same weekday in this many weeks before and after it.
+_SURGE_WEEKS = 8
 
 # A department's own weekly rhythm outweighs the city's from this many requests on a weekday.
 _OWN_RHYTHM_REQUESTS = 500
@@ -20,13 +24,14 @@ _OWN_RHYTHM_REQUESTS = 500
 def forecast_daily_volume(silver: DataFrame, start: date, days: int = 14) -> DataFrame:
     """Forecast each department's new requests for `days` days from `start`, beside what came.
 
-    A forecast is the department's recent level times its factor for the weekday. Only requests
-    from before `start` are learned from, and one-off surges such as storms are trimmed first.
+    A forecast is the department's recent level times its factor for the weekday. Both are
+    learned from all requests before `start`, the recent ones weighing most. One-off surges such as
+    storms are trimmed first.
     """
     calendar = materialize(_daily_counts(silver, start, days))
     history = _trim_surges(calendar.where("day < 0"))
     rhythm = _weekly_rhythm(history)
-    recency = F.pow(0.5, -F.col("day") / _HALF_LIFE_DAYS)
+    recency = _recency(_LEVEL_HALF_LIFE)
     levels = (
         history.join(rhythm, ["owner_department", "weekday"])
         .groupBy("owner_department")
@@ -49,23 +54,29 @@ def _daily_counts(silver: DataFrame, start: date, days: int) -> DataFrame:
     known = counts.where("day < 0").groupBy("owner_department").agg(F.min("day").alias("first_day"))
     calendar = known.selectExpr(
         "owner_department",
-        f"explode(sequence(greatest(first_day, -{_HISTORY_DAYS}), {days - 1})) AS day",
+        f"explode(sequence(first_day, {days - 1})) AS day",
     )
     return calendar.join(counts, ["owner_department", "day"], "left").withColumns(
         {"n": F.zeroifnull("n"), "weekday": F.pmod("day", F.lit(7))}
     )
 
 
+def _recency(half_life_days: int) -> Column:
+    return F.pow(0.5, -F.col("day") / half_life_days)
+
+
 def _trim_surges(history: DataFrame) -> DataFrame:
-    """Cap each count at three standard deviations of a Poisson count above its weekday's median."""
-    usual = F.median("n").over(Window.partitionBy("owner_department", "weekday"))
+    """Cap each count at three standard deviations of a Poisson count above its rolling median."""
+    weeks = Window.partitionBy("owner_department", "weekday").orderBy("day")
+    usual = F.percentile("n", 0.5).over(weeks.rowsBetween(-_SURGE_WEEKS, _SURGE_WEEKS))
     return history.withColumn("n", F.least("n", usual * 1.25 + 3 * F.sqrt(usual + 1)))
 
 
 def _weekly_rhythm(history: DataFrame) -> DataFrame:
     """Each department's `factor` per weekday: its own where it has the volume, else the city's."""
+    recency = _recency(_RHYTHM_HALF_LIFE)
     weekdays = history.groupBy("owner_department", "weekday").agg(
-        F.sum("n").alias("seen"), F.count("*").alias("days")
+        F.sum(recency * F.col("n")).alias("seen"), F.sum(recency).alias("days")
     )
     of_department = Window.partitionBy("owner_department")
     of_weekday = Window.partitionBy("weekday")

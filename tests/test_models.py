@@ -130,6 +130,11 @@ class TestForecast:
         forecasts = [forecast_daily_volume(df, MID_APRIL) for df in (silver, past)]
         assert len({tuple(rows(df.drop("actual_requests"))) for df in forecasts}) == 1
 
+    def test_requests_of_long_ago_still_count(self, silver):
+        lately = silver.where(F.datediff(F.lit(MID_APRIL), "created_date") <= 120)
+        whole, cut = (rows(forecast_daily_volume(df, MID_APRIL)) for df in (silver, lately))
+        assert len(whole) == len(cut) and whole != cut
+
     def test_a_storm_is_not_carried_forward_and_every_known_department_is_covered(self, spark):
         ages = {"Dormant": [900], "New": [1], "Later": [0]}
         ages["Steady"] = [*range(1, 85)] * 5 + [2] * 500
@@ -199,6 +204,16 @@ class TestAddresses:
         found = self.matches(spark, [*((text, 38.3) for text in next_door), far_away])
         assert all(text == address for text, address in found.items())
 
+    def test_a_tail_is_a_note_only_if_the_shorter_address_is_in_use_at_that_place(self, spark):
+        places = {"12 N ST LOUIS": 38.1, "12 N ST CLAIR": 38.2, "5 N ELM ST": 38.3}
+        places |= {"12 N ST MARY OF THE LAKE AVE": 38.4, "5 OLD ST": 38.5, "5 OLD ST MARY RD": 38.6}
+        variants = {
+            "5 N ELM ST NEAR PARK AVE": "5 N ELM ST",
+            "12 North St Mary of the Lake Avenue": "12 N ST MARY OF THE LAKE AVE",
+        }
+        spellings = places | {text: places[address] for text, address in variants.items()}
+        assert self.matches(spark, spellings.items()) == dict(zip(places, places)) | variants
+
     def test_without_coordinates_only_a_much_commoner_street_takes_over(self, spark):
         streets = [f"{n} N {name} ST" for n in range(1, 9) for name in ("MORWICK", "TORWICK")]
         found = self.matches(spark, [(text, None) for text in [*streets, "3 N MORWIK ST", " "]])
