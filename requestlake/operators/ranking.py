@@ -38,8 +38,9 @@ def largest_first(value: Column | str, label: str) -> list[Column]:
 
 
 def ordered(totals: DataFrame, value: str, label: str) -> DataFrame:
-    """Sort aggregated rows for presentation."""
-    return totals.orderBy(*largest_first(value, label))
+    """Sort aggregated rows for presentation. Their `position` from 1 keeps the order if stored."""
+    position = F.row_number().over(Window.orderBy(*largest_first(value, label)))
+    return totals.withColumn("position", position).orderBy("position")
 
 
 def top_k(

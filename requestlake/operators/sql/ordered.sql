@@ -1,4 +1,5 @@
-SELECT owner_department, count(*) AS request_count
+SELECT owner_department, count(*) AS request_count,
+       row_number() OVER (ORDER BY count(*) DESC, owner_department NULLS LAST)::INT AS position
 FROM $build_silver
 GROUP BY owner_department
-ORDER BY request_count DESC, owner_department NULLS LAST
+ORDER BY position

@@ -51,10 +51,13 @@ def approx_distinct_addresses(sketches: DataFrame) -> DataFrame:
     Distinct counts can't be added up, but sketches can be merged, so the totals need nothing but
     the stored `address_sketches`. A null month or ward marks a total.
     """
-    return sketches.rollup("ward", "request_month").agg(
-        F.sum("request_count").alias("request_count"),
+    measures = (
+        F.zeroifnull(F.sum("request_count")).alias("request_count"),
         F.hll_sketch_estimate(F.hll_union_agg("addresses")).alias("approx_addresses"),
     )
+    groups = sketches.groupingSets([["ward", "request_month"], ["ward"]], "ward", "request_month")
+    # Unlike a rollup, a plain aggregate has its row even if there is no address at all.
+    return groups.agg(*measures).unionByName(sketches.agg(*measures), allowMissingColumns=True)
 
 
 def approx_close_time_percentiles(silver: DataFrame) -> DataFrame:
@@ -85,9 +88,12 @@ def approx_heavy_keys(
     )
     values = records.unpivot([], list(fields), "field", "value")
     # The summary holds at most 200 / percent values per field, whatever the size of the table.
-    suspected = values.join(F.broadcast(suspects), ["field", "value"], "left_semi")
-    counts = count_by(suspected, "field", "value", name="approx_rows")
-    return counts.where(F.col("approx_rows") * 100 >= count_by(records).scalar() * percent)
+    named = F.broadcast(suspects.withColumn("suspect", F.col("value")))
+    # All other values are counted as one, so that a field's counts add up to the table's rows.
+    counts = count_by(values.join(named, ["field", "value"], "left"), "field", "suspect", name="n")
+    totalled = counts.withColumn("total", F.sum("n").over(Window.partitionBy("field")))
+    heavy = totalled.where(f"suspect IS NOT NULL AND n * 100 >= total * {percent}")
+    return heavy.selectExpr("field", "suspect AS value", "n AS approx_rows")
 
 
 def _sketch(value: Column) -> Column:

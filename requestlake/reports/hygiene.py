@@ -1,6 +1,7 @@
 """Defects that pass every gate, yet split the reports' groups or leave requests out of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +11,14 @@ from requestlake.functions.text import fold_text
 from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import count_by
 from requestlake.operators.skew import spread_join
-from requestlake.schema import KEY
+from requestlake.schema import KEY, LABEL_FIELDS
 from requestlake.storage.scratch import materialize
 
-LABEL_FIELDS = ("sr_type", "owner_department", "status", "origin", "ward")
+# A request number's last run of digits is its serial. What stands around that names its series.
+_SERIAL = r"(?<![0-9])([0-9]++)(?=[^0-9]*+\z)"
 
-# A request number is the name of a series followed by a serial number.
-_NUMBERED = r"^ *+([^0-9]*+)([0-9]{1,12}) *\z"
-
-# Twelve digits make at most a million blocks of a million serials, so no task sorts more than that.
-SERIALS_PER_BLOCK = 1_000_000
+# Serials are sorted in blocks, then blocks in blocks of blocks, so no task sorts more than this.
+SERIALS_PER_BLOCK = 2**21
 
 
 def label_variants(silver: DataFrame, fields: Sequence[str] = LABEL_FIELDS) -> DataFrame:
@@ -48,35 +47,35 @@ def missing_request_numbers(records: DataFrame) -> DataFrame:
     """The holes in each series of request numbers, as ranges of serials.
 
     The source numbers its requests consecutively, so a hole is a request that was never loaded.
-    This finds such losses without reading the source again.
+    This finds such losses without reading the source again. A `series` is a key in upper case with
+    `#` in place of its serial. Each key that has no digits, or a serial beyond 64 bits, is listed
+    as `unnumbered` in a row of its own, since nothing can be said about its neighbours.
     """
-    number = F.upper(KEY)
-    serials = records.where(number.rlike(_NUMBERED)).select(
-        F.regexp_extract(number, _NUMBERED, 1).alias("series"),
-        F.regexp_extract(number, _NUMBERED, 2).cast("long").alias("serial"),
-    )
-    in_block = Window.partitionBy("series", F.expr(f"serial DIV {SERIALS_PER_BLOCK}"))
-    neighbours = serials.distinct().withColumns(
-        {
-            "previous": F.lag("serial").over(in_block.orderBy("serial")),
-            "next": F.lead("serial").over(in_block.orderBy("serial")),
-        }
-    )
-    edges = materialize(neighbours.where("previous IS NULL OR next IS DISTINCT FROM serial + 1"))
-    # Only the first and last serial of each block meet those of the other blocks.
-    across_blocks = (
-        edges.where("previous IS NULL OR next IS NULL")
-        .withColumn("beyond", F.lead("serial").over(Window.partitionBy("series").orderBy("serial")))
-        .where("next IS NULL")
-        .selectExpr("series", "serial", "beyond AS next")
+    number = F.trim(F.upper(KEY))
+    keys = materialize(
+        require_fields(records.select(KEY).distinct(), [KEY]).select(
+            F.col(KEY).alias("unnumbered"),
+            F.regexp_replace(number, _SERIAL, "#").alias("series"),
+            F.regexp_extract(number, _SERIAL, 1).try_cast("long").alias("low"),
+        )
     )
-    holes = edges.drop("previous").unionByName(across_blocks).where("next > serial + 1")
-    return holes.selectExpr(
+    ranges = keys.where("low IS NOT NULL").selectExpr("series", "low", "low AS high")
+    holes = []
+    for block_size in (SERIALS_PER_BLOCK, SERIALS_PER_BLOCK**2, None):
+        blocks = ranges.withColumn("block", F.expr(f"low DIV {block_size}" if block_size else "0"))
+        following = F.lead("low").over(Window.partitionBy("series", "block").orderBy("low"))
+        holes.append(blocks.withColumn("next", following).where("next - high > 1"))
+        ranges = blocks.groupBy("series", "block").agg(
+            F.min("low").alias("low"), F.max("high").alias("high")
+        )
+    found = reduce(DataFrame.unionByName, holes).selectExpr(
         "series",
-        "serial + 1 AS first_missing",
+        "high + 1 AS first_missing",
         "next - 1 AS last_missing",
-        "next - serial - 1 AS missing",
+        "next - high - 1 AS missing",
     )
+    unnumbered = keys.where("low IS NULL").select("unnumbered")
+    return found.unionByName(unnumbered, allowMissingColumns=True)
 
 
 def recover_locations(silver: DataFrame, city: Box) -> DataFrame:

@@ -1,11 +1,16 @@
-WITH serials AS (
-    SELECT DISTINCT rtrim(number, '0123456789') AS series,
-           regexp_extract(number, '\d+')::BIGINT AS serial
-    FROM (SELECT trim(upper(sr_number), ' ') AS number FROM bronze_requests)
-    WHERE regexp_full_match(number, '\D*\d{1,12}')
+WITH keys AS (
+    SELECT sr_number, regexp_replace(number, '\d+(\D*)$$', '#\1') AS series,
+           try_cast(regexp_extract(number, '(\d+)\D*$$', 1) AS BIGINT) AS serial
+    FROM (SELECT DISTINCT sr_number, trim(upper(sr_number), ' ') AS number FROM bronze_requests)
+    WHERE sr_number IS NOT NULL
+), steps AS (
+    SELECT series, serial, lead(serial) OVER (PARTITION BY series ORDER BY serial) AS next
+    FROM keys
+    WHERE serial IS NOT NULL
 )
-SELECT series, serial + 1 AS first_missing,
-       lead(serial) OVER (PARTITION BY series ORDER BY serial) - 1 AS last_missing,
-       last_missing - serial AS missing
-FROM serials
-QUALIFY missing > 0
+SELECT series, serial + 1 AS first_missing, next - 1 AS last_missing, next - serial - 1 AS missing,
+       NULL AS unnumbered
+FROM steps
+WHERE next - serial > 1
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, sr_number FROM keys WHERE serial IS NULL

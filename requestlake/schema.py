@@ -34,6 +34,7 @@ TIME_FIELDS = ("created_date", "last_modified_date", "closed_date")
 AREA_FIELDS = ("zip_code", "ward", "community_area", "police_district")
 COORDINATE_FIELDS = ("latitude", "longitude")
 FLAG_FIELDS = ("duplicate", "legacy_record")
+LABEL_FIELDS = ("sr_type", "owner_department", "status", "origin", "ward")
 
 # A record belongs to a day's changes when either of these falls on the day.
 CHANGE_FIELDS = ("created_date", "last_modified_date")
@@ -55,6 +56,14 @@ RECORD_SCHEMA = StructType(
 ARCHIVE_SCHEMA = StructType([*RECORD_SCHEMA, StructField("extract_date", DateType())])
 
 
+def widened(schema: StructType, more: StructType) -> StructType:
+    """`schema`, followed by those fields of `more` whose names it lacks, in any case."""
+    fields: dict[str, StructField] = {}
+    for field in [*schema, *more]:
+        fields.setdefault(field.name.lower(), field)
+    return StructType(list(fields.values()))
+
+
 def fields_through(last: str) -> tuple[str, ...]:
     """The record's fields up to and including `last`, and always as far as the version.
 

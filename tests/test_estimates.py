@@ -11,7 +11,7 @@ from requestlake.expected_sql import expected_sql
 from requestlake.reports import estimates, geography, queries
 from requestlake.schema import ARCHIVE_SCHEMA
 from tests.awkward_data import write_awkward_data
-from tests.support import frame, record, rows, run_sql
+from tests.support import frame, record, rows, run_sql, silver_of
 
 SILVER = f"({expected_sql('build_silver')})"
 
@@ -108,3 +108,8 @@ def test_the_sample_does_not_depend_on_row_order(spark, test_data):
     silver = dataset.silver(spark, str(test_data / "sf0.001"))
     sample = geography.geo_points_sample(silver, per_ward=3)
     assert rows(sample) == rows(geography.geo_points_sample(silver.repartition(5), per_ward=3))
+
+
+def test_without_any_address_there_is_still_a_total(spark):
+    sketches = estimates.address_sketches(silver_of(spark, [{}]))
+    assert rows(estimates.approx_distinct_addresses(sketches)) == [(None, None, 0, 0)]

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from requestlake.operators.ranking import ordered
 from requestlake.reports import activity, audits, backlog, gold, history, hygiene
 from requestlake.schema import ARCHIVE_SCHEMA
 from requestlake.snapshot import CITY
@@ -121,16 +122,27 @@ def test_variants_point_to_the_commonest_spelling(spark):
 def test_holes_in_the_numbering_are_found_within_and_across_blocks(spark, monkeypatch, block):
     monkeypatch.setattr(hygiene, "SERIALS_PER_BLOCK", block)
     keys = ["RQ-01", "RQ-01", " rq-2 ", "RQ-4", "RQ-9", "RQ-10", "RQ-35", "RQ-999999999999"]
-    keys += ["X3", "X5", "RQ-", "RQ-3-3", "RQ-" + "9" * 30, "", None]
-    assert rows(hygiene.missing_request_numbers(frame(spark, map(record, keys)))) == [
-        ("RQ-", 3, 3, 1),
-        ("RQ-", 5, 8, 4),
-        ("RQ-", 11, 34, 24),
-        ("RQ-", 36, 999_999_999_998, 999_999_999_963),
-        ("X", 4, 4, 1),
+    keys += ["X3", "X5", "RQ25-0001", "RQ25-0005", "7000000000001a", "7000000000003A", "RQ-3-3"]
+    unnumbered = ["", "RQ-", "RQ-" + "9" * 30]
+    found = hygiene.missing_request_numbers(frame(spark, map(record, [*keys, *unnumbered, None])))
+    assert values(found.where("series IS NULL"), "unnumbered") == unnumbered
+    assert rows(found.drop("unnumbered").dropna()) == [
+        ("#A", 7_000_000_000_002, 7_000_000_000_002, 1),
+        ("RQ-#", 3, 3, 1),
+        ("RQ-#", 5, 8, 4),
+        ("RQ-#", 11, 34, 24),
+        ("RQ-#", 36, 999_999_999_998, 999_999_999_963),
+        ("RQ25-#", 2, 4, 3),
+        ("X#", 4, 4, 1),
     ]
 
 
+def test_ordered_rows_come_in_order_and_carry_their_position(spark):
+    totals = spark.sql("VALUES (NULL, 5), ('3', 5), ('9', 1), ('10', 5), ('2', 8) AS t(ward, n)")
+    found = [(row.position, row.ward) for row in ordered(totals, "n", "ward").collect()]
+    assert found == list(enumerate(["2", "10", "3", None, "9"], start=1))
+
+
 def test_a_location_is_recovered_by_swapping_or_else_from_the_address(spark):
     places = [
         ("1 Elm St", "38.1", "-41.1"),
