@@ -8,16 +8,18 @@ from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from requestlake.catalog import all_queries
 from requestlake.functions.dates import previous_day
 from requestlake.operators.filters import BACKFILL_DAYS
 from requestlake.plans import analyses, bronze, daily, digest, extract, gold, silver, views
 from requestlake.plans.lake import REQUESTS, Lake
-from requestlake.schema import KEY, RECORD_SCHEMA
+from requestlake.plans.withdrawals import retire_withdrawn
 from requestlake.session import start_session
 from requestlake.sources.paged import PAGE_SIZE, PagedSource, TableSource
 from requestlake.sources.web import HttpClient, Limits, WebSource
+from requestlake.storage.layouts import BRONZE_LAYOUT, SILVER_LAYOUT
 from requestlake.streaming import live_tables
 from requestlake.streaming.ingest import ingest_new_files
 
@@ -47,16 +49,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _backfill(lake: Lake, args: Arguments) -> None:
     """Seed bronze with the requests created in the last days."""
-    bronze.backfill(lake, _source(lake.spark, args), args.as_of, args.days, args.hold_back)
+    bronze.backfill(lake, _source(lake, args), args.as_of, args.days, args.hold_back)
 
 
 def _extract(lake: Lake, args: Arguments) -> None:
     """Land the records that were created or modified on the day before."""
-    extract.extract_daily(lake, _source(lake.spark, args), previous_day(args.as_of), args.look_back)
+    extract.extract_daily(lake, _source(lake, args), previous_day(args.as_of), args.look_back)
 
 
 def _load(lake: Lake, args: Arguments) -> None:
     """Merge the waiting daily files into bronze, and archive them."""
+    lake = bronze.with_delivered_fields(lake) if args.all_fields else lake
     bronze.load_bronze(lake, args.allow_empty)
 
 
@@ -81,7 +84,7 @@ def _daily(lake: Lake, args: Arguments) -> None:
     """Run or resume all daily steps for the day before."""
     steps = daily.INCREMENTAL_STEPS if args.incremental else daily.STEPS
     steps = daily.with_look_back(steps, args.look_back)
-    daily.run_daily(lake, _source(lake.spark, args), args.as_of, steps)
+    daily.run_daily(lake, _source(lake, args), args.as_of, steps)
     daily.run_summary(lake, previous_day(args.as_of)).show(truncate=False)
 
 
@@ -100,7 +103,7 @@ def _status(lake: Lake, args: Arguments) -> None:
 
 def _catch_up(lake: Lake, args: Arguments) -> None:
     """Extract and load every day that was missed."""
-    bronze.catch_up(lake, _source(lake.spark, args), args.last_loaded, args.as_of)
+    bronze.catch_up(lake, _source(lake, args), args.last_loaded, args.as_of)
 
 
 def _repair(lake: Lake, args: Arguments) -> None:
@@ -115,7 +118,12 @@ def _rebuild(lake: Lake, args: Arguments) -> None:
 
 def _reconcile(lake: Lake, args: Arguments) -> None:
     """Compare bronze with the whole source, and publish the requests on which they differ."""
-    analyses.reconcile(lake, _source(lake.spark, args)).groupBy("difference").count().show()
+    analyses.reconcile(lake, _source(lake, args)).groupBy("difference").count().show()
+
+
+def _retire(lake: Lake, args: Arguments) -> None:
+    """Read the whole source, and take the requests that it has withdrawn out of silver and gold."""
+    retire_withdrawn(lake, extract.read_whole_source(_source(lake, args)))
 
 
 def _analyze(lake: Lake, args: Arguments) -> None:
@@ -130,14 +138,14 @@ def _sql(lake: Lake, args: Arguments) -> None:
 
 
 def _share(lake: Lake, args: Arguments) -> None:
-    """Point views in a database of the catalog at the live gold tables, for dashboards."""
+    """From now on, keep views of the gold tables in a database of the catalog, for dashboards."""
     views.share_gold(lake, args.database)
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
-    """Sort bronze and silver by request number, so that merges rewrite fewer files."""
-    for layer in (lake.bronze, lake.silver):
-        layer.compact(REQUESTS, KEY)
+    """Rewrite bronze and silver into few, well-sized files."""
+    lake.bronze.compact(REQUESTS, BRONZE_LAYOUT)
+    lake.silver.compact(REQUESTS, SILVER_LAYOUT)
 
 
 def _ingest(lake: Lake, args: Arguments) -> None:
@@ -176,12 +184,18 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
         result.show(truncate=40)
 
 
-def _source(spark: SparkSession, args: Arguments) -> PagedSource:
+def _source(lake: Lake, args: Arguments) -> PagedSource:
     if args.source.startswith(("http://", "https://")):
         limits = Limits(args.readers, args.requests_per_second)
         headers = json.loads(args.headers.read_text()) if args.headers else {}
-        return WebSource(spark, HttpClient(args.source, headers), args.page_size, limits)
-    return TableSource(spark.read.schema(RECORD_SCHEMA).parquet(args.source), args.page_size)
+        return WebSource(lake.spark, HttpClient(args.source, headers), args.page_size, limits)
+    export = lake.spark.read.schema(lake.raw_table().schema).parquet(args.source)
+    return TableSource(export, args.page_size)
+
+
+def _open_lake(args: Arguments) -> Lake:
+    spark = start_session()
+    return Lake(spark, args.root, StructType.fromDDL(args.fields) if args.fields else StructType())
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -195,7 +209,8 @@ def _parser() -> argparse.ArgumentParser:
     ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=work.__doc__, parents=options)
         command.add_argument("--root", required=True, help="the folder of the lake")
-        command.set_defaults(run=lambda args: work(Lake(start_session(), args.root), args))
+        command.add_argument("--fields", help='more fields for bronze, like "tags array<string>"')
+        command.set_defaults(run=lambda args: work(_open_lake(args), args))
         return command
 
     backfill = job("backfill", _backfill, clock, source)
@@ -205,7 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--incremental", action="store_true", help="refresh instead of rebuilding")
     job("status", _status, clock)
     job("extract", _extract, clock, source, look_back)
-    job("load", _load).add_argument("--allow-empty", action="store_true")
+    load = job("load", _load)
+    load.add_argument("--allow-empty", action="store_true")
+    load.add_argument("--all-fields", action="store_true", help="add the files' unknown fields")
     clean = job("silver", _silver)
     clean.add_argument("--strict", action="store_true", help="refuse unreadable values")
     clean.add_argument("--keep-rejects", action="store_true", help="store the rows left out")
@@ -216,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     job("repair", _repair)
     job("rebuild", _rebuild)
     job("reconcile", _reconcile, source)
+    job("retire", _retire, source)
     analyze = job("analyze", _analyze, clock)
     analyze.add_argument(
         "names", nargs="+", choices=analyses.ANALYSES, metavar="name", help="any of %(choices)s"

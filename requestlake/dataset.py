@@ -1,4 +1,4 @@
-"""A data folder: a snapshot of one deployment, as five Parquet tables.
+"""A data folder: a snapshot of one deployment, as seven Parquet tables.
 
 The functions in the `queries` modules all take such a folder. They only ever read it; jobs that
 write do so in a fresh lake under the session's checkpoint folder.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.operators.cleaning import current_requests
 from requestlake.schema import ARCHIVE_SCHEMA, RECORD_SCHEMA, fields_through
-from requestlake.storage.tables import Table
+from requestlake.storage.tables import UNSORTED, Table
 
 LANDING_COLUMNS = "file_path string, landed_at timestamp_ntz, body string"
 ANSWER_COLUMNS = (
@@ -24,7 +24,7 @@ def portal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_table(spark: SparkSession, data_dir: str) -> Table:
     """The raw table's files, which a lake can publish as its bronze without copying them."""
-    return Table(spark, RECORD_SCHEMA, (f"{data_dir}/bronze_requests.parquet",))
+    return Table(spark, RECORD_SCHEMA, {UNSORTED: (f"{data_dir}/bronze_requests.parquet",)})
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,15 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers of the paged source, one row per answer."""
     return spark.read.schema(ANSWER_COLUMNS).parquet(f"{data_dir}/api_pages.parquet")
+
+
+def live_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's rows, each with its `row_id`, when a slow read of all of them began."""
+    columns = f"row_id bigint, {RECORD_SCHEMA.toDDL()}"
+    return spark.read.schema(columns).parquet(f"{data_dir}/live_records.parquet")
+
+
+def live_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's log of the rows that were added, edited or withdrawn during that read."""
+    columns = f"change_id bigint, row_id bigint, withdrawn boolean, {RECORD_SCHEMA.toDDL()}"
+    return spark.read.schema(columns).parquet(f"{data_dir}/live_changes.parquet")

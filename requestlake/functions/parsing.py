@@ -49,14 +49,6 @@ def any_missing(*values: Column | str) -> Column:
     return reduce(or_, map(F.isnull, values))
 
 
-def computed_once(value: Column) -> Column:
-    """`value`, marked so that the optimizer doesn't copy it into every later filter on it.
-
-    Filters aren't pushed past a column that depends on the task, as this one seems to.
-    """
-    return F.when(F.spark_partition_id() >= 0, value)
-
-
 def _cast_matching(text: Column | str, pattern: str, type_name: str) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), F.trim(text)).try_cast(type_name)
 

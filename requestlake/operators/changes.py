@@ -7,10 +7,15 @@ and `after` for a delete.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requestlake.operators.sieve import split_by_keys
 from requestlake.schema import KEY
 
 
+def split_by_keys(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide a table with unique keys into the rows whose key is in `batch`, and the others."""
+    matched, others = (table.join(batch.select(key), key, how) for how in ("semi", "anti"))
+    return matched.select(*table.columns), others.select(*table.columns)
+
+
 def find_changes(table: DataFrame, batch: DataFrame, belongs: Column, key: str = KEY) -> DataFrame:
     """What `batch`, which has the table's columns and one row per key, changes in `table`.
 

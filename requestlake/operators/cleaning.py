@@ -3,17 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from requestlake.functions.parsing import (
-    any_missing,
-    computed_once,
-    fill_unknown,
-    parse_double,
-    parse_timestamp,
-)
+from requestlake.functions.parsing import any_missing, fill_unknown, parse_double, parse_timestamp
 from requestlake.operators.filters import require_fields
-from requestlake.operators.sieve import sift_repeats
 from requestlake.operators.skew import hot_keys, is_hot
-from requestlake.operators.versions import deduplicated
+from requestlake.operators.versions import newest_records
 from requestlake.schema import (
     AREA_FIELDS,
     COORDINATE_FIELDS,
@@ -32,6 +25,18 @@ _PARSERS = {
 }
 
 
+def parse_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Replace the named times and coordinates with their typed values, which come last.
+
+    They are generated as one row, so that the optimizer doesn't copy the parsing into every later
+    filter on them. Filters on other columns are still pushed down.
+    """
+    if not names:
+        return records
+    parsed = F.struct(*(_PARSERS[name](name).alias(name) for name in names))
+    return records.select(*records.drop(*names).columns, F.inline(F.array(parsed)))
+
+
 def conform(records: DataFrame, *extra_columns: str) -> DataFrame:
     """Give raw records silver's columns and types, keeping every row.
 
@@ -39,9 +44,8 @@ def conform(records: DataFrame, *extra_columns: str) -> DataFrame:
     Fields that `records` lacks are skipped. Other columns are dropped unless they are named.
     """
     columns = [name for name in SILVER_FIELDS if name in records.columns]
-    typed = records.withColumns(
-        {name: computed_once(parse(name)) for name, parse in _PARSERS.items() if name in columns}
-        | {name: fill_unknown(name) for name in AREA_FIELDS if name in columns}
+    typed = parse_fields(records, [name for name in _PARSERS if name in columns]).withColumns(
+        {name: fill_unknown(name) for name in AREA_FIELDS if name in columns}
     )
     if "longitude" in columns:
         flag = any_missing(*COORDINATE_FIELDS).alias("is_missing_location")
@@ -56,7 +60,7 @@ def current_requests(records: DataFrame) -> DataFrame:
     request is left out, rather than shown in a state that is known to be stale.
     """
     needed = [name for name in SILVER_FIELDS if name in records.columns]
-    return require_fields(conform(deduplicated(records.select(*needed))), ["created_date"])
+    return require_fields(conform(newest_records(records.select(*needed))), ["created_date"])
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -67,14 +71,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(F.isnull("created_date"), "null_created_date")
         .when(F.isnull(parse_timestamp("created_date")), "unreadable_created_date")
     )
-    singles, others = sift_repeats(records, KEY)
-    marked = singles.withColumn("_superseded", F.lit(False)).union(_mark_superseded(others))
+    marked = _mark_superseded(records.select(*RECORD_FIELDS))
     return require_fields(marked.select(*RECORD_FIELDS, reason.alias("reason")), ["reason"])
 
 
 def unreadable_values(records: DataFrame) -> DataFrame:
     """The times and coordinates of current versions that cleaning would silently turn to null."""
-    newest = deduplicated(records.select(*fields_through("longitude")))
+    newest = newest_records(records.select(*fields_through("longitude")))
     suspects = require_fields(newest, ["created_date"]).withColumns(
         {name: F.when(F.isnull(parse(name)), F.col(name)) for name, parse in _PARSERS.items()}
     )

@@ -55,9 +55,10 @@ def upsert_latest(
 
 def _repeated_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """The keys that `source` repeats, with their number of rows and whether `target` has them."""
-    claims = count_by(source.where(F.isnotnull(key)), key, name="_claims").where("_claims > 1")
-    held = target.select(key).distinct().withColumn("_in_target", F.lit(True))
-    return materialize(claims.join(held, key, "left"))
+    keys = _aligned(source, target).where(F.isnotnull(key))
+    claims = count_by(keys, key, name="_claims").where("_claims > 1")
+    held = spread_join(target.select(key), claims.select(key), [key], "left_semi").distinct()
+    return materialize(claims.join(held.withColumn("_in_target", F.lit(True)), key, "left"))
 
 
 def _merge_around(

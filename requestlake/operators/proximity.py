@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.dates import MICROS_PER_HOUR, epoch_micros
 from requestlake.functions.geo import EARTH_RADIUS_M, metres_to, on_globe
-from requestlake.operators.sieve import sift
 from requestlake.schema import KEY
 from requestlake.storage.scratch import materialize
 
@@ -118,10 +117,7 @@ def _in_turn(requests: DataFrame, grid: _Grid) -> DataFrame:
 
 
 def _visits(points: DataFrame, grid: _Grid) -> DataFrame:
-    # Visits to cells without residents lead nowhere, so most are dropped before the shuffle.
-    homes = points.select(F.xxhash64("sr_type", "home").alias("hash"))
-    visits = sift(grid.with_reached_cells(points), ["sr_type", "cell"], homes).suspects
-    return visits.selectExpr(
+    return grid.with_reached_cells(points).selectExpr(
         "sr_type", "cell", f"turn DIV {SLICE_ROWS} AS slice", "cell = home AS at_home", *_POINT
     )
 

@@ -1,7 +1,5 @@
 """Decisions that depend on how large a DataFrame is, made without running it."""
 
-import math
-
 from pyspark.sql import DataFrame
 
 TASK_BYTES = 128 * 2**20
@@ -16,14 +14,3 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark puts the size of `df` within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= limit
-
-
-def packed(files: DataFrame) -> DataFrame:
-    """Read `files` in only as many tasks as their bytes need, but in enough to use every core.
-
-    Left alone, Spark starts a task for every 32 files however small they are, and each such task
-    writes a tiny file of its own.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    needed = math.ceil(estimated_bytes(files) / TASK_BYTES)
-    return files.coalesce(min(max(cores, needed), 2**31 - 1))

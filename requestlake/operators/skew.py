@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requestlake.operators.sieve import sift_matches
 from requestlake.operators.sizes import fits_broadcast
 
 # A key is hot from about this many rows. Past the heaviest thousand, none holds over 0.1%.
@@ -58,25 +57,23 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def spread_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Like `spread_join`, but keeping the unmatched rows of both sides.
 
-    Each side is shuffled at most once. The rows of hot keys aren't shuffled at all: their lookup
-    rows, of which there is at most one for each of `MAX_HOT_KEYS`, are broadcast to them.
+    Beside a small lookup, `facts` isn't shuffled at all. Otherwise each side is shuffled once,
+    except for the rows of hot keys: their lookup rows, of which there is at most one for each of
+    `MAX_HOT_KEYS`, are broadcast to them.
     """
     if fits_broadcast(lookup):
         return _broadcast_full_join(facts, lookup, key)
     hashes = hot_keys(facts, [key])
     if not hashes:
-        return _shuffled_full_join(facts, lookup, key)
+        return facts.join(lookup, key, "full")
     hot = is_hot([key], hashes)
-    others = _shuffled_full_join(facts.where(~hot), lookup.where(~hot), key)
+    others = facts.where(~hot).join(lookup.where(~hot), key, "full")
     return others.unionByName(_broadcast_full_join(facts.where(hot), lookup.where(hot), key))
 
 
-def _shuffled_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    bystanders, suspects = sift_matches(facts, lookup, key)
-    return suspects.join(lookup, key, "full").unionByName(bystanders, allowMissingColumns=True)
-
-
 def _broadcast_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    unmatched = lookup.join(facts.select(key).distinct(), key, "left_anti")
+    """The keys that are found are among the lookup's, so they too are fit to broadcast."""
+    found = facts.select(key).join(F.broadcast(lookup.select(key)), key, "left_semi").distinct()
+    unmatched = lookup.join(F.broadcast(found), key, "left_anti")
     matched = facts.join(F.broadcast(lookup), key, "left")
     return matched.unionByName(unmatched, allowMissingColumns=True)

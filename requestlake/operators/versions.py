@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from requestlake.operators.sieve import sift_repeats
 from requestlake.schema import KEY, VERSION
 
 
@@ -18,13 +18,17 @@ def latest_per_key(
     """Keep each key's row with the greatest `version`. All null keys count as one key.
 
     Null is the lowest version. Ties go to the greatest of the other columns, from left to right,
-    so the order of the rows never matters. `measures` are further aggregates over a key's rows.
+    so the order of the rows never matters; a struct is compared by its members. `measures` are
+    further aggregates over a key's rows.
 
     This is an aggregation, not a ranking: each task passes on one row per key, however many it
     read, and it works on streams too.
     """
+    others = [field for field in df.schema if field.name not in {*keys, *version}]
+    compared = [part for field in others for part in _parts(field)]
+    nested = [field.name for field in others if isinstance(field.dataType, StructType)]
     newest = df.groupBy(*keys).agg(
-        newest_row([name for name in df.columns if name not in keys], version).alias("_newest"),
+        F.max(F.struct(*version, *compared, *nested)).alias("_newest"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
     columns = [name if name in keys else f"_newest.{name}" for name in df.columns]
@@ -32,7 +36,7 @@ def latest_per_key(
 
 
 def newest_row(columns: Sequence[str], version: Sequence[str] = (VERSION,)) -> Column:
-    """The aggregate behind `latest_per_key`: a struct of the newest row's `columns`."""
+    """`latest_per_key` as an aggregate: a struct of the newest row's plain `columns`."""
     return F.max(F.struct(*version, *(name for name in columns if name not in version)))
 
 
@@ -41,12 +45,13 @@ def newest_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where(F.isnotnull(KEY)))
 
 
-def deduplicated(table: DataFrame) -> DataFrame:
-    """`newest_records` for a stored table in which few keys repeat: only those are shuffled."""
-    singles, others = sift_repeats(table.where(F.isnotnull(KEY)), KEY)
-    return singles.union(latest_per_key(others))
-
-
 def is_older(version: Column | str, other: Column | str) -> Column:
     """Whether `version` is lower than `other`, where null is lowest. The answer is never null."""
     return F.array(version) < F.array(other)
+
+
+def _parts(field: StructField) -> list[Column]:
+    column = F.col(field.name)
+    if isinstance(field.dataType, StructType):
+        return [column[name].alias(f"_{field.name}_{name}") for name in field.dataType.names]
+    return [column]

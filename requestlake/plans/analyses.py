@@ -12,11 +12,13 @@ from requestlake.functions.geo import Box
 from requestlake.models import addresses, close_time, duplicates, forecast, wards, zones
 from requestlake.operators import quality
 from requestlake.plans.bronze import read_history
+from requestlake.plans.extract import read_whole_source
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.reports import (
     activity,
     audits,
     backlog,
+    drift,
     estimates,
     geography,
     gold,
@@ -24,11 +26,9 @@ from requestlake.reports import (
     hygiene,
     repeats,
 )
-from requestlake.schema import RECORD_FIELDS
+from requestlake.schema import ARCHIVE_SCHEMA, RECORD_FIELDS
 from requestlake.sources import inspection
-from requestlake.sources.bodies import records_of
-from requestlake.sources.paged import Extract, PagedSource
-from requestlake.storage.scratch import materialize
+from requestlake.sources.paged import PagedSource
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ class Inputs:
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return self.lake.bronze.read_table(REQUESTS)
+        return self.lake.bronze.read_table(REQUESTS).select(*RECORD_FIELDS)
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -57,7 +57,7 @@ class Inputs:
 
     @cached_property
     def history(self) -> DataFrame:
-        return read_history(self.lake)
+        return read_history(self.lake).select(*ARCHIVE_SCHEMA.names)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -122,6 +122,7 @@ ANALYSES: Mapping[str, Callable[[Inputs], DataFrame]] = {
     "batch_profile": _batch_profile,
     "approx_batch_profile": lambda data: estimates.approx_batch_profile(data.history),
     "quality_findings": _quality_findings,
+    "batch_value_drift": lambda data: drift.batch_value_drift(data.history),
     "empty_batch_gate": lambda data: audits.empty_batch_gate(data.history),
     "delivery_lag": lambda data: audits.delivery_lag(data.history),
     "approx_heavy_keys": lambda data: estimates.approx_heavy_keys(data.history),
@@ -161,8 +162,7 @@ def reconcile(lake: Lake, source: PagedSource) -> DataFrame:
 
     Daily extracts never show a withdrawal, nor a change that was dated back; only this does.
     """
-    pages = source.pages([Extract(RECONCILIATION)])
-    # A live source may answer differently each time, so it is read once, before any shuffle.
-    served = materialize(records_of(pages).select(*RECORD_FIELDS))
-    differences = audits.source_reconciliation(served, lake.bronze.read_table(REQUESTS))
+    served = read_whole_source(source)
+    bronze = lake.bronze.read_table(REQUESTS).select(*RECORD_FIELDS)
+    differences = audits.source_reconciliation(served, bronze)
     return lake.analyses.replace_table(RECONCILIATION, differences)

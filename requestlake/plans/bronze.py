@@ -1,7 +1,8 @@
 """From the landing folder to bronze, the table of raw records."""
 
 import logging
-from datetime import date, datetime, timedelta
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,12 @@ from requestlake.operators.quality import batch_profile, quality_findings, requi
 from requestlake.operators.versions import latest_per_key
 from requestlake.plans.extract import extract_days, land_extract
 from requestlake.plans.lake import REQUESTS, Lake
-from requestlake.schema import ARCHIVE_SCHEMA, KEY, RECORD_FIELDS, RECORD_SCHEMA, VERSION
+from requestlake.schema import ARCHIVE_SCHEMA, KEY, VERSION, widened
 from requestlake.session import small_frame
-from requestlake.sources.landing import dated_records, delivered_records
+from requestlake.sources.bodies import infer_schema
+from requestlake.sources.landing import DAILY, dated_records, delivered_records
 from requestlake.sources.paged import Extract, PagedSource
+from requestlake.storage.layouts import BRONZE_LAYOUT
 from requestlake.storage.tables import Layer, Table
 
 log = logging.getLogger(__name__)
@@ -36,9 +39,11 @@ def backfill(
     hold_back_ambiguous: bool = False,
 ) -> int:
     """Land the requests created in the last `days` days, merge them, and return bronze's size."""
-    landed = land_extract(lake, source, Extract.backfill(as_of, days))
+    extract = Extract.backfill(as_of, days)
+    landed = land_extract(lake, source, extract)
     lake.bronze.create_empty_like(REQUESTS, landed)
     merge_backfill(lake, landed, hold_back_ambiguous)
+    lake.landing.shelve(lake.landing.folder / extract.name, "backfills")
     size = lake.bronze.read_table(REQUESTS).count()
     log.info("bronze has %d rows after the backfill", size)
     return size
@@ -52,17 +57,16 @@ def merge_backfill(lake: Lake, records: DataFrame, hold_back_ambiguous: bool = F
     table of `lake.rejects` and the rest are merged.
     """
     release = lake.bronze.current()
-    incoming = lake.bronze.stage(REQUESTS, records)
-    touched, untouched = lake.bronze.table(REQUESTS).split(incoming.read(), KEY)
+    # Where nothing can match, every record is an insert, and this is the only time it is written.
+    rewritten = incoming = lake.bronze.stage(REQUESTS, records, BRONZE_LAYOUT)
+    touched, untouched = lake.raw_table().split_for_merge(incoming.read(), KEY, BRONZE_LAYOUT)
     if hold_back_ambiguous:
         merged, ambiguous = upsert_unambiguous(touched.read(), incoming.read())
         lake.rejects.replace_table(HELD_BACK, ambiguous)
-        rewritten = lake.bronze.stage(REQUESTS, merged)
+        rewritten = lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT, touched.is_laid_out)
     elif touched.paths:
-        rewritten = lake.bronze.stage(REQUESTS, upsert(touched.read(), incoming.read()))
-    else:
-        # Every record is an insert, and needn't be written a second time.
-        rewritten = incoming
+        merged = upsert(touched.read(), incoming.read())
+        rewritten = lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT, touched.is_laid_out)
     lake.bronze.publish({REQUESTS: untouched + rewritten}, based_on=release)
 
 
@@ -77,7 +81,12 @@ def load_bronze(lake: Lake, allow_empty: bool = False, load_id: str | None = Non
     if load_id is None or load_id != lake.bronze.current().notes.get("load_id"):
         merge_pending(lake, allow_empty or recovered, load_id)
         archive_loaded_files(lake, lake.bronze)
-    lake.landing.quarantine_zero_byte_files()
+
+
+def with_delivered_fields(lake: Lake) -> Lake:
+    """The same lake, set to keep every field of the waiting daily files, with its nesting."""
+    found = infer_schema(lake.landing.files(DAILY), nested=True)
+    return Lake(lake.spark, lake.root.path, widened(lake.raw_table().schema, found))
 
 
 def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = None) -> None:
@@ -89,8 +98,8 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
     release = lake.bronze.current()
     if release.notes.get("files_to_archive"):
         raise RuntimeError("the files of the last load must be archived before the next merge")
-    before = lake.bronze.table(REQUESTS, if_missing=RECORD_SCHEMA)
-    deliveries = lake.bronze.stage(LAST_DELIVERIES, lake.landing.deliveries())
+    before = lake.raw_table()
+    deliveries = lake.bronze.stage(LAST_DELIVERIES, lake.landing.deliveries(before.schema))
     batch = delivered_records(deliveries.read())
     profile = _profile_and_warn(batch)
     try:
@@ -99,7 +108,6 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
     except EmptyBatchError:
         if not allow_empty:
             lake.landing.file_away(deliveries.read().where("NOT sound"), uuid4().hex)
-            lake.landing.quarantine_zero_byte_files()
             raise
         if deliveries.read().isEmpty():
             return
@@ -116,7 +124,8 @@ def merge_pending(lake: Lake, allow_empty: bool = False, load_id: str | None = N
 
 def delivery_tables(layer: Layer, new: Table) -> dict[str, Table]:
     """The tables of the last and of all deliveries, once `layer` has taken in the `new` ones."""
-    return {LAST_DELIVERIES: new, DELIVERIES: layer.table(DELIVERIES, if_missing=new.schema) + new}
+    of_today = replace(new, partitions={f"{datetime.now(UTC):%Y%m%d}": tuple(new.paths)})
+    return {LAST_DELIVERIES: new, DELIVERIES: layer.appended(DELIVERIES, of_today)}
 
 
 def read_history(lake: Lake) -> DataFrame:
@@ -152,8 +161,7 @@ def repair_from_archive(lake: Lake, archive: DataFrame) -> None:
     No row is ever set back, so the repair can be repeated freely.
     """
     release = lake.bronze.current()
-    keyed = archive.where(F.isnotnull(KEY)).select(*RECORD_FIELDS)
-    repaired = _stage_merge(lake, lake.bronze.table(REQUESTS), keyed, guard=True)
+    repaired = _stage_merge(lake, lake.raw_table(), archive.where(F.isnotnull(KEY)), guard=True)
     lake.bronze.publish({REQUESTS: repaired}, based_on=release)
 
 
@@ -163,12 +171,10 @@ def replay_archive(lake: Lake, archive: DataFrame) -> DataFrame:
     Merging day after day leaves each key with the newest row of its last batch, and adds one row
     without a key per batch. One aggregation gives the same, however many days there are.
     """
-    records = archive.select(*RECORD_FIELDS, "extract_date").withColumn(
-        "keyless_batch", F.when(F.isnull(KEY), F.col("extract_date"))
-    )
+    records = archive.withColumn("keyless_batch", F.when(F.isnull(KEY), F.col("extract_date")))
     survivors = latest_per_key(records, [KEY, "keyless_batch"], ["extract_date", VERSION])
-    rebuilt = lake.bronze.stage(REQUESTS, survivors.drop("keyless_batch"))
-    lake.bronze.publish({REQUESTS: Table(lake.spark, RECORD_SCHEMA, rebuilt.paths)})
+    rebuilt = lake.bronze.stage(REQUESTS, survivors.drop("keyless_batch"), BRONZE_LAYOUT)
+    lake.bronze.publish({REQUESTS: replace(rebuilt, schema=lake.raw_table().schema)})
     return rebuilt.read()
 
 
@@ -178,17 +184,18 @@ def rebuild_bronze(lake: Lake) -> None:
     A backfill counts as part of the last day that it covered in full. Files that an interrupted
     load left in the landing folder are not in the result, so the next load merges them again.
     """
-    deliveries = lake.bronze.stage(DELIVERIES, lake.landing.archived_deliveries())
+    schema = lake.raw_table().schema
+    deliveries = lake.bronze.stage(DELIVERIES, lake.landing.archived_deliveries(schema))
     lake.bronze.publish({DELIVERIES: deliveries}, files_to_archive=False, load_id=None)
     day_before = F.date_sub("extract_date", 1)
-    backfills = lake.landing.read_backfills().withColumn("extract_date", day_before)
+    backfills = lake.landing.read_backfills(schema).withColumn("extract_date", day_before)
     replay_archive(lake, read_history(lake).unionByName(backfills))
 
 
 def _stage_merge(lake: Lake, table: Table, batch: DataFrame, guard: bool = False) -> Table:
-    touched, untouched = table.split(batch, KEY)
+    touched, untouched = table.split_for_merge(batch, KEY, BRONZE_LAYOUT)
     merged = upsert_latest(touched.read(), batch, guard=guard)
-    return untouched + lake.bronze.stage(REQUESTS, merged)
+    return untouched + lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT, touched.is_laid_out)
 
 
 def _profile_and_warn(batch: DataFrame) -> DataFrame:

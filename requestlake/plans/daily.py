@@ -15,9 +15,10 @@ from requestlake.operators.quality import row_count
 from requestlake.plans.bronze import load_bronze
 from requestlake.plans.digest import DIGEST, publish_digest
 from requestlake.plans.extract import extract_daily
-from requestlake.plans.gold import GOLD_TABLES, build_gold, gold_inventory, refresh_gold
+from requestlake.plans.gold import build_gold, gold_inventory, refresh_gold
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.plans.silver import build_silver, update_silver
+from requestlake.reports.gold import GOLD_TABLES
 from requestlake.sources.paged import PagedSource
 
 # A step does its work for a day, and returns the number of rows in what it stored.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from requestlake.functions.text import long_date
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.reports.activity import daily_digest
+from requestlake.storage.layouts import maybe_changed_on
 
 DIGEST = "digest"
 
@@ -22,7 +23,8 @@ def publish_digest(lake: Lake, day: date) -> DataFrame:
     A day has one page. If a rerun changes it, the earlier one moves to `superseded`.
     """
     report = lake.report(day)
-    digest = report.replace_table(DIGEST, daily_digest(lake.silver.read_table(REQUESTS), day))
+    requests = maybe_changed_on(lake.silver.table(REQUESTS), day)
+    digest = report.replace_table(DIGEST, daily_digest(requests, day))
     html = _render(digest.withColumn("long_date", long_date("report_date")).collect())
     page = report.folder / f"daily_report_{day.isoformat()}.html"
     if page.exists() and page.read_text() != html:

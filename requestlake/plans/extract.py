@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from requestlake.plans.lake import Lake
-from requestlake.schema import RECORD_SCHEMA
+from requestlake.sources.bodies import records_of
 from requestlake.sources.paged import Extract, PagedSource, TableSource
 from requestlake.storage.location import Location
+from requestlake.storage.scratch import materialize
 from requestlake.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,10 @@ def extract_days(lake: Lake, source: PagedSource, first: date, last: date) -> li
 
 def land_extract(lake: Lake, source: PagedSource, extract: Extract) -> DataFrame:
     """Land one extract, and return its records as read back."""
-    landed = _land(lake, source, [extract])
+    landed, schema = _land(lake, source, [extract]), lake.raw_table().schema
     if not landed:
-        return Table(lake.spark, RECORD_SCHEMA).read()
-    return lake.landing.read_extract(landed[0])
+        return Table(lake.spark, schema).read()
+    return lake.landing.read_extract(landed[0], schema)
 
 
 def land_json(lake: Lake, records: DataFrame, kind: str, day: date) -> DataFrame:
@@ -43,7 +44,13 @@ def land_json(lake: Lake, records: DataFrame, kind: str, day: date) -> DataFrame
     return land_extract(lake, TableSource(records), Extract.everything(kind, day))
 
 
+def read_whole_source(source: PagedSource) -> DataFrame:
+    """All records of the source. It may answer differently each time, so it is read only once."""
+    return materialize(records_of(source.pages([Extract("everything")]).select("body")))
+
+
 def _land(lake: Lake, source: PagedSource, extracts: Sequence[Extract]) -> list[Location]:
-    landed = lake.landing.land_pages(source.pages(extracts)) if extracts else []
+    names = [extract.name for extract in extracts]
+    landed = lake.landing.land_pages(source.pages(extracts), names) if extracts else []
     log.info("%d of %d extracts had records and were landed", len(landed), len(extracts))
     return landed

@@ -5,40 +5,43 @@ from pyspark.sql import DataFrame
 from requestlake.operators.changes import weighted_rows
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.plans.silver import CHANGES
-from requestlake.reports.gold import AGGREGATES, add_tallies, geo_points, present, tally
+from requestlake.plans.views import repoint_shared_views
+from requestlake.reports.gold import AGGREGATES, GEO_POINTS, add_tallies, geo_points, present, tally
+from requestlake.storage.layouts import POINTS_LAYOUT
+from requestlake.storage.tables import Table
 
-GEO_POINTS = "geo_points"
-GOLD_TABLES = (*AGGREGATES, GEO_POINTS)
 TALLIES = "tallies"
 
 
 def build_gold(lake: Lake) -> None:
-    """Rebuild the six gold tables, in two scans of silver.
+    """Rebuild the six gold tables, in two scans of silver, and bring shared views up to date.
 
-    They are published in one step, so a dashboard never mixes tables from different runs.
+    They are published in one step, so a reader of the lake never mixes tables from different runs.
     """
     silver = lake.silver.table(REQUESTS)
-    requests = silver.read()
-    _publish(lake, {TALLIES: tally(requests), GEO_POINTS: geo_points(requests)}, silver.version)
+    _publish(lake, tally(silver.read()), _stage_points(lake, silver), silver.version)
 
 
 def refresh_gold(lake: Lake) -> None:
-    """Bring gold up to date, applying only the last silver refresh's changes to the aggregates.
+    """Bring gold up to date from the changes of the last silver refresh alone.
 
-    The map points have no key to apply changes by, so they are copied from silver again. If the
-    changes don't lead from gold's state to silver's, gold is rebuilt instead. If gold is already
-    up to date nothing happens, so no change is ever counted twice.
+    They are added to the aggregates, and the map points of their partitions are copied again. If
+    the changes don't lead from gold's state to silver's, gold is rebuilt instead. If gold is
+    already up to date nothing is published, so no change is ever counted twice.
     """
     silver, gold = lake.silver.current(), lake.gold.current()
     requests, built_from = silver.tables[REQUESTS], gold.notes.get("built_from")
+    is_one_behind = silver.notes.get("last_refresh") == [built_from, requests.version]
     if built_from == requests.version:
-        return
-    if silver.notes.get("last_refresh") != [built_from, requests.version]:
+        repoint_shared_views(lake)
+    elif is_one_behind:
+        changed = silver.notes["changed_partitions"]
+        (touched, _), (_, kept) = requests.split(changed), gold.tables[GEO_POINTS].split(changed)
+        difference = tally(weighted_rows(silver.tables[CHANGES].read()), weight="weight")
+        tallies = add_tallies(gold.tables[TALLIES].read(), difference)
+        _publish(lake, tallies, kept + _stage_points(lake, touched), requests.version)
+    else:
         build_gold(lake)
-        return
-    difference = tally(weighted_rows(silver.tables[CHANGES].read()), weight="weight")
-    tallies = add_tallies(gold.tables[TALLIES].read(), difference)
-    _publish(lake, {TALLIES: tallies, GEO_POINTS: geo_points(requests.read())}, requests.version)
 
 
 def gold_inventory(lake: Lake) -> DataFrame:
@@ -62,8 +65,14 @@ def gold_inventory(lake: Lake) -> DataFrame:
     return inventory
 
 
-def _publish(lake: Lake, frames: dict[str, DataFrame], silver_version: str) -> None:
-    tables = lake.gold.stage_all(frames)
-    tallies = tables[TALLIES].read()
-    tables |= lake.gold.stage_all({name: present(tallies, name) for name in AGGREGATES})
+def _stage_points(lake: Lake, requests: Table) -> Table:
+    points = geo_points(requests.read(), *POINTS_LAYOUT.unstored)
+    return lake.gold.stage(GEO_POINTS, points, POINTS_LAYOUT, requests.is_laid_out)
+
+
+def _publish(lake: Lake, tallies: DataFrame, points: Table, silver_version: str) -> None:
+    tables = {TALLIES: lake.gold.stage(TALLIES, tallies), GEO_POINTS: points}
+    stored = tables[TALLIES].read()
+    tables |= lake.gold.stage_all({name: present(stored, name) for name in AGGREGATES})
     lake.gold.publish(tables, built_from=silver_version)
+    repoint_shared_views(lake)

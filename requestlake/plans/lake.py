@@ -1,22 +1,30 @@
 """The layout of a deployment under its root folder."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from requestlake.schema import RECORD_SCHEMA, widened
 from requestlake.sources.landing import LandingFolder
 from requestlake.storage.location import Location
-from requestlake.storage.tables import Layer
+from requestlake.storage.tables import Layer, Table
 
 # The name of the main table of both bronze and silver.
 REQUESTS = "service_requests"
 
 
 class Lake:
-    """Where the jobs find their inputs and leave their results. It holds no state of its own."""
+    """Where the jobs find their inputs and leave their results. It holds no state of its own.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Bronze keeps the record's known fields and any further ones of `schema`, which may be nested.
+    Fields are only ever added. Once a merge has published them, they needn't be named again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = RECORD_SCHEMA):
         self.spark = spark
+        self._schema = widened(RECORD_SCHEMA, schema)
         self.root = Location.of(spark, root)
         self.landing = LandingFolder(self.root)
         self.bronze = Layer(self.root / "bronze")
@@ -25,6 +33,11 @@ class Lake:
         self.analyses = Layer(self.root / "analyses")
         self.rejects = Layer(self.root / "rejects")
 
+    def raw_table(self) -> Table:
+        """Bronze's requests, if there are any yet, with all the fields that it is to keep."""
+        table = self.bronze.table(REQUESTS, if_missing=self._schema)
+        return replace(table, schema=widened(table.schema, self._schema))
+
     def report(self, day: date) -> Layer:
         return Layer(self.root / "reports" / day.isoformat())
 

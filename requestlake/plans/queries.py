@@ -1,19 +1,37 @@
 """The batch jobs, run on a data folder in a scratch lake. Each returns what the job stored."""
 
 from contextlib import suppress
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from requestlake import dataset, snapshot
 from requestlake.errors import UnreadableValuesError
 from requestlake.functions.dates import previous_day
 from requestlake.operators.changes import describe_changes
 from requestlake.operators.filters import during, trailing_window
-from requestlake.plans import bronze, daily, digest, extract, gold, silver
+from requestlake.plans import bronze, daily, digest, extract, gold, silver, views, withdrawals
 from requestlake.plans.lake import REQUESTS, Lake
+from requestlake.schema import RECORD_FIELDS
 from requestlake.snapshot import AS_OF, LAST_LOADED, LAST_RUN, MISSED_DAYS, YESTERDAY
 from requestlake.sources.landing import BACKFILL
+from requestlake.storage.scratch import materialize
+
+# What the source sends in some files, beyond the known fields.
+_FURTHER_FIELDS = "location struct<latitude: string, longitude: string>, tags array<string>"
+
+# How each gold table reads as a `group_value`, its `requests` and a `measure`.
+_GOLD_SUMMARIES = {
+    "requests_by_ward": "ward, request_count, NULL FROM {}",
+    "requests_by_type": "sr_type, request_count, NULL FROM {}",
+    "response_time_by_type": "sr_type, total_requests, avg_days_to_close FROM {}",
+    "resolution_rate": "status, request_count, pct_of_total FROM {}",
+    "daily_volume": "string(request_date), requests_created, still_open FROM {}",
+    "geo_points": "ward, count(*), NULL FROM {} GROUP BY ward",
+}
 
 
 def backfill_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +68,19 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read_table(REQUESTS)
 
 
+def load_bronze_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after a load that also keeps the nested `location` and `tags` of the waiting files."""
+    root = snapshot.lake_with_landing(spark, data_dir).root
+    lake = Lake(spark, root.path, StructType.fromDDL(_FURTHER_FIELDS))
+    bronze.load_bronze(lake)
+    return lake.bronze.read_table(REQUESTS).selectExpr(
+        *RECORD_FIELDS,
+        "location.latitude AS location_latitude",
+        "location.longitude AS location_longitude",
+        "tags",
+    )
+
+
 def catch_up_missed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after extracting and loading every day since its last load."""
     lake = snapshot.lake_with_bronze(spark, data_dir)
@@ -139,6 +170,54 @@ def run_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_summary(lake, YESTERDAY)
 
 
+def serve_current_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What dashboards see under gold's lasting names, before and after a daily run."""
+    lake, database = snapshot.lake_with_landing(spark, data_dir), f"dashboards_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=(lake.root / "views").path)
+    silver.build_silver(lake)
+    gold.build_gold(lake)
+    views.share_gold(lake, database)
+
+    def shown(stage: str) -> DataFrame:
+        statement = " UNION ALL ".join(
+            f"SELECT '{stage}', '{name}', {summary.format(f'{database}.{name}')}"
+            for name, summary in _GOLD_SUMMARIES.items()
+        )
+        columns = "stage", "table_name", "group_value", "requests", "measure"
+        return spark.sql(statement).toDF(*columns)
+
+    before = materialize(shown("before"))
+    daily.run_daily(lake, snapshot.source(spark, data_dir), AS_OF, daily.INCREMENTAL_STEPS)
+    return before.union(shown("after"))
+
+
+def retire_withdrawn_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each table before and after retiring the requests that the source withdrew."""
+    lake = _lake_with_silver(spark, data_dir)
+    gold.build_gold(lake)
+    before = _table_sizes(lake).toDF("table_name", "rows_before", "requests_before")
+    withdrawals.retire_withdrawn(lake, dataset.portal(spark, data_dir))
+    return before.join(_table_sizes(lake), "table_name").selectExpr(
+        "table_name",
+        "rows_before",
+        "row_count AS rows_after",
+        "requests_before - requests AS requests_removed",
+    )
+
+
+def _table_sizes(lake: Lake) -> DataFrame:
+    """Gold's inventory, with the same for bronze, silver and the list of withdrawn requests."""
+    requests = lake.silver.table(REQUESTS)
+    withdrawn = lake.silver.table(silver.WITHDRAWN, if_missing=requests.schema)
+    sizes = [
+        gold.gold_inventory(lake),
+        lake.bronze.read_table(REQUESTS).selectExpr("'bronze'", "count(*)", "0"),
+        requests.read().selectExpr("'silver'", "count(*)", "count(*)"),
+        withdrawn.read().selectExpr("'withdrawn'", "count(*)", "0"),
+    ]
+    return reduce(DataFrame.union, sizes)
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = snapshot.lake_with_bronze(spark, data_dir)
     silver.build_silver(lake)

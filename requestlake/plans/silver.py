@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.errors import UnreadableValuesError
-from requestlake.operators.changes import apply_changes, find_changes
+from requestlake.operators.changes import apply_changes, find_changes, weighted_rows
 from requestlake.operators.cleaning import (
+    SILVER_FIELDS,
     conform,
     current_requests,
     rejected_records,
@@ -19,7 +20,8 @@ from requestlake.plans.bronze import LAST_DELIVERIES
 from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.schema import KEY
 from requestlake.sources.landing import delivered_records
-from requestlake.storage.scratch import materialize
+from requestlake.storage.layouts import SILVER_LAYOUT
+from requestlake.storage.scratch import materialized
 from requestlake.storage.tables import Layer, Table
 
 log = logging.getLogger(__name__)
@@ -28,20 +30,25 @@ STAGING_VIEW = "silver_candidate"
 CHANGES = "last_changes"
 REJECTED = "rejected_records"
 UNREADABLE = "unreadable_values"
+WITHDRAWN = "withdrawn"
 
 
 def build_silver(lake: Lake, strict: bool = False) -> int:
     """Rebuild silver from all of bronze, publish it if its keys are unique, and return its size.
 
     Unreadable dates and coordinates become null. With `strict` they stop the job instead: they
-    are listed in a table of `lake.rejects`, and `UnreadableValuesError` is raised.
+    are listed in a table of `lake.rejects`, and `UnreadableValuesError` is raised. Requests on the
+    list of withdrawn ones are left out.
     """
     bronze = lake.bronze.table(REQUESTS)
     if strict:
         offenders = lake.rejects.replace_table(UNREADABLE, unreadable_values(bronze.read())).count()
         if offenders:
             raise UnreadableValuesError(f"{offenders} values are unreadable; see {UNREADABLE}")
-    return validate_and_promote(lake.silver, current_requests(bronze.read()), bronze.version)
+    requests = current_requests(bronze.read())
+    if withdrawn := lake.silver.current().tables.get(WITHDRAWN):
+        requests = requests.join(withdrawn.read(), KEY, "left_anti")
+    return validate_and_promote(lake.silver, requests, bronze.version)
 
 
 def update_silver(lake: Lake) -> None:
@@ -59,7 +66,7 @@ def update_silver(lake: Lake) -> None:
 
 def staging_view(layer: Layer, candidate: DataFrame, name: str = STAGING_VIEW) -> Table:
     """Write a candidate beside the live table, and let SQL query it under `name`."""
-    staged = layer.stage(REQUESTS, candidate)
+    staged = layer.stage(REQUESTS, candidate, SILVER_LAYOUT)
     staged.read().createOrReplaceTempView(name)
     return staged
 
@@ -78,27 +85,40 @@ def validate_and_promote(layer: Layer, candidate: DataFrame, built_from: str | N
     return size
 
 
-def refresh_silver(lake: Lake, batch: DataFrame, built_from: str | None = None) -> DataFrame:
+def refresh_silver(
+    lake: Lake, batch: DataFrame, built_from: str | None = None, withdrawn: Table | None = None
+) -> DataFrame:
     """Apply a batch of raw records to the published silver, and return what changed.
 
     The result is the same as loading the batch into bronze and rebuilding, but only the batch is
-    cleaned and only the files that hold its keys are rewritten. The changes are published too, for
-    `refresh_gold` to use.
+    cleaned, and only the partitions with an old or new row of it are rewritten. The changes are
+    published too, for `refresh_gold` to use, and so is a new list of `withdrawn` requests.
     """
-    release, before = lake.silver.current(), lake.silver.table(REQUESTS)
-    rows = materialize(conform(newest_records(batch)))
-    touched, untouched = before.split(rows, KEY)
-    found = find_changes(touched.read(), rows, belongs=F.isnotnull("created_date"))
-    changes = lake.silver.stage(CHANGES, found)
-    rewritten = lake.silver.stage(REQUESTS, apply_changes(touched.read(), changes.read()))
-    # The other files passed this gate before, and share no key with the batch or the touched files.
+    layer = lake.silver
+    release, before = layer.current(), layer.table(REQUESTS)
+    withdrawn = withdrawn or release.tables.get(WITHDRAWN)
+    cleaned = conform(newest_records(batch.select(*SILVER_FIELDS)))
+    belongs = F.isnotnull("created_date")
+    if withdrawn:
+        cleaned = cleaned.join(withdrawn.read().withColumn("_listed", F.lit(True)), KEY, "left")
+        belongs &= F.isnull("_listed")
+    with materialized(cleaned, lake.spark) as rows:
+        holding, _ = before.split_for_merge(rows, KEY, SILVER_LAYOUT)
+        changes = layer.stage(CHANGES, find_changes(holding.read(), rows, belongs))
+
+    changed = SILVER_LAYOUT.partitions_of(weighted_rows(changes.read()))
+    touched, untouched = before.split(changed)
+    applied = apply_changes(touched.read(), changes.read())
+    rewritten = layer.stage(REQUESTS, applied, SILVER_LAYOUT, touched.is_laid_out)
+    # The other partitions passed this gate before, and hold no key that changed.
     require_unique(rewritten.read())
     after = untouched + rewritten
-    lake.silver.publish(
-        {REQUESTS: after, CHANGES: changes},
+    layer.publish(
+        {REQUESTS: after, CHANGES: changes} | ({WITHDRAWN: withdrawn} if withdrawn else {}),
         based_on=release,
         built_from=built_from,
         last_refresh=[before.version, after.version],
+        changed_partitions=changed,
     )
     return changes.read()
 

@@ -1,7 +1,10 @@
 """Stable SQL names for a lake's tables, whose files change with every release."""
 
-from requestlake.plans.gold import GOLD_TABLES
 from requestlake.plans.lake import Lake
+from requestlake.reports.gold import GOLD_TABLES
+from requestlake.storage.tables import Layer, Table
+
+_SHARED_IN = "shared_in"
 
 
 def open_views(lake: Lake) -> list[str]:
@@ -18,18 +21,32 @@ def open_views(lake: Lake) -> list[str]:
 
 
 def share_gold(lake: Lake, database: str) -> None:
-    """Point views in an existing database of the catalog at the live gold tables.
+    """From now on, keep a view of each gold table in an existing database of the catalog.
 
-    Dashboards that query these views need to know nothing of this library. Call it after each
-    build of gold; until then, they go on seeing the tables of the build before.
+    Dashboards that query these views need to know nothing of this library. The lake remembers the
+    database, and every job that publishes gold brings the views up to date.
     """
-    tables = lake.gold.current().tables
-    for name in GOLD_TABLES:
-        (folder,) = tables[name].paths
-        lake.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{name}"
-            f" AS SELECT * FROM parquet.{_quoted(folder)}"
-        )
+    if not lake.spark.catalog.databaseExists(_quoted(database)):
+        raise ValueError(f"the catalog has no database {database!r}")
+    lake.gold.publish({}, **{_SHARED_IN: database})
+    repoint_shared_views(lake)
+
+
+def repoint_shared_views(lake: Lake) -> None:
+    """Point the views of `share_gold`, if there are any, at the live gold tables."""
+    release = lake.gold.current()
+    if database := release.notes.get(_SHARED_IN):
+        for name in filter(release.tables.get, GOLD_TABLES):
+            rows = _select_all(lake.gold, release.tables[name])
+            lake.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {rows}")
+
+
+def _select_all(layer: Layer, table: Table) -> str:
+    if not table.paths:
+        return f"SELECT inline(CAST(NULL AS array<struct<{table.schema.toDDL()}>>))"
+    root = f"{layer.folder.path}/"
+    folders = ",".join(path.removeprefix(root) for path in table.paths)
+    return f"SELECT * FROM parquet.{_quoted(f'{root}{{{folders}}}')}"
 
 
 def _quoted(identifier: str) -> str:

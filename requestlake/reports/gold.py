@@ -61,6 +61,8 @@ AGGREGATES = {
     "resolution_rate": Aggregate("status", "request_count", _status_shares),
     "daily_volume": Aggregate("string(date(created_date))", "requests_created", _days),
 }
+GEO_POINTS = "geo_points"
+GOLD_TABLES = (*AGGREGATES, GEO_POINTS)
 
 
 def tally(silver: DataFrame, tables: Iterable[str] = AGGREGATES, weight: str = "1") -> DataFrame:
@@ -123,10 +125,10 @@ def daily_volume(silver: DataFrame) -> DataFrame:
     return _aggregate(silver, "daily_volume")
 
 
-def geo_points(silver: DataFrame) -> DataFrame:
+def geo_points(silver: DataFrame, *extra_columns: str) -> DataFrame:
     """A map point for every request that has both coordinates."""
     located = silver.where("NOT is_missing_location")
-    return located.select("sr_type", "ward", "latitude", "longitude", "status")
+    return located.select("sr_type", "ward", "latitude", "longitude", "status", *extra_columns)
 
 
 def dashboard_feed(silver: DataFrame) -> DataFrame:

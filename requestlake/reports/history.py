@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlake.functions.dates import MICROS_PER_HOUR, day_of, epoch_micros
-from requestlake.functions.parsing import computed_once, parse_timestamp
+from requestlake.functions.parsing import parse_timestamp
+from requestlake.operators.cleaning import parse_fields
 from requestlake.functions.ratios import percentage
 from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import share_of_total
@@ -17,8 +18,7 @@ _FIELDS = fields_through(VERSION)
 
 def versions(archive: DataFrame) -> DataFrame:
     """One row per request and readable `modified` time, however often and late it was delivered."""
-    modified = computed_once(parse_timestamp(VERSION))
-    timed = archive.select(*_FIELDS).withColumn("modified", modified).drop(VERSION)
+    timed = parse_fields(archive.select(*_FIELDS), [VERSION]).withColumnRenamed(VERSION, "modified")
     return latest_per_key(require_fields(timed, [KEY, "modified"]), [KEY, "modified"], version=[])
 
 

@@ -7,6 +7,7 @@ from requestlake.reports import (
     activity,
     audits,
     backlog,
+    drift,
     estimates,
     geography,
     gold,
@@ -213,13 +214,18 @@ def merge_outcomes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.merge_outcomes_by_day(archive(spark, data_dir))
 
 
+def batch_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily batch's mix of values departs from that of the four weeks before."""
+    return drift.batch_value_drift(archive(spark, data_dir))
+
+
 def overwritten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the daily merges filled in, changed or erased each field."""
     return audits.overwritten_fields(archive(spark, data_dir))
 
 
 def missing_request_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of request numbers that bronze skips, which point to lost requests."""
+    """The ranges of request numbers that bronze skips, and the keys that have no number."""
     return hygiene.missing_request_numbers(bronze(spark, data_dir))
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from requestlake.operators.ranking import count_by
 from requestlake.operators.skew import spread_join
-from requestlake.schema import RECORD_FIELDS
-from requestlake.sources.bodies import records_of, with_record_count
+from requestlake.sources.bodies import with_record_count, with_records
 from requestlake.storage.scratch import materialize
 from requestlake.storage.tables import Layer
 
@@ -103,5 +102,5 @@ def _pulls_with_gaps(offsets: DataFrame) -> DataFrame:
 def _records_on(offsets: DataFrame, answers: DataFrame) -> DataFrame:
     chosen = offsets.where("page IS NOT NULL").select("page.response_id")
     bodies = answers.join(materialize(chosen), "response_id", "left_semi")
-    records = records_of(bodies.select("pull_id", "page_offset", "body"))
-    return records.selectExpr("pull_id", "page_offset + index AS position", *RECORD_FIELDS)
+    records = with_records(bodies.select("pull_id", "page_offset", "body")).where("index >= 0")
+    return records.selectExpr("pull_id", "page_offset + index AS position", "record.*")

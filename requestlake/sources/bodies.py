@@ -5,7 +5,7 @@ reader can't tell: it returns the first records of a cut-off file, takes a lone
 and ignores trailing text. Bodies are therefore parsed whole, with `from_json`.
 """
 
-import re
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,34 +23,49 @@ from requestlake.functions.parsing import parse_flag
 from requestlake.operators.ranking import count_by
 from requestlake.schema import RECORD_SCHEMA
 
+# More field names than this are data, such as ids, and no schema is inferred from them.
+MAX_INFERRED_FIELDS = 1_000
+
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
+# Each pattern steps over whole strings to the next number, or the next string that looks like JSON.
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)({_NUMBER})(?=\s*+[,\]}}])'
+_UP_TO_LOOKALIKE = rf'\G((?:[^"]++|"(?![\[{{]|\\u00[57][bB]){_CHARACTERS}")*+")({_CHARACTERS}")'
+
+# Marks that travel through the parser inside strings. They are random, so that no body has them.
+_WAS_NUMBER, _WAS_STRING = f"~{uuid4().hex[:16]}", f"~{uuid4().hex[:16]}"
+
 
 def with_records(bodies: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
-    """Replace `body` with one row per record: its `index` from 0 and the fields of `schema`.
+    """Replace `body` with one row per `record`, a struct of `schema`, and its `index` from 0.
 
     Absent fields are null and unknown ones are dropped. Any value in a text field is kept as its
     JSON text, and a value that doesn't suit another field is null. A body without records leaves
     one row with a null index, whose `sound` column tells an empty array from a broken body.
     """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    parsed = _with_elements(bodies, _numbers_quoted(schema.names), as_text)
+    text = _numbers_marked(F.col("body"))
+    if any(isinstance(field.dataType, StructType | ArrayType) for field in schema):
+        text = F.regexp_replace(text, _UP_TO_LOOKALIKE, f"$1{_WAS_STRING}$2")
     kept = [name for name in bodies.columns if name != "body"]
-    records = (
-        parsed.withColumn("sound", F.isnotnull("elements"))
+    return (
+        _with_elements(bodies, text, _as_text(schema))
+        .withColumn("sound", F.isnotnull("elements"))
         .select(*kept, "sound", F.posexplode_outer("elements").alias("index", "record"))
-        .select(*kept, "sound", "index", "record.*")
-    )
-    return records.withColumns(
-        {field.name: _typed(field) for field in schema if field.dataType != StringType()}
+        .withColumn("record", _typed_members(F.col("record"), schema))
     )
 
 
 def records_of(bodies: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
-    """`with_records`, without the rows that stand for empty and broken bodies."""
-    return with_records(bodies, schema).where("index IS NOT NULL").drop("sound")
+    """Replace `body` with one row per record and the fields of `schema`, as `with_records` reads.
+
+    Another column of `bodies` that has the name of a field gets an underscore before its name.
+    """
+    fields = {name.lower() for name in schema.names}
+    kept = [name for name in bodies.columns if name != "body"]
+    renamed = [F.col(name).alias("_" * (name.lower() in fields) + name) for name in kept]
+    return with_records(bodies, schema).where("index IS NOT NULL").select(*renamed, "record.*")
 
 
 def with_record_count(bodies: DataFrame) -> DataFrame:
@@ -66,7 +81,7 @@ def record_shapes(bodies: DataFrame) -> DataFrame:
     last value counts. Most records of a body share a shape, so there is little left to take apart.
     """
     # Read as text, "7" and 7 look the same. Starting every string with a mark tells them apart.
-    marked = F.regexp_replace("body", _STRING, '"s$1"')
+    marked = F.regexp_replace("body", f'"({_CHARACTERS})"', '"s$1"')
     parsed = _with_elements(bodies, marked, MapType(StringType(), StringType()))
     kept = [name for name in bodies.columns if name != "body"]
     shapes = count_by(
@@ -81,45 +96,78 @@ def record_shapes(bodies: DataFrame) -> DataFrame:
     return shapes.select(*kept, members.alias("members"), "records")
 
 
-def infer_schema(bodies: DataFrame) -> StructType:
-    """A raw schema for whatever the sound bodies hold: flags stay flags and the rest is text."""
-    members = record_shapes(bodies.select("body")).select(F.inline("members"))
-    is_flag = F.expr("bool_and(json_type = 'boolean') FILTER (WHERE json_type != 'null')")
-    fields = members.groupBy("field").agg(is_flag).orderBy("field").collect()
-    return StructType(
-        [StructField(name, BooleanType() if flag else StringType()) for name, flag in fields]
-    )
+def infer_schema(bodies: DataFrame, nested: bool = False) -> StructType:
+    """A raw schema for whatever the sound bodies hold: flags stay flags and the rest is text.
+
+    With `nested`, a field that is always an object becomes a struct, and one that is always an
+    array a list. Each such field takes a further pass over the bodies.
+    """
+    bodies = bodies.select("body")
+    members = record_shapes(bodies).select(F.inline("members"))
+    types = F.expr("collect_set(json_type) FILTER (WHERE json_type != 'null')")
+    fields = members.groupBy("field").agg(types).orderBy("field").take(MAX_INFERRED_FIELDS + 1)
+    if len(fields) > MAX_INFERRED_FIELDS:
+        raise ValueError(f"the records have over {MAX_INFERRED_FIELDS} fields; supply a schema")
+
+    def type_of(name: str, json_types: list[str]) -> DataType:
+        if not nested or json_types not in (["object"], ["array"]):
+            return BooleanType() if json_types == ["boolean"] else StringType()
+        values = records_of(bodies, StructType().add(name, StringType())).toDF("body")
+        if json_types == ["array"]:
+            return ArrayType(infer_schema(values, nested) or StringType())
+        return infer_schema(values.selectExpr("'[' || body || ']' AS body"), nested) or StringType()
+
+    return StructType([StructField(name, type_of(name, found)) for name, found in fields])
 
 
 def _with_elements(bodies: DataFrame, text: Column, element: DataType) -> DataFrame:
     """Add `elements`: the objects of a sound body, and null for a broken one."""
-    # The parser stops at the end of the first value. Nesting the body before a null, which must
-    # then come out second and last, exposes anything that trails the body's own array.
-    nested = F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")),
-        ArrayType(ArrayType(element)),
+    # The parser stops at the end of the first value. So the body goes into an object, before a key
+    # that it can't contain: its own hash. That key must then come out second and last.
+    sealed = bodies.withColumn("seal", F.sha2("body", 256))
+    wrapped = F.from_json(
+        F.concat(F.lit('{"":'), text, F.lit(',"'), "seal", F.lit('":null}')),
+        MapType(StringType(), ArrayType(element)),
         _STANDARD_JSON_ONLY,
     )
     # Exploding a single value keeps the optimizer from copying the parser into every later filter.
-    parsed = bodies.withColumn("nested", F.explode(F.array(nested)))
-    is_whole = F.expr("size(nested) = 2 AND get(nested, 1) IS NULL")
-    elements = F.get("nested", 0)
+    parsed = sealed.withColumn("wrapped", F.explode(F.array(wrapped)))
+    is_whole = F.map_keys("wrapped") == F.array(F.lit(""), "seal")
+    elements = F.try_element_at("wrapped", F.lit(""))
     sound = F.when(is_whole & F.forall(elements, F.isnotnull), elements)
-    return parsed.withColumn("elements", sound).drop("nested")
+    return parsed.withColumn("elements", sound).drop("wrapped", "seal")
 
 
-def _numbers_quoted(names: list[str]) -> Column:
-    """The body with the named fields' numbers in quotes, or `38.3600` would be read as `38.36`."""
-    member = rf'("(?:{"|".join(map(re.escape, names))})"\s*+:\s*+)({_NUMBER})'
-    body = F.col("body")
+def _numbers_marked(body: Column) -> Column:
+    """The body with its numbers as marked strings, or `38.3600` would be read as `38.36`."""
     # Most bodies have none. Searching from the colons, which are rarer than quotes, is quicker.
-    has_numbers = body.rlike(r':(?!")(?<!\d:)\s*+-?\d')
-    return F.when(has_numbers, F.regexp_replace(body, member, '$1"$2"')).otherwise(body)
+    may_have_numbers = body.rlike(r':(?!")(?<!\d:)\s*+[-\d\[]')
+    marked = F.regexp_replace(body, _UP_TO_NUMBER, f'$1"{_WAS_NUMBER}$2"')
+    return F.when(may_have_numbers, marked).otherwise(body)
+
+
+def _as_text(schema: StructType) -> StructType:
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def _typed_members(texts: Column, schema: StructType) -> Column:
+    """A struct of `schema` from one of marked texts. Names may differ only in case, or be odd."""
+    places = {f"_{i}": field for i, field in enumerate(schema)}
+    by_place = texts.cast(StructType([StructField(place, StringType()) for place in places]))
+    return F.struct(*(_typed(by_place[at], f.dataType).alias(f.name) for at, f in places.items()))
 
 
-def _typed(field: StructField) -> Column:
-    text = F.col(f"`{field.name}`")
-    return parse_flag(text) if field.dataType == BooleanType() else text.try_cast(field.dataType)
+def _typed(text: Column, wanted: DataType) -> Column:
+    if isinstance(wanted, StructType):
+        members = F.from_json(text, _as_text(wanted))
+        return F.when(text.startswith("{"), _typed_members(members, wanted))
+    if isinstance(wanted, ArrayType):
+        items = F.when(text.startswith("["), F.from_json(text, ArrayType(StringType())))
+        return F.transform(items, lambda item: _typed(item, wanted.elementType))
+    if wanted == BooleanType():
+        return parse_flag(text)
+    unmarked = F.regexp_replace(text, f'{_WAS_STRING}|"?{_WAS_NUMBER}([^"]*)"?', "$1")
+    return F.when(text.contains("~"), unmarked).otherwise(text).try_cast(wanted)
 
 
 def _member(marked_name: Column, names: Column, openings: str) -> Column:

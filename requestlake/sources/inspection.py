@@ -18,7 +18,7 @@ def check_files(files: DataFrame, rejects: Layer) -> DataFrame:
 
     A file is `archived` (under `processed/`), `backfill` or `stray` by its path. A daily file is
     `broken`, `empty` or `ready` by its body. `copy_of` names the first ready file with the same
-    body, which is compared by SHA-256 so that no body is shuffled.
+    body, which is compared by SHA-256 so that no sound body is shuffled.
     """
     path, body = F.col("file_path"), F.col("body")
     is_daily = is_extract(path, DAILY)
@@ -27,6 +27,19 @@ def check_files(files: DataFrame, rejects: Layer) -> DataFrame:
         F.octet_length(body).cast("long").alias("body_bytes"),
         F.when(is_daily, body).alias("body"),
     )
+    # A long file comes in several rows, whose narrow summaries are put together again.
+    pages = with_record_count(sized).select(
+        path,
+        "body_bytes",
+        "records",
+        F.when(F.col("records") > 0, F.sha2(body, 256)).alias("digest"),
+        F.when(F.isnull("records"), body).alias("body"),
+    )
+    summed = pages.groupBy(path).agg(
+        *(F.sum(name).alias(name) for name in ("body_bytes", "records")),
+        F.sha2(F.array_join(F.sort_array(F.collect_list("digest")), ""), 256).alias("digest"),
+        F.max(body).alias("body"),
+    )
     verdict = (
         F.when(path.startswith("processed/"), "archived")
         .when(is_extract(path, BACKFILL), "backfill")
@@ -35,15 +48,7 @@ def check_files(files: DataFrame, rejects: Layer) -> DataFrame:
         .when(F.col("records") == 0, "empty")
         .otherwise("ready")
     )
-    checked = materialize(
-        with_record_count(sized).withColumns(
-            {
-                "verdict": verdict,
-                "digest": F.when(F.col("records") > 0, F.sha2(body, 256)),
-                "body": F.when(F.isnull("records"), body),
-            }
-        )
-    )
+    checked = materialize(summed.withColumn("verdict", verdict))
     rejects.replace_table(BROKEN_FILES, checked.where("verdict = 'broken'").select(path, body))
 
     ready = checked.where("verdict = 'ready'")

@@ -1,10 +1,12 @@
 """The landing folder, where extracts wait to be loaded.
 
 Other systems deliver top-level files named `requests_<kind>_<day>....json`. This library's own
-extracts can be far too large for one file, so they are folders named `requests_<kind>_<day>.pages`
-with one file per page. Either way a file is one JSON array of records.
+extracts can be far too large for one task to write, so they are folders named
+`requests_<kind>_<day>.pages` with one file per page. Every file is one JSON array of records.
 """
 
+import re
+from collections.abc import Iterable
 from datetime import date
 from uuid import uuid4
 
@@ -12,26 +14,25 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from requestlake.operators.sizes import packed
-from requestlake.schema import ARCHIVE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
-from requestlake.session import small_frame
+from requestlake.schema import RECORD_FIELDS, RECORD_SCHEMA
 from requestlake.sources.bodies import infer_schema, records_of, with_records
+from requestlake.sources.files import list_files, read_bodies
 from requestlake.storage.location import Location, TaskLocation, for_each_file
 
 DAILY = "daily"
 BACKFILL = "backfill"
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# A stream's batch takes about this much of the files that are waiting; later ones take the rest.
+BATCH_BYTES = 64 * 2**30
 
-_SCAN_OPTIONS = {
+STREAM_OPTIONS = {
     "recursiveFileLookup": "true",
     # By default a stream ignores files that are a week older than the newest. None is too late.
     "maxFileAge": "36500d",
-    # Delivered files have no checksum files, and looking for one fails on a name with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
 }
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def extract_name(kind: str, day: date) -> str:
     return f"requests_{kind}_{day.isoformat()}.pages"
@@ -39,14 +40,15 @@ def extract_name(kind: str, day: date) -> str:
 
 def is_extract(file_path: Column, kind: str) -> Column:
     """Whether a path in the landing folder names an extract of this kind, or a page of one."""
-    return file_path.rlike(rf"^requests_{kind}_[^/]*(\.json|\.pages/part-[^/]*)\z")
+    return file_path.rlike(rf"^{_extract_files(kind)}\z")
 
 
 class LandingFolder:
-    """The folder `landing` under `root`, and those beside it that files are moved to afterwards.
+    """The folder `landing` under `root`, and the shelves beside it that files are moved to.
 
-    Loaded files go to `archive`, broken ones to `quarantine` and replaced extracts to
-    `superseded`. These lie outside the landing folder so that listing it doesn't get slower.
+    Loaded daily files go to `archive`, merged backfills to `backfills`, broken files to
+    `quarantine` and replaced extracts to `superseded`. These lie outside the landing folder, and a
+    scan for one kind of extract enters no other folder, so a load lists only what is waiting.
     """
 
     def __init__(self, root: Location):
@@ -55,41 +57,53 @@ class LandingFolder:
         self.folder = root / "landing"
         self.folder.make_folder()
 
-    def land_pages(self, pages: DataFrame) -> list[Location]:
+    def land_pages(self, pages: DataFrame, names: Iterable[str]) -> list[Location]:
         """Write rows of `extract` name and page `body`, and return the extracts that had pages.
 
         An extract is written aside and then renamed into place, so a load sees all of it or none.
-        It replaces a waiting extract of the same name.
+        Once all pages are written, every waiting extract with one of the `names` is superseded,
+        even if this time it had no pages.
         """
         writer = pages.select("extract", "body").write.partitionBy("extract")
         with (self.root / "drafts").temporary_folder("extract") as folder:
-            drafts = folder / "pages"
-            writer.option("maxRecordsPerFile", 1).text(drafts.path)
-            return [self._move_in(draft) for draft in drafts.children("extract=*")]
+            writer.option("maxRecordsPerFile", 1).text((folder / "pages").path)
+            landed = []
+            for name in names:
+                extract, draft = self.folder / name, folder / "pages" / f"extract={name}"
+                self.shelve(extract, "superseded")
+                if draft.exists():
+                    draft.move_to(extract)
+                    landed.append(extract)
+            return landed
+
+    def shelve(self, extract: Location, shelf: str) -> None:
+        """Move an extract out of the landing folder, if it is there."""
+        if extract.exists():
+            extract.move_to(self.root / shelf / uuid4().hex / extract.name)
 
     def restore(self, files: DataFrame) -> None:
         """Put back files that were kept as rows of `file_path` and `body`."""
         spread = files.select("file_path", "body").repartition(self._task_count(), "file_path")
         for_each_file(spread, self.folder, _write_file)
 
-    def read_extract(self, extract: Location) -> DataFrame:
+    def read_extract(self, extract: Location, schema: StructType = RECORD_SCHEMA) -> DataFrame:
         """The records of one extract that `land_pages` returned."""
-        pages = self.spark.read.text(extract.path, wholetext=True).toDF("body")
-        return records_of(pages).drop("index")
+        return records_of(self.spark.read.text(extract.path, wholetext=True).toDF("body"), schema)
+
+    def files(self, kind: str | None = None) -> DataFrame:
+        """The `file_path` and `body` of a kind's waiting files, or of all files of any name.
 
-    def files(self) -> DataFrame:
-        """The `file_path` and `body` of every file, whatever its name. `restore` is the reverse."""
-        blanks = [(file.name, "") for file in self.folder.empty_files("[!._]*")]
-        listed = _scan(self.folder).select("file_path", "body")
-        return listed.union(small_frame(self.spark, blanks, "file_path string, body string"))
+        A long array takes several rows. For shorter files, `restore` is the reverse of this.
+        """
+        return _scan(self.folder, kind).select("file_path", "body")
 
     def read_json(self, kind: str, schema: StructType | None = RECORD_SCHEMA) -> DataFrame:
         """The `file_path` and fields of every record in the sound, waiting files of a kind.
 
         Without a schema, one is inferred from the files. The files stay where they are.
         """
-        files = _scan(self.folder, kind).select("file_path", "body")
-        return records_of(files, infer_schema(files) if schema is None else schema).drop("index")
+        files = self.files(kind)
+        return records_of(files, infer_schema(files) if schema is None else schema)
 
     def read_landing(self) -> DataFrame:
         """The records of the waiting daily files, with the `extract_date` in each file's name."""
@@ -97,62 +111,57 @@ class LandingFolder:
 
     def read_archive(self, streaming: bool = False) -> DataFrame:
         """The `dated_records` of all loaded daily files, parsed anew from the archived JSON."""
-        return dated_records(self.archived_deliveries(streaming))
+        return dated_records(self.archived_deliveries(streaming=streaming))
 
-    def read_backfills(self) -> DataFrame:
-        """The `dated_records` of the backfill extracts, which stay in the landing folder."""
-        return dated_records(with_records(_scan(self.folder, BACKFILL)))
+    def read_backfills(self, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+        """The `dated_records` of the merged backfills, and of any in the landing folder."""
+        merged = _scan(self.root / "backfills", BACKFILL, shelved=True)
+        return dated_records(with_records(merged.union(_scan(self.folder, BACKFILL)), schema))
 
-    def deliveries(self, streaming: bool = False) -> DataFrame:
-        """The waiting daily files, as a row per record and a row for each file without any.
+    def deliveries(self, schema: StructType = RECORD_SCHEMA, streaming: bool = False) -> DataFrame:
+        """The waiting daily files, as a row per `record` and a row for each file without any.
 
         Once stored, this is both the batch to load and the exact list of the files it came from.
-        A batch always takes all waiting files, so it never holds part of an extract.
         """
-        return with_records(_scan(self.folder, DAILY, streaming))
+        return with_records(_scan(self.folder, DAILY, streaming), schema)
 
-    def archived_deliveries(self, streaming: bool = False) -> DataFrame:
+    def archived_deliveries(
+        self, schema: StructType = RECORD_SCHEMA, streaming: bool = False
+    ) -> DataFrame:
         """`deliveries`, for the files that have been loaded."""
         archive = self.root / "archive"
         archive.make_folder()
-        return with_records(_scan(archive, DAILY, streaming, levels_down=1))
+        return with_records(_scan(archive, DAILY, streaming, shelved=True), schema)
 
     def file_away(self, deliveries: DataFrame, load_id: str) -> None:
-        """Move the files of stored `deliveries` to the archive, or to quarantine if broken.
+        """Move each file of stored `deliveries` to the archive, or to quarantine if it is broken.
 
-        A file that is gone, or has changed since it was read, is left alone. The step can thus be
-        repeated after a crash, and it never archives content that wasn't loaded.
+        Pages move one by one, so the archive gets exactly the ones that were merged. A file that is
+        gone, or has changed since it was read, is left alone. The step can thus be repeated after a
+        crash, and it never archives content that wasn't loaded.
         """
-        entries = (
+        files = (
             deliveries.where("coalesce(index, 0) = 0")
-            .withColumn("entry", F.substring_index("file_path", "/", 1))
-            .repartition(self._task_count(), "entry")
-            .groupBy("entry")
-            .agg(
-                F.expr("if(bool_and(sound), 'archive', 'quarantine') AS shelf"),
-                F.expr("min(struct(file_path, file_size, file_time)) AS witness"),
-            )
+            .select("file_path", "file_size", "file_time", "sound")
+            .repartition(self._task_count(), "file_path")
+            .distinct()
         )
 
-        def move_if_unchanged(root: Location | TaskLocation, row: Row) -> None:
-            file_path, size, time = row.witness
-            if (root / "landing" / file_path).stamp() == (size, time):
-                (root / "landing" / row.entry).move_to(root / row.shelf / load_id / row.entry)
+        def move_if_unchanged(root: TaskLocation, file: Row) -> None:
+            waiting = root / "landing" / file.file_path
+            if waiting.stamp() == (file.file_size, file.file_time):
+                shelf = "archive" if file.sound else "quarantine"
+                waiting.move_to(root / shelf / load_id / file.file_path)
 
-        for_each_file(entries, self.root, move_if_unchanged)
+        for_each_file(files, self.root, move_if_unchanged)
+        for extract in self.folder.children(f"requests_{DAILY}_*.pages"):
+            if not extract.children("[!._]*"):
+                extract.move_to(self.root / "archive" / load_id / f".emptied-{uuid4().hex}")
 
     def quarantine_zero_byte_files(self) -> None:
-        """Set aside the daily files that are too empty for Spark to list."""
-        shelf = self.root / "quarantine" / uuid4().hex
+        """Set aside the daily files that are too empty for a stream to notice."""
         for file in self.folder.empty_files(f"requests_{DAILY}_*.json"):
-            file.move_to(shelf / file.name)
-
-    def _move_in(self, draft: Location) -> Location:
-        extract = self.folder / draft.name.removeprefix("extract=")
-        if extract.exists():
-            extract.move_to(self.root / "superseded" / uuid4().hex / extract.name)
-        draft.move_to(extract)
-        return extract
+            self.shelve(file, "quarantine")
 
     def _task_count(self) -> int:
         return self.spark.sparkContext.defaultParallelism
@@ -160,38 +169,52 @@ class LandingFolder:
 
 def delivered_records(deliveries: DataFrame, *extra_columns: str) -> DataFrame:
     """The records among `LandingFolder.deliveries`."""
-    return deliveries.where("index IS NOT NULL").select(*extra_columns, *RECORD_FIELDS)
+    return deliveries.where("index IS NOT NULL").select(*extra_columns, "record.*")
 
 
 def dated_records(deliveries: DataFrame) -> DataFrame:
     """`delivered_records` with an `extract_date`: the one in the file's name, else its arrival."""
     arrival = F.expr("date_from_unix_date(int(file_time DIV 86400000))")
-    dated = deliveries.withColumn("extract_date", F.coalesce(_extract_date(), arrival))
-    return delivered_records(dated, "extract_date").select(*ARCHIVE_SCHEMA.names)
+    day = F.coalesce(_extract_date(), arrival).alias("extract_date")
+    return deliveries.where("index IS NOT NULL").select("record.*", day)
+
+
+def _extract_files(kind: str) -> str:
+    return rf"requests_{kind}_[^/]*(\.json|\.pages/part-[^/]*)"
 
 
 def _scan(
-    folder: Location, kind: str | None = None, streaming: bool = False, levels_down: int = 0
+    folder: Location, kind: str | None, streaming: bool = False, shelved: bool = False
 ) -> DataFrame:
-    """The `file_path`, `body`, `file_size` and `file_time` of all files, or of a kind's extracts.
+    """The `file_path`, `body`, `file_size` and `file_time` of a kind's extracts, or of all files.
 
-    They lie `levels_down` folders below `folder`. Other files are dropped from the listing and
-    never opened, and so are files of zero bytes.
+    On a shelf they lie one folder further down, which isn't part of their `file_path`.
     """
-    reader = folder.spark.readStream if streaming else folder.spark.read
-    names = f"{{requests_{kind}_*.json,part-*}}" if kind else "*"
-    files = (
-        reader.format("binaryFile")
-        .schema(_FILE_COLUMNS)
-        .options(pathGlobFilter=names, **_SCAN_OPTIONS)
-        .load(folder.path)
-    )
-    scheme_and_host, folders = r"^[^/]*(//[^/]*)?", rf"(/[^/]+){{{folder.depth + levels_down}}}/"
-    listed_path = F.regexp_replace("_metadata.file_path", scheme_and_host + folders, "")
-    wanted = files.where(is_extract(listed_path, kind)) if kind else files
-    return (wanted if streaming else packed(wanted)).select(
-        F.regexp_replace("path", scheme_and_host + folders, "").alias("file_path"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+    shelf = "[^/]+/" * shelved
+    files = shelf + (_extract_files(kind) if kind else "(?s:.*)")
+    folders = rf"{shelf}(requests_{kind}_[^/]*\.pages/)?" if kind else files
+
+    def wanted(place: str, is_file: bool) -> bool:
+        return bool(re.fullmatch(files, place) if is_file else re.fullmatch(folders, f"{place}/"))
+
+    if streaming:
+        entries = "*/" * shelved + f"requests_{kind}_*"
+        listing = _arrivals(folder, entries).where(F.col("place").rlike(rf"^{files}\z"))
+    else:
+        listing = list_files(folder, wanted)
+    file_path = F.regexp_replace("place", f"^{shelf}", "").alias("file_path")
+    return read_bodies(listing, folder).select(file_path, "body", "file_size", "file_time")
+
+
+def _arrivals(folder: Location, entries: str) -> DataFrame:
+    """A stream of the listing of new files, among or under those `entries` of the folder."""
+    options = STREAM_OPTIONS | {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = folder.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).options(**options)
+    # Hadoop can't expand a pattern beside a name with a colon, so then the whole tree is listed.
+    is_expandable = "/" not in entries and not folder.children("*:*")
+    above = rf"^[^/]*(//[^/]*)?(/[^/]+){{{folder.depth}}}/"
+    return reader.load((folder / entries if is_expandable else folder).path).select(
+        F.regexp_replace("path", above, "").alias("place"),
         F.col("length").alias("file_size"),
         F.unix_millis("modificationTime").alias("file_time"),
     )
@@ -202,7 +225,7 @@ def _extract_date() -> Column:
     return day.try_cast("date").alias("extract_date")
 
 
-def _write_file(folder: Location | TaskLocation, file: Row) -> None:
+def _write_file(folder: TaskLocation, file: Row) -> None:
     if ".." in file.file_path.split("/"):
         raise ValueError(f"{file.file_path!r} lies outside the landing folder")
     (folder / file.file_path).write_text(file.body)

@@ -1,6 +1,5 @@
 """What to ask a paged source for, and a source that serves a table."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -98,16 +97,19 @@ def _wanted_by(extract: Extract) -> Column:
 
 def _fill_pages(batches: Iterable[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
     """Join JSON records into arrays, holding no more than one unfinished page per extract."""
-    waiting: dict[str, list[str]] = defaultdict(list)
+    waiting: dict[str, pa.Array] = {}
 
-    def next_page(name: str) -> pa.RecordBatch:
-        body = "[" + ",".join(waiting[name][:page_size]) + "]"
-        del waiting[name][:page_size]
-        return pa.record_batch({"extract": [name], "body": [body]})
+    def page(name: str, records: pa.Array) -> pa.RecordBatch:
+        listed = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), ",")
+        body = pc.binary_join_element_wise("[", listed, "]", "")
+        return pa.record_batch({"extract": [name], "body": body})
 
     for batch in batches:
         for name in pc.unique(batch["extract"]).to_pylist():
-            waiting[name] += batch["record"].filter(pc.equal(batch["extract"], name)).to_pylist()
-            while len(waiting[name]) >= page_size:
-                yield next_page(name)
-    yield from (next_page(name) for name, records in waiting.items() if records)
+            arrived = batch["record"].filter(pc.equal(batch["extract"], name)).cast(pa.string())
+            records = pa.concat_arrays([waiting.get(name, arrived[:0]), arrived])
+            while len(records) >= page_size:
+                yield page(name, records[:page_size])
+                records = records[page_size:]
+            waiting[name] = records
+    yield from (page(name, records) for name, records in waiting.items() if len(records))

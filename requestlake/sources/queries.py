@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from requestlake import dataset
 from requestlake.operators import quality
 from requestlake.snapshot import empty_lake
-from requestlake.sources import answer_log, inspection
+from requestlake.sources import answer_log, change_log, inspection
 from requestlake.sources.landing import BACKFILL, DAILY, LandingFolder
 from requestlake.storage.scratch import materialize
 
@@ -20,6 +20,12 @@ def page_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_log.audit_pulls(dataset.answers(spark, data_dir))
 
 
+def apply_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A slow read of the whole source, brought up to date with the changes logged during it."""
+    changes = dataset.live_changes(spark, data_dir)
+    return change_log.apply_change_log(dataset.live_records(spark, data_dir), changes)
+
+
 def read_backfill_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the backfill files in the landing folder."""
     return _restored_folder(spark, data_dir).read_json(BACKFILL)

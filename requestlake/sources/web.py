@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlake.errors import PageError
 from requestlake.functions.dates import Period
+from requestlake.sources.files import refuse_constant
 from requestlake.sources.paged import PAGE_COLUMNS, PAGE_SIZE, Extract
 
 # The source's own id of a row. Unlike the request number it is never null or repeated.
@@ -180,7 +181,7 @@ class _Reader:
 def _last_id(answer: Answer, request: PageRequest) -> str | None:
     if answer.status != 200:
         raise ValueError(f"status {answer.status}")
-    records = json.loads(answer.body, parse_constant=_refuse_constant)
+    records = json.loads(answer.body, parse_constant=refuse_constant)
     if not isinstance(records, list):
         raise ValueError("the body is not an array")
     if not all(isinstance(record, dict) and ROW_ID in record for record in records):
@@ -191,10 +192,6 @@ def _last_id(answer: Answer, request: PageRequest) -> str | None:
     return last_id
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
 def _in_period(name: str, period: Period) -> str:
     bounds = {">=": period.start, "<": period.end}
     return " AND ".join(

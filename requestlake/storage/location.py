@@ -55,23 +55,11 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def stamp(self) -> tuple[int, int] | None:
-        """The file's size and its modification time in milliseconds, or None if it is missing."""
-        if not self.exists():
-            return None
-        status = self._fs.getFileStatus(self._hadoop_path)
-        return status.getLen(), status.getModificationTime()
-
     def children(self, pattern: str) -> list[Self]:
         """The entries of this folder whose names match a glob pattern, in order of name."""
         names = (status.getPath().getName() for status in self._matches(pattern))
         return [self / name for name in sorted(names)]
 
-    def last_child(self, pattern: str) -> Self | None:
-        """The last of `children`, found without fetching the names of the others."""
-        matches = self._fs.globStatus((self / pattern)._hadoop_path)
-        return self / matches[-1].getPath().getName() if matches else None
-
     def empty_files(self, pattern: str) -> list[Self]:
         """Those of `children` that are files of zero bytes."""
         empty = (entry for entry in self._matches(pattern) if not entry.getLen() and entry.isFile())
@@ -157,6 +145,7 @@ class TaskLocation:
         return type(self)(self.fs, f"{self.path}/{name}")
 
     def stamp(self) -> tuple[int, int] | None:
+        """The file's size and its modification time in milliseconds, or None if it is missing."""
         info = self.fs.get_file_info(self.path)
         return (info.size, info.mtime_ns // 1_000_000) if info.is_file else None
 
@@ -184,20 +173,13 @@ class TaskLocation:
 
 
 def for_each_file(
-    files: DataFrame, root: Location, action: Callable[[Location | TaskLocation, Row], None]
+    files: DataFrame, root: Location, action: Callable[[TaskLocation, Row], None]
 ) -> None:
     """Call `action(root, row)` for every row of `files`, spread over the executors.
 
-    A task may run twice, so the action has to be safe to repeat. On a file system that only
-    Hadoop knows, the rows are streamed through this process instead.
+    A task may run twice, so the action has to be safe to repeat.
     """
-    uri = root.uri
-    try:
-        TaskLocation.of(uri)
-    except (OSError, pyarrow.ArrowException):
-        for row in files.toLocalIterator():
-            action(root, row)
-        return
+    uri = root.for_tasks()
 
     def act_on_all(rows: Iterable[Row]) -> None:
         task_root = TaskLocation.of(uri)

@@ -5,11 +5,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from requestlake import dataset
+from requestlake.operators.filters import require_fields
 from requestlake.operators.merge import upsert_latest
 from requestlake.plans import silver
 from requestlake.plans.lake import REQUESTS
 from requestlake.schema import KEY
 from requestlake.snapshot import empty_lake, lake_with_bronze
+from requestlake.storage.layouts import BRONZE_LAYOUT
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +29,10 @@ def create_empty_like(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze, replaced by a compacted copy of itself."""
-    return lake_with_bronze(spark, data_dir).bronze.compact(REQUESTS, KEY)
+    """Bronze, replaced by a query on itself that drops the keyless rows which have piled up."""
+    layer = lake_with_bronze(spark, data_dir).bronze
+    keyed = require_fields(layer.read_table(REQUESTS), [KEY])
+    return layer.replace_table(REQUESTS, keyed, BRONZE_LAYOUT)
 
 
 def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,81 +1,104 @@
 """Publishing plain Parquet tables whole or not at all.
 
 Data is always written to a new folder and never changed afterwards. It goes live when a small,
-numbered release file names it, so a job that dies earlier leaves readers with the previous release.
-One job at a time may write to a layer; any number may read it.
+numbered release file names the folder, so a job that dies earlier leaves readers with the previous
+release. One job at a time may write to a layer; any number may read it.
 """
 
 import json
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from hashlib import sha256
-from pathlib import PurePosixPath
 from typing import Any, Self
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from requestlake.errors import ConcurrentChangeError
-from requestlake.operators.sizes import estimated_bytes
 from requestlake.operators.skew import spread_join
 from requestlake.session import small_frame
 from requestlake.storage.location import Location
 
-SMALL_FILE_BYTES = 4 * 2**20
+# The name of the partition for rows that were written without a layout, and so may be any rows.
+UNSORTED = "all"
+
+# Appending adds a folder to a partition. Once it has more than this many, they are made into one.
+MAX_FOLDERS = 16
+
+_PARTITION_COLUMN = "part"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are divided into folders, and sorted within their files.
+
+    `partition` gives a row's folder as an integer that is never null and has few values, such as a
+    month. The `unstored` columns serve only to compute it. `extras` gives columns that the files
+    hold beyond the table's own, for readers to skip pages by.
+    """
+
+    partition: Callable[[], Column]
+    order: tuple[str, ...] = ()
+    unstored: tuple[str, ...] = ()
+    extras: Callable[[], dict[str, Column]] = dict
+
+    def partitions_of(self, *frames: DataFrame) -> list[int]:
+        """The partitions that the rows of any of the `frames` belong to."""
+        first, *others = (frame.select(self.partition()) for frame in frames)
+        for other in others:
+            first = first.union(other)
+        return [name for (name,) in first.distinct().collect()]
 
 
 @dataclass(frozen=True)
 class Table:
-    """Parquet files and folders that together hold the rows of a table, published or not."""
+    """The Parquet folders that hold the rows of a table, published or not, by partition."""
 
     spark: SparkSession
     schema: StructType
-    paths: tuple[str, ...] = ()
+    partitions: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+
+    @property
+    def paths(self) -> list[str]:
+        return sorted(path for paths in self.partitions.values() for path in paths)
 
     @property
     def version(self) -> str:
         """A name for the table's content. Files never change, so equal paths mean equal rows."""
         return sha256(json.dumps(self.paths).encode()).hexdigest()
 
+    @property
+    def is_laid_out(self) -> bool:
+        """Whether the table has rows, and they already lie together by partition."""
+        return bool(self.partitions) and UNSORTED not in self.partitions
+
     def read(self) -> DataFrame:
-        if not self.paths:
+        if not self.partitions:
             return small_frame(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*self.paths)
 
     def __add__(self, more: Self) -> Self:
-        return replace(self, paths=self.paths + more.paths)
+        names = {**self.partitions, **more.partitions}
+        both = {n: self.partitions.get(n, ()) + more.partitions.get(n, ()) for n in names}
+        return replace(self, partitions=both)
 
-    def split(self, batch: DataFrame, key: str) -> tuple[Self, Self]:
-        """Divide the files into those that a merge of `batch` should rewrite, and the others.
+    def split(self, partitions: Iterable[int]) -> tuple[Self, Self]:
+        """The folders that may hold rows of the given partitions, and the others."""
+        wanted = {UNSORTED, *map(str, partitions)}
+        chosen = {name: paths for name, paths in self.partitions.items() if name in wanted}
+        others = {name: paths for name, paths in self.partitions.items() if name not in wanted}
+        return replace(self, partitions=chosen), replace(self, partitions=others)
 
-        The former are the files that hold a key of the batch, found by reading just the key
-        column, and all small files, so that these don't pile up.
-        """
-        stored = self.read()
-        if estimated_bytes(stored) <= SMALL_FILE_BYTES:
-            return self, replace(self, paths=())
-        keys = stored.select(key, "_metadata.file_path", "_metadata.file_size")
-        wanted = batch.select(key).distinct().withColumn("wanted", F.lit(True))
-        files = spread_join(keys, wanted, [key], "left").groupBy("file_path")
-        due = F.expr(f"count(wanted) > 0 OR max(file_size) <= {SMALL_FILE_BYTES}")
-        # This is one row per file, which is no more than Spark holds to plan any scan of the table.
-        is_due = {unquote(path): verdict for path, verdict in sorted(files.agg(due).collect())}
-        touched = [file for file in is_due if is_due[file]]
-        untouched = [file for file in is_due if not is_due[file]]
-        return self._part(touched, rest=untouched), self._part(untouched, rest=touched)
-
-    def _part(self, files: list[str], rest: list[str]) -> Self:
-        """Just `files`. A folder with none of the `rest` is named whole, as that lists faster."""
-        shared = {PurePosixPath(file).parent for file in rest}
-        whole = {PurePosixPath(path): path for path in self.paths}
-        whole = {folder: path for folder, path in whole.items() if folder not in shared}
-        paths = dict.fromkeys(whole.get(PurePosixPath(file).parent, file) for file in files)
-        return replace(self, paths=tuple(paths))
+    def split_for_merge(self, batch: DataFrame, key: str, layout: Layout) -> tuple[Self, Self]:
+        """`split` by the partitions that hold a key of `batch`, or that a row of it belongs to."""
+        if not self.partitions.keys() - {UNSORTED}:
+            return self.split([])
+        held = spread_join(self.read(), batch.select(key).distinct(), [key], "left_semi")
+        return self.split(layout.partitions_of(held, batch))
 
 
 @dataclass(frozen=True)
@@ -96,15 +119,19 @@ class Layer:
 
     def current(self) -> Release:
         """The latest release, or an empty one numbered 0. Holding on to it gives a stable view."""
-        latest = (self.folder / "releases").last_child("*.json")
-        if latest is None:
+        number = self._latest_number()
+        if not number:
             return Release()
-        stored = json.loads(latest.read_text())
+        stored = json.loads(self._release_file(number).read_text())
         tables = {
-            name: Table(self.spark, StructType.fromJson(table["schema"]), tuple(table["paths"]))
+            name: Table(
+                self.spark,
+                StructType.fromJson(table["schema"]),
+                {partition: tuple(paths) for partition, paths in table["partitions"].items()},
+            )
             for name, table in stored["tables"].items()
         }
-        return Release(stored["number"], tables, stored["notes"])
+        return Release(number, tables, stored["notes"])
 
     def table(self, name: str, if_missing: StructType | None = None) -> Table:
         """A live table. Given a schema, one that was never published counts as empty."""
@@ -119,11 +146,26 @@ class Layer:
         """The rows of a live table. Later releases don't change the returned DataFrame."""
         return self.table(name).read()
 
-    def stage(self, name: str, df: DataFrame) -> Table:
-        """Write rows where they can be inspected, without making them live."""
-        path = (self.folder / "data" / f"{name}-{uuid4().hex}").path
-        df.write.parquet(path)
-        return Table(self.spark, df.schema, (path,))
+    def stage(
+        self, name: str, df: DataFrame, layout: Layout | None = None, in_place: bool = False
+    ) -> Table:
+        """Write rows where they can be inspected, without making them live.
+
+        With a `layout`, rows are first gathered by partition, so that files have a good size; Spark
+        splits a large partition over many tasks. Rows that mostly come from a table with the same
+        partitions are `in_place` already, and are written without that shuffle.
+        """
+        folder = self.folder / "data" / f"{name}-{uuid4().hex}"
+        if layout is None:
+            df.write.parquet(folder.path)
+            return Table(self.spark, df.schema, {UNSORTED: (folder.path,)})
+        rows = df.withColumn(_PARTITION_COLUMN, layout.partition()).drop(*layout.unstored)
+        gathered = rows if in_place else rows.hint("rebalance", _PARTITION_COLUMN)
+        in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *layout.order)
+        in_order.withColumns(layout.extras()).write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        written = folder.children(f"{_PARTITION_COLUMN}=*")
+        partitions = {each.name.partition("=")[2]: (each.path,) for each in written}
+        return Table(self.spark, rows.drop(_PARTITION_COLUMN).schema, partitions)
 
     def stage_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
         """Stage several tables side by side, so that small ones don't leave the cluster idle."""
@@ -134,6 +176,16 @@ class Layer:
             }
         return {name: write.result() for name, write in writes.items()}
 
+    def appended(self, name: str, new: Table) -> Table:
+        """The live table with the staged rows `new` added, in the schema of the latter."""
+        table = new + self.table(name, if_missing=new.schema)
+        partitions = dict(table.partitions)
+        for partition, paths in table.partitions.items():
+            if len(paths) > MAX_FOLDERS:
+                crowded = replace(table, partitions={partition: paths})
+                partitions[partition] = tuple(self.stage(name, crowded.read()).paths)
+        return replace(table, partitions=partitions)
+
     def publish(
         self, tables: Mapping[str, Table], based_on: Release | None = None, **notes: Any
     ) -> None:
@@ -148,19 +200,17 @@ class Layer:
                 f"{self.folder.path} went from release {based_on.number} to {previous.number}"
             )
         release = {
-            "number": previous.number + 1,
             "tables": {
-                name: {"schema": table.schema.jsonValue(), "paths": table.paths}
+                name: {"schema": table.schema.jsonValue(), "partitions": table.partitions}
                 for name, table in {**previous.tables, **tables}.items()
             },
             "notes": {**previous.notes, **notes},
         }
-        file = self.folder / "releases" / f"{release['number']:012d}.json"
-        file.write_text(json.dumps(release))
+        self._release_file(previous.number + 1).write_text(json.dumps(release))
 
-    def replace_table(self, name: str, df: DataFrame) -> DataFrame:
+    def replace_table(self, name: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace one table's rows and schema with those of `df`, and read it back."""
-        staged = self.stage(name, df)
+        staged = self.stage(name, df, layout)
         self.publish({name: staged})
         return staged.read()
 
@@ -169,16 +219,10 @@ class Layer:
         if name not in self.current().tables:
             self.publish({name: Table(self.spark, df.schema)})
 
-    def compact(self, name: str, key: str) -> DataFrame:
-        """Rewrite a table in order of `key`, and read it back.
-
-        Merges gradually scatter neighbouring keys over many files. Recent requests have
-        neighbouring numbers, so after this a day's batch touches few files again.
-        """
+    def compact(self, name: str, layout: Layout) -> DataFrame:
+        """Rewrite a whole table into well-sized files of a layout, and read it back."""
         release = self.current()
-        # The second sort key only serves to let the rows of a hot key go to several files.
-        rows = self.read_table(name).withColumn("_origin", F.spark_partition_id())
-        compacted = self.stage(name, rows.orderBy(key, "_origin").drop("_origin"))
+        compacted = self.stage(name, self.read_table(name), layout)
         self.publish({name: compacted}, based_on=release)
         return compacted.read()
 
@@ -187,7 +231,25 @@ class Layer:
 
         Readers of earlier releases and writes in progress may still need the recent ones.
         """
-        paths = {path for table in self.current().tables.values() for path in table.paths}
-        in_use = {name for path in paths for name in path.split("/")[-2:]}
-        folders = (self.folder / "data").children("*")
-        return [folder for folder in folders if folder.name not in in_use]
+        live = {path for table in self.current().tables.values() for path in table.paths}
+        partly_live = {path.rpartition("/")[0] for path in live}
+        unused = []
+        for folder in (self.folder / "data").children("*"):
+            is_split = folder.path in partly_live
+            parts = folder.children(f"{_PARTITION_COLUMN}=*") if is_split else [folder]
+            unused += [part for part in parts if part.path not in live]
+        return unused
+
+    def _release_file(self, number: int) -> Location:
+        return self.folder / "releases" / f"{number:012d}.json"
+
+    def _latest_number(self) -> int:
+        """Releases are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._release_file(number).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1

@@ -5,7 +5,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from requestlake.operators.sizes import packed
 from requestlake.plans.bronze import DELIVERIES, archive_loaded_files, delivery_tables
 from requestlake.plans.lake import Lake
 from requestlake.session import default_settings
@@ -22,12 +21,12 @@ def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
     corrected file needs a new name. Use either this or `load_bronze` on a landing folder, not both.
     """
     layer = lake.stream(_STREAM)
-    stream = lake.landing.deliveries(streaming=True)
+    stream = lake.landing.deliveries(lake.raw_table().schema, streaming=True)
     layer.create_empty_like(DELIVERIES, stream)
     archive_loaded_files(lake, layer)
 
     def store_and_archive(batch: DataFrame, publish: Publish) -> None:
-        new = layer.stage(DELIVERIES, packed(batch))
+        new = layer.stage(DELIVERIES, batch)
         publish(delivery_tables(layer, new), load_id=uuid4().hex, files_to_archive=True)
         archive_loaded_files(lake, layer)
         lake.landing.quarantine_zero_byte_files()

@@ -4,18 +4,21 @@ None of these sets a watermark: a record counts however late it comes, and the t
 same in whatever order and batches the records arrive. Each job needs a layer to itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requestlake.functions.dates import day_of, hour_start
 from requestlake.functions.parsing import parse_timestamp
+from requestlake.operators.changes import split_by_keys
 from requestlake.operators.cleaning import SILVER_FIELDS, conform
-from requestlake.operators.sieve import split_by_keys
-from requestlake.operators.versions import latest_per_key, newest_records
+from requestlake.operators.filters import require_fields
+from requestlake.operators.versions import latest_per_key
 from requestlake.plans.lake import REQUESTS
 from requestlake.schema import KEY, RECORD_FIELDS, VERSION, fields_through
-from requestlake.storage.tables import Layer, Table
+from requestlake.storage.layouts import BRONZE_LAYOUT, SILVER_LAYOUT
+from requestlake.storage.scratch import materialized
+from requestlake.storage.tables import Layer, Layout
 from requestlake.streaming.runner import Publish, start_stream
 
 WARD_STATUS_COUNTS = "ward_status_counts"
@@ -24,7 +27,15 @@ HOURLY_CHANGES = "hourly_changes"
 VERSION_LOG = "version_log"
 
 _COUNTED = "counted_requests"
-_OPEN = "open_requests"
+_NOT_YET_DUE = "requests_not_yet_due"
+
+# The column in which a request's state lists the partitions that any version of it belonged to.
+# A batch thus knows where the rows that it replaces can be, without searching the table for them.
+_HOMES = "homes"
+
+_BY_CLOSING_MONTH = Layout(SILVER_LAYOUT.partition)
+_BY_CREATION_WEEK = Layout(lambda: _week_number(F.col("created_date")))
+_BY_MODIFICATION_WEEK = Layout(lambda: F.floor(F.col("modified_day") / 7), order=("modified_day",))
 
 
 def keep_silver(records: DataFrame, layer: Layer, every: str | None = None) -> StreamingQuery:
@@ -33,12 +44,15 @@ def keep_silver(records: DataFrame, layer: Layer, every: str | None = None) -> S
     Spark's state holds each request's newest raw record, even one that isn't fit for silver. A
     request that such a record removed therefore stays out when an older version turns up.
     """
-    newest = conform(newest_records(records.select(*SILVER_FIELDS)))
-    layer.create_empty_like(REQUESTS, newest)
+    newest = _newest_with_homes(records.select(*SILVER_FIELDS))
+    layer.create_empty_like(REQUESTS, newest.drop(_HOMES))
 
     def merge(batch: DataFrame, publish: Publish) -> None:
-        requests, _ = _stage_replacement(layer, REQUESTS, batch, "created_date IS NOT NULL")
-        publish({REQUESTS: requests})
+        touched, untouched = layer.table(REQUESTS).split(_homes_of(batch))
+        _, kept = split_by_keys(touched.read(), batch, KEY)
+        rows = kept.unionByName(require_fields(batch, ["created_date"]).drop(_HOMES))
+        rewritten = layer.stage(REQUESTS, rows, SILVER_LAYOUT, touched.is_laid_out)
+        publish({REQUESTS: untouched + rewritten})
 
     return start_stream(newest, layer, merge, stateful=True, every=every)
 
@@ -50,27 +64,31 @@ def keep_ward_status_counts(
 
     A request that changes is taken out of the group it was counted in and added to its new one.
     """
-    newest = conform(newest_records(records.select(*fields_through("ward")))).selectExpr(
-        KEY,
-        "ward",
-        "status",
-        "bigint(created_date IS NOT NULL) AS request_count",
-        "bigint(closed_date IS NULL) AS still_open",
-    )
-    layer.create_empty_like(WARD_STATUS_COUNTS, newest.drop(KEY))
+    columns = KEY, "ward", "status", "closed_date"
+    newest = _newest_with_homes(records.select(*fields_through("ward")))
+    newest = newest.select(*columns, "created_date", _HOMES)
+
+    def counted(requests: DataFrame, sign: int) -> DataFrame:
+        still_open = f"bigint(closed_date IS NULL) * {sign} AS still_open"
+        return requests.selectExpr("ward", "status", f"{sign}L AS request_count", still_open)
 
     def recount(batch: DataFrame, publish: Publish) -> None:
-        counted, replaced = _stage_replacement(layer, _COUNTED, batch, "request_count = 1")
+        new = require_fields(batch, ["created_date"]).select(*columns)
+        touched, untouched = layer.table(_COUNTED, new.schema).split(_homes_of(batch))
+        replaced, kept = split_by_keys(touched.read(), batch, KEY)
+        rewritten = layer.stage(_COUNTED, kept.union(new), _BY_CLOSING_MONTH, touched.is_laid_out)
         counts = (
             layer.read_table(WARD_STATUS_COUNTS)
-            .union(batch.where("request_count = 1").drop(KEY))
-            .union(replaced.selectExpr("ward", "status", "-request_count", "-still_open"))
+            .union(counted(new, 1))
+            .union(counted(replaced, -1))
             .groupBy("ward", "status")
             .agg(*(F.sum(name).alias(name) for name in ("request_count", "still_open")))
             .where("request_count > 0")
         )
-        publish({_COUNTED: counted, WARD_STATUS_COUNTS: layer.stage(WARD_STATUS_COUNTS, counts)})
+        recounted = layer.stage(WARD_STATUS_COUNTS, counts)
+        publish({_COUNTED: untouched + rewritten, WARD_STATUS_COUNTS: recounted})
 
+    layer.create_empty_like(WARD_STATUS_COUNTS, counted(newest, 1))
     return start_stream(newest, layer, recount, stateful=True, every=every)
 
 
@@ -79,35 +97,49 @@ def keep_overdue_requests(
 ) -> StreamingQuery:
     """Keep the list of requests that have been open for more than `limit_days`.
 
-    The clock is the latest `extract_date` seen, even on a record without a key. The list is drawn
-    from all open requests after every batch, so that time alone can make a request overdue.
+    The clock is the latest `extract_date` seen, even on a record without a key. Younger open
+    requests wait in a second table, so that time alone can make one overdue. The list holds no
+    ages, which would all change every day; `overdue_requests` adds them.
     """
-    columns = (KEY, "sr_type", "owner_department", "created_date")
+    columns = KEY, "sr_type", "owner_department", "created_date"
     newest = latest_per_key(
         records.select(*fields_through("closed_date"), "extract_date"),
         last_seen=F.max(F.unix_date("extract_date")),
+        homes=F.collect_set(_week_number(parse_timestamp("created_date"))),
     )
-    states = conform(newest, "last_seen").selectExpr(
+    states = conform(newest, "last_seen", _HOMES).selectExpr(
         *columns,
         f"{KEY} IS NOT NULL AND created_date IS NOT NULL AND closed_date IS NULL AS is_open",
         "last_seen",
+        _HOMES,
     )
 
-    def overdue(requests: DataFrame, clock: int | None) -> DataFrame:
-        days_open = F.lit(clock) - F.unix_date(day_of("created_date"))
-        return requests.where(days_open > limit_days).select(*columns, days_open.alias("days_open"))
-
     def relist(batch: DataFrame, publish: Publish) -> None:
         clock = F.lit(layer.current().notes.get("clock"))
         (clock,) = batch.agg(F.greatest(F.max("last_seen"), clock)).first()
-        still_open, _ = _stage_replacement(layer, _OPEN, batch.drop("last_seen"), "is_open")
-        listed = layer.stage(OVERDUE_REQUESTS, overdue(still_open.read(), clock))
-        publish({_OPEN: still_open, OVERDUE_REQUESTS: listed}, clock=clock)
-
-    layer.create_empty_like(OVERDUE_REQUESTS, overdue(states, clock=None))
+        _, waiting = split_by_keys(layer.read_table(_NOT_YET_DUE), batch, KEY)
+        unlisted = waiting.union(batch.where("is_open").select(*columns))
+        due = unlisted.where(_days_open(clock) > limit_days)
+
+        weeks = [*_homes_of(batch), *_BY_CREATION_WEEK.partitions_of(due)]
+        touched, untouched = layer.table(OVERDUE_REQUESTS).split(weeks)
+        _, kept = split_by_keys(touched.read(), batch, KEY)
+        listed = untouched + layer.stage(OVERDUE_REQUESTS, kept.union(due), _BY_CREATION_WEEK)
+        young = layer.stage(_NOT_YET_DUE, unlisted.where(_days_open(clock) <= limit_days))
+        publish({OVERDUE_REQUESTS: listed, _NOT_YET_DUE: young}, clock=clock)
+
+    for name in (OVERDUE_REQUESTS, _NOT_YET_DUE):
+        layer.create_empty_like(name, states.select(*columns))
     return start_stream(states, layer, relist, stateful=True, every=every)
 
 
+def overdue_requests(layer: Layer) -> DataFrame:
+    """The list that `keep_overdue_requests` keeps, with each request's `days_open` by its clock."""
+    release = layer.current()
+    days_open = _days_open(release.notes.get("clock"))
+    return release.tables[OVERDUE_REQUESTS].read().withColumn("days_open", days_open)
+
+
 def keep_hourly_changes(
     records: DataFrame, layer: Layer, every: str | None = None
 ) -> StreamingQuery:
@@ -135,34 +167,47 @@ def keep_version_log(records: DataFrame, layer: Layer, every: str | None = None)
     """Append each distinct record to a log once, however often and far apart it is delivered.
 
     The log is its own memory: beside each record it keeps a SHA-256 `fingerprint` and the
-    `modified_day`. A batch is compared with the fingerprints of the days that it touches, and with
-    no others. Deduplicating in Spark's state would send all copies of a record to one task.
+    `modified_day`. It has a folder per week, sorted by day, so a batch reads the fingerprints of
+    only the days that it touches. Spark's own state would send all copies of a record to one task.
     """
     fields = records.select(*RECORD_FIELDS)
     marks = {
         "fingerprint": F.unhex(F.sha2(F.to_json(F.struct(*RECORD_FIELDS)), 256)),
-        "modified_day": F.zeroifnull(F.unix_date(day_of(parse_timestamp(VERSION)))),
+        "modified_day": _day_number(parse_timestamp(VERSION)),
     }
     layer.create_empty_like(VERSION_LOG, fields.withColumns(marks))
 
     def append_new(batch: DataFrame, publish: Publish) -> None:
-        logged, marked = layer.table(VERSION_LOG), batch.withColumns(marks)
-        # The calendar limits the number of days, so they are always few enough to broadcast.
-        days = F.broadcast(marked.select("modified_day").distinct())
-        known = logged.read().join(days, "modified_day", "left_semi")
-        new = marked.dropDuplicates(["fingerprint"]).join(known, "fingerprint", "left_anti")
-        publish({VERSION_LOG: logged + layer.stage(VERSION_LOG, new)})
+        distinct = batch.withColumns(marks).dropDuplicates(["fingerprint"])
+        with materialized(distinct, layer.spark) as marked:
+            # The calendar limits the number of days.
+            days = [day for (day,) in marked.select("modified_day").distinct().collect()]
+            weeks, _ = layer.table(VERSION_LOG).split(day // 7 for day in days)
+            known = weeks.read().where(F.col("modified_day").isin(days))
+            new = marked.join(known, "fingerprint", "left_anti").select(*marked.columns)
+            staged = layer.stage(VERSION_LOG, new, _BY_MODIFICATION_WEEK)
+        publish({VERSION_LOG: layer.appended(VERSION_LOG, staged)})
 
     return start_stream(fields, layer, append_new, every=every)
 
 
-def _stage_replacement(
-    layer: Layer, name: str, batch: DataFrame, belongs: str
-) -> tuple[Table, DataFrame]:
-    """Stage a table with the batch's rows in place of their requests' old ones; return both.
+def _newest_with_homes(records: DataFrame) -> DataFrame:
+    """Each request's newest version in silver's types, and the closing months of all versions."""
+    homes = F.collect_set(BRONZE_LAYOUT.partition())
+    return conform(latest_per_key(require_fields(records, [KEY]), homes=homes), _HOMES)
 
-    A row that fails the SQL condition `belongs` only removes its request from the table.
-    """
-    touched, untouched = layer.table(name, if_missing=batch.schema).split(batch, KEY)
-    replaced, kept = split_by_keys(touched.read(), batch, KEY)
-    return untouched + layer.stage(name, kept.unionByName(batch.where(belongs))), replaced
+
+def _homes_of(batch: DataFrame) -> list[int]:
+    return [home for (home,) in batch.select(F.explode(_HOMES)).distinct().collect()]
+
+
+def _days_open(clock: int | None) -> Column:
+    return F.lit(clock) - _day_number(F.col("created_date"))
+
+
+def _day_number(time: Column) -> Column:
+    return F.zeroifnull(F.unix_date(day_of(time)))
+
+
+def _week_number(time: Column) -> Column:
+    return F.floor(_day_number(time) / 7)

@@ -12,6 +12,7 @@ from requestlake.plans.lake import REQUESTS
 from requestlake.schema import RECORD_FIELDS, fields_through
 from requestlake.session import default_settings
 from requestlake.snapshot import empty_lake
+from requestlake.storage.tables import Layer
 from requestlake.streaming import live_tables
 from requestlake.streaming.ingest import ingest_waiting_files, ingested_records
 from requestlake.streaming.replay import StreamingJob, replay
@@ -31,46 +32,42 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver, as kept current from the archived extracts."""
-    return _replayed(spark, data_dir, live_tables.keep_silver, REQUESTS)
+    return _replayed(spark, data_dir, live_tables.keep_silver).read_table(REQUESTS)
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per ward and status, as kept current from the archived extracts."""
-    job, table = live_tables.keep_ward_status_counts, live_tables.WARD_STATUS_COUNTS
-    return _replayed(spark, data_dir, job, table, through="ward")
+    layer = _replayed(spark, data_dir, live_tables.keep_ward_status_counts, through="ward")
+    return layer.read_table(live_tables.WARD_STATUS_COUNTS)
 
 
 def stream_overdue_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests open for more than 30 days on the day of the last archived extract."""
-    job, table = live_tables.keep_overdue_requests, live_tables.OVERDUE_REQUESTS
-    return _replayed(spark, data_dir, job, table, through="closed_date")
+    layer = _replayed(spark, data_dir, live_tables.keep_overdue_requests, through="closed_date")
+    return live_tables.overdue_requests(layer)
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records per hour of modification and department."""
-    job, table = live_tables.keep_hourly_changes, live_tables.HOURLY_CHANGES
-    return _replayed(spark, data_dir, job, table, through="closed_date")
+    layer = _replayed(spark, data_dir, live_tables.keep_hourly_changes, through="closed_date")
+    return layer.read_table(live_tables.HOURLY_CHANGES)
 
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the archived extracts, once."""
-    log = _replayed(spark, data_dir, live_tables.keep_version_log, live_tables.VERSION_LOG)
-    return log.select(*RECORD_FIELDS)
+    layer = _replayed(spark, data_dir, live_tables.keep_version_log)
+    return layer.read_table(live_tables.VERSION_LOG).select(*RECORD_FIELDS)
 
 
 def _replayed(
-    spark: SparkSession,
-    data_dir: str,
-    job: StreamingJob,
-    table: str,
-    through: str = RECORD_FIELDS[-1],
-) -> DataFrame:
-    """The job's table after a replay of the archive, without the fields after `through`."""
+    spark: SparkSession, data_dir: str, job: StreamingJob, through: str = RECORD_FIELDS[-1]
+) -> Layer:
+    """The job's tables after a replay of the archive, without the fields after `through`."""
     lake = empty_lake(spark)
-    layer = lake.stream(table)
+    layer = lake.stream("replay")
     archive = dataset.archive(spark, data_dir).select(*fields_through(through), "extract_date")
     # Spark can't coalesce a stream's state stores, and would start 200 on a cluster of any size.
     one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     with default_settings(spark, one_per_core):
         replay(archive, lake.root / "inbox", job, layer)
-    return layer.read_table(table)
+    return layer

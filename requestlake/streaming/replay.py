@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from requestlake.schema import ARCHIVE_SCHEMA
+from requestlake.sources.landing import BATCH_BYTES, STREAM_OPTIONS
 from requestlake.storage.location import Location
 from requestlake.storage.scratch import SHORT_LIVED_PARQUET
 from requestlake.storage.tables import Layer
@@ -16,11 +17,14 @@ from requestlake.storage.tables import Layer
 StreamingJob = Callable[[DataFrame, Layer], StreamingQuery]
 
 
-def follow(inbox: Location) -> DataFrame:
-    """The stream of extracted records that appear as Parquet files anywhere under `inbox`."""
+def follow(inbox: Location, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The stream of extracted records that appear as Parquet files anywhere under `inbox`.
+
+    However much is waiting, it comes in batches of about `batch_bytes`.
+    """
     inbox.make_folder()
     reader = inbox.spark.readStream.schema(ARCHIVE_SCHEMA)
-    return reader.options(recursiveFileLookup="true", maxFileAge="36500d").parquet(inbox.path)
+    return reader.options(maxBytesPerTrigger=batch_bytes, **STREAM_OPTIONS).parquet(inbox.path)
 
 
 def replay(

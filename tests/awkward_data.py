@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from requestlake.dataset import ANSWER_COLUMNS, LANDING_COLUMNS
-from requestlake.schema import ARCHIVE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
+from requestlake.schema import ARCHIVE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA, widened
 
 _READABLE_TIMES = [
     "1500-03-01T00:00:00",
@@ -84,6 +84,11 @@ def write_awkward_data(folder: Path, seed: int = 1) -> Path:
         archived_records=archive,
         landing_files=_files(rng),
         api_pages=_answers(rng),
+        live_records=[row | {"row_id": n * 10**10} for n, row in enumerate(bronze[:60])],
+        live_changes=[
+            row | {"change_id": -n, "row_id": n % 45 * 2 * 10**10, "withdrawn": n % 4 == 0}
+            for n, row in enumerate(bronze[60:160])
+        ],
     )
 
 
@@ -95,6 +100,10 @@ def write_data(folder: Path, **tables: list[dict]) -> Path:
         "archived_records": ARCHIVE_SCHEMA,
         "landing_files": StructType.fromDDL(LANDING_COLUMNS),
         "api_pages": StructType.fromDDL(ANSWER_COLUMNS),
+        "live_records": widened(StructType.fromDDL("row_id long"), RECORD_SCHEMA),
+        "live_changes": widened(
+            StructType.fromDDL("change_id long, row_id long, withdrawn boolean"), RECORD_SCHEMA
+        ),
     }
     for name, schema in schemas.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))

@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from requestlake.operators import sieve, skew
+from requestlake.operators import skew
 from requestlake.plans.lake import Lake
 from requestlake.session import start_session
-from requestlake.storage import tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -37,6 +36,8 @@ def spark():
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the data folders sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -46,16 +47,8 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture
-def sifting(monkeypatch):
-    """Sift even small tables, through a sieve so small that it passes many rows by mistake."""
-    monkeypatch.setattr(sieve, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(sieve, "SIEVE_WORDS", 4)
-
-
-@pytest.fixture
-def as_if_large(spark, monkeypatch, sifting):
-    """Treat small inputs as large: no broadcasts, hot keys split, and no file counted as small."""
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 0)
+def as_if_large(spark, monkeypatch):
+    """Treat small inputs as large: nothing is broadcast, and hot keys are split."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -16,7 +16,8 @@ from requestlake.plans.lake import Lake
 from requestlake.schema import RECORD_SCHEMA
 from requestlake.storage.location import Location
 
-TABLES = ("portal_requests", "bronze_requests", "archived_records", "landing_files", "api_pages")
+TABLES = ["portal_requests", "bronze_requests", "archived_records", "landing_files", "api_pages"]
+TABLES += ["live_records", "live_changes"]
 
 
 def record(key: str | None, modified: str | None = "2025-04-30T09:00:00.000", **fields) -> dict:
@@ -81,7 +82,7 @@ def deliver(lake: Lake, name: str, content: list[dict] | str) -> None:
 
 
 def shelved(lake: Lake, shelf: str) -> list[str]:
-    """The names of what has been moved to the archive, quarantine or superseded folder."""
+    """The names of what has been moved from the landing folder to one of the shelves."""
     return sorted(entry.name for entry in local(lake.root / shelf).glob("*/[!.]*"))
 
 

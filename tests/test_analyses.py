@@ -102,15 +102,17 @@ def test_published_analyses_can_be_joined_with_other_layers_in_sql(spark, city,
     assert "delivery_lag" in city.analyses.current().tables
 
 
-def test_shared_views_follow_gold_when_they_are_shared_again(spark, city, lake, tmp_path):
+def test_shared_views_follow_every_later_build_of_gold(spark, lake, tmp_path):
     spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path / 'catalog'}'")
-    main(["share", "--database", "dashboards", "--root", city.root.path])
-    assert rows(spark.table("dashboards.requests_by_ward")) == [("7", 2), ("Unknown", 1)]
-
-    lake.silver.replace_table(REQUESTS, silver_of(spark, []))
-    gold.build_gold(lake)
     main(["share", "--database", "dashboards", "--root", lake.root.path])
-    assert rows(spark.table("dashboards.requests_by_ward")) == []
+    for requests in ([HOLE], [HOLE, CLOSED], []):
+        lake.silver.replace_table(REQUESTS, silver_of(spark, requests))
+        gold.build_gold(lake)
+        counts = [("7", len(requests))] if requests else []
+        assert rows(spark.table("dashboards.requests_by_ward")) == counts
+        assert rows(spark.table("dashboards.geo_points")) == sorted(
+            ("Hole", "7", 38.36, -41.25, request["status"]) for request in requests
+        )
 
 
 def test_reconciling_finds_what_daily_extracts_cannot_show(spark, city):

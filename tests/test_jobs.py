@@ -21,6 +21,7 @@ from requestlake.plans.lake import REQUESTS
 from requestlake.reports import gold as gold_reports
 from requestlake.schema import RECORD_FIELDS
 from requestlake.sources.paged import TableSource
+from requestlake.storage.layouts import BRONZE_LAYOUT
 from requestlake.storage.tables import Layer
 from tests.support import deliver, frame, local, record, rows, shelved, values, waiting
 
@@ -58,7 +59,8 @@ class TestBackfill:
     def test_a_rerun_refuses_ambiguous_keys_or_holds_them_back(self, lake):
         source = source_of(lake, [record("A"), record("A"), record("B"), record(None)])
         assert bronze.backfill(lake, source, AS_OF) == 4
-        assert waiting(lake) == ["requests_backfill_2025-05-01.pages"]
+        assert waiting(lake) == []
+        assert shelved(lake, "backfills") == ["requests_backfill_2025-05-01.pages"]
         release = lake.bronze.current().number
         with pytest.raises(AmbiguousMatchError):
             bronze.backfill(lake, source, AS_OF)
@@ -117,7 +119,7 @@ class TestLoad:
         deliver(lake, "requests_daily_1.json", [record("new")])
         monkeypatch.setattr(Layer, "stage", load_then_stage)
         with pytest.raises(ConcurrentChangeError):
-            lake.bronze.compact(REQUESTS, "sr_number")
+            lake.bronze.compact(REQUESTS, BRONZE_LAYOUT)
         assert live(lake.bronze) == ["new", "old"]
 
     def test_a_crash_while_archiving_merges_nothing_twice(self, lake):
@@ -146,12 +148,33 @@ class TestLoad:
         bronze.load_bronze(lake)
         assert (live(lake.bronze), waiting(lake)) == (list("ABCDE"), [])
 
-    def test_files_without_a_key_of_the_batch_are_not_rewritten(self, lake, as_if_large):
-        before = set(seed_bronze(lake, [record("A"), record("B")]).inputFiles())
-        deliver(lake, "requests_daily_1.json", [record("B", status="new")])
+    def test_the_archive_gets_exactly_the_merged_pages_of_a_damaged_extract(self, lake):
+        deliver(lake, "requests_daily_1.pages/part-0", [record("A")])
+        # Made up for the test: a page that is cut off.
+        deliver(lake, "requests_daily_1.pages/part-1", json.dumps([record("B")])[:-1])
+        bronze.load_bronze(lake)
+        assert (live(lake.bronze), waiting(lake)) == (["A"], [])
+        assert shelved(lake, "quarantine") == ["requests_daily_1.pages"]
+        bronze.rebuild_bronze(lake)
+        assert live(lake.bronze) == ["A"]
+
+    def test_fields_that_a_load_adds_are_kept_by_later_extracts_but_not_in_silver(self, lake):
+        seed_bronze(lake, [record("old")])
+        deliver(lake, "requests_daily_1.json", [record("A", place={"x": 1.5}, tags=["t", 7])])
+        bronze.load_bronze(bronze.with_delivered_fields(lake))
+
+        schema = lake.raw_table().schema
+        bronze.backfill(lake, TableSource(frame(lake.spark, [record("B", tags=[])], schema)), AS_OF)
+        extract_daily(lake, TableSource(frame(lake.spark, [record("C", tags=["c"])], schema)), DAY)
         bronze.load_bronze(lake)
-        assert len(before & set(lake.bronze.read_table(REQUESTS).inputFiles())) == 1
-        assert live(lake.bronze, "status") == [None, "new"]
+        assert rows(lake.bronze.read_table(REQUESTS), "sr_number", "place.x", "tags") == [
+            ("A", "1.5", ["t", "7"]),
+            ("B", None, []),
+            ("C", None, ["c"]),
+            ("old", None, None),
+        ]
+        assert silver.build_silver(lake) == 4
+        assert "tags" not in lake.silver.read_table(REQUESTS).columns
 
     def test_replaying_the_archive_equals_loading_its_batches_in_turn(self, lake):
         batches = {
@@ -228,7 +251,7 @@ class TestRefresh:
         merged = upsert_latest(frame(lake.spark, self.OLD), frame(lake.spark, self.BATCH))
         refreshed = lake.silver.read_table(REQUESTS)
         assert rows(refreshed) == rows(current_requests(merged))
-        for name in gold.GOLD_TABLES:
+        for name in gold_reports.GOLD_TABLES:
             assert rows(lake.gold.read_table(name)) == rows(getattr(gold_reports, name)(refreshed))
 
     def test_changes_are_applied_once_and_without_a_rebuild(self, lake, monkeypatch):

@@ -36,6 +36,12 @@ BROKEN = [
     '[{"ward": 07}]',
     '[{"ward": 7.}]',
     '[{"other": "raw\ttab"}]',
+    '[{"city": "raw\ttab"}]',
+    '[{"city": "bad \\escape", "ward": "1"}]',
+    '[{"ward": 1, 7: 1}]',
+    '[{"sr_number": "A"}],null] junk',
+    '[{"sr_number": "A"}], "": null} junk',
+    '[{"sr_number": "A"}], "more": []',
 ]
 
 
@@ -55,7 +61,6 @@ def test_values_keep_their_json_text(spark):
         "duplicate": "true", "legacy_record": 1}]"""
     (found,) = bodies.records_of(daily_files(spark, body).select("body")).collect()
     assert {name: value for name, value in found.asDict().items() if value is not None} == {
-        "index": 0,
         "sr_number": 'é\n "ward": 1.50,',
         "ward": "7",
         "latitude": "38.3600",
@@ -66,6 +71,36 @@ def test_values_keep_their_json_text(spark):
     }
 
 
+def test_numbers_keep_their_text_at_any_depth_and_under_any_spelling_of_a_name(spark):
+    body = r'[{"street_address":{"ward":7,"x":[1.50,"2"]}, "l\u0061titude": 38.3600, "city": "~1"}]'
+    found = bodies.records_of(daily_files(spark, body))
+    assert rows(found, "street_address", "latitude", "city") == [
+        ('{"ward":7,"x":[1.50,"2"]}', "38.3600", "~1")
+    ]
+
+
+def test_a_nested_field_takes_only_values_of_its_own_shape(spark):
+    schema = StructType.fromDDL("n int, place struct<x: string>, tags array<string>")
+    records = [
+        {"n": 0, "place": {"x": "[1]", "y": 2}, "tags": ["{", None, 7, {"a": "[b"}]},
+        {"n": 1, "place": '{"x": "in a string"}', "tags": '["in a string"]'},
+        {"n": 2, "place": [], "tags": {}},
+    ]
+    found = bodies.records_of(daily_files(spark, json.dumps(records)), schema)
+    assert rows(found, *schema.names) == [
+        (0, {"x": "[1]"}, ["{", None, "7", '{"a":"[b"}']),
+        (1, None, None),
+        (2, None, None),
+    ]
+
+
+def test_inferred_fields_may_have_the_names_of_helper_columns(lake):
+    names = sorted(["index", "sound", "record", "body", "elements", "file_path", "Ward", "ward"])
+    deliver(lake, "requests_backfill_1.json", [{name: name for name in names}])
+    (found,) = lake.landing.read_json(BACKFILL, schema=None).collect()
+    assert found.asDict() == {"_file_path": "requests_backfill_1.json"} | dict(zip(names, names))
+
+
 def test_drift_goes_by_the_last_value_of_a_repeated_name(spark):
     body = '[{"ward": "7", "ward": 7, "x": {"ward": 1, "ward": 2}, "": 1e999, "city": LONG}]'
     body = body.replace("LONG", json.dumps('\\"' * 50_000))
@@ -128,6 +163,12 @@ def test_a_rerun_replaces_the_days_extract(spark, lake):
     assert (lake.root / "drafts").children("*") == []
 
 
+def test_a_rerun_without_records_leaves_nothing_waiting(spark, lake):
+    for records in ([record("first")], []):
+        extract_daily(lake, TableSource(frame(spark, records)), DAY)
+    assert (waiting(lake), len(shelved(lake, "superseded"))) == ([], 1)
+
+
 def test_an_extract_can_look_back_for_changes_that_were_published_late(spark, lake):
     changes = {"too old": "2025-04-27T23:59:59", "late": "2025-04-28", "next": "2025-05-01"}
     records = [record(key, time, created_date="2025-01-01") for key, time in changes.items()]

@@ -2,19 +2,23 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
+import pyarrow.fs
 import pytest
 
 from requestlake import dataset, snapshot
 from requestlake.catalog import all_queries
 from requestlake.functions.geo import on_globe
 from requestlake.operators.merge import upsert_latest
+from requestlake.operators.sizes import fits_broadcast
 from requestlake.reports import activity, gold
 from requestlake.schema import COORDINATE_FIELDS, TIME_FIELDS
+from requestlake.session import small_frame
 from requestlake.sources.bodies import records_of
 from requestlake.sources.paged import Extract
 from requestlake.storage.scratch import materialize
-from tests.support import deliver, frame, plan_of, record
+from tests.support import deliver, frame, plan_of, record, values
 
 DAY = date(2025, 4, 30)
 
@@ -49,6 +53,11 @@ def test_filters_on_silver_do_not_parse_its_text_again(spark, folder):
     assert not re.search("Filter .*RLIKE", plan_of(located))
 
 
+def test_a_filter_on_another_column_passes_the_cleaning(spark, folder):
+    one = dataset.silver(spark, folder).where("sr_number = 'RQ-1'")
+    assert re.search(r"PushedFilters: \[.*EqualTo\(sr_number,RQ-1\)", plan_of(one))
+
+
 def test_a_report_on_early_fields_leaves_the_later_ones_unread(spark, folder):
     assert "street_address" not in plan_of(all_queries()["response_time_by_type"](spark, folder))
 
@@ -77,18 +86,30 @@ def test_a_body_is_parsed_once_whatever_is_filtered_afterwards(spark, folder):
     assert plan_of(records).count("from_json") == 1
 
 
-def test_only_the_waiting_daily_files_are_opened(lake):
-    for name in ("requests_daily_1", "requests_backfill_1", "processed/requests_daily_1"):
-        deliver(lake, f"{name}.json", [record("A")])
-    records = lake.landing.read_landing()
-    records.collect()
-    scan = records._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numFiles").value() == 1
+def test_a_load_lists_no_other_folder_and_opens_only_the_waiting_daily_files(lake, monkeypatch):
+    names = ["requests_daily_1.json", "requests_daily_2.pages/part-0", "requests_backfill_1.json"]
+    for name in [*names, "requests_backfill_2.pages/part-0", "processed/requests_daily_0.json"]:
+        deliver(lake, name, [record("A")])
+    listed, selector = [], pyarrow.fs.FileSelector
+
+    def recording(path, **options):
+        listed.append(Path(path).name)
+        return selector(path, **options)
+
+    monkeypatch.setattr(pyarrow.fs, "FileSelector", recording)
+    assert values(lake.landing.deliveries(), "file_path") == names[:2]
+    assert listed == ["landing", "requests_daily_2.pages"]
 
 
-def test_a_small_batch_is_merged_without_shuffling_the_tables_rows(spark, folder):
-    plan = plan_of(upsert_latest(dataset.bronze(spark, folder), frame(spark, [record("A")])))
-    assert "SortMergeJoin" not in plan
+def test_a_small_batch_shuffles_no_unmatched_key_of_a_large_table(spark):
+    table = materialize(spark.range(1_500_000).selectExpr("md5(string(id)) AS key", "id"))
+    assert not fits_broadcast(table.select("key"))
+    batch = small_frame(spark, [(table.first().key, -1)], "key string, id long")
+    merged = upsert_latest(table, batch, "key", "id").selectExpr("min(id)", "count(*)")
+    assert "SortMergeJoin" not in plan_of(merged)
+    assert tuple(merged.collect()[0]) == (-1, 1_500_000)
+    described = spark._jvm.PythonSQLUtils.explainString(merged._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"rowCount=([\d.E+]+)", described))) < 50
 
 
 def test_a_large_batch_and_the_table_are_each_shuffled_once(spark, as_if_large):

@@ -1,10 +1,13 @@
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from requestlake.storage import scratch, tables
 from requestlake.storage.location import Location, TaskLocation, for_each_file
-from requestlake.storage.tables import Layer
-from tests.support import frame, local, record, rows, values
+from requestlake.storage.tables import Layer, Layout
+from tests.support import frame, local, rows, values
+
+BY_TENS = Layout(lambda: F.expr("id DIV 10"), order=("id",))
 
 
 @pytest.fixture
@@ -51,33 +54,36 @@ def test_create_empty_like_never_touches_an_existing_table(spark, layer):
     assert rows(layer.read_table("t")) == [(0,), (1,)]
 
 
-def test_split_finds_the_files_that_hold_a_batchs_keys(spark, as_if_large, layer):
-    old = layer.stage("t", frame(spark, [record("A"), record(None)]).coalesce(1))
-    recent = layer.stage("t", frame(spark, [record("B"), record("C")]).coalesce(1))
-    batch = frame(spark, [record("C"), record("C"), record("D"), record(None)])
-    touched, untouched = (old + recent).split(batch, "sr_number")
-    assert (values(touched.read()), values(untouched.read())) == (["B", "C"], [None, "A"])
-    assert (touched.paths, untouched.paths) == (recent.paths, old.paths)
+def test_a_merge_concerns_the_partitions_that_hold_or_get_a_batchs_keys(spark, as_if_large, layer):
+    layer.replace_table("t", spark.range(40).selectExpr("id AS key", "id"), BY_TENS)
+    batch = spark.sql("VALUES (5L, 25L), (5L, 99L), (NULL, 99L) AS batch(key, id)")
+    touched, untouched = layer.table("t").split_for_merge(batch, "key", BY_TENS)
+    assert (sorted(touched.partitions), sorted(untouched.partitions)) == (["0", "2"], ["1", "3"])
 
     layer.publish({"t": untouched})
-    assert tuple(folder.path for folder in layer.unused_folders()) == recent.paths
+    assert [folder.path for folder in layer.unused_folders()] == touched.paths
+
+
+def test_rows_without_a_layout_are_always_rewritten_until_they_are_compacted(spark, layer):
+    scattered = layer.replace_table("t", spark.range(30).repartition(4, "id"))
+    assert layer.table("t").split([1])[1].paths == []
+    compacted = layer.compact("t", BY_TENS)
+    assert rows(compacted) == rows(scattered) and len(compacted.inputFiles()) == 3
+    assert [part.read().count() for part in layer.table("t").split([1])] == [10, 20]
 
 
-def test_small_files_are_rewritten_even_without_a_key_of_the_batch(spark, layer, monkeypatch):
-    table = layer.stage("t", spark.range(50_000).coalesce(1)) + layer.stage("t", spark.range(1))
-    assert [part.read().count() for part in table.split(spark.range(0), "id")] == [50_001, 0]
-    monkeypatch.setattr(tables, "SMALL_FILE_BYTES", 10_000)
-    assert [part.read().count() for part in table.split(spark.range(0), "id")] == [1, 50_000]
+def test_appending_keeps_the_folders_of_a_partition_few(spark, layer, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 2)
+    for n in range(4):
+        layer.publish({"t": layer.appended("t", layer.stage("t", spark.range(n, n + 1), BY_TENS))})
+    assert (len(layer.table("t").paths), values(layer.read_table("t"), "id")) == (2, [0, 1, 2, 3])
 
 
-def test_compacting_gathers_neighbouring_keys_into_few_files(spark, as_if_large, layer):
-    scattered = layer.replace_table("t", spark.range(2_000_000).repartition(8, "id"))
-    recent = spark.range(1_999_000, 2_000_000)
-    assert layer.table("t").split(recent, "id")[1].paths == ()
-    assert layer.compact("t", "id").exceptAll(scattered).isEmpty()
-    touched, untouched = (part.read().count() for part in layer.table("t").split(recent, "id"))
-    assert touched + untouched == 2_000_000
-    assert touched < untouched
+def test_the_latest_release_is_found_without_a_listing(layer, monkeypatch):
+    monkeypatch.delattr(Location, "_matches")
+    for number in range(20):
+        assert layer.current().number == number
+        layer.publish({})
 
 
 def test_files_are_never_overwritten(lake):
@@ -88,17 +94,17 @@ def test_files_are_never_overwritten(lake):
     assert file.read_text() == "first 🚧"
 
 
-def test_tasks_see_the_same_stamp_as_the_session(lake):
+def test_tasks_see_a_files_size_and_time(lake):
     (lake.root / "file").write_text("four")
-    assert (TaskLocation.of(lake.root.uri) / "file").stamp() == (lake.root / "file").stamp()
+    modified = local(lake.root / "file").stat().st_mtime_ns // 1_000_000
+    assert (TaskLocation.of(lake.root.uri) / "file").stamp() == (4, modified)
     assert (TaskLocation.of(lake.root.uri) / "none").stamp() is None
 
 
-def test_files_can_be_handled_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+def test_a_file_system_that_tasks_cannot_reach_is_refused(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.city.link./data", tmp_path.as_uri())
-    root = Location.of(spark, "viewfs://city/data")
-    for_each_file(spark.range(3), root, lambda folder, row: (folder / str(row.id)).write_text("x"))
-    assert [file.name for file in root.children("*")] == ["0", "1", "2"]
+    with pytest.raises(OSError, match="tasks can't reach"):
+        for_each_file(spark.range(3), Location.of(spark, "viewfs://city/data"), print)
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path, monkeypatch):

@@ -1,5 +1,6 @@
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -71,7 +72,8 @@ def test_time_alone_makes_a_request_overdue_and_closing_removes_it(lake):
     feed = Feed(lake, live_tables.keep_overdue_requests, live_tables.OVERDUE_REQUESTS)
     assert values(feed.send(record("A", "1"), record("B", "1"), on=date(2025, 5, 30))) == []
     assert values(feed.send(record(None), on=date(2025, 5, 31))) == ["A", "B"]
-    overdue = feed.send(record("A", "2", closed_date="2025-05-02"), on=date(2025, 5, 2))
+    feed.send(record("A", "2", closed_date="2025-05-02"), on=date(2025, 5, 2))
+    overdue = live_tables.overdue_requests(feed.layer)
     assert rows(overdue, "sr_number", "days_open") == [("B", 31)]
 
 
@@ -94,6 +96,38 @@ def test_the_log_takes_each_version_once_and_survives_a_crash(lake, crash_once):
     assert values(feed.restart()) == [None, "A", "A", "A", "A"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "field"),
+    [
+        (live_tables.keep_silver, REQUESTS, "closed_date"),
+        (live_tables.keep_overdue_requests, live_tables.OVERDUE_REQUESTS, "created_date"),
+        (live_tables.keep_version_log, live_tables.VERSION_LOG, "last_modified_date"),
+    ],
+)
+def test_a_batch_of_one_key_reads_and_writes_one_partition(lake, job, table, field):
+    feed = Feed(lake, job, table)
+    records = [record(f"R{month}") | {field: f"2024-0{month}-15"} for month in (1, 2, 3)]
+    feed.send(*records)
+    (own, _), *others = sorted(feed.layer.table(table).partitions.items())
+    for _, (path,) in others:
+        # Made up for the test: files that would fail any job that opened them.
+        for file in Path(path.removeprefix("file:")).glob("*.parquet"):
+            file.write_text("unreadable")
+
+    feed.send(records[0] | {"sr_type": "changed"})
+    touched, untouched = feed.layer.table(table).split([own])
+    assert untouched.partitions == dict(others)
+    assert "changed" in values(touched.read(), "sr_type")
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, lake):
+    layer, inbox = lake.stream("test"), lake.root / "inbox"
+    frame(spark, map(record, "AB"), ARCHIVE_SCHEMA).write.parquet(inbox.path)
+    live_tables.keep_version_log(follow(inbox, batch_bytes=1), layer).awaitTermination()
+    assert layer.current().notes["batch_id"] >= 1
+    assert values(layer.read_table(live_tables.VERSION_LOG)) == ["A", "B"]
+
+
 def test_a_stream_can_keep_running_and_leaves_the_sessions_settings(spark, lake):
     settings = spark.conf.getAll
     layer, inbox = lake.stream("test"), lake.root / "inbox"
