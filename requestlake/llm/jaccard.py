@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from requestlake.llm.components import connected_components, relabel
 from requestlake.llm.frames import document_key, unused_name
-from requestlake.llm.shingles import ranked_sets
+from requestlake.llm.shingles import PARITY_WORDS, ranked_sets
 from requestlake.operators.skew import spread_join
 from requestlake.storage.scratch import Store, materialize, workspace
 
@@ -60,7 +60,7 @@ class Similarity:
 def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and the smallest id that links reach as `component_id`.
 
-    Equal sets are joined as one. Each set is first tried against the most central set of its lists,
+    Equal sets are joined as one. Each set is first tried against the central sets of its lists,
     which connects a group of near copies in linear time. After that, only sets that aren't yet
     connected are paired, so no link that matters is missed.
 
@@ -148,16 +148,26 @@ class _Join:
         return unlinked.unionByName(linked).drop("digest")
 
     def hub_pairs(self) -> DataFrame:
-        """Pair each set `a` with the more central set `b` that heads most of its lists."""
-        entries = self._entries(self.sets)
+        """Pair each set `a` with at most two of the more central sets `b` that head its lists.
+
+        Of those that it may be linked with, they are the most central and the one it meets most.
+        """
+        entries = self._entries(self.sets).select("key", "node", "leads", "votes")
         lists = entries.groupBy("key").agg(
             F.min(F.when(F.col("leads"), F.col("node"))).alias("hub"), F.max("node").alias("last")
         )
         hubs = self.store(lists.where("hub < last").drop("last"))
         met = spread_join(entries, hubs, ["key"], "inner").where("hub < node")
         votes = met.groupBy("node", "hub").agg(F.sum("votes").alias("votes")).where("votes >= 2")
-        best = F.min_by("hub", F.struct(-F.col("votes"), "hub"))
-        return votes.groupBy(F.col("node").alias("a")).agg(best.alias("b"))
+
+        outline = F.struct("size", "n_shared", "parities")
+        of_hub = self.sets.select(F.col("node").alias("hub"), outline.alias("b"))
+        outlined = spread_join(self.store(votes), of_hub, ["hub"], "inner").join(
+            self.sets.select("node", outline.alias("a")), "node"
+        )
+        chosen = F.array(F.min("hub"), F.min_by("hub", F.struct(-F.col("votes"), "hub")))
+        per_set = outlined.where(self._may_link()).groupBy("node").agg(chosen.alias("hubs"))
+        return per_set.selectExpr("node AS a", "explode(array_distinct(hubs)) AS b")
 
     def candidates(self, sets: DataFrame) -> DataFrame:
         """All pairs (`a`, `b`) of `sets` that differ in their `label` and may be linked."""
@@ -176,9 +186,8 @@ class _Join:
         scanning = listed.where("label > least").withColumn("lane", every_lane)
         scanned = listed.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
         met = scanning.alias("a").join(scanned.alias("b"), ["key", "lane"])
-        room, sizes = F.least("a.room", "b.room"), F.col("a.size") + F.col("b.size")
         possible = met.where("a.label > b.label AND (a.leads OR b.leads)").where(
-            self.similarity.reached(room, sizes)
+            self._may_link("a.room", "b.room")
         )
         pairs = possible.selectExpr("a.node AS a", "b.node AS b", "a.votes")
         return pairs.groupBy("a", "b").agg(F.sum("votes").alias("votes")).where("votes >= 2")
@@ -193,6 +202,15 @@ class _Join:
         linked = measured.where(self.similarity.reached(F.col("overlap"), F.col("sizes")))
         return linked.selectExpr("a", "b", "overlap / (sizes - overlap) AS jaccard")
 
+    def _may_link(self, *limits: str) -> Column:
+        """Whether the overlap of sets `a` and `b` can suffice, given their bitmaps and `limits`."""
+        differing = sum(
+            F.expr(f"bit_count(a.parities[{i}] ^ b.parities[{i}])") for i in range(PARITY_WORDS)
+        )
+        by_bitmaps = F.shiftright(F.col("a.n_shared") + F.col("b.n_shared") - differing, 1)
+        most = F.least(by_bitmaps, "a.n_shared", "b.n_shared", *limits)
+        return self.similarity.reached(most, F.col("a.size") + F.col("b.size"))
+
     def _distinct_prefixes(self) -> DataFrame:
         """A prefix leaves out two shingles fewer than a linked set must have in common with it."""
         top, bottom = self.similarity.ratio.as_integer_ratio()
@@ -200,6 +218,7 @@ class _Join:
         described = F.struct(
             "node",
             "size",
+            "parities",
             F.size("shared").cast("long").alias("n_shared"),
             F.expr(f"slice(shared, 1, {length}) AS prefix"),
             F.expr(f"aggregate(slice(frequencies, 1, {length}), 0L, (a, b) -> a + b) AS scan_cost"),
@@ -226,4 +245,4 @@ class _Join:
                 xxhash64(first, second) AS key, 2 AS votes, true AS leads,
                 n_shared - (i - 1) AS room))))"""
         entries = sets.selectExpr("*", f"inline(concat({singles}, {subsets}))")
-        return entries.drop("digest", "first_doc", "n_shared", "prefix", "scan_cost")
+        return entries.drop("digest", "first_doc", "prefix", "scan_cost")

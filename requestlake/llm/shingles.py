@@ -26,6 +26,8 @@ from requestlake.llm.text import chunks, hash_sequences, mix, offsets, split_wor
 BLOCK_BYTES = 8 * 2**20
 BUCKET_BYTES = 16 * 2**20
 
+PARITY_WORDS = 4
+
 _ROW_OVERHEAD_BYTES = 128
 _COUNTS = "block int, bucket int, keys binary, counts binary"
 _SETS = pa.schema(
@@ -37,6 +39,7 @@ _SETS = pa.schema(
         "node": pa.int64(),
         "shared": pa.list_(pa.int64()),
         "frequencies": pa.list_(pa.int32()),
+        "parities": pa.list_(pa.int64()),
     }
 )
 
@@ -68,6 +71,8 @@ def ranked_sets(docs: DataFrame, width: int, least_shared: Fraction) -> DataFram
     `digest` of its set. At least one row of each such set has, in addition:
 
     - `shared`, the shingles that others hold too, rarest first, and their `frequencies`;
+    - `parities`, a bitmap in which each shared shingle has flipped one bit, so that two sets differ
+      in at least as many shared shingles as their bitmaps do in bits;
     - `node`, a unique number that is the smaller the commoner the set's rarest shingles are, so
       that of a group of near copies the least edited comes first.
 
@@ -137,10 +142,13 @@ class _Census:
         rarest = int((1 - self.least_shared) * len(shingles)) + 1
         unshared = len(shingles) - len(frequencies)
         commonness = np.log2(frequencies[: rarest - unshared]).sum() / rarest
+        shared = shingles[is_shared][order].view(np.int64)
+        flips = np.bincount(shared % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
         return {
             "node": number - (min(round(8 * commonness), 255) << 55),
-            "shared": shingles[is_shared][order].view(np.int64),
+            "shared": shared,
             "frequencies": frequencies,
+            "parities": np.packbits(flips % 2).view(np.int64),
         }
 
     def _sets(self, block: pa.Table) -> Iterator[np.ndarray]:
