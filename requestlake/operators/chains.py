@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.operators.skew import spread_join
-from requestlake.storage.scratch import materialize
+from requestlake.storage.scratch import materialize, workspace
 
 
 def chain_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -18,22 +18,25 @@ def chain_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     distance covered: a chain of a million links takes twenty passes. Every pass settles part of
     each chain that ends, so the nodes left after a pass that settles none must lead into loops.
     """
-    settled, unsettled = _by_outcome(_first_links(nodes, key, parent))
-    previously_left = None
-    while (left := unsettled.count()) not in (0, previously_left):
-        previously_left = left
-        newly_settled, unsettled = _by_outcome(_jump(unsettled, settled.union(unsettled)))
-        settled = settled.union(newly_settled)
-    return settled.union(unsettled).selectExpr(
-        f"node AS {key}",
-        "if(outcome IS NULL, NULL, root) AS root",
-        "int(if(outcome IS NULL, NULL, depth)) AS depth",
-        "coalesce(outcome, 'cycle') AS outcome",
-    )
-
-
-def _first_links(nodes: DataFrame, key: str, parent: str) -> DataFrame:
-    links = materialize(nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent")))
+    with workspace(nodes.sparkSession) as store:
+        links = store(nodes.select(F.col(key).alias("node"), F.col(parent).alias("parent")))
+        settled, unsettled = _by_outcome(store(_first_links(links)))
+        previously_left = None
+        while (left := unsettled.count()) not in (0, previously_left):
+            previously_left = left
+            jumped = store(_jump(unsettled, settled.union(unsettled)))
+            newly_settled, unsettled = _by_outcome(jumped)
+            settled = settled.union(newly_settled)
+        traces = settled.union(unsettled).selectExpr(
+            f"node AS {key}",
+            "if(outcome IS NULL, NULL, root) AS root",
+            "int(if(outcome IS NULL, NULL, depth)) AS depth",
+            "coalesce(outcome, 'cycle') AS outcome",
+        )
+        return materialize(traces)
+
+
+def _first_links(links: DataFrame) -> DataFrame:
     parents = links.select(F.col("node").alias("parent"), F.isnull("parent").alias("is_root"))
     linked = spread_join(links.where("parent IS NOT NULL"), parents, ["parent"], "left")
     return linked.selectExpr(
@@ -54,6 +57,5 @@ def _jump(unsettled: DataFrame, traces: DataFrame) -> DataFrame:
 
 
 def _by_outcome(traces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store one pass, and return its settled and its unsettled nodes. Only the latter move on."""
-    stored = materialize(traces)
-    return stored.where("outcome IS NOT NULL"), stored.where("outcome IS NULL")
+    """The settled and the unsettled nodes of a pass. Only the latter move on."""
+    return traces.where("outcome IS NOT NULL"), traces.where("outcome IS NULL")

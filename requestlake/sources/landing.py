@@ -160,8 +160,10 @@ class LandingFolder:
 
     def quarantine_zero_byte_files(self) -> None:
         """Set aside the daily files that are too empty for a stream to notice."""
-        for file in self.folder.empty_files(f"requests_{DAILY}_*.json"):
-            self.shelve(file, "quarantine")
+        blank = _listing(self.folder, DAILY).where("file_size = 0")
+        if not blank.isEmpty():
+            files = blank.selectExpr("*", "place AS file_path", "0 AS index", "false AS sound")
+            self.file_away(files, uuid4().hex)
 
     def _task_count(self) -> int:
         return self.spark.sparkContext.defaultParallelism
@@ -191,27 +193,32 @@ def _scan(
     On a shelf they lie one folder further down, which isn't part of their `file_path`.
     """
     shelf = "[^/]+/" * shelved
-    files = shelf + (_extract_files(kind) if kind else "(?s:.*)")
+    if streaming:
+        arrivals = _arrivals(folder, None if shelved else f"requests_{kind}_*")
+        listing = arrivals.where(F.col("place").rlike(rf"^{shelf}{_extract_files(kind)}\z"))
+    else:
+        listing = _listing(folder, kind, shelf)
+    file_path = F.regexp_replace("place", f"^{shelf}", "").alias("file_path")
+    return read_bodies(listing, folder).select(file_path, "body", "file_size", "file_time")
+
+
+def _listing(folder: Location, kind: str | None, shelf: str = "") -> DataFrame:
+    """List a kind's files behind the pattern `shelf`, entering no folder that can't hold any."""
+    files = shelf + _extract_files(kind) if kind else "(?s:.*)"
     folders = rf"{shelf}(requests_{kind}_[^/]*\.pages/)?" if kind else files
 
     def wanted(place: str, is_file: bool) -> bool:
         return bool(re.fullmatch(files, place) if is_file else re.fullmatch(folders, f"{place}/"))
 
-    if streaming:
-        entries = "*/" * shelved + f"requests_{kind}_*"
-        listing = _arrivals(folder, entries).where(F.col("place").rlike(rf"^{files}\z"))
-    else:
-        listing = list_files(folder, wanted)
-    file_path = F.regexp_replace("place", f"^{shelf}", "").alias("file_path")
-    return read_bodies(listing, folder).select(file_path, "body", "file_size", "file_time")
+    return list_files(folder, wanted)
 
 
-def _arrivals(folder: Location, entries: str) -> DataFrame:
-    """A stream of the listing of new files, among or under those `entries` of the folder."""
+def _arrivals(folder: Location, entries: str | None) -> DataFrame:
+    """A stream of the listing of new files, among or under some or all of a folder's entries."""
     options = STREAM_OPTIONS | {"maxBytesPerTrigger": BATCH_BYTES}
     reader = folder.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS).options(**options)
     # Hadoop can't expand a pattern beside a name with a colon, so then the whole tree is listed.
-    is_expandable = "/" not in entries and not folder.children("*:*")
+    is_expandable = entries and not folder.children("*:*")
     above = rf"^[^/]*(//[^/]*)?(/[^/]+){{{folder.depth}}}/"
     return reader.load((folder / entries if is_expandable else folder).path).select(
         F.regexp_replace("path", above, "").alias("place"),

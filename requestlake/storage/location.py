@@ -60,11 +60,6 @@ class Location:
         names = (status.getPath().getName() for status in self._matches(pattern))
         return [self / name for name in sorted(names)]
 
-    def empty_files(self, pattern: str) -> list[Self]:
-        """Those of `children` that are files of zero bytes."""
-        empty = (entry for entry in self._matches(pattern) if not entry.getLen() and entry.isFile())
-        return [self / status.getPath().getName() for status in empty]
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._hadoop_path)
 
