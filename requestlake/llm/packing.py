@@ -74,11 +74,11 @@ def pack_documents(
 
 
 def assign_batches(sequences: DataFrame, shape: BatchShape) -> DataFrame:
-    """Add `bucket`, `padded_length`, `padding`, `batch_id` and `slot` to rows with `n_tokens`.
+    """Add `bucket`, `padded_length`, `padding`, `batch_id` and `slot` to cut sequences.
 
-    Lengths run from 1 to `shape.max_length`. Within a bucket, sequences are ordered by a hash of
-    their rows, which mixes the sources and doesn't depend on partitioning. Every batch is full but
-    the last of each bucket, and the batch ids count up from 0 without gaps.
+    `n_tokens` runs from 1 to `shape.max_length`. Within a bucket, sequences are ordered by a hash
+    of `doc_id` and `piece`, which mixes the sources and doesn't depend on partitioning. Every batch
+    is full but the last of each bucket, and the batch ids count up from 0 without gaps.
     """
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     limits = optimal_limits(histogram, shape.buckets) or [shape.max_length]
@@ -154,7 +154,7 @@ def _rank_within_buckets(rows: DataFrame, largest_bucket: int) -> DataFrame:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = math.ceil(math.log2(max(2, partitions, largest_bucket / SLICE_ROWS)))
-    drawn = rows.withColumn("draw", F.xxhash64("row"))
+    drawn = rows.withColumn("draw", F.xxhash64("row.doc_id", "row.piece"))
     sliced = drawn.withColumn("slice", F.shiftright("draw", 64 - bits))
 
     so_far = F.sum("count").over(Window.partitionBy("bucket").orderBy("slice"))
