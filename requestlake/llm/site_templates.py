@@ -6,41 +6,31 @@ from page to page, such as reader comments, or anything on a host with few pages
 markup of what is left decides.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from requestlake.llm.article import main_blocks
 from requestlake.llm.frames import map_texts, unused_name, with_fields
-from requestlake.llm.page_tree import Block, Element, Page, read_page
+from requestlake.llm.page_tree import read_page
 from requestlake.llm.urls import host_of
 from requestlake.operators.skew import spread_join
 from requestlake.storage.scratch import materialize, workspace
 
-# Tags, and words in class names, ids and roles, that mark what surrounds an article.
-_SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_COMMENT_NAMES = frozenset("comment comments discussion replies reply respond".split())
-_SURROUNDING_NAMES = _COMMENT_NAMES | frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related share sharing sidebar "
-    "social sponsor sponsored subscribe toolbar widget".split()
-)
-
 
 @dataclass(frozen=True)
 class TemplateRule:
     """When a subtree belongs to its host's template, by the distinct pages that have it.
 
     It needs `min_pages` of them, and the share `min_share` of the host's. Articles do quote each
-    other, so inside one that is marked as such the stricter `article_` limits apply.
+    other, so for an article's own paragraphs the stricter `article_` limits apply.
     """
 
     min_pages: int = 4
     min_share: float = 0.01
-    article_min_pages: int = 10
+    article_min_pages: int = 8
     article_min_share: float = 0.7
 
     def __post_init__(self) -> None:
@@ -102,106 +92,13 @@ def _subtree_digests(pages: list[bytes]) -> Iterator[tuple]:
 def _main_texts(pages: list[bytes], templates: list[dict | None]) -> Iterator[tuple]:
     for html, template in zip(pages, templates):
         page = read_page(html.decode(errors="replace"))
-        surroundings = _surroundings(page)
-        article = _marked_article(page, surroundings)
-        deleted = _template_elements(page, article, **template) if template else set()
-        left = [block for block in page.blocks if block.element not in deleted]
-        own = [block for block in left if block.element not in surroundings]
-        main = _within(own, article) if article else _unmarked_article(page, own)
-        text = "\n".join(block.text for block in main)
-        yield text, len(text), _chars(page.blocks) - _chars(left)
-
-
-def _template_elements(
-    page: Page, article: set[Element], recurring: bytes, ubiquitous: bytes
-) -> set[Element]:
-    """The elements that the host's template covers, which comes as strings of eight-byte digests.
-
-    An article that would lose half its text is a near copy of others, and is left whole.
-    """
-
-    def listed(elements: set[Element], digests: bytes) -> set[Element]:
-        roots = {each for each in elements if each.digest.to_bytes(8, signed=True) in digests}
-        return _subtrees(page, roots)
-
-    around = listed(set(page.elements) - article, recurring) - article
-    inside = listed(article, ubiquitous)
-    loss, whole = (_chars(_within(page.blocks, part)) for part in (inside, article))
-    return around | inside if 2 * loss < whole else around
-
-
-def _surroundings(page: Page) -> set[Element]:
-    """The elements that their markup sets apart from the article.
-
-    A wrapper isn't one of them, whatever it is called, if it holds the main part, a titled article,
-    or the title and most of the page's text. Neither is the title in an article's own header.
-    """
-    wrappers = set()
-    for each in reversed(page.elements):
-        is_large = 2 * each.chars > page.elements[0].chars
-        is_core = each.tag == "main" or (each.has_title and (each.tag == "article" or is_large))
-        if is_core or each in wrappers:
-            wrappers |= {each, each.parent}
-
-    def is_apart(element: Element) -> bool:
-        if element in wrappers:
-            return element.tag in _SURROUNDING_TAGS - {"form"}
-        names = _COMMENT_NAMES if element.tag == "article" else _SURROUNDING_NAMES
-        return element.tag in _SURROUNDING_TAGS or not element.names.isdisjoint(names)
-
-    apart = _subtrees(page, set(filter(is_apart, page.elements)))
-    in_articles = _subtrees(page, {each for each in page.elements if each.tag == "article"})
-    headers = {
-        each
-        for each in apart & in_articles
-        if each.parent not in apart and "header" in {each.tag, *each.names}
-    }
-    return apart - {each for each in _subtrees(page, headers) if each.tag in ("h1", "h2")}
-
-
-def _marked_article(page: Page, surroundings: set[Element]) -> set[Element]:
-    """The elements in the page's articles or else its main part, without much shorter teasers."""
-    for mark in ("article", "main"):
-        marked = [
-            each
-            for each in page.elements
-            if (each.tag == mark or each.names in ({mark}, {mark, "body"}))
-            and each.chars
-            and each not in surroundings
-        ]
-        if marked:
-            longest = max(each.chars for each in marked)
-            return _subtrees(page, {e for e in marked if e.has_title or 3 * e.chars >= longest})
-    return set()
-
-
-def _unmarked_article(page: Page, blocks: list[Block]) -> list[Block]:
-    """The blocks that aren't mostly links, in the title's nearest wrapper that has most of them."""
-    prose = [block for block in blocks if 2 * block.link_chars <= len(block.text)]
-    held: Counter[Element | None] = Counter()
-    for block in prose:
-        held[block.element] += len(block.text)
-    for element in reversed(page.elements):
-        held[element.parent] += held[element]
-    wrappers = [e for e in page.elements if e.has_title and 2 * held[e] > held[None]]
-    nearest = [each for each in wrappers if each.tag != "h1"][-1:]
-    return _within(prose, _subtrees(page, set(nearest))) if nearest else prose
-
-
-def _subtrees(page: Page, roots: set[Element]) -> set[Element]:
-    covered = set(roots)
-    for element in page.elements if roots else ():
-        if element.parent in covered:
-            covered.add(element)
-    return covered
-
-
-def _within(blocks: list[Block], elements: set[Element]) -> list[Block]:
-    return [block for block in blocks if block.element in elements]
-
-
-def _chars(blocks: list[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
+        recurring, ubiquitous = (
+            {each for each in page.elements if each.digest.to_bytes(8, signed=True) in digests}
+            for digests in (template.values() if template else (b"", b""))
+        )
+        blocks, deleted = main_blocks(page, recurring, ubiquitous)
+        text = "\n".join(block.text for block in blocks)
+        yield text, len(text), deleted
 
 
 def _packed(digests: str) -> Column:

@@ -39,8 +39,9 @@ def brute_force(text: str, benchmark: list[tuple], limits: MatchLimits) -> tuple
 def test_the_automaton_finds_the_longest_match_at_every_position(sequences, stream):
     sequences, stream = [bytes(b % 3 for b in s) for s in sequences], bytes(b % 3 for b in stream)
     found = [length for _, length in SuffixAutomaton(sequences).longest_matches(stream)]
+    known = b"|".join(sequences)
     assert found == [
-        max(n for n in range(end + 1) if not n or any(stream[end - n : end] in s for s in sequences))
+        max(n for n in range(end + 1) if stream[end - n : end] in known)
         for end in range(1, len(stream) + 1)
     ]
 

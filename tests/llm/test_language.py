@@ -21,7 +21,8 @@ def identified(spark, model, *texts, **options):
 
 def test_held_out_documents_get_their_language(spark, test_data):
     folder = str(test_data / "sf0.01")
-    found = queries.document_languages(spark, folder).join(corpus.documents(spark, folder), "doc_id")
+    truth = corpus.documents(spark, folder)
+    found = queries.document_languages(spark, folder).join(truth, "doc_id")
     hits = F.avg(F.expr("int(lang = lang_pred)"))
     share, accuracy = found.where("held_out").select(F.count("*") / found.count(), hits).first()
     assert 0.15 < share < 0.25 and accuracy > 0.98

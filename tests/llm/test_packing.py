@@ -1,7 +1,6 @@
 from collections import defaultdict
 from itertools import chain, combinations
 
-import pytest
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st

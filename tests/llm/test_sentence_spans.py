@@ -26,7 +26,7 @@ def brute_force(texts: list[str], rule: SpanRule, longest: int = 10**6) -> list[
             for last in range(first + 1, min(first + longest, len(sentences)) + 1):
                 run = tuple(folded[first:last])
                 count = sum(map(len, run))
-                if count >= rule.words_alone or (len(run) >= rule.sentences and count >= rule.words):
+                if count >= (rule.words if len(run) >= rule.sentences else rule.words_alone):
                     gone.update(range(first, last) if run in seen else ())
                     seen.add(run)
         results.append([word for n, each in enumerate(sentences) if n not in gone for word in each])
@@ -70,7 +70,7 @@ def test_the_first_occurrence_stays_and_later_ones_are_cut_and_reported(spark):
 
 def test_short_formulas_may_repeat_but_one_long_sentence_may_not(spark):
     formula, sentence = " Yes.  Thank you. Goodbye.\n\n", prose("long", 1, length=55)
-    assert cleaned(spark, [formula, formula, sentence, sentence]) == [formula, formula, sentence, ""]
+    assert cleaned(spark, [formula, sentence] * 2) == [formula, sentence, formula, ""]
 
 
 def test_a_very_long_text_that_repeats_itself_keeps_one_copy(spark):

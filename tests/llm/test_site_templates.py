@@ -36,7 +36,7 @@ def test_only_counting_exposes_an_unmarked_template_and_only_on_its_own_host(spa
     assert [text for _, text, _ in on_site] == [
         f"{prose(n, 2)}\n{prose(-n - 1, 1)}" for n in range(12)
     ]
-    assert {deleted for _, _, deleted in on_site} == {len(f"{SLOGAN}Open dailyCall usTell a friend")}
+    assert {row[2] for row in on_site} == {len(f"{SLOGAN}Open dailyCall usTell a friend")}
     assert SLOGAN in elsewhere[1] and elsewhere[2] == 0
 
 
@@ -49,14 +49,31 @@ def test_an_article_loses_what_is_on_every_page_but_keeps_what_some_quote(spark)
     def article(n: int) -> str:
         return f"<article><p>{prose(n, 2)}<p>{'Often quoted' * (n % 2)}<p>Tell a friend</article>"
 
-    result = extract_main_text(pages(spark, [(n, "http://a.example", article(n)) for n in range(12)]))
-    found = [text for _, text in rows(result, "page_id", "text")]
+    site = pages(spark, [(n, "http://a.example", article(n)) for n in range(12)])
+    found = [text for _, text in rows(extract_main_text(site), "page_id", "text")]
     assert found == [prose(n, 2) + "\nOften quoted" * (n % 2) for n in range(12)]
 
 
 def test_near_copies_of_an_article_stay_whole(spark):
     site = [(n, "http://a.example", f"<main><p>{prose(0, 5)}<p>{n}</main>") for n in range(12)]
-    assert all(prose(0, 5) in text for text in values(extract_main_text(pages(spark, site)), "text"))
+    found = values(extract_main_text(pages(spark, site)), "text")
+    assert all(prose(0, 5) in text for text in found)
+
+
+def test_without_telling_markup_rotating_boxes_and_comments_go_but_quotes_and_copies_stay(spark):
+    def lines(n: int) -> list[str]:
+        return [f"Title {n}", prose(n, 6), f"Licence {n % 3}"]
+
+    def page(n: int) -> str:
+        title, body, licence = lines(min(n, 25))
+        return f"""<div class=k><p>{SLOGAN}</div><div><div class=q><h1>{title}</h1><p>{body}
+            <div class=z>Offer {n % 5}</div><p>{licence}</div>
+            <div><div><p>Reader {n}: {prose(-n - 1, 4)}</div><div><p>{prose(n + 99, 4)}</div></div>
+            <p>Tip {n % 4}</div>"""
+
+    site = pages(spark, [(n, "http://a.example", page(n)) for n in range(30)])
+    found = [text for _, text in rows(extract_main_text(site), "page_id", "text")]
+    assert found == ["\n".join(lines(min(n, 25))) for n in range(30)]
 
 
 def test_markup_decides_where_there_is_nothing_to_count(spark):

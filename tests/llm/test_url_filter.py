@@ -75,7 +75,8 @@ def test_the_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spark):
 
 def test_odd_urls_and_entries(spark):
     long = "http://a.org/" + "x/" * 200_000
-    urls = [None, "", "a.org/x", "file:///x", "http://a.org?u=http://b/", "x://É.ORG/\n", long, long]
+    urls = [None, "", "a.org/x", "file:///x", "http://a.org?u=http://b/", "x://É.ORG/\n"]
+    urls += [long, long]
     rules = [("ORG", "/", "allow"), ("org", "/", "block"), ("a.org", None, "allow")]
     rules += [(None, "/", "block"), ("", "", "block"), ("a.org", "/x", None)]
     result = judged(spark, urls, [None, "", "no url", long, long], rules)
