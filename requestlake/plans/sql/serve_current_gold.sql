@@ -8,7 +8,9 @@ WITH newest AS (
     WHERE sr_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY stage, sr_number ORDER BY $newest_first) = 1
 ),
-silver AS (SELECT * FROM (SELECT stage, $silver_columns FROM newest) WHERE created_date IS NOT NULL),
+silver AS (
+    SELECT * FROM (SELECT stage, $silver_columns FROM newest) WHERE created_date IS NOT NULL
+),
 closings AS (
     SELECT stage, sr_type, sum($days_to_close) AS days, count(closed_date) AS n
     FROM silver

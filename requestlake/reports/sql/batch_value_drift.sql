@@ -10,8 +10,10 @@ WITH kept AS (
     FROM kept
 ), sides AS (
     SELECT extract_date, field,
-           count(*) FILTER (day = extract_date) AS here, count(*) FILTER (day < extract_date) AS earlier,
-           sum(here) OVER batch::BIGINT AS records, sum(earlier) OVER batch::BIGINT AS baseline_records
+           count(*) FILTER (day = extract_date) AS here,
+           count(*) FILTER (day < extract_date) AS earlier,
+           sum(here) OVER batch::BIGINT AS records,
+           sum(earlier) OVER batch::BIGINT AS baseline_records
     FROM (SELECT DISTINCT extract_date FROM kept)
     JOIN cells ON day BETWEEN extract_date - 28 AND extract_date
     GROUP BY extract_date, field, value

@@ -162,7 +162,8 @@ class Layer:
         rows = df.withColumn(_PARTITION_COLUMN, layout.partition()).drop(*layout.unstored)
         gathered = rows if in_place else rows.hint("rebalance", _PARTITION_COLUMN)
         in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *layout.order)
-        in_order.withColumns(layout.extras()).write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        stored = in_order.withColumns(layout.extras())
+        stored.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         written = folder.children(f"{_PARTITION_COLUMN}=*")
         partitions = {each.name.partition("=")[2]: (each.path,) for each in written}
         return Table(self.spark, rows.drop(_PARTITION_COLUMN).schema, partitions)
