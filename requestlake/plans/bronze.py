@@ -63,10 +63,10 @@ def merge_backfill(lake: Lake, records: DataFrame, hold_back_ambiguous: bool = F
     if hold_back_ambiguous:
         merged, ambiguous = upsert_unambiguous(touched.read(), incoming.read())
         lake.rejects.replace_table(HELD_BACK, ambiguous)
-        rewritten = lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT, touched.is_laid_out)
+        rewritten = lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT)
     elif touched.paths:
         merged = upsert(touched.read(), incoming.read())
-        rewritten = lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT, touched.is_laid_out)
+        rewritten = lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT)
     lake.bronze.publish({REQUESTS: untouched + rewritten}, based_on=release)
 
 
@@ -195,7 +195,7 @@ def rebuild_bronze(lake: Lake) -> None:
 def _stage_merge(lake: Lake, table: Table, batch: DataFrame, guard: bool = False) -> Table:
     touched, untouched = table.split_for_merge(batch, KEY, BRONZE_LAYOUT)
     merged = upsert_latest(touched.read(), batch, guard=guard)
-    return untouched + lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT, touched.is_laid_out)
+    return untouched + lake.bronze.stage(REQUESTS, merged, BRONZE_LAYOUT)
 
 
 def _profile_and_warn(batch: DataFrame) -> DataFrame:

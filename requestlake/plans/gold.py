@@ -19,7 +19,9 @@ def build_gold(lake: Lake) -> None:
     They are published in one step, so a reader of the lake never mixes tables from different runs.
     """
     silver = lake.silver.table(REQUESTS)
-    _publish(lake, tally(silver.read()), _stage_points(lake, silver), silver.version)
+    requests = silver.read()
+    lake.gold.publish(_stage(lake, tally(requests), requests), built_from=silver.version)
+    repoint_shared_views(lake)
 
 
 def refresh_gold(lake: Lake) -> None:
@@ -31,17 +33,17 @@ def refresh_gold(lake: Lake) -> None:
     """
     silver, gold = lake.silver.current(), lake.gold.current()
     requests, built_from = silver.tables[REQUESTS], gold.notes.get("built_from")
-    is_one_behind = silver.notes.get("last_refresh") == [built_from, requests.version]
-    if built_from == requests.version:
-        repoint_shared_views(lake)
-    elif is_one_behind:
+    if built_from != requests.version:
+        if silver.notes.get("last_refresh") != [built_from, requests.version]:
+            build_gold(lake)
+            return
         changed = silver.notes["changed_partitions"]
         (touched, _), (_, kept) = requests.split(changed), gold.tables[GEO_POINTS].split(changed)
         difference = tally(weighted_rows(silver.tables[CHANGES].read()), weight="weight")
-        tallies = add_tallies(gold.tables[TALLIES].read(), difference)
-        _publish(lake, tallies, kept + _stage_points(lake, touched), requests.version)
-    else:
-        build_gold(lake)
+        tables = _stage(lake, add_tallies(gold.tables[TALLIES].read(), difference), touched.read())
+        tables[GEO_POINTS] += kept
+        lake.gold.publish(tables, built_from=requests.version)
+    repoint_shared_views(lake)
 
 
 def gold_inventory(lake: Lake) -> DataFrame:
@@ -65,14 +67,9 @@ def gold_inventory(lake: Lake) -> DataFrame:
     return inventory
 
 
-def _stage_points(lake: Lake, requests: Table) -> Table:
-    points = geo_points(requests.read(), *POINTS_LAYOUT.unstored)
-    return lake.gold.stage(GEO_POINTS, points, POINTS_LAYOUT, requests.is_laid_out)
-
-
-def _publish(lake: Lake, tallies: DataFrame, points: Table, silver_version: str) -> None:
-    tables = {TALLIES: lake.gold.stage(TALLIES, tallies), GEO_POINTS: points}
+def _stage(lake: Lake, tallies: DataFrame, requests: DataFrame) -> dict[str, Table]:
+    """The tallies, the aggregates that follow from them, and the map points of `requests`."""
+    frames = {TALLIES: tallies, GEO_POINTS: geo_points(requests, *POINTS_LAYOUT.unstored)}
+    tables = lake.gold.stage_all(frames, **{GEO_POINTS: POINTS_LAYOUT})
     stored = tables[TALLIES].read()
-    tables |= lake.gold.stage_all({name: present(stored, name) for name in AGGREGATES})
-    lake.gold.publish(tables, built_from=silver_version)
-    repoint_shared_views(lake)
+    return tables | lake.gold.stage_all({name: present(stored, name) for name in AGGREGATES})

@@ -109,7 +109,7 @@ def refresh_silver(
     changed = SILVER_LAYOUT.partitions_of(weighted_rows(changes.read()))
     touched, untouched = before.split(changed)
     applied = apply_changes(touched.read(), changes.read())
-    rewritten = layer.stage(REQUESTS, applied, SILVER_LAYOUT, touched.is_laid_out)
+    rewritten = layer.stage(REQUESTS, applied, SILVER_LAYOUT)
     # The other partitions passed this gate before, and hold no key that changed.
     require_unique(rewritten.read())
     after = untouched + rewritten

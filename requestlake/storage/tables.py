@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from requestlake.errors import ConcurrentChangeError
 from requestlake.operators.skew import spread_join
-from requestlake.session import small_frame
+from requestlake.session import default_settings, small_frame
 from requestlake.storage.location import Location
 
 # The name of the partition for rows that were written without a layout, and so may be any rows.
@@ -31,6 +31,9 @@ MAX_FOLDERS = 16
 
 _PARTITION_COLUMN = "part"
 
+# A task's rows are divided over several files, so tasks that read a large shuffle take more of it.
+_LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -71,11 +74,6 @@ class Table:
         """A name for the table's content. Files never change, so equal paths mean equal rows."""
         return sha256(json.dumps(self.paths).encode()).hexdigest()
 
-    @property
-    def is_laid_out(self) -> bool:
-        """Whether the table has rows, and they already lie together by partition."""
-        return bool(self.partitions) and UNSORTED not in self.partitions
-
     def read(self) -> DataFrame:
         if not self.partitions:
             return small_frame(self.spark, [], self.schema.toDDL())
@@ -147,34 +145,35 @@ class Layer:
         return self.table(name).read()
 
     def stage(
-        self, name: str, df: DataFrame, layout: Layout | None = None, in_place: bool = False
+        self, name: str, df: DataFrame, layout: Layout | None = None, gather: bool = False
     ) -> Table:
         """Write rows where they can be inspected, without making them live.
 
-        With a `layout`, rows are first gathered by partition, so that files have a good size; Spark
-        splits a large partition over many tasks. Rows that mostly come from a table with the same
-        partitions are `in_place` already, and are written without that shuffle.
+        A `layout` costs no shuffle: each task writes a file for each partition that it has rows of.
+        Where that would make too many files, `gather` first shuffles the rows by partition, and
+        Spark splits a large partition over many tasks.
         """
         folder = self.folder / "data" / f"{name}-{uuid4().hex}"
         if layout is None:
             df.write.parquet(folder.path)
             return Table(self.spark, df.schema, {UNSORTED: (folder.path,)})
         rows = df.withColumn(_PARTITION_COLUMN, layout.partition()).drop(*layout.unstored)
-        gathered = rows if in_place else rows.hint("rebalance", _PARTITION_COLUMN)
+        gathered = rows.hint("rebalance", _PARTITION_COLUMN) if gather else rows
         in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *layout.order)
-        stored = in_order.withColumns(layout.extras())
-        stored.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        with default_settings(df.sparkSession, _LARGE_TASKS):
+            stored = in_order.withColumns(layout.extras())
+            stored.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         written = folder.children(f"{_PARTITION_COLUMN}=*")
         partitions = {each.name.partition("=")[2]: (each.path,) for each in written}
         return Table(self.spark, rows.drop(_PARTITION_COLUMN).schema, partitions)
 
-    def stage_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Table]:
+    def stage_all(self, frames: Mapping[str, DataFrame], **layouts: Layout) -> dict[str, Table]:
         """Stage several tables side by side, so that small ones don't leave the cluster idle."""
         with ThreadPoolExecutor(len(frames)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.stage), name, df)
-                for name, df in frames.items()
-            }
+            writes = {}
+            for name, df in frames.items():
+                stage = inheritable_thread_target(self.spark)(self.stage)
+                writes[name] = pool.submit(stage, name, df, layouts.get(name))
         return {name: write.result() for name, write in writes.items()}
 
     def appended(self, name: str, new: Table) -> Table:
@@ -223,7 +222,7 @@ class Layer:
     def compact(self, name: str, layout: Layout) -> DataFrame:
         """Rewrite a whole table into well-sized files of a layout, and read it back."""
         release = self.current()
-        compacted = self.stage(name, self.read_table(name), layout)
+        compacted = self.stage(name, self.read_table(name), layout, gather=True)
         self.publish({name: compacted}, based_on=release)
         return compacted.read()
 

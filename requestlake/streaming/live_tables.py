@@ -51,8 +51,7 @@ def keep_silver(records: DataFrame, layer: Layer, every: str | None = None) -> S
         touched, untouched = layer.table(REQUESTS).split(_homes_of(batch))
         _, kept = split_by_keys(touched.read(), batch, KEY)
         rows = kept.unionByName(require_fields(batch, ["created_date"]).drop(_HOMES))
-        rewritten = layer.stage(REQUESTS, rows, SILVER_LAYOUT, touched.is_laid_out)
-        publish({REQUESTS: untouched + rewritten})
+        publish({REQUESTS: untouched + layer.stage(REQUESTS, rows, SILVER_LAYOUT)})
 
     return start_stream(newest, layer, merge, stateful=True, every=every)
 
@@ -76,7 +75,7 @@ def keep_ward_status_counts(
         new = require_fields(batch, ["created_date"]).select(*columns)
         touched, untouched = layer.table(_COUNTED, new.schema).split(_homes_of(batch))
         replaced, kept = split_by_keys(touched.read(), batch, KEY)
-        rewritten = layer.stage(_COUNTED, kept.union(new), _BY_CLOSING_MONTH, touched.is_laid_out)
+        rewritten = layer.stage(_COUNTED, kept.union(new), _BY_CLOSING_MONTH)
         counts = (
             layer.read_table(WARD_STATUS_COUNTS)
             .union(counted(new, 1))
@@ -124,9 +123,9 @@ def keep_overdue_requests(
         weeks = [*_homes_of(batch), *_BY_CREATION_WEEK.partitions_of(due)]
         touched, untouched = layer.table(OVERDUE_REQUESTS).split(weeks)
         _, kept = split_by_keys(touched.read(), batch, KEY)
-        listed = untouched + layer.stage(OVERDUE_REQUESTS, kept.union(due), _BY_CREATION_WEEK)
+        listed = layer.stage(OVERDUE_REQUESTS, kept.union(due), _BY_CREATION_WEEK, gather=True)
         young = layer.stage(_NOT_YET_DUE, unlisted.where(_days_open(clock) <= limit_days))
-        publish({OVERDUE_REQUESTS: listed, _NOT_YET_DUE: young}, clock=clock)
+        publish({OVERDUE_REQUESTS: untouched + listed, _NOT_YET_DUE: young}, clock=clock)
 
     for name in (OVERDUE_REQUESTS, _NOT_YET_DUE):
         layer.create_empty_like(name, states.select(*columns))
@@ -185,7 +184,7 @@ def keep_version_log(records: DataFrame, layer: Layer, every: str | None = None)
             weeks, _ = layer.table(VERSION_LOG).split(day // 7 for day in days)
             known = weeks.read().where(F.col("modified_day").isin(days))
             new = marked.join(known, "fingerprint", "left_anti").select(*marked.columns)
-            staged = layer.stage(VERSION_LOG, new, _BY_MODIFICATION_WEEK)
+            staged = layer.stage(VERSION_LOG, new, _BY_MODIFICATION_WEEK, gather=True)
         publish({VERSION_LOG: layer.appended(VERSION_LOG, staged)})
 
     return start_stream(fields, layer, append_new, every=every)
