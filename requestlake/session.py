@@ -18,6 +18,8 @@ _SETTINGS = {
     # With these, a job's generated code is compiled once and shared by all its streams and batches.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Parquet has checksums of its own, so a lake on a local disk needs no second file for each.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 

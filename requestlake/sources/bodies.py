@@ -167,7 +167,8 @@ def _typed(text: Column, wanted: DataType) -> Column:
     if wanted == BooleanType():
         return parse_flag(text)
     unmarked = F.regexp_replace(text, f'{_WAS_STRING}|"?{_WAS_NUMBER}([^"]*)"?', "$1")
-    return F.when(text.contains("~"), unmarked).otherwise(text).try_cast(wanted)
+    plain = F.when(text.contains("~"), unmarked).otherwise(text)
+    return plain if wanted == StringType() else plain.try_cast(wanted)
 
 
 def _member(marked_name: Column, names: Column, openings: str) -> Column:

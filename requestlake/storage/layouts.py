@@ -16,7 +16,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from requestlake.functions.dates import day_of
 from requestlake.functions.parsing import parse_timestamp
-from requestlake.schema import CHANGE_FIELDS, KEY, VERSION, widened
+from requestlake.schema import CHANGE_FIELDS, VERSION, widened
 from requestlake.storage.tables import Layout, Table
 
 _DAYS = {time: f"day_of_{time}" for time in CHANGE_FIELDS}
@@ -28,7 +28,7 @@ def month_number(time: Column | str) -> Column:
     return F.zeroifnull(F.year(time) * 100 + F.month(time))
 
 
-BRONZE_LAYOUT = Layout(lambda: month_number(parse_timestamp("closed_date")), order=(KEY,))
+BRONZE_LAYOUT = Layout(lambda: month_number(parse_timestamp("closed_date")))
 
 # Parquet can't skip pages by a time without a zone, so the files also hold the days of change as
 # dates. In order of modification, a day's changes are then a few pages of a few files.

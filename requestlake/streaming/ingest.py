@@ -19,6 +19,9 @@ def ingest_new_files(lake: Lake, every: str | None = None) -> StreamingQuery:
 
     Broken files go to quarantine and don't stop the stream. Spark remembers files by path, so a
     corrected file needs a new name. Use either this or `load_bronze` on a landing folder, not both.
+
+    Only the daily entries are listed. Hadoop can't do that beside a name with a colon: one that
+    arrives stops a running stream, which lists the whole folder instead when it is started again.
     """
     layer = lake.stream(_STREAM)
     stream = lake.landing.deliveries(lake.raw_table().schema, streaming=True)
