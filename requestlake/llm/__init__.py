@@ -3,7 +3,8 @@
 Nothing else in the library depends on this package. Its operators share these conventions:
 
 - Documents have an integer `doc_id` and a `text`; pages have an integer `page_id`, a `url` and
-  `html`. An operator returns one row for each input row unless it says otherwise.
+  `html`. An operator returns one row for each input row unless it says otherwise. Repeated rows
+  thus get the same result each, and an empty table gives no rows.
 - Where other input columns are passed on, one that has the name of a result column is replaced.
 - Whole texts and whole tables are processed, and no result depends on how rows are partitioned.
 - Intermediate tables are written under `spark.checkpoint.dir`, so executors may be lost.

@@ -62,7 +62,9 @@ def decontaminate(
     Adds `removed_spans` (half-open ranges of code points), `n_words`, `n_hit` (words inside a leak)
     and `items` (the leaked ids, as sorted distinct strings); all describe the original text. A text
     without leaks stays exactly as it is, null included. Items without words match nothing, items
-    that share an id count as one, and one with a null id is removed but not listed.
+    that share an id count as one, and one with a null id is removed but not listed. An empty
+    benchmark changes nothing. Repeated rows fare alike, an empty table stays empty, and other
+    columns are kept unless a result replaces them.
     """
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).distinct()
     size = items.select(F.sum(F.length("text") + 16)).first()[0] or 1

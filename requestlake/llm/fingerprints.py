@@ -42,6 +42,8 @@ def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
 
     Null is an empty text, and two texts without paragraphs have likeness 1. Equal texts have equal
     fingerprints; so do texts that differ only in the order or repetition of their paragraphs.
+    Repeated rows fare alike, an empty table stays empty, and other columns are kept unless a result
+    replaces them.
     """
     sketches = {name: unused_name() for name in ["text", *versions]}
     sketched = docs.withColumns({held: _sketch(F.col(name)) for name, held in sketches.items()})

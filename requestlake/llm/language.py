@@ -78,7 +78,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 8
     `penalty` plus half the logarithm of the number of segments.
 
     A text that is null or has no letter gets `und`, score 0 and no languages, as does every text if
-    the model knows no language. Rows are judged one by one, without a shuffle.
+    the model knows no language. Rows are judged one by one without a shuffle, so repeated rows
+    fare alike and an empty table stays empty. Other columns are kept unless a result replaces them.
     """
 
     def identify(texts: list[bytes]) -> list[tuple]:

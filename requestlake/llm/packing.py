@@ -46,7 +46,8 @@ def pack_documents(
 
     A text is followed by an end mark, so a null or empty one is a sequence of one token. A text
     longer than `shape.max_length` becomes several sequences; nothing is truncated. Repeated rows
-    are packed as often as they occur, and a null `doc_id` is carried along.
+    are packed as often as they occur, and a null `doc_id` is carried along. Other columns are
+    ignored, and an empty table gives no sequences.
 
     The result has a row per sequence: `doc_id`, its number `piece` within the text, `first_token`,
     `n_tokens`, the columns of `assign_batches`, and the `token_ids` if `with_ids` is set.

@@ -66,7 +66,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is good, and `predicted`, 1 from 0.5 up.
 
     Null, empty and blank texts all get the score of a text without words. Rows are judged one by
-    one, without a shuffle.
+    one without a shuffle, so repeated rows fare alike and an empty table stays empty. Other columns
+    are kept unless a result replaces them.
     """
 
     def score(texts: list[bytes]) -> Iterator[tuple]:

@@ -61,7 +61,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Adds `removed_spans`, half-open ranges of code points of the original text, and their total
     `n_removed_chars`. A text without repeats stays exactly as it is, null included, and one that
-    is all repeats becomes empty.
+    is all repeats becomes empty. No row is dropped, an empty table stays empty, and other columns
+    are kept unless a result replaces them.
     """
     key, cuts = unused_name(), unused_name()
     found = materialize(_repeats(docs, rule)).toDF(key, cuts)

@@ -43,7 +43,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by newlines. Null or broken markup gives what text it has, if need be an empty one. A
-    page whose `url` is null or has no host belongs to no site, and so has no template.
+    page whose `url` is null or has no host belongs to no site, and so has no template. Repeated
+    rows fare alike, an empty table stays empty, and other columns are kept unless a result replaces
+    them.
     """
     host, template = unused_name(), unused_name()
     templates = site_templates(pages, rule).select(

@@ -28,7 +28,8 @@ def filter_urls(
 
     The result has `page_id`, `host`, `path`, `rule` (its host and path, or null), `verdict` and
     `listed`, for every row of `pages`. A URL that is null or lacks `://` has an empty host and
-    path, and is allowed. `max_blocks` bounds the Bloom filter, and never affects the result.
+    path, and is allowed. Repeated rows fare alike, other columns are ignored, and any of the three
+    tables may be empty. `max_blocks` bounds the Bloom filter, and never affects the result.
     """
     with workspace(pages.sparkSession) as store:
         entries = store(_entries(blocklist, rules))

@@ -79,7 +79,8 @@ def write_archive(
     The payload is `html` in UTF-8, with null as empty, and `captured_at` is in UTC. Of pages with
     equal payloads of at least `min_revisit_bytes`, that with the smallest `page_id` is a response
     and the others are revisits of it. Rows that tie for the smallest id are all responses, and a
-    null id counts as the greatest. Null ids and URLs come back as null.
+    null id counts as the greatest. Null ids and URLs come back as null. A record larger than a
+    frame enlarges its frame. Other columns are ignored, and an empty table makes an empty archive.
     """
     root = Location.of(pages.sparkSession, folder)
     bundles = (root / "bundles").for_tasks()
