@@ -23,6 +23,9 @@ from requestlake.storage.scratch import Store, materialize, workspace
 # A subset is a row in several shuffles, while scanning a list entry is one comparison in a join.
 _SUBSET_COST = 32
 
+# Shingles come in passages, so a subset's list is taken to hold this share of its rarer shingle's.
+_SUBSET_LIST_SHARE = 0.25
+
 # A row must hold all subsets of a small prefix. Longer prefixes are always scanned.
 _MAX_BOUNDARY = 512
 
@@ -104,10 +107,15 @@ def jaccard_links(
 def cheapest_boundary(sets: DataFrame) -> int:
     """The prefix length up to which enumerating subsets saves most against scanning lists.
 
-    `sets` has each `prefix`, and as its `scan_cost` the total length of its inverted lists.
+    `sets` has the `frequencies` of each prefix's shingles, which bound the lengths of their lists.
     """
-    length = F.size("prefix")
-    saving = F.col("scan_cost") - _SUBSET_COST * length * (length - 1) / 2
+    length = F.size("frequencies")
+
+    def saved_on(frequency: Column, place: Column) -> Column:
+        subsets = length - 1 - place
+        return frequency - subsets * (_SUBSET_COST + _SUBSET_LIST_SHARE * frequency)
+
+    saving = F.aggregate(F.transform("frequencies", saved_on), F.lit(0.0), lambda a, b: a + b)
     histogram = sets.where(length <= _MAX_BOUNDARY).groupBy(length).agg(F.sum(saving)).collect()
     lengths, savings = zip((0, 0), *sorted(histogram))
     totals = list(accumulate(savings))
@@ -176,10 +184,12 @@ class _Join:
             F.min("label").alias("least"),
             F.max("label").alias("greatest"),
             F.bool_or("leads").alias("led"),
+            F.min("size").alias("smallest"),
             F.ceil(F.count("*") / _LANE_ENTRIES).alias("lanes"),
         )
-        mixed = self.store(lists.where("led AND least < greatest").select("key", "least", "lanes"))
-        listed = self.store(spread_join(entries, mixed, ["key"], "inner"))
+        mixed = self.store(lists.where("led AND least < greatest").drop("led", "greatest"))
+        has_room = self.similarity.reached(F.col("room"), F.col("size") + F.col("smallest"))
+        listed = self.store(spread_join(entries, mixed, ["key"], "inner").where(has_room))
 
         # Sets under a list's least label, which is mostly its largest group, scan nothing.
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
@@ -221,7 +231,7 @@ class _Join:
             "parities",
             F.size("shared").cast("long").alias("n_shared"),
             F.expr(f"slice(shared, 1, {length}) AS prefix"),
-            F.expr(f"aggregate(slice(frequencies, 1, {length}), 0L, (a, b) -> a + b) AS scan_cost"),
+            F.expr(f"slice(frequencies, 1, {length}) AS frequencies"),
         )
         per_set = self.rows.where("digest IS NOT NULL").groupBy("digest")
         first = F.min_by(described, "node").alias("first")
@@ -245,4 +255,4 @@ class _Join:
                 xxhash64(first, second) AS key, 2 AS votes, true AS leads,
                 n_shared - (i - 1) AS room))))"""
         entries = sets.selectExpr("*", f"inline(concat({singles}, {subsets}))")
-        return entries.drop("digest", "first_doc", "prefix", "scan_cost")
+        return entries.drop("digest", "first_doc", "prefix", "frequencies")

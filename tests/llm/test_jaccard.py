@@ -123,13 +123,13 @@ def test_an_empty_table_has_no_groups(spark):
     assert rows(jaccard_groups(documents(spark, []))) == []
 
 
-def test_the_boundary_rises_as_far_as_long_lists_make_subsets_cheaper(spark):
-    def boundary(*costs):
-        sets = [(list(range(length)), cost) for length, cost in costs]
-        return cheapest_boundary(small_frame(spark, sets, "prefix array<long>, scan_cost long"))
+def test_the_boundary_rises_only_as_far_as_subsets_are_cheaper_than_lists(spark):
+    def boundary(*prefixes):
+        return cheapest_boundary(small_frame(spark, zip(prefixes), "frequencies array<int>"))
 
-    assert boundary((3, 6), (100, 200)) == 0
-    assert boundary((3, 5_000), (10, 50_000), (100, 200)) == 10
+    assert boundary([2] * 3, [2] * 100) == 0
+    assert boundary([2, 2, 5_000], [2] * 9 + [50_000], [2] * 100) == 10
+    assert boundary([10**9] * 4, [10**9] * 100) == 4
 
 
 def test_a_long_shuffled_path_is_one_component(spark):
