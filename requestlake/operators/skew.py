@@ -48,10 +48,12 @@ def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(lookup, list(keys), how)
     hot = is_hot(keys, hashes)
     lanes = max(_MIN_LANES, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spread = facts.withColumn("_lane", F.when(hot, F.spark_partition_id() % lanes).otherwise(0))
+    # A name that is longer than all others can't be taken.
+    lane = "_lane".ljust(1 + max(map(len, facts.columns + lookup.columns)), "_")
+    spread = facts.withColumn(lane, F.when(hot, F.spark_partition_id() % lanes).otherwise(0))
     last_lane = F.when(hot, lanes - 1).otherwise(0)
-    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    return spread.join(copied, [*keys, "_lane"], how).drop("_lane")
+    copied = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), last_lane)))
+    return spread.join(copied, [*keys, lane], how).drop(lane)
 
 
 def spread_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
