@@ -38,7 +38,7 @@ class BlockedBloomFilter:
 
     def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose `key` is in the filter, and about one in 700 others. None is shuffled."""
-        block, words = unused_name(), unused_name()
+        block, words = unused_name(rows, "block"), unused_name(rows, "words")
         bits = F.broadcast(self.bits.toDF(block, words))
         probed = rows.join(bits, _block(key, self.blocks) == F.col(block))
         found = [F.col(words)[i].bitwiseAND(mask) == mask for i, mask in enumerate(_masks(key))]

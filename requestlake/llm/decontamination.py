@@ -77,7 +77,7 @@ def decontaminate(
 
     if shards == 1:
         return _cut_leaks(docs, matcher(0), F.lit(None).cast(f"array<struct<{_MATCHES}>>"))
-    key, earlier = unused_name(), unused_name()
+    key, earlier = unused_name(docs, "key"), unused_name(docs, "earlier")
     found = _matches_per_document(docs, map(matcher, range(1, shards))).toDF(key, earlier)
     marked = spread_join(docs.withColumn(key, document_key()), found, [key], "left")
     return _cut_leaks(marked, matcher(0), F.col(earlier)).drop(key, earlier)

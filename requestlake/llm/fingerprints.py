@@ -45,7 +45,7 @@ def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
     Repeated rows fare alike, an empty table stays empty, and other columns are kept unless a result
     replaces them.
     """
-    sketches = {name: unused_name() for name in ["text", *versions]}
+    sketches = {name: unused_name(docs, f"sketch_of_{name}") for name in ["text", *versions]}
     sketched = docs.withColumns({held: _sketch(F.col(name)) for name, held in sketches.items()})
     own = F.col(sketches["text"])
     results = {"fingerprint": _as_text(own)}

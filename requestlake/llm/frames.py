@@ -1,7 +1,6 @@
 """Adding computed columns to a table whose other columns may have any name."""
 
 from collections.abc import Callable, Iterable
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,9 +28,12 @@ def document_key(variant: Column | None = None) -> Column:
     )
 
 
-def unused_name() -> str:
-    """A column name that no input has."""
-    return f"_{uuid4().hex}"
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name` behind as many underscores as keep it apart from the columns of `rows`."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{name}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
@@ -39,7 +41,7 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
     The struct is evaluated once per row, also if a later filter uses it.
     """
-    name = unused_name()
+    name = unused_name(rows, "fields")
     added = rows.select("*", F.explode(F.array(fields)).alias(name))
     names = added.schema[name].dataType.names
     return added.withColumns({field: F.col(name)[field] for field in names}).drop(name)

@@ -75,7 +75,7 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows with the smallest id of each of the `jaccard_groups`, with all columns."""
-    key = unused_name()
+    key = unused_name(docs, "key")
     copies = _groups(docs, similarity).where("NOT doc_id <=> component_id")
     dropped = materialize(copies.select(document_key(F.col("variant")).alias(key)).distinct())
     return spread_join(docs.withColumn(key, document_key()), dropped, [key], "left_anti").drop(key)

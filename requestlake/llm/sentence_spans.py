@@ -64,7 +64,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     is all repeats becomes empty. No row is dropped, an empty table stays empty, and other columns
     are kept unless a result replaces them.
     """
-    key, cuts = unused_name(), unused_name()
+    key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
     found = materialize(_repeats(docs, rule)).toDF(key, cuts)
     marked = spread_join(docs.withColumn(key, document_key()), found, [key], "left")
     result = map_texts(_apply_cuts, _RESULT, "text", F.col(cuts), F.isnull("text"))

@@ -47,7 +47,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     rows fare alike, an empty table stays empty, and other columns are kept unless a result replaces
     them.
     """
-    host, template = unused_name(), unused_name()
+    host, template = unused_name(pages, "host"), unused_name(pages, "template")
     templates = site_templates(pages, rule).select(
         F.col("host").alias(host),
         F.struct(_packed("recurring"), _packed("ubiquitous")).alias(template),

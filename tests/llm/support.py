@@ -20,6 +20,7 @@ SYLLABLES = {
 
 # Names that the operators use for their own intermediate columns, and some that need quoting.
 CLASHING_NAMES = ["key", "row", "count", "label", "block", "digest", "host", "first", "a.b", "_x`y"]
+CLASHING_NAMES += ["_key", "__KEY", "_fields", "_cuts", "_host", "_template", "_lane"]
 
 
 def words(seed, count: int, lang: str = "en") -> list[str]:
