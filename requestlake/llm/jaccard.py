@@ -29,7 +29,7 @@ _SUBSET_LIST_SHARE = 0.25
 # A row must hold all subsets of a small prefix. Longer prefixes are always scanned.
 _MAX_BOUNDARY = 512
 
-# A list longer than this is scanned in several lanes, which go to different tasks.
+# A list longer than this is scanned in several lanes, up to one for every task.
 _LANE_ENTRIES = 256
 
 
@@ -180,12 +180,13 @@ class _Join:
     def candidates(self, sets: DataFrame) -> DataFrame:
         """All pairs (`a`, `b`) of `sets` that differ in their `label` and may be linked."""
         entries = self._entries(sets)
+        tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lists = entries.groupBy("key").agg(
             F.min("label").alias("least"),
             F.max("label").alias("greatest"),
             F.bool_or("leads").alias("led"),
             F.min("size").alias("smallest"),
-            F.ceil(F.count("*") / _LANE_ENTRIES).alias("lanes"),
+            F.least(F.ceil(F.count("*") / _LANE_ENTRIES), F.lit(tasks)).alias("lanes"),
         )
         mixed = self.store(lists.where("led AND least < greatest").drop("led", "greatest"))
         has_room = self.similarity.reached(F.col("room"), F.col("size") + F.col("smallest"))
