@@ -5,6 +5,7 @@ reader can't tell: it returns the first records of a cut-off file, takes a lone
 and ignores trailing text. Bodies are therefore parsed whole, with `from_json`.
 """
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -45,15 +46,26 @@ def with_records(bodies: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataF
     JSON text, and a value that doesn't suit another field is null. A body without records leaves
     one row with a null index, whose `sound` column tells an empty array from a broken body.
     """
-    text = _numbers_marked(F.col("body"))
-    if any(isinstance(field.dataType, StructType | ArrayType) for field in schema):
-        text = F.regexp_replace(text, _UP_TO_LOOKALIKE, f"$1{_WAS_STRING}$2")
+    # Numbers become marked strings, or `38.3600` would be read as `38.36`. Most bodies have none.
+    # Searching from the colons, which are rarer than quotes, is the quicker way to tell.
+    body = F.col("body")
+    marked = F.regexp_replace(body, _UP_TO_NUMBER, f'$1"{_WAS_NUMBER}$2"')
+    needs_marks = body.rlike(r':(?!")(?<!\d:)\s*+[-\d\[]')
+    if any(_is_nested(field.dataType) for field in schema):
+        marked = F.regexp_replace(marked, _UP_TO_LOOKALIKE, f"$1{_WAS_STRING}$2")
+        needs_marks = F.lit(True)
+
+    has_marks, texts = F.col("has_marks"), F.col("elements").cast(ArrayType(_by_place(schema)))
+    text = F.when(has_marks, marked).otherwise(body)
+    unmarked = F.transform(texts, lambda record: _each_member(_unmarked, record, schema))
+    records = F.posexplode_outer(F.when(has_marks, unmarked).otherwise(texts))
+    typed = _each_member(_typed, F.col("record"), schema).cast(schema.toNullable())
     kept = [name for name in bodies.columns if name != "body"]
     return (
-        _with_elements(bodies, text, _as_text(schema))
-        .withColumn("sound", F.isnotnull("elements"))
-        .select(*kept, "sound", F.posexplode_outer("elements").alias("index", "record"))
-        .withColumn("record", _typed_members(F.col("record"), schema))
+        _with_elements(bodies.withColumn("has_marks", needs_marks), text, _as_text(schema))
+        .select(*kept, F.isnotnull("elements").alias("sound"), "elements", "has_marks")
+        .select(*kept, "sound", records.alias("index", "record"))
+        .withColumn("record", typed)
     )
 
 
@@ -138,37 +150,46 @@ def _with_elements(bodies: DataFrame, text: Column, element: DataType) -> DataFr
     return parsed.withColumn("elements", sound).drop("wrapped", "seal")
 
 
-def _numbers_marked(body: Column) -> Column:
-    """The body with its numbers as marked strings, or `38.3600` would be read as `38.36`."""
-    # Most bodies have none. Searching from the colons, which are rarer than quotes, is quicker.
-    may_have_numbers = body.rlike(r':(?!")(?<!\d:)\s*+[-\d\[]')
-    marked = F.regexp_replace(body, _UP_TO_NUMBER, f'$1"{_WAS_NUMBER}$2"')
-    return F.when(may_have_numbers, marked).otherwise(body)
-
-
 def _as_text(schema: StructType) -> StructType:
     return StructType([StructField(name, StringType()) for name in schema.names])
 
 
-def _typed_members(texts: Column, schema: StructType) -> Column:
-    """A struct of `schema` from one of marked texts. Names may differ only in case, or be odd."""
-    places = {f"_{i}": field for i, field in enumerate(schema)}
-    by_place = texts.cast(StructType([StructField(place, StringType()) for place in places]))
-    return F.struct(*(_typed(by_place[at], f.dataType).alias(f.name) for at, f in places.items()))
+def _by_place(schema: StructType) -> StructType:
+    """Members are addressed by their place, as their names may be odd or differ only in case."""
+    return StructType([StructField(f"_{place}", StringType()) for place in range(len(schema))])
+
+
+def _is_nested(kind: DataType) -> bool:
+    return isinstance(kind, StructType | ArrayType)
+
+
+def _each_member(
+    convert: Callable[[Column, DataType], Column], texts: Column, schema: StructType
+) -> Column:
+    places = zip(_by_place(schema).names, schema)
+    return F.struct(*(convert(texts[at], field.dataType).alias(at) for at, field in places))
+
+
+def _unmarked(text: Column, wanted: DataType) -> Column:
+    """A value's own text. A nested value keeps its marks until its parts are read."""
+    if _is_nested(wanted):
+        return text
+    return F.regexp_replace(text, f'{_WAS_STRING}|"?{_WAS_NUMBER}([^"]*)"?', "$1")
 
 
 def _typed(text: Column, wanted: DataType) -> Column:
+    def part(marked: Column, kind: DataType) -> Column:
+        return _typed(_unmarked(marked, kind), kind)
+
     if isinstance(wanted, StructType):
-        members = F.from_json(text, _as_text(wanted))
-        return F.when(text.startswith("{"), _typed_members(members, wanted))
+        members = F.from_json(text, _as_text(wanted)).cast(_by_place(wanted))
+        return F.when(text.startswith("{"), _each_member(part, members, wanted))
     if isinstance(wanted, ArrayType):
         items = F.when(text.startswith("["), F.from_json(text, ArrayType(StringType())))
-        return F.transform(items, lambda item: _typed(item, wanted.elementType))
+        return F.transform(items, lambda item: part(item, wanted.elementType))
     if wanted == BooleanType():
         return parse_flag(text)
-    unmarked = F.regexp_replace(text, f'{_WAS_STRING}|"?{_WAS_NUMBER}([^"]*)"?', "$1")
-    plain = F.when(text.contains("~"), unmarked).otherwise(text)
-    return plain if wanted == StringType() else plain.try_cast(wanted)
+    return text if wanted == StringType() else text.try_cast(wanted)
 
 
 def _member(marked_name: Column, names: Column, openings: str) -> Column:

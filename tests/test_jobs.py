@@ -110,10 +110,10 @@ class TestLoad:
     def test_a_compaction_that_a_load_overtakes_does_not_undo_the_load(self, lake, monkeypatch):
         stage = Layer.stage
 
-        def load_then_stage(*args):
+        def load_then_stage(*args, **options):
             monkeypatch.undo()
             bronze.load_bronze(lake)
-            return stage(*args)
+            return stage(*args, **options)
 
         seed_bronze(lake, [record("old")])
         deliver(lake, "requests_daily_1.json", [record("new")])
