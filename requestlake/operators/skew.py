@@ -21,10 +21,11 @@ PROBE_SHARE = 0.01
 _MIN_LANES = 64
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(df: DataFrame, keys: Sequence[str], row_weight: int = 1) -> list[int]:
     """The hashes of the hot keys of `df`. A null key counts too: its rows also go to one task."""
     probe = df.select(F.xxhash64(*keys).alias("key")).sample(PROBE_SHARE, seed=0)
-    heavy = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
+    is_heavy = F.col("count") * row_weight >= HOT_KEY_ROWS * PROBE_SHARE
+    heavy = probe.groupBy("key").count().where(is_heavy)
     return [row["key"] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
@@ -33,17 +34,20 @@ def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
     return F.xxhash64(*keys).isin(hot)
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_weight: int = 1
+) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `lookup` with at most one row per key.
 
     `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the session's broadcast
     limit is broadcast. Otherwise the rows of each hot key are spread over many lanes, and its
     lookup row is copied to all of them. A row's lane follows from the partition that it was read
-    in, not from chance, so a task that is run again sends it to the same place.
+    in, not from chance, so a task that is run again sends it to the same place. Where one fact is
+    as much work as `row_weight` ordinary rows, a key is hot that much sooner.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hashes = hot_keys(facts, keys)
+    hashes = hot_keys(facts, keys, row_weight)
     if not hashes:
         return facts.join(lookup, list(keys), how)
     hot = is_hot(keys, hashes)
