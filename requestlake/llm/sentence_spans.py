@@ -1,5 +1,8 @@
 """Removing passages that repeat within and across documents, by sliding spans of sentences.
 
+A passage may also begin or end in the middle of a sentence, or have no full stops at all. So that
+no long one escapes for that reason, a sparse choice of word windows counts as spans too.
+
 Tasks hash every span and settle the repeats within their own batch. Only a batch's first occurrence
 of each span goes on to meet the others in one global shuffle, so even a passage that is in a third
 of all documents contributes a single row per batch.
@@ -10,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from requestlake.llm.text import (
     chunks,
     cut_out,
     hash_sequences,
+    hash_windows,
     merge_ranges,
     mix,
     ramps,
@@ -30,6 +35,9 @@ from requestlake.storage.scratch import materialize
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 
+# Different sentences often begin or end alike. A window cuts into one only for more words than this.
+_STRAY_WORDS = 4
+
 _OCCURRENCES = "digest long, tail int, id long, variant int, start int, end int, seen boolean"
 _RESULT = "text string, removed_spans array<struct<start: int, end: int>>, n_removed_chars long"
 
@@ -38,16 +46,22 @@ _RESULT = "text string, removed_spans array<struct<start: int, end: int>>, n_rem
 class SpanRule:
     """Which runs of consecutive sentences are long enough not to repeat by chance.
 
-    A run needs both `sentences` sentences and `words` words, or else `words_alone` words.
+    A run needs both `sentences` sentences and `words` words, or else `words_alone` words. A passage
+    of `passage_words` is found wherever its sentences end, through a window of `window_words`. The
+    closer these two are, the less of it stays, and the more windows are shuffled.
     """
 
     sentences: int = 3
     words: int = 20
     words_alone: int = 30
+    window_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.words, self.words_alone) < 1:
             raise ValueError("the limits of a span must be positive")
+        if not 2 * _STRAY_WORDS < self.window_words <= self.passage_words:
+            raise ValueError(f"a window must exceed {2 * _STRAY_WORDS} words and fit in a passage")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -59,6 +73,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     earlier in the same text. Rows with the same id and text are one document and fare alike;
     different texts under one id are ordered by their hash.
 
+    A passage of `rule.passage_words` or more that has occurred before is cut even from within
+    sentences; by default at most fifteen of its words stay at either end. A word that lies in no
+    repeated span is never cut.
+
     Adds `removed_spans`, half-open ranges of code points of the original text, and their total
     `n_removed_chars`. A text without repeats stays exactly as it is, null included, and one that
     is all repeats becomes empty. No row is dropped, an empty table stays empty, and other columns
@@ -85,21 +103,30 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    """All spans of a batch. Those `seen` earlier in it get scattered digests and meet no others."""
+    """A batch's first occurrence of each span, and the stretches of those `seen` earlier in it.
+
+    The stretches are settled already, so they get scattered digests and meet no others.
+    """
     keys = np.column_stack([field.to_numpy() for field in batch["key"].flatten()])
     keys, rows = np.unique(keys, axis=0, return_index=True)
     parts = [_spans(split_words(texts), rule) for texts in chunks(batch["text"].take(rows))]
     per_text, digest, tail, start, end = map(np.concatenate, zip(*parts))
-    owner = np.repeat(keys, per_text, axis=0)
 
     _, firsts, groups = np.unique(digest, return_index=True, return_inverse=True)
     first = firsts[groups]
-    seen = (first != np.arange(len(digest))) & (tail[first] == tail)
-    digest[seen] ^= mix((owner[seen, 0] * 2**31 + start[seen] + owner[seen, 1]).view(np.uint64))
+    new = (first == np.arange(len(digest))) | (tail[first] != tail)
+
+    # With the number of its text in the upper half, no range can touch one of another text.
+    text = np.repeat(np.arange(len(keys)) << 32, per_text)
+    start, end = text + start, text + end
+    seen_start, seen_end = _united(start[~new], end[~new])
+    start, end = np.append(start[new], seen_start), np.append(end[new], seen_end)
+    owner, seen = keys[start >> 32], np.arange(len(start)) >= new.sum()
+    scattered = mix((owner[seen, 0] * 2**31 + seen_start + owner[seen, 1]).view(np.uint64))
     return pa.record_batch(
         {
-            "digest": digest.view(np.int64),
-            "tail": tail.astype(np.int32),
+            "digest": np.append(digest[new], scattered).view(np.int64),
+            "tail": np.append(tail[new], scattered).astype(np.int32),
             "id": owner[:, 0],
             "variant": owner[:, 1].astype(np.int32),
             "start": start.astype(np.int32),
@@ -109,14 +136,39 @@ def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     )
 
 
+def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The disjoint ranges that cover the same places as the given ones."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
 def _spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, ...]:
-    """The number of spans of each text, and two hashes and the byte range of each span.
+    """The number of spans of each text, and two hashes and the byte range of each span."""
+    hashes, bounds, edges = words.hashes(), words.bounds, _sentence_edges(words)
+    kinds = (find(hashes, bounds, edges, rule) for find in (_sentence_runs, _windows))
+    first, last, digest, tail = map(np.concatenate, zip(*kinds))
+    order = np.argsort(first, kind="stable")
+    text = np.searchsorted(bounds, first[order], side="right") - 1
+    return (
+        np.bincount(text, minlength=len(bounds) - 1),
+        digest[order],
+        tail[order],
+        words.starts[first[order]] - words.origins[text],
+        words.ends[last[order] - 1] - words.origins[text],
+    )
 
-    The spans are the shortest qualifying run from each sentence on and the shortest up to each
+
+def _sentence_runs(
+    hashes: np.ndarray, bounds: np.ndarray, edges: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, ...]:
+    """The range of words and the two hashes of runs of whole sentences.
+
+    These are the shortest qualifying run from each sentence on and the shortest up to each
     sentence. Between them they cover every longer run, which therefore needs no hash of its own.
     """
-    edges = _sentence_edges(words)
-    text_edges = np.searchsorted(edges, words.bounds)
+    text_edges = np.searchsorted(edges, bounds)
     here = np.arange(len(edges))
 
     def ahead(count: int) -> np.ndarray:
@@ -132,19 +184,38 @@ def _spans(words: Words, rule: SpanRule) -> tuple[np.ndarray, ...]:
     further = (since >= 0) & (to[np.maximum(since, 0)] != here)
     first, last = np.concatenate([here, since[further]]), np.concatenate([to, here[further]])
     text = np.searchsorted(text_edges, first, side="right")
-    inside = np.flatnonzero((text == np.searchsorted(text_edges, last)) & (last < len(edges)))
-    inside = inside[np.argsort(first[inside], kind="stable")]
-    first, last, text = first[inside], last[inside], text[inside] - 1
+    inside = (text == np.searchsorted(text_edges, last)) & (last < len(edges))
+    first, last = first[inside], last[inside]
 
-    sentences = hash_sequences(words.hashes(), np.diff(edges))
+    sentences = hash_sequences(hashes, np.diff(edges))
     members = sentences[np.repeat(first, last - first) + ramps(last - first)]
-    return (
-        np.bincount(text, minlength=len(text_edges) - 1),
-        hash_sequences(members, last - first, seed=1),
-        hash_sequences(members, last - first, seed=2),
-        words.starts[edges[first]] - words.origins[text],
-        words.ends[edges[last] - 1] - words.origins[text],
-    )
+    digest, tail = (hash_sequences(members, last - first, seed) for seed in (1, 2))
+    return edges[first], edges[last], digest, tail
+
+
+def _windows(
+    hashes: np.ndarray, bounds: np.ndarray, edges: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, ...]:
+    """The same for the spans that reach into sentences which repeat only in part.
+
+    Each passage of `passage_words` is represented by its window with the least hash. That choice
+    depends on nothing outside the passage, so all its copies make the same one, and overlapping
+    passages mostly share it (winnowing: Schleimer, Wilkerson and Aiken, 2003).
+    """
+    digest, tail = (hash_windows(hashes, rule.window_words, seed) for seed in (1, 2))
+    per_text = np.maximum(np.diff(bounds) - rule.passage_words + 1, 0)
+    chosen = np.repeat(bounds[:-1], per_text) + ramps(per_text)
+    if len(chosen):
+        choices = sliding_window_view(digest, rule.passage_words - rule.window_words + 1)
+        chosen += choices.argmin(axis=1)[chosen]
+        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
+
+    first, last = chosen, chosen + rule.window_words
+    next_edge = edges[np.searchsorted(edges, first)]
+    last_edge = edges[np.searchsorted(edges, last, side="right") - 1]
+    first = np.where(next_edge - first <= _STRAY_WORDS, next_edge, first)
+    last = np.where(last - last_edge <= _STRAY_WORDS, last_edge, last)
+    return first, last, digest[chosen], tail[chosen]
 
 
 def _sentence_edges(words: Words) -> np.ndarray:

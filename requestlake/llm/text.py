@@ -86,6 +86,15 @@ def hash_sequences(hashes: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np
     return np.add.reduceat(mix(hashes ^ (places * _STEP)), offsets(lengths)[:-1])
 
 
+def hash_windows(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+    """Hash every run of `width` consecutive `hashes`, order included, by doubling shorter runs."""
+    windows, covered = hashes ^ mix(np.array([seed], np.uint64)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        windows, covered = mix(windows[:-step]) + windows[step:], covered + step
+    return windows
+
+
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Running totals that start at zero: [2, 3] gives [0, 2, 5]."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,11 +1,13 @@
 import random
 import re
+from itertools import accumulate
 
 import pytest
 
 from requestlake.llm import corpus, queries
 from requestlake.llm.sentence_spans import SpanRule, remove_repeated_spans
-from tests.llm.support import assert_clashes_survived, documents, prose, with_clashes
+from requestlake.llm.text import hash_windows, split_words
+from tests.llm.support import assert_clashes_survived, documents, prose, with_clashes, words
 from tests.support import rows, values
 
 PASSAGE = prose("passage", 7)
@@ -16,9 +18,31 @@ def sentences_of(text: str) -> list[tuple[str, ...]]:
     return [tuple(piece.split()) for piece in pieces if piece.split()]
 
 
+def runs_of(text: str, length: int) -> list[tuple[bytes, ...]]:
+    folded = text.encode().lower().split()
+    return [tuple(folded[at : at + length]) for at in range(len(folded) - length + 1)]
+
+
+def in_repeated_windows(text: str, rule: SpanRule, seen: set) -> set[int]:
+    """The places of the words that lie in a chosen window which is among those `seen` so far."""
+    windows = runs_of(text, rule.window_words)
+    draws = hash_windows(split_words([text.encode()]).hashes(), rule.window_words, 1).tolist()
+    choices = rule.passage_words - rule.window_words + 1
+    passages = range(len(windows) - choices + 1)
+    edges, gone = [0, *accumulate(map(len, sentences_of(text)))], set()
+    for at in sorted({min(range(n, n + choices), key=draws.__getitem__) for n in passages}):
+        if windows[at] in seen:
+            end = at + rule.window_words
+            first = min((edge for edge in edges if at <= edge <= at + 4), default=at)
+            last = max((edge for edge in edges if end - 4 <= edge <= end), default=end)
+            gone.update(range(first, last))
+        seen.add(windows[at])
+    return gone
+
+
 def brute_force(texts: list[str], rule: SpanRule, longest: int = 10**6) -> list[list[str]]:
-    """The words left of each text, found by looking up every qualifying run of sentences."""
-    seen, results = set(), []
+    """The words left of each text, found by looking up every qualifying run and chosen window."""
+    seen, seen_windows, results = set(), set(), []
     for text in texts:
         sentences, gone = sentences_of(text), set()
         folded = sentences_of(text.encode().lower().decode())
@@ -29,7 +53,9 @@ def brute_force(texts: list[str], rule: SpanRule, longest: int = 10**6) -> list[
                 if count >= (rule.words if len(run) >= rule.sentences else rule.words_alone):
                     gone.update(range(first, last) if run in seen else ())
                     seen.add(run)
-        results.append([word for n, each in enumerate(sentences) if n not in gone for word in each])
+        cut = in_repeated_windows(text, rule, seen_windows)
+        placed = enumerate((n, word) for n, each in enumerate(sentences) for word in each)
+        results.append([word for at, (n, word) in placed if n not in gone and at not in cut])
     return results
 
 
@@ -39,7 +65,9 @@ def cleaned(spark, texts, **options):
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-@pytest.mark.parametrize("rule", [SpanRule(3, 6, 9), SpanRule(2, 1, 100)])
+@pytest.mark.parametrize(
+    "rule", [SpanRule(3, 6, 9), SpanRule(2, 1, 100), SpanRule(window_words=9, passage_words=11)]
+)
 def test_random_texts_agree_with_brute_force(spark, as_if_large, rule, partitions):
     chance = random.Random(1)
     stock = [prose(n, 1, length=chance.choice([1, 1, 2, 3, 5, 10])) for n in range(14)]
@@ -73,6 +101,40 @@ def test_short_formulas_may_repeat_but_one_long_sentence_may_not(spark):
     assert cleaned(spark, [formula, sentence] * 2) == [formula, sentence, formula, ""]
 
 
+@pytest.mark.parametrize("sentence_words", [7, 24, 45, 1_000])
+def test_a_long_passage_is_cut_wherever_it_is_pasted_and_nothing_else_is(spark, sentence_words):
+    source = prose("source", 3_000 // sentence_words + 1, length=sentence_words).split()
+    passages = [source[150 * n + n : 150 * n + 51 + 4 * n] for n in range(19)]
+    hosts = [words(f"host {n}", 20, "de") for n in range(19)]
+    pasted = [" ".join(host[:9] + passage + host[9:]) for host, passage in zip(hosts, passages)]
+    original, *later = cleaned(spark, [" ".join(source), *pasted])
+    assert original.split() == source
+    for host, left in zip(hosts, map(str.split, later), strict=True):
+        assert left[:9] + left[-11:] == host and len(left) <= len(host) + 30
+
+
+def test_no_long_passage_of_the_corpus_survives_outside_its_first_document(spark, test_data):
+    folder, seen, copies = str(test_data / "sf0.01"), set(), 0
+    before = rows(corpus.documents(spark, folder), "doc_id", "text")
+    after = rows(queries.texts_without_repeats(spark, folder), "doc_id", "text")
+    for (_, text), (_, left) in zip(before, after, strict=True):
+        assert seen.isdisjoint(map(hash, runs_of(left, 51)))
+        passages = set(map(hash, runs_of(text, 51)))
+        copies += not seen.isdisjoint(passages)
+        seen |= passages
+    assert copies > 50
+
+
+def test_sentences_that_merely_begin_alike_after_a_passage_stay_whole(spark):
+    endings = [f"It was then {prose(n, 1).lower()}" for n in range(40)]
+    texts = [f"{prose(f'shared {n // 2}', 7)} {ending}" for n, ending in enumerate(endings)]
+    assert cleaned(spark, texts)[1::2] == endings[1::2]
+
+
+def test_one_word_repeated_without_a_stop_stays_once(spark):
+    assert cleaned(spark, [" ".join(["again"] * 200_000)]) == ["again"]
+
+
 def test_a_very_long_text_that_repeats_itself_keeps_one_copy(spark):
     assert cleaned(spark, [" ".join([PASSAGE] * 5_000)]) == [PASSAGE]
 
