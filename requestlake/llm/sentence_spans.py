@@ -35,7 +35,7 @@ from requestlake.storage.scratch import materialize
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 
-# Different sentences often begin or end alike. A window cuts into one only for more words than this.
+# Different sentences often begin or end alike, so a window doesn't cut so few words off one.
 _STRAY_WORDS = 4
 
 _OCCURRENCES = "digest long, tail int, id long, variant int, start int, end int, seen boolean"

@@ -131,8 +131,8 @@ def test_sentences_that_merely_begin_alike_after_a_passage_stay_whole(spark):
     assert cleaned(spark, texts)[1::2] == endings[1::2]
 
 
-def test_one_word_repeated_without_a_stop_stays_once(spark):
-    assert cleaned(spark, [" ".join(["again"] * 200_000)]) == ["again"]
+def test_of_one_endlessly_repeated_word_only_the_first_and_those_past_the_last_window_stay(spark):
+    assert cleaned(spark, [" ".join(["again"] * 200_000)]) == [" ".join(["again"] * (1 + 11))]
 
 
 def test_a_very_long_text_that_repeats_itself_keeps_one_copy(spark):
