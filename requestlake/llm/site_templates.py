@@ -4,10 +4,14 @@ One pass hashes the element subtrees of every page, and Spark counts them per ho
 deletes from each page the subtrees that recur across its host. Counting can't expose what differs
 from page to page, such as reader comments, or anything on a host with few pages; for those, the
 markup of what is left decides.
+
+The pages of the largest hosts stay where they are read, and their templates come to them. Only the
+pages of the smaller hosts are joined to theirs by host.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +20,13 @@ from requestlake.llm.article import main_blocks
 from requestlake.llm.frames import map_texts, unused_name, with_fields
 from requestlake.llm.page_tree import read_page
 from requestlake.llm.urls import host_of
-from requestlake.operators.skew import spread_join
+from requestlake.operators.skew import is_hot, spread_join
 from requestlake.storage.scratch import materialize, workspace
 
+# The templates of the largest hosts are broadcast, up to this many hosts and bytes in all.
+LARGE_HOSTS = 1_000
+BROADCAST_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class TemplateRule:
@@ -48,18 +56,21 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     them.
     """
     host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    templates = site_templates(pages, rule).select(
+    found = site_templates(pages, rule)
+    templates = found.select(
         F.col("host").alias(host),
         F.struct(_packed("recurring"), _packed("ubiquitous")).alias(template),
     )
-    marked = spread_join(pages.withColumn(host, host_of("url")), templates, [host], "left")
+    hosted, large = pages.withColumn(host, host_of("url")), is_hot([host], _largest_hosts(found))
+    of_large = hosted.where(large).join(F.broadcast(templates.where(large)), host, "left")
+    of_small = spread_join(hosted.where(~large), templates.where(~large), [host], "left")
     returns = "text string, n_chars long, n_template_chars long"
     extracted = map_texts(_main_texts, returns, "html", F.col(template))
-    return with_fields(marked, extracted).drop(host, template)
+    return with_fields(of_large.union(of_small), extracted).drop(host, template)
 
 
 def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
-    """Each `host` that has a template, with the digests of its `recurring` subtrees.
+    """Each `host` that has a template: its `host_pages`, and the digests of `recurring` subtrees.
 
     `ubiquitous` has those that also meet the limits for articles. Copies of a page count once. A
     host's list is no longer than its mean number of subtrees per page divided by `min_share`,
@@ -78,13 +89,22 @@ def site_templates(pages: DataFrame, rule: TemplateRule = TemplateRule()) -> Dat
         everywhere = (F.col("pages") >= rule.article_min_pages) & (share >= rule.article_min_share)
         recurring = spread_join(repeated, totals, ["host"], "inner").where(share >= rule.min_share)
         return materialize(
-            recurring.groupBy("host").agg(
+            recurring.groupBy("host", "host_pages").agg(
                 F.collect_list("subtree").alias("recurring"),
                 F.collect_list(F.when(everywhere, F.col("subtree"))).alias("ubiquitous"),
             )
         )
 
 
+def _largest_hosts(templates: DataFrame) -> list[int]:
+    """The hashes of the hosts with the most pages, as far as their templates fit the limits."""
+    size = F.octet_length("host") + 8 * (F.size("recurring") + F.size("ubiquitous")).cast("long")
+    sized = templates.select(F.xxhash64("host").alias("key"), "host_pages", size.alias("size"))
+    largest = sized.orderBy(F.desc("host_pages"), "key").take(LARGE_HOSTS)
+    totals = accumulate(row["size"] for row in largest)
+    return [row["key"] for row, total in zip(largest, totals) if total <= BROADCAST_BYTES]
+
+
 def _subtree_digests(pages: list[bytes]) -> Iterator[tuple]:
     for html in pages:
         elements = read_page(html.decode(errors="replace")).elements

@@ -40,6 +40,19 @@ def test_only_counting_exposes_an_unmarked_template_and_only_on_its_own_host(spa
     assert SLOGAN in elsewhere[1] and elsewhere[2] == 0
 
 
+@pytest.mark.parametrize("limit, value", [("LARGE_HOSTS", 1), ("BROADCAST_BYTES", 0)])
+def test_hosts_beyond_the_broadcast_lose_their_template_too(
+    spark, as_if_large, monkeypatch, limit, value
+):
+    monkeypatch.setattr(f"requestlake.llm.site_templates.{limit}", value)
+    hosts = ["large"] * 12 + ["medium"] * 6 + ["small"] * 4
+    given = [(n, f"http://{host}.example/", unmarked_page(n)) for n, host in enumerate(hosts)]
+    result = extract_main_text(with_clashes(pages(spark, [*given, (99, None, "<p>Alone")])))
+    articles = [(n, url, f"{prose(n, 2)}\n{prose(-n - 1, 1)}") for n, url, _ in given]
+    assert rows(result, "page_id", "url", "text") == [*articles, (99, None, "Alone")]
+    assert_clashes_survived(result)
+
+
 def test_copies_of_one_page_are_no_template(spark):
     copies = pages(spark, [(n, f"http://a.example/{n}", unmarked_page(1)) for n in range(12)])
     assert site_templates(copies).isEmpty()
