@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from requestlake.operators.sizes import TASK_BYTES, estimated_bytes
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts: `doc_id`, `text`, `lang`, `source` and `n_chars`."""
@@ -21,3 +23,15 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test items that must stay out of the training data: `item_id` and `text`."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """A stored table, dealt over all cores if its files would keep fewer than half of them busy.
+
+    A row group is read by one task, and working through a text costs far more than moving it. A
+    table with enough files or bytes for the cluster is returned as it is, and is never shuffled.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * estimated_bytes(table) >= cores * TASK_BYTES or 2 * len(table.inputFiles()) >= cores:
+        return table
+    return table.repartition(cores)

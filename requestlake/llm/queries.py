@@ -19,25 +19,25 @@ from requestlake.storage.scratch import scratch_folder
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages. A fifth is `held_out` of training, to measure accuracy on."""
-    docs = corpus.documents(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
+    docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(0, of=5))
     identified = identify_languages(docs, fit_language_model(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as token sequences, each with its length bucket, batch and slot."""
-    return pack_documents(corpus.documents(spark, data_dir), Tokenizer.load())
+    return pack_documents(_documents(spark, data_dir), Tokenizer.load())
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred earlier in the corpus."""
-    cleaned = remove_repeated_spans(corpus.documents(spark, data_dir))
+    cleaned = remove_repeated_spans(_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_removed_chars", "removed_spans")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without its site's template and other surroundings."""
-    extracted = extract_main_text(corpus.pages(spark, data_dir))
+    extracted = extract_main_text(corpus.on_all_cores(corpus.pages(spark, data_dir)))
     return extracted.select("page_id", "url", "text", "n_chars", "n_template_chars")
 
 
@@ -53,7 +53,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of the `held_out` third aren't used."""
-    docs, held_out = corpus.documents(spark, data_dir), _in_fold(1, of=3)
+    docs, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
     model = fit_quality_model(docs, corpus.labels(spark, data_dir).where(~held_out))
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
@@ -78,6 +78,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(corpus.documents(spark, data_dir))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.on_all_cores(corpus.documents(spark, data_dir))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's `doc_id` falls in one of so many folds. A null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
