@@ -6,7 +6,7 @@ into shards of bounded size, each of which takes a pass of its own.
 """
 
 import math
-from collections import defaultdict
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from requestlake.llm.frames import document_key, map_texts, unused_name, utf8, with_fields
 from requestlake.llm.suffix_automaton import SuffixAutomaton
-from requestlake.llm.text import Words, cut_out, merge_ranges, split_words
+from requestlake.llm.text import Words, cut_out, merge_ranges, offsets, split_words
 from requestlake.operators.skew import spread_join
 from requestlake.storage.scratch import materialize, workspace
 
@@ -51,13 +51,14 @@ def decontaminate(
     docs: DataFrame,
     benchmark: DataFrame,
     limits: MatchLimits = MatchLimits(),
-    shard_bytes: int = 2**21,
+    shard_bytes: int = 2**23,
 ) -> DataFrame:
     """Cut from `text` every span that matches an item of `benchmark` beyond the `limits`.
 
     `benchmark` has `item_id` and `text`. Words are compared by a 64-bit hash, with A-Z in lower
     case and all ASCII punctuation and white space as separators. About `shard_bytes` of item text
-    go into one automaton, which takes up to a hundred times as much memory.
+    go into one automaton. It takes some fifteen times as much memory in a task, and seventy times
+    as much on the machine that builds it.
 
     Adds `removed_spans` (half-open ranges of code points), `n_words`, `n_hit` (words inside a leak)
     and `items` (the leaked ids, as sorted distinct strings); all describe the original text. A text
@@ -83,30 +84,60 @@ def decontaminate(
     return _cut_leaks(marked, matcher(0), F.col(earlier)).drop(key, earlier)
 
 
+class _Windows:
+    """The shortest leaks of some items, numbered, and noted at the states of their automaton."""
+
+    def __init__(
+        self, automaton: SuffixAutomaton, sequences: list[np.ndarray], widths: np.ndarray
+    ) -> None:
+        states = [
+            np.unique(np.fromiter(automaton.window_states(sequence.tolist(), width), np.int64))
+            for sequence, width in zip(sequences, widths.tolist())
+        ]
+        owners = np.repeat(np.arange(len(states)), [len(each) for each in states])
+        codes = np.concatenate([owners[:0], *states]) << 32 | widths[owners]
+        windows, sharing = np.unique(codes, return_counts=True)
+        per_state = np.bincount(windows >> 32, minlength=len(automaton.links))
+
+        self.widths = _compact(windows & 0xFFFFFFFF)
+        self._links = automaton.links
+        self._first_window = _compact(offsets(per_state))
+        self._first_owner = _compact(offsets(sharing))
+        self._owners = _compact(owners[np.argsort(codes)])
+
+        # For each state, the nearest one along the suffix links that has windows, or else 0.
+        self._nearest = _compact(np.zeros_like(per_state))
+        for state in _compact(np.argsort(automaton.lengths)[1:]):
+            self._nearest[state] = state if per_state[state] else self._nearest[self._links[state]]
+
+    def ending(self, state: int, length: int) -> Iterator[int]:
+        """The windows that are a suffix of a match of that state and length."""
+        while state := self._nearest[state]:
+            for window in range(self._first_window[state], self._first_window[state + 1]):
+                if self.widths[window] <= length:
+                    yield window
+            state = self._links[state]
+
+    def owners(self, window: int) -> array:
+        """The places, among the sequences, of those that have a window."""
+        return self._owners[self._first_owner[window] : self._first_owner[window + 1]]
+
+
 class _Matcher:
-    """The automaton of some items, with their shortest leaks, or windows, noted at its states."""
+    """The automaton of some items, and what it takes to stream texts through it."""
 
     def __init__(self, items: list[tuple[str | None, bytes]], limits: MatchLimits) -> None:
         words = split_words([text for _, text in items], _SEPARATORS)
         symbols, vocabulary = pd.factorize(words.hashes())
-        sequences = [part.tolist() for part in np.split(symbols, words.bounds[1:-1])]
+        sequences, sizes = np.split(symbols, words.bounds[1:-1]), np.diff(words.bounds)
+        widths = np.array([limits.window(size) for size in sizes.tolist()], np.int64)
+        self.item_ids = [item_id for item_id, _ in items]
         self.vocabulary = pd.Index(vocabulary)
         self.neighbours = pd.Index(self._pair_codes(symbols)).unique()
-        self.automaton = SuffixAutomaton(sequences)
-
+        self.automaton = SuffixAutomaton(sequence.tolist() for sequence in sequences)
+        self.windows = _Windows(self.automaton, sequences, widths)
         self.shortest_window = np.full(len(vocabulary) + 1, np.iinfo(np.int64).max)
-        self.windows: dict[int, dict[int, list]] = defaultdict(dict)
-        for (item_id, _), sequence in zip(items, sequences):
-            width = limits.window(len(sequence))
-            self.shortest_window[sequence] = np.minimum(self.shortest_window[sequence], width)
-            for state in set(self.automaton.window_states(sequence, width)):
-                self.windows[state].setdefault(width, []).append(item_id)
-
-        # For each state, the nearest one along the suffix links that has windows, or else 0.
-        self.nearest = [0] * len(self.automaton.links)
-        for state in np.argsort(self.automaton.lengths)[1:].tolist():
-            inherited = self.nearest[self.automaton.links[state]]
-            self.nearest[state] = state if state in self.windows else inherited
+        np.minimum.at(self.shortest_window, symbols, np.repeat(widths, sizes))
 
     def find(self, words: Words) -> list[tuple[list, set]]:
         """For each text, the ranges of its words that are leaks, and the items they come from."""
@@ -114,19 +145,17 @@ class _Matcher:
         found = [([], set()) for _ in bounds[1:]]
         for start, end in self._stretches(symbols, bounds):
             text = np.searchsorted(bounds, start, side="right") - 1
-            ranges, items = found[text]
+            ranges, windows = found[text]
             matches = self.automaton.longest_matches(symbols[start:end].tolist())
             for position, match in enumerate(matches, start - int(bounds[text]) + 1):
-                for width, owners in self._windows_ending(*match):
-                    ranges.append([position - width, position])
-                    items.update(owners)
-        return [(merge_ranges(ranges), items - {None}) for ranges, items in found]
+                for window in self.windows.ending(*match):
+                    ranges.append([position - self.windows.widths[window], position])
+                    windows.add(window)
+        return [(merge_ranges(ranges), self._items_with(windows)) for ranges, windows in found]
 
-    def _windows_ending(self, state: int, length: int) -> Iterator[tuple[int, list]]:
-        """The width and the items of each window that is a suffix of the current match."""
-        while state := self.nearest[state]:
-            yield from (window for window in self.windows[state].items() if window[0] <= length)
-            state = self.automaton.links[state]
+    def _items_with(self, windows: set[int]) -> set[str]:
+        owners = set().union(*map(self.windows.owners, windows))
+        return {self.item_ids[owner] for owner in owners} - {None}
 
     def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """Split the words where the automaton would forget all it has read.
@@ -147,6 +176,11 @@ class _Matcher:
         return symbols[:-1] * len(self.vocabulary) + symbols[1:]
 
 
+def _compact(values: np.ndarray) -> array:
+    """As small as a NumPy array, and several times quicker to read one number from."""
+    return array("i", values.astype(np.intc).tobytes())
+
+
 def _matches_per_document(docs: DataFrame, matchers: Iterator[_Matcher]) -> DataFrame:
     """Each document with leaks, and what every one of the `matchers` found in it."""
 

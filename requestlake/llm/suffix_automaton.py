@@ -1,46 +1,66 @@
 """A generalised suffix automaton: the smallest one that knows every substring of some sequences."""
 
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 
 class SuffixAutomaton:
-    """States are numbers, and 0 is the start.
+    """States are numbers, and 0 is the start. Symbols are 32-bit integers.
 
     A state stands for the substrings that end in the same places. The longest has `lengths[state]`
     symbols, and `links[state]` is the state of the longest suffix that ends in more places.
+    Everything is held in flat arrays, which are small and cost a task next to nothing to load.
     """
 
     def __init__(self, sequences: Iterable[Iterable[int]]) -> None:
-        self.moves: list[dict[int, int]] = [{}]
-        self.links = [-1]
-        self.lengths = [0]
-        for sequence in sequences:
-            state = 0
-            for symbol in sequence:
-                state = self._extend(state, symbol)
+        built = _Builder(sequences)
+        self.links, self.lengths = built.links, built.lengths
+        self._first_move, self._symbols, self._targets = array("i", [0]), array("i"), array("i")
+        for moves in built.moves:
+            symbols = sorted(moves)
+            self._symbols.extend(symbols)
+            self._targets.extend(map(moves.get, symbols))
+            self._first_move.append(len(self._symbols))
+
+    def move(self, state: int, symbol: int) -> int:
+        """The state that `symbol` leads to, or 0 if no known substring goes on like that."""
+        end = self._first_move[state + 1]
+        place = bisect_left(self._symbols, symbol, self._first_move[state], end)
+        return self._targets[place] if place < end and self._symbols[place] == symbol else 0
 
     def longest_matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each symbol, the state and length of the longest known substring ending there."""
-        moves, links, lengths = self.moves, self.links, self.lengths
         state = length = 0
         for symbol in symbols:
-            while state and symbol not in moves[state]:
-                state = links[state]
-                length = lengths[state]
-            state = moves[state].get(symbol, 0)
-            length = length + 1 if state else 0
+            while not (target := self.move(state, symbol)) and state:
+                state = self.links[state]
+                length = self.lengths[state]
+            state, length = target, length + 1 if target else 0
             yield state, length
 
     def window_states(self, symbols: Iterable[int], width: int) -> Iterator[int]:
         """The state of each run of `width` symbols of one of the automaton's own sequences."""
         state = 0
         for count, symbol in enumerate(symbols, 1):
-            state = self.moves[state][symbol]
+            state = self.move(state, symbol)
             while self.lengths[self.links[state]] >= width:
                 state = self.links[state]
             if count >= width:
                 yield state
 
+
+class _Builder:
+    """The automaton while it grows, with a dictionary of `moves` for each state."""
+
+    def __init__(self, sequences: Iterable[Iterable[int]]) -> None:
+        self.moves: list[dict[int, int]] = [{}]
+        self.links, self.lengths = array("i", [-1]), array("i", [0])
+        for sequence in sequences:
+            state = 0
+            for symbol in sequence:
+                state = self._extend(state, symbol)
+
     def _extend(self, last: int, symbol: int) -> int:
         if symbol in self.moves[last]:
             return self._exact_target(last, symbol)
