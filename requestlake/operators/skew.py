@@ -4,7 +4,7 @@ Keys are recognized by their hash, so they must have the same type on both sides
 Aggregations need no such care, as Spark combines each key's rows before it shuffles them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,12 @@ _MIN_LANES = 64
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys of `df`. A null key counts too: its rows also go to one task."""
     probe = df.select(F.xxhash64(*keys).alias("key")).sample(PROBE_SHARE, seed=0)
-    heavy = probe.groupBy("key").count().where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE)
-    return [row["key"] for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return _heaviest(probe.groupBy("key").count(), HOT_KEY_ROWS * PROBE_SHARE)
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], rows: str) -> list[int]:
+    """`hot_keys` without a probe, from `counts` that give each key its number of `rows`."""
+    return _heaviest(counts.select(F.xxhash64(*keys), rows).toDF("key", "count"), HOT_KEY_ROWS)
 
 
 def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
@@ -33,17 +37,26 @@ def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
     return F.xxhash64(*keys).isin(hot)
 
 
-def spread_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def spread_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    find_hot: Callable[[], list[int]] | None = None,
+) -> DataFrame:
     """Join `facts`, whose keys may be skewed, to a `lookup` with at most one row per key.
 
     `how` is "inner", "left", "left_semi" or "left_anti". A lookup within the session's broadcast
     limit is broadcast. Otherwise the rows of each hot key are spread over many lanes, and its
     lookup row is copied to all of them. A row's lane follows from the partition that it was read
     in, not from chance, so a task that is run again sends it to the same place.
+
+    Hot keys are found by a pass over the keys of `facts`. Where these are costly to compute,
+    `find_hot` gives the `hot_keys` in a cheaper way.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
-    hashes = hot_keys(facts, keys)
+    hashes = find_hot() if find_hot else hot_keys(facts, keys)
     if not hashes:
         return facts.join(lookup, list(keys), how)
     hot = is_hot(keys, hashes)
@@ -73,6 +86,11 @@ def spread_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame
     return others.unionByName(_broadcast_full_join(facts.where(hot), lookup.where(hot), key))
 
 
+def _heaviest(counts: DataFrame, least: float) -> list[int]:
+    heavy = counts.where(F.col("count") >= least).orderBy(F.desc("count"))
+    return [row["key"] for row in heavy.take(MAX_HOT_KEYS)]
+
+
 def _broadcast_full_join(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The keys that are found are among the lookup's, so they too are fit to broadcast."""
     found = facts.select(key).join(F.broadcast(lookup.select(key)), key, "left_semi").distinct()
