@@ -15,10 +15,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from requestlake.llm.frames import document_key, map_texts, unused_name, utf8, with_fields
+from requestlake.llm.frames import (
+    document_key,
+    join_by_document,
+    map_texts,
+    unused_name,
+    utf8,
+    with_fields,
+)
 from requestlake.llm.suffix_automaton import SuffixAutomaton
 from requestlake.llm.text import Words, cut_out, merge_ranges, offsets, split_words
-from requestlake.operators.skew import spread_join
 from requestlake.storage.scratch import materialize, workspace
 
 # Words are made of A-Z, a-z, digits and everything beyond ASCII.
@@ -78,10 +84,10 @@ def decontaminate(
 
     if shards == 1:
         return _cut_leaks(docs, matcher(0), F.lit(None).cast(f"array<struct<{_MATCHES}>>"))
-    key, earlier = unused_name(docs, "key"), unused_name(docs, "earlier")
-    found = _matches_per_document(docs, map(matcher, range(1, shards))).toDF(key, earlier)
-    marked = spread_join(docs.withColumn(key, document_key()), found, [key], "left")
-    return _cut_leaks(marked, matcher(0), F.col(earlier)).drop(key, earlier)
+    earlier = unused_name(docs, "earlier")
+    found = _matches_per_document(docs, map(matcher, range(1, shards))).toDF("key", earlier)
+    marked = join_by_document(docs, found, "left")
+    return _cut_leaks(marked, matcher(0), F.col(earlier)).drop(earlier)
 
 
 class _Windows:

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from requestlake.llm.text import chunks
+from requestlake.operators.skew import hot_keys, spread_join
 
 
 def utf8(column: str) -> Column:
@@ -28,6 +29,20 @@ def document_key(variant: Column | None = None) -> Column:
     )
 
 
+def join_by_document(docs: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """`spread_join` of `docs` with a `lookup` whose column `key` is a `document_key`.
+
+    A key can only be hot if its id is, so the texts are searched for hot keys only in that case.
+    """
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, document_key())
+
+    def find_hot() -> list[int]:
+        return hot_keys(keyed, [key]) if hot_keys(docs, ["doc_id"]) else []
+
+    return spread_join(keyed, lookup.withColumnRenamed("key", key), [key], how, find_hot).drop(key)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """`name` behind as many underscores as keep it apart from the columns of `rows`."""
     taken, name = {column.lower() for column in rows.columns}, f"_{name}"

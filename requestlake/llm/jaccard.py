@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.llm.components import connected_components, relabel
-from requestlake.llm.frames import document_key, unused_name
+from requestlake.llm.frames import document_key, join_by_document
 from requestlake.llm.shingles import PARITY_WORDS, ranked_sets
 from requestlake.operators.skew import spread_join
 from requestlake.storage.scratch import Store, materialize, workspace
@@ -75,10 +75,9 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the rows with the smallest id of each of the `jaccard_groups`, with all columns."""
-    key = unused_name(docs, "key")
     copies = _groups(docs, similarity).where("NOT doc_id <=> component_id")
-    dropped = materialize(copies.select(document_key(F.col("variant")).alias(key)).distinct())
-    return spread_join(docs.withColumn(key, document_key()), dropped, [key], "left_anti").drop(key)
+    dropped = materialize(copies.select(document_key(F.col("variant")).alias("key")).distinct())
+    return join_by_document(docs, dropped, "left_anti")
 
 
 def jaccard_links(

@@ -17,7 +17,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from requestlake.llm.frames import document_key, map_texts, unused_name, utf8, with_fields
+from requestlake.llm.frames import (
+    document_key,
+    join_by_document,
+    map_texts,
+    unused_name,
+    utf8,
+    with_fields,
+)
 from requestlake.llm.text import (
     Words,
     chunks,
@@ -29,7 +36,6 @@ from requestlake.llm.text import (
     ramps,
     split_words,
 )
-from requestlake.operators.skew import spread_join
 from requestlake.storage.scratch import materialize
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
@@ -82,11 +88,11 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     is all repeats becomes empty. No row is dropped, an empty table stays empty, and other columns
     are kept unless a result replaces them.
     """
-    key, cuts = unused_name(docs, "key"), unused_name(docs, "cuts")
-    found = materialize(_repeats(docs, rule)).toDF(key, cuts)
-    marked = spread_join(docs.withColumn(key, document_key()), found, [key], "left")
+    cuts = unused_name(docs, "cuts")
+    found = materialize(_repeats(docs, rule)).toDF("key", cuts)
+    marked = join_by_document(docs, found, "left")
     result = map_texts(_apply_cuts, _RESULT, "text", F.col(cuts), F.isnull("text"))
-    return with_fields(marked, result).drop(key, cuts)
+    return with_fields(marked, result).drop(cuts)
 
 
 def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:

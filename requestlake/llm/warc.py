@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from requestlake.llm.frames import utf8
 from requestlake.llm.seekable_zstd import BundleReader, BundleWriter
 from requestlake.llm.warc_records import format_record, parse_record
-from requestlake.operators.skew import spread_join
+from requestlake.operators.skew import hot_among, spread_join
 from requestlake.storage.location import Location, TaskLocation
 from requestlake.storage.scratch import Store, workspace
 
@@ -151,8 +152,9 @@ def _with_referents(pages: DataFrame, min_bytes: int, store: Store) -> DataFrame
     )
     copies = rows.where(F.length("payload") >= min_bytes).groupBy("content")
     counted = copies.agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
-    firsts = store(counted.where("copies > 1").drop("copies"))
-    return spread_join(rows, firsts, ["content"], "left").selectExpr(
+    firsts = store(counted.where("copies > 1"))
+    most_copied = partial(hot_among, firsts, ["content"], "copies")
+    return spread_join(rows, firsts, ["content"], "left", most_copied).selectExpr(
         "page_id", "url", "payload", "if(page_id <=> first, NULL, first) AS refers_to"
     )
 
