@@ -31,7 +31,6 @@ from requestlake.llm.text import (
     cut_out,
     hash_sequences,
     hash_windows,
-    merge_ranges,
     mix,
     ramps,
     split_words,
@@ -96,16 +95,21 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Each document that has repeated spans, with their byte ranges."""
+    """Each document that has repeated spans, with the disjoint byte ranges that they cover."""
     occurrences = docs.select(document_key().alias("key"), utf8("text")).mapInArrow(
         lambda batches: (_occurrences(batch, rule) for batch in batches if len(batch)), _OCCURRENCES
     )
     by_age = Window.partitionBy("digest", "tail").orderBy("seen", "id", "variant", "start")
     repeats = occurrences.withColumn("turn", F.rank().over(by_age)).where("seen OR turn > 1")
     per_document = repeats.groupBy("id", "variant").agg(
-        F.collect_list(F.array("start", "end")).alias("cuts")
+        F.sort_array(F.collect_list("start")).alias("starts"),
+        F.sort_array(F.collect_list("end")).alias("ends"),
     )
-    return per_document.select(F.struct("id", "variant").alias("key"), "cuts")
+    # With both lists in order, there is a gap wherever a start lies beyond the end before it.
+    openings = "filter(starts, (start, i) -> i = 0 OR start > get(ends, i - 1))"
+    closings = "filter(ends, (stop, i) -> i + 1 = size(ends) OR get(starts, i + 1) > stop)"
+    cuts = F.zip_with(F.expr(openings), F.expr(closings), lambda start, end: F.array(start, end))
+    return per_document.select(F.struct("id", "variant").alias("key"), cuts.alias("cuts"))
 
 
 def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
@@ -235,6 +239,6 @@ def _sentence_edges(words: Words) -> np.ndarray:
 
 def _apply_cuts(texts: list[bytes], cuts: list, nulls: list[bool]) -> Iterator[tuple]:
     for text, ranges, is_null in zip(texts, cuts, nulls):
-        kept, spans = cut_out(text, merge_ranges(ranges or []))
+        kept, spans = cut_out(text, ranges or [])
         removed = sum(span["end"] - span["start"] for span in spans)
         yield None if is_null else kept.decode(errors="replace"), spans, removed
