@@ -7,7 +7,7 @@ peeled: a cell with a single digest gives it away, and taking that out frees fur
 peeling gets stuck, both tables are built again with four times the cells.
 
 Tables list only their non-empty cells, so the work follows the paragraphs, not the table's size.
-Everything happens within a row, and nothing is shuffled.
+Versions in one row need no shuffle, and versions in two tables meet by their fingerprints.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.llm.frames import unused_name
+from requestlake.operators.skew import spread_join
+from requestlake.storage.scratch import materialize
 
 SECTIONS = 3
 
@@ -55,6 +57,32 @@ def compare_versions(docs: DataFrame, versions: Sequence[str]) -> DataFrame:
     return sketched.withColumns(results).drop(*sketches.values())
 
 
+def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `doc_id` of two tables, with the `changes` to its `text` as in `compare_versions`.
+
+    Fingerprints are shuffled, whose size is bounded however long a text is. Texts follow only for
+    the documents that changed too much for them, and are compared with larger tables.
+
+    A document that one table lacks is empty there, as is a null text. Of the texts of a repeated id
+    that with the greatest hash counts. Rows without an id and other columns are ignored, and either
+    table may be empty.
+    """
+    snapshots = [docs.select("doc_id", "text").dropna(subset="doc_id") for docs in (old, new)]
+    changes = compare_fingerprints(F.col("old"), F.col("new")).alias("changes")
+    tried = materialize(_side_by_side(*snapshots, fingerprint).select("doc_id", changes))
+
+    stuck = materialize(tried.where("changes IS NULL").select("doc_id"))
+    texts = (spread_join(docs, stuck, ["doc_id"], "left_semi") for docs in snapshots)
+    versions = _side_by_side(*texts, lambda text: text).withColumnRenamed("old", "text")
+    retried = compare_versions(versions, ["new"]).select("doc_id", "new_changes")
+    return tried.where("changes IS NOT NULL").union(retried)
+
+
+def fingerprint(text: Column) -> Column:
+    """The smallest table of a text, in the form that `compare_fingerprints` reads."""
+    return _as_text(_sketch(text))
+
+
 def compare_fingerprints(old: Column, new: Column) -> Column:
     """The changes between two stored fingerprints, as in `compare_versions`, without the texts.
 
@@ -71,6 +99,14 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
 
 
+def _side_by_side(old: DataFrame, new: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
+    """Each `doc_id` with a `value` of its `old` and its `new` text."""
+    chosen = F.max_by(value(F.col("text")), F.xxhash64("text"))
+    before = old.groupBy("doc_id").agg(chosen.alias("old"))
+    both = before.join(new.groupBy("doc_id").agg(chosen.alias("new")), "doc_id", "full")
+    return both.withColumns({side: F.coalesce(side, value(F.lit(""))) for side in ("old", "new")})
+
+
 def _sketch(text: Column) -> Column:
     """A text's smallest table, and the digests from which to build larger ones."""
     width = F.lit(SECTION_CELLS).cast("long")
@@ -214,8 +250,8 @@ def _as_text(sketch: Column) -> Column:
     )
 
 
-def _cells_of(fingerprint: Column) -> Column:
-    listed = F.slice(F.split(fingerprint, ";"), 2, SECTIONS * SECTION_CELLS)
+def _cells_of(stored: Column) -> Column:
+    listed = F.slice(F.split(stored, ";"), 2, SECTIONS * SECTION_CELLS)
     numbers = F.transform(listed, lambda cell: F.split(cell, ","))
     return F.transform(numbers, lambda cell: _cell(*(cell[i] for i in range(4)))).cast(_CELLS)
 

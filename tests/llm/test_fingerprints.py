@@ -7,12 +7,13 @@ from requestlake.llm.fingerprints import (
     SECTION_CELLS,
     SECTIONS,
     compare_fingerprints,
+    compare_snapshots,
     compare_versions,
     paragraph_digests,
 )
 from requestlake.session import small_frame
 from requestlake.storage.scratch import materialize
-from tests.llm.support import assert_clashes_survived, with_clashes
+from tests.llm.support import assert_clashes_survived, documents, with_clashes
 from tests.support import plan_of, rows
 
 
@@ -57,6 +58,26 @@ def test_stored_fingerprints_give_a_small_difference_away_but_not_a_large_one(sp
     assert large[0] is None and none[0].likeness == 1
 
 
+def test_snapshots_give_the_same_changes_as_versions_in_one_row(spark, as_if_large):
+    old = paragraphs(range(600))
+    pairs = [(old, paragraphs(range(shift, 600 + shift))) for shift in (0, 1, 20, 45, 300, 600)]
+    found = compare_snapshots(*(documents(spark, texts) for texts in zip(*pairs)))
+    wanted = rows(compared(spark, *pairs), "n", "new_changes")
+    assert rows(found) == wanted
+    assert {changes["cells"] > SECTIONS * SECTION_CELLS for _, changes in wanted} == {False, True}
+
+
+def test_snapshots_with_odd_rows(spark):
+    def sizes(old, new):
+        found = compare_snapshots(with_clashes(documents(spark, old), "new"), documents(spark, new))
+        return [(n, len(each["removed"]), len(each["added"])) for n, each in rows(found)]
+
+    old = [(1, "a\nb"), (1, "a\nb"), (2, None), (3, paragraphs(range(500))), (None, "x")]
+    new = [(1, "a\nc"), (1, "a\nd"), (2, ""), (4, "e"), (None, "y")]
+    assert sizes(old, new) == [(1, 1, 1), (2, 0, 0), (3, 500, 0), (4, 0, 1)]
+    assert sizes([], []) == []
+
+
 def test_null_is_empty_and_equal_texts_have_equal_fingerprints(spark):
     result = compared(spark, (None, ""), ("a\nb", "a\nb"), ("a\n\nb\na", "b\na"), ("a", "A"))
     same = F.col("fingerprint") == F.col("new_fingerprint")
