@@ -25,6 +25,16 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that are not wanted, by their `url`."""
+    return spark.read.parquet(f"{data_dir}/blocklist.parquet")
+
+
+def url_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules for whole sites and their parts: `host`, `path`, and `verdict` as allow or block."""
+    return spark.read.parquet(f"{data_dir}/url_rules.parquet")
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """A stored table, dealt over all cores if its files would keep fewer than half of them busy.
 
