@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from requestlake.llm import corpus
 from requestlake.llm.decontamination import decontaminate
 from requestlake.llm.jaccard import drop_near_duplicates
-from requestlake.llm.packing import pack_documents, padded_batches
+from requestlake.llm.packing import pack_documents, padded_sequences, stack_batches
 from requestlake.llm.quality import fit_quality_model, score_quality
 from requestlake.llm.sentence_spans import remove_repeated_spans
 from requestlake.llm.tokenizer import Tokenizer
@@ -52,8 +52,12 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into token sequences, and give each its bucket, batch and slot."""
-    return pack_documents(docs, Tokenizer.load())
+    """The training batches: a row per `batch_id` and `slot`, with its sequence as `input_ids`.
+
+    The first `n_tokens` ids are the document's. End marks pad the rest to the batch's length.
+    """
+    tokenizer = Tokenizer.load()
+    return padded_sequences(pack_documents(docs, tokenizer, with_ids=True), tokenizer.end_of_text)
 
 
 STAGES = [
@@ -79,10 +83,12 @@ def publish_stages(spark: SparkSession, sf_dir: str, output: Layer) -> None:
     """Like `run`, but publish each stage's result as a table of its name.
 
     Stages that `output` already has are kept, so a run that failed resumes where it stopped.
+    A table that holds neither texts nor token ids is no finished stage, and is built again.
     """
     docs = corpus.on_all_cores(corpus.documents(spark, sf_dir))
     for name, stage in STAGES:
-        if name not in output.current().tables:
+        stored = output.current().tables.get(name)
+        if stored is None or {"text", "input_ids"}.isdisjoint(stored.schema.names):
             output.replace_table(name, stage(spark, docs, sf_dir))
         docs = output.read_table(name)
 
@@ -91,16 +97,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--data", required=True, help="the corpus folder")
     parser.add_argument("--output", required=True, help="the folder for the stages' tables")
-    parser.add_argument("--token-ids", action="store_true", help="also write the padded batches")
+    parser.add_argument("--token-ids", action="store_true", help="also write one row per batch")
     args = parser.parse_args(argv)
 
     spark = start_session()
     output = Layer(Location.of(spark, args.output))
     publish_stages(spark, args.data, output)
     if args.token_ids:
-        tokenizer, cleaned = Tokenizer.load(), output.read_table(STAGES[-2][0])
-        packed = pack_documents(cleaned, tokenizer, with_ids=True)
-        output.replace_table("padded_batches", padded_batches(packed, tokenizer.end_of_text))
+        output.replace_table("padded_batches", stack_batches(output.read_table(STAGES[-1][0])))
     for name, table in output.current().tables.items():
         print(f"{name}: {table.read().count()} rows in", *table.paths)
 

@@ -1,7 +1,8 @@
 """Packing documents into training batches by length buckets that minimise padding.
 
-Only token counts are shuffled. The histogram of lengths, which has at most one row per possible
-length, is all that leaves the cluster, and dynamic programming over it places the bucket limits.
+Token counts are shuffled once, with the token ids if those are wanted. The histogram of lengths,
+which has at most one row per possible length, is all that leaves the cluster, and dynamic
+programming over it places the bucket limits.
 """
 
 import math
@@ -107,14 +108,25 @@ def assign_batches(sequences: DataFrame, shape: BatchShape) -> DataFrame:
     )
 
 
+def padded_sequences(packed: DataFrame, pad_id: int) -> DataFrame:
+    """Replace the `token_ids` of sequences packed `with_ids` by `input_ids` of `padded_length`."""
+    ids = F.concat("token_ids", F.array_repeat(F.lit(pad_id), "padding"))
+    return packed.withColumn("input_ids", ids).drop("token_ids")
+
+
 def padded_batches(packed: DataFrame, pad_id: int) -> DataFrame:
-    """Turn sequences packed `with_ids` into a row per batch, which the token budget bounds.
+    """Pad sequences packed `with_ids`, and return them as `stack_batches` does."""
+    return stack_batches(padded_sequences(packed, pad_id))
+
+
+def stack_batches(padded: DataFrame) -> DataFrame:
+    """Turn `padded_sequences` into a row per batch, which the token budget bounds.
 
     It has `batch_id`, and by slot the `doc_ids`, the `lengths` and the padded `input_ids`.
     """
-    ids = F.concat("token_ids", F.array_repeat(F.lit(pad_id), "padding")).alias("ids")
+    ids = F.col("input_ids").alias("ids")
     rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", ids))).alias("rows")
-    batches = packed.groupBy("batch_id").agg(rows)
+    batches = padded.groupBy("batch_id").agg(rows)
     return batches.selectExpr(
         "batch_id", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids"
     )

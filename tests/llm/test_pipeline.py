@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from requestlake.llm.tokenizer import Tokenizer
 from requestlake.session import small_frame
 from requestlake.storage.location import Location
 from requestlake.storage.tables import Layer
@@ -70,3 +71,27 @@ def test_each_stage_removes_what_it_should_and_leaves_the_rest_alone(spark, tmp_
 def test_a_corpus_without_labelled_documents_loses_nothing(spark, tmp_path, texts):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts))
     assert set(values(packed, "doc_id")) == set(texts)
+
+
+def test_the_batches_hold_every_token_of_every_document_and_their_padding(spark, tmp_path):
+    texts = CLEAN | {50: prose("long", 400), 51: "", 52: None}
+    packed = corpus_pipeline.pack_into_batches(spark, documents(spark, texts.items()), tmp_path)
+    tokenizer, found, widths = Tokenizer.load(), {}, {}
+    for row in packed.orderBy("doc_id", "piece").collect():
+        assert len(row.input_ids) == widths.setdefault(row.batch_id, row.padded_length)
+        assert row.input_ids[row.n_tokens :] == [tokenizer.end_of_text] * row.padding
+        found.setdefault(row.doc_id, []).extend(row.input_ids[: row.n_tokens])
+    encode = tokenizer.encoder()
+    assert found == {n: sum(encode(text), []) for n, text in texts.items()}
+    assert all(packed.agg(F.max("piece"), F.max("padding")).first())
+
+
+def test_resuming_rebuilds_batches_that_were_stored_without_their_tokens(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, CLEAN)
+    output = Layer(Location.of(spark, str(tmp_path / "stages")))
+    cleaned = output.stage("cleaned", documents(spark, CLEAN.items()))
+    output.publish({name: cleaned for name, _ in corpus_pipeline.STAGES[:-1]})
+    output.replace_table("packing", cleaned.read().select("doc_id"))
+    corpus_pipeline.publish_stages(spark, folder, output)
+    filled = output.read_table("packing").where("size(input_ids) = padded_length")
+    assert values(filled, "doc_id") == list(CLEAN)
