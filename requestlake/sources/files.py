@@ -17,9 +17,13 @@ from requestlake.storage.location import Location, TaskLocation
 
 LISTING_COLUMNS = "place string, file_size bigint, file_time bigint"
 
-# A longer file is cut, between its records, into arrays of about this size.
+# A longer file is cut, between its records, into several arrays.
 PAGE_BYTES = 8 * 2**20
 
+# A task hands on what it has read, and cuts long files, at about this size. On its way to Spark
+# the text is copied several times, and a worker keeps the memory that it once needed.
+_HANDOVER_BYTES = 2**19
+
 # A file in which no record ends for this many pages is broken, rather than read on to its end.
 _PAGES_PER_RECORD = 16
 
@@ -62,11 +66,18 @@ def read_bodies(listing: DataFrame, folder: Location) -> DataFrame:
     return listing.mapInArrow(read, f"{LISTING_COLUMNS}, body string")
 
 
-def cut_array(text: io.TextIOBase, page_chars: int) -> Iterator[str]:
-    """One JSON array of objects as several. Raises ValueError on reaching anything else."""
+def cut_array(
+    text: io.TextIOBase, page_chars: int, record_chars: int | None = None
+) -> Iterator[str]:
+    """One JSON array of objects as several. Raises ValueError on reaching anything else.
+
+    A record may span pages, but has to end within `record_chars`.
+    """
+    record_chars = record_chars or _PAGES_PER_RECORD * page_chars
     decoder = json.JSONDecoder(parse_constant=refuse_constant)
     pending, is_open, is_closed = "", False, False
-    while more := text.read(page_chars):
+    # An unfinished record is parsed again after each read, so the reads grow with it.
+    while more := text.read(max(page_chars, len(pending) // _PAGES_PER_RECORD)):
         pending += more
         if not is_open:
             opening = _OPENING.match(pending)
@@ -80,7 +91,7 @@ def cut_array(text: io.TextIOBase, page_chars: int) -> Iterator[str]:
             yield f"[{pending[: end - 1]}]"
             pending, is_closed = pending[end:], pending[end - 1] == "]"
         pending = pending[_SPACE.match(pending).end() :]
-        if (is_closed and pending) or len(pending) > _PAGES_PER_RECORD * page_chars:
+        if (is_closed and pending) or len(pending) > record_chars:
             raise ValueError("not one array of objects")
     if not is_closed:
         raise ValueError("the array is cut off")
@@ -115,25 +126,34 @@ def _read_listed(
         rows, bodies, held = [], [], 0
         for row, place in enumerate(batch["place"].to_pylist()):
             for body in _bodies(root / place, page_bytes):
-                if held >= page_bytes:
-                    yield batch.take(rows).append_column("body", pa.array(bodies, pa.string()))
-                    rows, bodies, held = [], [], 0
                 rows.append(row)
                 bodies.append(body)
-                held += len(body or "")
+                held += len(body or b"")
+                if held >= _HANDOVER_BYTES:
+                    yield batch.take(rows).append_column("body", _as_strings(bodies))
+                    rows, bodies, held = [], [], 0
         if rows:
-            yield batch.take(rows).append_column("body", pa.array(bodies, pa.string()))
+            yield batch.take(rows).append_column("body", _as_strings(bodies))
+
+
+def _as_strings(bodies: list[bytes | None]) -> pa.Array:
+    """Arrow's default pool holds on to freed buffers of every size, so this uses the system's."""
+    return pa.array(bodies, pa.binary(), memory_pool=pa.system_memory_pool()).view(pa.string())
+
 
+def _bodies(file: TaskLocation, page_bytes: int) -> Iterable[bytes | None]:
+    """The content of a file as valid UTF-8, or a single None."""
 
-def _bodies(file: TaskLocation, page_bytes: int) -> Iterable[str | None]:
     def pages() -> Iterator[str]:
+        page_chars = min(page_bytes, _HANDOVER_BYTES)
         with io.TextIOWrapper(file.open(), "utf-8", newline="") as text:
-            yield from cut_array(text, page_bytes)
+            yield from cut_array(text, page_chars, _PAGES_PER_RECORD * page_bytes)
 
     try:
         with file.open() as content:
             if content.size() <= page_bytes:
-                return [content.read().decode()]
-        return pages() if sum(1 for _ in pages()) else ["[]"]
+                body = content.read()
+                return [body if body.isascii() else body.decode().encode()]
+        return map(str.encode, pages()) if sum(1 for _ in pages()) else [b"[]"]
     except (ValueError, RecursionError):
         return [None]

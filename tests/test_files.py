@@ -4,6 +4,7 @@ import io
 import json
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -65,3 +66,28 @@ def test_a_long_file_is_loaded_whole_or_not_at_all(lake, monkeypatch):
     load_bronze(lake)
     assert values(lake.bronze.read_table(REQUESTS)) == keys
     assert shelved(lake, "archive") == ["requests_daily_1.json", "requests_daily_3.json"]
+
+
+def read_in_one_task(folder):
+    listing = pa.record_batch({"place": sorted(file.name for file in folder.iterdir())})
+    for batch in files._read_listed([listing], folder.as_uri(), files.PAGE_BYTES):
+        yield from batch["body"].to_pylist()
+
+
+@pytest.mark.parametrize("count", [1, 300], ids=["one long file", "many short ones"])
+def test_a_task_holds_little_of_what_it_reads(tmp_path, count):
+    body = json.dumps([record("A", city="x" * 4_000)] * (6_000 // count))
+    for n in range(count):
+        (tmp_path / f"{n}.json").write_text(body)
+    next(read_in_one_task(tmp_path))
+    tracemalloc.start()
+    records = sum(len(json.loads(page)) for page in read_in_one_task(tmp_path))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert records == 6_000 and peak < 6 * 2**20
+
+
+def test_a_record_of_many_megabytes_is_read_whole(tmp_path):
+    records = [record("A"), record("B", city="é" * 10 * 2**20), record("C")]
+    (tmp_path / "long.json").write_text(json.dumps(records, ensure_ascii=False), encoding="utf-8")
+    assert [row for page in read_in_one_task(tmp_path) for row in json.loads(page)] == records
