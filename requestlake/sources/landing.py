@@ -83,7 +83,9 @@ class LandingFolder:
 
     def restore(self, files: DataFrame) -> None:
         """Put back files that were kept as rows of `file_path` and `body`."""
-        spread = files.select("file_path", "body").repartition(self._task_count(), "file_path")
+        # As text, a body would take up to four times its size in Python, and a copy to encode it.
+        content = F.make_valid_utf8("body").cast("binary").alias("body")
+        spread = files.select("file_path", content).repartition(self._task_count(), "file_path")
         for_each_file(spread, self.folder, _write_file)
 
     def read_extract(self, extract: Location, schema: StructType = RECORD_SCHEMA) -> DataFrame:
@@ -235,4 +237,4 @@ def _extract_date() -> Column:
 def _write_file(folder: TaskLocation, file: Row) -> None:
     if ".." in file.file_path.split("/"):
         raise ValueError(f"{file.file_path!r} lies outside the landing folder")
-    (folder / file.file_path).write_text(file.body)
+    (folder / file.file_path).write_bytes(file.body)

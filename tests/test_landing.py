@@ -1,6 +1,7 @@
 """JSON bodies and the landing folder. The broken bodies are made up for these tests."""
 
 import json
+import sys
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from requestlake.plans.extract import extract_daily, extract_days, land_json
 from requestlake.session import small_frame
-from requestlake.sources import bodies, inspection
+from requestlake.sources import bodies, inspection, landing
 from requestlake.sources.landing import BACKFILL, DAILY
 from requestlake.sources.paged import TableSource
 from tests.support import deliver, frame, local, record, rows, shelved, values, waiting
@@ -195,3 +196,17 @@ def test_a_record_is_in_the_extract_of_each_day_it_changed_on(spark, lake):
         (DAY, "B"),
         (date(2025, 5, 2), "A"),
     ]
+
+
+def test_restoring_holds_a_file_at_no_more_than_its_size(spark, lake, monkeypatch):
+    body = json.dumps([record("A", city="\N{CITYSCAPE}" + "x" * 2**20)], ensure_ascii=False)
+    for_each_file, sizes = landing.for_each_file, []
+
+    def measured(files, root, action):
+        sizes.extend(files.rdd.map(lambda file: sys.getsizeof(file.body)).collect())
+        for_each_file(files, root, action)
+
+    monkeypatch.setattr(landing, "for_each_file", measured)
+    lake.landing.restore(small_frame(spark, [("wide.json", body)], FILES))
+    assert (local(lake.landing.folder) / "wide.json").read_bytes() == body.encode()
+    assert max(sizes) < 1.1 * len(body.encode())
