@@ -151,7 +151,7 @@ class Layer:
 
         A `layout` costs no shuffle: each task writes a file for each partition that it has rows of.
         Where that would make too many files, `gather` first shuffles the rows by partition, and
-        Spark splits a large partition over many tasks.
+        Spark splits a large partition over many tasks of the usual size.
         """
         folder = self.folder / "data" / f"{name}-{uuid4().hex}"
         if layout is None:
@@ -160,7 +160,7 @@ class Layer:
         rows = df.withColumn(_PARTITION_COLUMN, layout.partition()).drop(*layout.unstored)
         gathered = rows.hint("rebalance", _PARTITION_COLUMN) if gather else rows
         in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *layout.order)
-        with default_settings(df.sparkSession, _LARGE_TASKS):
+        with default_settings(df.sparkSession, {} if gather else _LARGE_TASKS):
             stored = in_order.withColumns(layout.extras())
             stored.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         written = folder.children(f"{_PARTITION_COLUMN}=*")
@@ -222,7 +222,8 @@ class Layer:
     def compact(self, name: str, layout: Layout) -> DataFrame:
         """Rewrite a whole table into well-sized files of a layout, and read it back."""
         release = self.current()
-        compacted = self.stage(name, self.read_table(name), layout, gather=True)
+        with default_settings(self.spark, _LARGE_TASKS):
+            compacted = self.stage(name, self.read_table(name), layout, gather=True)
         self.publish({name: compacted}, based_on=release)
         return compacted.read()
 

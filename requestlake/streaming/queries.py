@@ -15,7 +15,7 @@ from requestlake.snapshot import empty_lake
 from requestlake.storage.tables import Layer
 from requestlake.streaming import live_tables
 from requestlake.streaming.ingest import ingest_waiting_files, ingested_records
-from requestlake.streaming.replay import StreamingJob, replay
+from requestlake.streaming.replay import StreamingJob, partitions_for, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +66,6 @@ def _replayed(
     lake = empty_lake(spark)
     layer = lake.stream("replay")
     archive = dataset.archive(spark, data_dir).select(*fields_through(through), "extract_date")
-    # Spark can't coalesce a stream's state stores, and would start 200 on a cluster of any size.
-    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with default_settings(spark, one_per_core):
+    with default_settings(spark, {"spark.sql.shuffle.partitions": partitions_for(archive)}):
         replay(archive, lake.root / "inbox", job, layer)
     return layer

@@ -123,3 +123,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.materialize(spark.range(1))
+
+
+def test_gathering_splits_a_large_partition_without_any_setting(spark, layer):
+    noise = F.concat(*(F.unhex(F.sha2(F.expr(f"id || '-{n}'"), 512)) for n in range(16)))
+    large = spark.range(0, 150_000, 1, 8).withColumn("noise", noise)
+    staged = layer.stage("large", large, Layout(lambda: F.expr("id DIV 1000000")), gather=True)
+    counts = values(staged.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(counts) == 150_000 and max(counts) <= 75_000

@@ -10,7 +10,7 @@ from requestlake.plans.lake import REQUESTS
 from requestlake.schema import ARCHIVE_SCHEMA
 from requestlake.sources.landing import DAILY
 from requestlake.storage.tables import Layer
-from requestlake.streaming import live_tables
+from requestlake.streaming import live_tables, replay
 from requestlake.streaming.ingest import ingest_new_files, ingested_records
 from requestlake.streaming.replay import follow
 from tests.support import deliver, frame, local, record, rows, shelved, values, waiting
@@ -170,3 +170,9 @@ def test_ingestion_archives_only_what_is_stored_and_survives_a_crash(lake, crash
     assert waiting(lake) == ["requests_daily_1.json"]
     ingest_new_files(lake).awaitTermination()
     assert (values(ingested_records(lake)), waiting(lake)) == ([None], [])
+
+
+def test_a_larger_archive_is_replayed_in_more_partitions(spark):
+    sizes = [replay.partitions_for(spark.range(count)) for count in (0, 10**10, 10**11)]
+    assert sizes[0] == spark.sparkContext.defaultParallelism
+    assert sizes[0] < sizes[1] < sizes[2] / 9
