@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from requestlake.llm.memory import releases_memory
 from requestlake.llm.text import chunks
 from requestlake.operators.skew import hot_keys, spread_join
 
@@ -72,6 +73,7 @@ def map_texts(
     schema = StructType.fromDDL(returns)
     arrow_type = to_arrow_type(schema)
 
+    @releases_memory
     def run(*columns: pa.Array) -> pa.Array:
         results, done = [pa.array([], arrow_type)], 0
         for texts in chunks(columns[0]):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlake.llm.frames import utf8
+from requestlake.llm.memory import release_memory
 from requestlake.llm.text import chunks
 from requestlake.llm.tokenizer import Tokenizer
 from requestlake.storage.scratch import materialize
@@ -68,6 +69,7 @@ def pack_documents(
                     for piece, ids in enumerate(batched(tokens, shape.max_length)):
                         rows.append((doc_id, piece, len(ids), ids)[: len(names)])
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+            release_memory()
 
     schema = "doc_id long, piece int, n_tokens int" + ", token_ids array<int>" * with_ids
     pieces = docs.select(F.col("doc_id").cast("long"), utf8("text")).mapInArrow(cut, schema)

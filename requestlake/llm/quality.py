@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlake.llm.frames import map_texts, utf8, with_fields
+from requestlake.llm.memory import release_memory
 from requestlake.llm.network import Network, fit_network
 from requestlake.llm.text import WHITE_SPACE, Words, chunks, joined, mix
 
@@ -147,6 +148,7 @@ def _partial_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     rows = sums.reshape(-1, _SLOTS_PER_ROW * DIMENSIONS)
     parts = np.flatnonzero(rows.any(axis=1))
     packed = pa.array([rows[part].tobytes() for part in parts], pa.binary())
+    release_memory()
     yield pa.record_batch({"part": parts, "sums": packed})
 
 

@@ -25,6 +25,7 @@ from requestlake.llm.frames import (
     utf8,
     with_fields,
 )
+from requestlake.llm.memory import release_memory, releases_memory
 from requestlake.llm.text import (
     Words,
     chunks,
@@ -112,6 +113,7 @@ def _repeats(docs: DataFrame, rule: SpanRule) -> DataFrame:
     return per_document.select(F.struct("id", "variant").alias("key"), cuts.alias("cuts"))
 
 
+@releases_memory
 def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """A batch's first occurrence of each span, and the stretches of those `seen` earlier in it.
 
@@ -119,24 +121,24 @@ def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     """
     keys = np.column_stack([field.to_numpy() for field in batch["key"].flatten()])
     keys, rows = np.unique(keys, axis=0, return_index=True)
-    parts = [_spans(split_words(texts), rule) for texts in chunks(batch["text"].take(rows))]
+    parts = (_spans(split_words(texts), rule) for texts in chunks(batch["text"].take(rows)))
     per_text, digest, tail, start, end = map(np.concatenate, zip(*parts))
+    release_memory()
 
-    _, firsts, groups = np.unique(digest, return_index=True, return_inverse=True)
-    first = firsts[groups]
-    new = (first == np.arange(len(digest))) | (tail[first] != tail)
+    new = _is_new(digest, tail)
+    digest, tail = digest[new], tail[new].astype(np.int32)
 
     # With the number of its text in the upper half, no range can touch one of another text.
-    text = np.repeat(np.arange(len(keys)) << 32, per_text)
-    start, end = text + start, text + end
+    start += np.repeat(np.arange(len(keys)) << 32, per_text)
+    end += np.repeat(np.arange(len(keys)) << 32, per_text)
     seen_start, seen_end = _united(start[~new], end[~new])
     start, end = np.append(start[new], seen_start), np.append(end[new], seen_end)
     owner, seen = keys[start >> 32], np.arange(len(start)) >= new.sum()
     scattered = mix((owner[seen, 0] * 2**31 + seen_start + owner[seen, 1]).view(np.uint64))
     return pa.record_batch(
         {
-            "digest": np.append(digest[new], scattered).view(np.int64),
-            "tail": np.append(tail[new], scattered).astype(np.int32),
+            "digest": np.append(digest, scattered).view(np.int64),
+            "tail": np.append(tail, scattered.astype(np.int32)),
             "id": owner[:, 0],
             "variant": owner[:, 1].astype(np.int32),
             "start": start.astype(np.int32),
@@ -146,6 +148,17 @@ def _occurrences(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     )
 
 
+def _is_new(digest: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """Whether each span is the first with its `digest`, or differs from that one in its `tail`."""
+    order = np.argsort(digest)
+    edges = np.flatnonzero(np.diff(digest[order], prepend=~digest[order[:1]]))
+    firsts = np.minimum.reduceat(order, edges)
+    new = np.empty(len(digest), bool)
+    new[order] = np.repeat(tail[firsts], np.diff(edges, append=len(digest))) != tail[order]
+    new[firsts] = True
+    return new
+
+
 def _united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The disjoint ranges that cover the same places as the given ones."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from requestlake.llm.frames import utf8
+from requestlake.llm.memory import releases_memory
 from requestlake.llm.text import chunks, hash_sequences, mix, offsets, split_words
 
 # The text that one task holds as a block, and the text whose shingles it holds as a bucket.
@@ -28,6 +29,9 @@ BUCKET_BYTES = 16 * 2**20
 
 PARITY_WORDS = 4
 
+# A bucket looks up this many keys at a time, as a lookup takes several times the room of its keys.
+_LOOKUP_KEYS = 2**16
+
 _ROW_OVERHEAD_BYTES = 128
 _COUNTS = "block int, bucket int, keys binary, counts binary"
 _SETS = pa.schema(
@@ -91,7 +95,7 @@ def ranked_sets(docs: DataFrame, width: int, least_shared: Fraction) -> DataFram
         return rows.select(block.alias("block"), F.struct("*").alias("row")).groupBy("block")
 
     counts = by_block().applyInArrow(lambda block: census.count(block), _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_repeated_totals, _COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(lambda bucket: _repeated_totals(bucket), _COUNTS)
     answered = by_block().cogroup(totals.groupBy("block"))
     return answered.applyInArrow(lambda a, b: census.rank(a, b), from_arrow_schema(_SETS))
 
@@ -104,13 +108,20 @@ class _Census:
     buckets: int
     least_shared: Fraction
 
+    @releases_memory
     def count(self, block: pa.Table) -> pa.Table:
-        keys = self._keys(np.concatenate(list(self._sets(block))))
-        keys, counts = np.unique(keys, return_counts=True)
-        buckets, lengths = np.unique(keys >> 32, return_counts=True)
+        keys = np.concatenate([self._keys(np.concatenate(sets)) for sets in self._sets(block)])
+        keys.sort()
+        is_edge = np.ones(len(keys) + 1, bool)
+        is_edge[1:-1] = keys[1:] != keys[:-1]
+        keys = keys[is_edge[:-1]]
+        counts = np.diff(np.flatnonzero(is_edge).astype(np.uint32))
+        lengths = np.diff(np.searchsorted(keys, np.arange(self.buckets + 1) << 32))
+        buckets = np.flatnonzero(lengths)
         sender = np.full(len(buckets), block["block"][0].as_py())
-        return _pack(sender, buckets, lengths, keys, counts)
+        return _pack(sender, buckets, lengths[buckets], keys, counts)
 
+    @releases_memory
     def rank(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         totals = totals.sort_by("bucket")
         lengths, keys, counts = _unpack(totals)
@@ -118,7 +129,7 @@ class _Census:
         repeated = np.append(buckets << 32 | keys, np.iinfo(np.int64).max)
 
         first_number, results, described = block["block"][0].as_py() << 24, [], set()
-        for shingles in self._sets(block):
+        for shingles in chain.from_iterable(self._sets(block)):
             keys = self._keys(shingles)
             places = np.searchsorted(repeated, keys)
             is_shared = repeated[places] == keys
@@ -151,9 +162,9 @@ class _Census:
             "parities": np.packbits(flips % 2).view(np.int64),
         }
 
-    def _sets(self, block: pa.Table) -> Iterator[np.ndarray]:
+    def _sets(self, block: pa.Table) -> Iterator[list[np.ndarray]]:
         for texts in chunks(block["row"].flatten()[-1]):
-            yield from shingle_sets(texts, self.width)
+            yield list(shingle_sets(texts, self.width))
 
     def _keys(self, shingles: np.ndarray) -> np.ndarray:
         """The bucket, which follows from the upper half of the hash, above the lower half."""
@@ -161,23 +172,43 @@ class _Census:
         return (buckets << 32 | shingles & 0xFFFFFFFF).view(np.int64)
 
 
+@releases_memory
 def _repeated_totals(bucket: pa.Table) -> pa.Table:
     """Give each row of counts the totals instead, keeping only the keys that occur repeatedly."""
     lengths, keys, counts = _unpack(bucket)
-    groups = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.minimum(np.bincount(groups, counts), 2**31 - 1)[groups]
-    repeated = totals > 1
-    kept = np.diff(offsets(repeated)[offsets(lengths)])
-    answer = _pack(bucket["block"], bucket["bucket"], kept, keys[repeated], totals[repeated])
+    repeated = _repeated_keys(keys, counts)
+    if not len(repeated):
+        return bucket.slice(0, 0)
+
+    totals = np.zeros(len(repeated), np.int64)
+    places = np.empty(len(keys), np.int32)
+    is_repeated = np.empty(len(keys), bool)
+    for start in range(0, len(keys), _LOOKUP_KEYS):
+        part = slice(start, start + _LOOKUP_KEYS)
+        places[part] = np.searchsorted(repeated[:-1], keys[part])
+        is_repeated[part] = repeated[places[part]] == keys[part]
+        np.add.at(totals, places[part], counts[part].astype(np.int64) * is_repeated[part])
+
+    totals = np.minimum(totals, 2**31 - 1).astype(np.uint32)[places[is_repeated]]
+    kept = np.fromiter(map(np.count_nonzero, np.split(is_repeated, offsets(lengths)[1:-1])), int)
+    answer = _pack(bucket["block"], bucket["bucket"], kept, keys[is_repeated], totals)
     return answer.filter(kept > 0)
 
 
+def _repeated_keys(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The distinct keys with a total above one, by sorting: a hash table would be far larger."""
+    ordered = np.append(keys, keys[counts > 1])
+    ordered.sort()
+    again = ordered[1:] == ordered[:-1]
+    return ordered[1:][again & np.diff(again, prepend=False)]
+
+
 def _pack(blocks, buckets, lengths: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
     """One row for each of the `lengths`, with that many keys and counts as 32-bit integers."""
     ends = pa.py_buffer((4 * offsets(lengths)).astype(np.int32))
 
     def packed(values: np.ndarray) -> pa.Array:
-        buffers = [None, ends, pa.py_buffer(values.astype(np.uint32))]
+        buffers = [None, ends, pa.py_buffer(values.astype(np.uint32, copy=False))]
         return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
     numbers = {"block": np.asarray(blocks, np.int32), "bucket": np.asarray(buckets, np.int32)}
