@@ -10,7 +10,7 @@ from requestlake.plans.lake import REQUESTS
 from requestlake.schema import ARCHIVE_SCHEMA
 from requestlake.sources.landing import DAILY
 from requestlake.storage.tables import Layer
-from requestlake.streaming import live_tables, replay
+from requestlake.streaming import live_tables, queries, replay
 from requestlake.streaming.ingest import ingest_new_files, ingested_records
 from requestlake.streaming.replay import follow
 from tests.support import deliver, frame, local, record, rows, shelved, values, waiting
@@ -176,3 +176,21 @@ def test_a_larger_archive_is_replayed_in_more_partitions(spark):
     sizes = [replay.partitions_for(spark.range(count)) for count in (0, 10**10, 10**11)]
     assert sizes[0] == spark.sparkContext.defaultParallelism
     assert sizes[0] < sizes[1] < sizes[2] / 9
+
+
+def test_the_version_log_of_a_large_archive_gets_more_partitions_than_cores(spark, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    session = spark.newSession()
+    session.conf.unset(setting)
+    blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in ARCHIVE_SCHEMA]
+    large = session.range(10**8).selectExpr(*blanks)
+
+    def note_partitions(archive, inbox, job, layer):
+        seen.append(int(session.conf.get(setting)))
+        layer.create_empty_like(live_tables.VERSION_LOG, archive)
+
+    monkeypatch.setattr(queries.dataset, "archive", lambda *_: large)
+    monkeypatch.setattr(queries, "replay", note_partitions)
+    queries.stream_distinct_versions(session, "unread")
+    assert seen[0] > max(200, spark.sparkContext.defaultParallelism)
+    assert session.conf.get(setting, None) is None
