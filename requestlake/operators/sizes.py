@@ -1,9 +1,20 @@
 """Decisions that depend on how large a DataFrame is, made without running it."""
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from requestlake.session import default_settings
+
 TASK_BYTES = 128 * 2**20
 
+# Records take several times as much room in a shuffle as in Parquet.
+_SHUFFLE_GROWTH = 4
+
+# Spark puts a source of unknown size, such as a message queue, at exabytes.
+_UNKNOWN_BYTES = 2**50
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of the size of `df`. For stored rows it is the size of the files."""
@@ -14,3 +25,22 @@ def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark puts the size of `df` within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= limit
+
+
+def shuffle_partitions(*frames: DataFrame) -> int:
+    """The partitions for a shuffle of stored `frames`: as many per core as their size needs."""
+    cores = frames[0].sparkSession.sparkContext.defaultParallelism
+    stored = sum(size for size in map(estimated_bytes, frames) if size < _UNKNOWN_BYTES)
+    return cores * max(1, math.ceil(stored * _SHUFFLE_GROWTH / (cores * TASK_BYTES)))
+
+
+def shuffles_sized_for(*frames: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, shuffles in the session of `frames` start with their `shuffle_partitions`.
+
+    Spark merges small partitions, but doesn't split those of an aggregation or an unskewed join.
+    The session's own number of partitions is only ever raised.
+    """
+    spark = frames[0].sparkSession
+    count = max(shuffle_partitions(*frames), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": count}
+    return default_settings(spark, settings)

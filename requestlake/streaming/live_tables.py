@@ -13,6 +13,7 @@ from requestlake.functions.parsing import parse_timestamp
 from requestlake.operators.changes import split_by_keys
 from requestlake.operators.cleaning import SILVER_FIELDS, conform
 from requestlake.operators.filters import require_fields
+from requestlake.operators.sizes import shuffles_sized_for
 from requestlake.operators.versions import latest_per_key
 from requestlake.plans.lake import REQUESTS
 from requestlake.schema import KEY, RECORD_FIELDS, VERSION, fields_through
@@ -178,13 +179,14 @@ def keep_version_log(records: DataFrame, layer: Layer, every: str | None = None)
 
     def append_new(batch: DataFrame, publish: Publish) -> None:
         distinct = batch.withColumns(marks).dropDuplicates(["fingerprint"])
-        with materialized(distinct, layer.spark) as marked:
+        with shuffles_sized_for(batch), materialized(distinct, layer.spark) as marked:
             # The calendar limits the number of days.
             days = [day for (day,) in marked.select("modified_day").distinct().collect()]
             weeks, _ = layer.table(VERSION_LOG).split(day // 7 for day in days)
-            known = weeks.read().where(F.col("modified_day").isin(days))
+            known = weeks.read().where(F.col("modified_day").isin(days)).select("fingerprint")
             new = marked.join(known, "fingerprint", "left_anti").select(*marked.columns)
-            staged = layer.stage(VERSION_LOG, new, _BY_MODIFICATION_WEEK, gather=True)
+            with shuffles_sized_for(marked, known):
+                staged = layer.stage(VERSION_LOG, new, _BY_MODIFICATION_WEEK, gather=True)
         publish({VERSION_LOG: layer.appended(VERSION_LOG, staged)})
 
     return start_stream(fields, layer, append_new, every=every)

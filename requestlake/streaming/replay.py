@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from requestlake.operators.sizes import TASK_BYTES, estimated_bytes
+from requestlake.operators.sizes import shuffle_partitions
 from requestlake.schema import ARCHIVE_SCHEMA
 from requestlake.sources.landing import BATCH_BYTES, STREAM_OPTIONS
 from requestlake.storage.location import Location
@@ -17,9 +17,6 @@ from requestlake.storage.tables import Layer
 
 StreamingJob = Callable[[DataFrame, Layer], StreamingQuery]
 
-# Records take several times as much room in a shuffle as in Parquet.
-_ARCHIVE_BYTES_PER_PARTITION = TASK_BYTES // 4
-
 
 def follow(inbox: Location, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The stream of extracted records that appear as Parquet files anywhere under `inbox`.
@@ -53,9 +50,7 @@ def partitions_for(archive: DataFrame) -> int:
 
     Spark can't coalesce or split a stream's state stores, and would start 200 for any input.
     """
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    per_core = estimated_bytes(archive) / (cores * _ARCHIVE_BYTES_PER_PARTITION)
-    return cores * max(1, math.ceil(per_core))
+    return shuffle_partitions(archive)
 
 
 def _write_instalments(archive: DataFrame, folder: Location, count: int) -> list[Location]:

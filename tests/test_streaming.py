@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from requestlake.plans.extract import land_json
-from requestlake.plans.lake import REQUESTS
+from requestlake.plans.lake import REQUESTS, Lake
 from requestlake.schema import ARCHIVE_SCHEMA
 from requestlake.sources.landing import DAILY
 from requestlake.storage.tables import Layer
@@ -194,3 +195,40 @@ def test_the_version_log_of_a_large_archive_gets_more_partitions_than_cores(spar
     queries.stream_distinct_versions(session, "unread")
     assert seen[0] > max(200, spark.sparkContext.defaultParallelism)
     assert session.conf.get(setting, None) is None
+
+
+def test_the_log_splits_a_batch_by_its_size_in_a_session_of_few_partitions(
+    spark, tmp_path, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    monkeypatch.setattr("requestlake.operators.sizes.TASK_BYTES", 16 * 2**10)
+    settings, most_rows = session.conf.getAll, []
+    materialized, stage = live_tables.materialized, Layer.stage
+
+    def noted(df):
+        most_rows.append(max(values(df.groupBy(F.spark_partition_id()).count(), "count")))
+        return df
+
+    def noting_stage(layer, name, df, *args, **options):
+        return stage(layer, name, noted(df), *args, **options)
+
+    monkeypatch.setattr(live_tables, "materialized", lambda df, to: materialized(noted(df), to))
+    monkeypatch.setattr(Layer, "stage", noting_stage)
+    feed = Feed(Lake(session, str(tmp_path)), live_tables.keep_version_log, live_tables.VERSION_LOG)
+    for count in (4_000, 40_000):
+        assert feed.send(*(record(f"R{i}") for i in range(count))).count() == count
+    assert len(most_rows) == 4 and max(most_rows) < 2_000
+    assert session.conf.getAll == settings
+
+
+def test_the_log_takes_a_stream_of_unknown_size(spark, lake):
+    layer, inbox = lake.stream("test"), lake.root / "inbox"
+    frame(spark, map(record, "ABA"), ARCHIVE_SCHEMA).write.parquet(inbox.path)
+    unsized = spark.createDataFrame(spark.sparkContext.parallelize("AB", 1), "string")
+    records = follow(inbox).join(unsized.toDF("sr_number"), "sr_number")
+    live_tables.keep_version_log(records, layer).awaitTermination()
+    assert values(layer.read_table(live_tables.VERSION_LOG)) == ["A", "B"]
