@@ -31,7 +31,7 @@ MAX_FOLDERS = 16
 
 _PARTITION_COLUMN = "part"
 
-# A task's rows are divided over several files, so tasks that read a large shuffle take more of it.
+# Compaction is there to make few, large files, so its tasks take more of a shuffle than usual.
 _LARGE_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
 
 
@@ -160,9 +160,8 @@ class Layer:
         rows = df.withColumn(_PARTITION_COLUMN, layout.partition()).drop(*layout.unstored)
         gathered = rows.hint("rebalance", _PARTITION_COLUMN) if gather else rows
         in_order = gathered.sortWithinPartitions(_PARTITION_COLUMN, *layout.order)
-        with default_settings(df.sparkSession, {} if gather else _LARGE_TASKS):
-            stored = in_order.withColumns(layout.extras())
-            stored.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        stored = in_order.withColumns(layout.extras())
+        stored.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
         written = folder.children(f"{_PARTITION_COLUMN}=*")
         partitions = {each.name.partition("=")[2]: (each.path,) for each in written}
         return Table(self.spark, rows.drop(_PARTITION_COLUMN).schema, partitions)

@@ -131,3 +131,14 @@ def test_gathering_splits_a_large_partition_without_any_setting(spark, layer):
     staged = layer.stage("large", large, Layout(lambda: F.expr("id DIV 1000000")), gather=True)
     counts = values(staged.read().groupBy(F.input_file_name()).count(), "count")
     assert sum(counts) == 150_000 and max(counts) <= 75_000
+
+
+def test_a_layout_does_not_merge_a_large_shuffle_into_one_task(spark, layer):
+    session = spark.newSession()
+    # Otherwise Spark keeps a task per core, and the outcome would depend on the machine.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    noise = F.concat(*(F.unhex(F.sha2(F.expr(f"id || '-{n}'"), 512)) for n in range(16)))
+    large = session.range(0, 150_000, 1, 8).withColumn("noise", noise).repartition("id")
+    staged = layer.stage("large", large, Layout(lambda: F.expr("id DIV 1000000")))
+    counts = values(staged.read().groupBy(F.input_file_name()).count(), "count")
+    assert sum(counts) == 150_000 and max(counts) <= 75_000
