nearby_duplicate_candidates: shuffle requests, not cell visits

Symptom: Linking nearby requests wrote 17 times its input to shuffles and read 20 times it back.
Evidence: On 23 MB of bronze, 507,000 points became 7.5 million cell visits before a 215 MB shuffle, joining up slices took 73 MB more, and the sort read silver's 83 MB shuffle twice.
Fix: Sort the stored points by large map tile and expand them to cells only inside the task that owns their slice; slices are shorter to match, and their number grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 583 s, shuffle 4.58 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.95 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 344 -> 252 MB; at 6 GB of input CPU 2917 -> 2441 s, shuffle 27.88 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 5.73 GB, longest task 54 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 647 -> 562 s, shuffle 4.47 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.93 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 252 MB.

@@ -5,6 +5,10 @@ is cut into cells so small that any two points in one cell are within the radius
 answer for R. No request in R's cell can come between the two, or it would be a later answer. So
 R is the first request after Q in some cell that Q's circle reaches. Each request therefore
 "visits" the fifteen or so cells that it reaches, and is compared with just one resident of each.
+
+The visits are never shuffled. The globe is also cut into much larger tiles, and a request is sent
+to each tile that its circle reaches, which is mostly just its own. A tile then has all that its
+residents need, and the visits are made there.
 """
 
 import math
@@ -14,15 +18,21 @@ from pyspark.sql import functions as F
 
 from requestlake.functions.dates import MICROS_PER_HOUR, epoch_micros
 from requestlake.functions.geo import EARTH_RADIUS_M, metres_to, on_globe
+from requestlake.operators.skew import spread_join
 from requestlake.schema import KEY
-from requestlake.storage.scratch import materialize
+from requestlake.storage.scratch import materialize, materialized
+
+# Requests are cut into slices of about this many, in order. A task sorts the visits of one slice,
+# some 300,000 rows, even if all requests have the same type, place and time.
+SLICE_ROWS = 20_000
 
-# Requests are cut into slices of this many, in order. No task sorts more than one slice of a cell,
-# even if all requests have the same type, place and time.
-SLICE_ROWS = 1 << 18
+# A tile's side, in cells. Wider tiles share fewer requests. But a slice may be handed one more
+# request for each cell of a tile, and these should stay few beside its own.
+_TILE_CELLS = 64
 
 _POINT = ("turn", KEY, "micros", "latitude", "longitude")
-_SLOT = ("sr_type", "cell", "slice")
+_TILE = ("sr_type", "tile")
+_SLOT = ("cell", *_TILE, "slice")
 
 
 def previous_nearby(requests: DataFrame, radius_m: float, hours: int) -> DataFrame:
@@ -31,12 +41,14 @@ def previous_nearby(requests: DataFrame, radius_m: float, hours: int) -> DataFra
     Requests are ordered by creation time, then number. The result has `sr_number`,
     `earlier_sr_number`, `distance_m` and `hours_apart` for those that have such a predecessor.
     """
-    grid = _Grid(radius_m)
-    points = _in_turn(requests.where(F.isnotnull("sr_type") & on_globe()), grid)
-    visits = _visits(points, grid)
+    grid, tiles = _Grid(radius_m), _Grid(radius_m, scale=_TILE_CELLS)
+    points, slices = _in_turn(requests.where(F.isnotnull("sr_type") & on_globe()), tiles)
+    home = F.when(F.col("tile") == tiles.home_cell(), grid.home_cell())
+    completed = points.unionByName(_residents_of_later_slices(points, home))
+    visits = _visits(completed.repartitionById(slices, "slice"), grid, home)
     latest_first = Window.partitionBy(*_SLOT).orderBy(F.desc("turn"))
     resident = F.when(F.col("at_home"), F.struct(*_POINT))
-    pairs = visits.unionByName(_residents_of_later_slices(points, visits)).withColumn(
+    pairs = visits.withColumn(
         "later",
         F.last(resident, ignorenulls=True).over(
             latest_first.rowsBetween(Window.unboundedPreceding, -1)
@@ -45,25 +57,26 @@ def previous_nearby(requests: DataFrame, radius_m: float, hours: int) -> DataFra
     wait = F.col("later.micros") - F.col("micros")
     close = pairs.where(wait <= hours * MICROS_PER_HOUR).select(
         f"later.{KEY}",
-        "turn",
+        "sr_type",
+        "micros",
         F.col(KEY).alias("earlier_sr_number"),
         metres_to("later").alias("distance_m"),
         (wait / MICROS_PER_HOUR).alias("hours_apart"),
     )
-    link = F.max(F.struct("turn", "earlier_sr_number", "distance_m", "hours_apart"))
+    link = F.max(F.struct("sr_type", "micros", "earlier_sr_number", "distance_m", "hours_apart"))
     links = close.where(F.col("distance_m") <= radius_m).groupBy(KEY).agg(link.alias("link"))
-    return links.select(KEY, "link.*").drop("turn")
+    return links.select(KEY, "link.*").drop("sr_type", "micros")
 
 
 class _Grid:
-    """Bands of latitude, each cut into cells whose diagonal is just under the radius.
+    """Bands of latitude, each cut into cells whose diagonal is just under `scale` times the radius.
 
     Bands have fewer cells towards the poles and wrap around at the 180th meridian.
     """
 
-    def __init__(self, radius_m: float):
+    def __init__(self, radius_m: float, scale: int = 1):
         radius = math.degrees(radius_m / EARTH_RADIUS_M)
-        self._side = radius / math.sqrt(2) * 0.999
+        self._side = radius / math.sqrt(2) * 0.999 * scale
         self._reach = radius * 1.001
 
     def home_cell(self) -> Column:
@@ -105,30 +118,46 @@ class _Grid:
         return F.shiftleft(band, 32) + F.pmod(step, width)
 
 
-def _in_turn(requests: DataFrame, grid: _Grid) -> DataFrame:
-    """Number the requests in order, by a distributed sort that is written so the numbers hold."""
+def _in_turn(requests: DataFrame, tiles: _Grid) -> tuple[DataFrame, int]:
+    """The requests that reach each `tile`, with their `turn` and `slice`, and the count of slices.
+
+    The distributed sort is written so that the numbers hold. Its input is written too, as it is
+    read three times: to count it, to find the borders of the slices, and to sort it.
+    """
+    spark = requests.sparkSession
     points = requests.select(
         "sr_type", epoch_micros("created_date").alias("micros"), KEY, "latitude", "longitude"
     )
-    numbered = points.orderBy("sr_type", "micros", KEY).withColumns(
-        {"turn": F.monotonically_increasing_id(), "home": grid.home_cell()}
-    )
-    return materialize(numbered)
+    tiled = tiles.with_reached_cells(points).withColumnRenamed("cell", "tile")
+    order = (*_TILE, "micros", KEY)
+    numbers = {"turn": F.monotonically_increasing_id(), "slice": F.spark_partition_id()}
+    cores = spark.sparkContext.defaultParallelism
+    with materialized(tiled, spark) as stored:
+        slices = max(2 * cores, math.ceil(stored.count() / SLICE_ROWS))
+        in_order = stored.repartitionByRange(slices, *order).sortWithinPartitions(*order)
+        return materialize(in_order.withColumns(numbers)), slices
 
 
-def _visits(points: DataFrame, grid: _Grid) -> DataFrame:
-    return grid.with_reached_cells(points).selectExpr(
-        "sr_type", "cell", f"turn DIV {SLICE_ROWS} AS slice", "cell = home AS at_home", *_POINT
-    )
+def _visits(points: DataFrame, grid: _Grid, home: Column) -> DataFrame:
+    visits = grid.with_reached_cells(points.withColumn("home", home))
+    return visits.selectExpr(*_SLOT, "cell = home AS at_home", *_POINT)
+
 
+def _residents_of_later_slices(points: DataFrame, home: Column) -> DataFrame:
+    """For each slice of a tile, a copy of each cell's first resident after that slice.
 
-def _residents_of_later_slices(points: DataFrame, visits: DataFrame) -> DataFrame:
-    """For each visited slice of a cell, a copy of the cell's first resident after that slice."""
-    slots = visits.groupBy(*_SLOT).agg(F.expr("min(turn) FILTER (WHERE at_home) AS first_turn"))
-    later_slices = (
-        Window.partitionBy("sr_type", "cell")
-        .orderBy(F.desc("slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    At most one tile is cut where a slice ends. Their list is written so that its size is known.
+    """
+    spans = points.groupBy(*_TILE).agg(F.min("slice").alias("start"), F.max("slice").alias("end"))
+    cut_tiles = materialize(spans.where("start < end").drop("end"))
+    firsts = (
+        spread_join(points, cut_tiles, _TILE, "inner")
+        .withColumn("cell", home)
+        .where("cell IS NOT NULL AND slice > start")
+        .groupBy(*_SLOT, "start")
+        .agg(F.min(F.struct(*_POINT)).alias("first"))
+    )
+    previous = F.lag("slice").over(Window.partitionBy("cell", *_TILE).orderBy("slice"))
+    return firsts.withColumn("since", F.coalesce(previous, "start")).selectExpr(
+        *_TILE, "first.*", "explode(sequence(since, slice - 1)) AS slice"
     )
-    wanted = slots.select(*_SLOT, F.min("first_turn").over(later_slices).alias("turn"))
-    return wanted.join(points.select(*_POINT), "turn").withColumn("at_home", F.lit(True))

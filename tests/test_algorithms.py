@@ -134,3 +134,44 @@ def test_previous_nearby_is_exact_in_crowds_at_the_poles_and_across_the_date_lin
 def test_previous_nearby_is_exact_across_slices(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(proximity, "SLICE_ROWS", 16)
     _check_previous_nearby(spark)
+
+
+def _links(spark, requests):
+    timed = [
+        (key, kind, None if hour is None else START + timedelta(hours=hour), *point)
+        for key, kind, hour, *point in requests
+    ]
+    columns = "sr_number string, sr_type string, created_date timestamp_ntz"
+    df = small_frame(spark, timed, f"{columns}, latitude double, longitude double")
+    return rows(proximity.previous_nearby(df, radius_m=100, hours=72))
+
+
+@pytest.mark.parametrize("slice_rows", [2, proximity.SLICE_ROWS])
+def test_previous_nearby_with_nulls_and_repeated_numbers(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(proximity, "SLICE_ROWS", slice_rows)
+    requests = [
+        ("untimed", "a", None, 0, 0),
+        ("", "a", 0, 0, 0),
+        (None, "a", 1, 0, 0),
+        ("twice", "a", 2, 0, 0),
+        ("twice", "a", 2, 0, 0),
+        ("retyped", "a", 9, 0, 0),
+        (None, "b", 0, 0, 0),
+        ("retyped", "b", 3, 0, 0),
+    ]
+    for kind, latitude in [(None, 0), ("a", None), ("a", 91), ("a", math.nan)]:
+        requests += [("unfit", kind, 4, latitude, 0), ("unfit too", kind, 5, latitude, 0)]
+    assert _links(spark, requests) == [
+        (None, "", 0, 1),
+        ("retyped", None, 0, 3),
+        ("twice", "twice", 0, 0),
+    ]
+    assert _links(spark, []) == []
+
+
+def test_previous_nearby_reaches_over_the_slices_of_a_crowd_next_door(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "SLICE_ROWS", 16)
+    crowd = [(f"R{n:03d}", "a", 1, 38.362, -41.25) for n in range(200)]
+    quiet = [("first", "a", 0, 38.36, -41.25), ("last", "a", 72, 38.36, -41.25)]
+    chain = [(f"R{n:03d}", f"R{n - 1:03d}", 0, 0) for n in range(1, 200)]
+    assert _links(spark, crowd + quiet) == [*chain, ("last", "first", 0, 72)]

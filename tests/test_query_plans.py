@@ -1,7 +1,7 @@
 """The properties of physical plans that keep the jobs fast on large tables."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.fs
@@ -12,7 +12,7 @@ from requestlake.catalog import all_queries
 from requestlake.functions.geo import on_globe
 from requestlake.operators.merge import upsert_latest
 from requestlake.operators.sizes import fits_broadcast
-from requestlake.reports import activity, gold
+from requestlake.reports import activity, gold, repeats
 from requestlake.schema import COORDINATE_FIELDS, TIME_FIELDS
 from requestlake.session import small_frame
 from requestlake.sources.bodies import records_of
@@ -41,6 +41,23 @@ def shuffles(plan):
     return len(re.findall(r"- Exchange ", plan))
 
 
+def shuffled_rows(df):
+    """The rows that all shuffles of the DataFrame's plan write together."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        below = sum(written(node.children().apply(n)) for n in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def test_silver_takes_one_shuffle_and_combines_a_keys_rows_before_it(spark, folder):
     plan = plan_of(dataset.silver(spark, folder))
     assert (scans(plan), shuffles(plan)) == (1, 1)
@@ -134,3 +151,14 @@ def test_rankings_are_cut_before_the_shuffle(spark, folder, name):
 @pytest.mark.parametrize("name", ["resolution_rate", "request_status_history", "geo_points_sample"])
 def test_an_input_that_is_used_twice_is_shuffled_once(spark, folder, name):
     assert "ReusedExchange" in plan_of(all_queries()[name](spark, folder))
+
+
+def test_a_request_is_not_shuffled_once_for_every_cell_around_it(spark):
+    start = datetime(2025, 4, 1)
+    requests = [
+        (f"R{n}", f"Type {n % 500}", start + timedelta(minutes=n), 38 + n / 1e6, -41.25)
+        for n in range(2000)
+    ]
+    columns = "sr_number string, sr_type string, created_date timestamp_ntz"
+    located = small_frame(spark, requests, f"{columns}, latitude double, longitude double")
+    assert shuffled_rows(repeats.nearby_duplicate_candidates(located)) < 3 * len(requests)
