merge_outcomes_by_day: shuffle each record once

Symptom: Auditing the daily merges wrote and read 9 times the archive's size in shuffles.
Evidence: On a 33 MB archive all 21 fields crossed two shuffles, 146 MB by request and day and then 153 MB by request, with almost no rows removed in between.
Fix: Partition by request once and use that both to pick each day's record and to compare it with the previous one; busy requests are still cut down to a row per day first. overwritten_fields shares the change.
Effect: at 1 GB of input CPU 347 -> 291 s, shuffle 3.05 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.68 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 436 -> 218 MB; at 6 GB of input CPU 1394 -> 967 s, shuffle 18.74 -> 8.52 GB, spill 6.46 -> 0.00 GB, read 1.94 -> 4.11 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 973 -> 143 MB; with hot keys, at 1 GB of input CPU 299 -> 292 s, shuffle 2.54 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.66 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -15,6 +15,9 @@ from requestlake.operators.sizes import fits_broadcast
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
+# Where whole records are sorted by key, a key is set apart much sooner: from about this many rows.
+BUSY_KEY_ROWS = 1_000
+
 # The share of rows that is looked at to spot hot keys. It affects speed, never a result.
 PROBE_SHARE = 0.01
 
@@ -37,6 +40,17 @@ def is_hot(keys: Sequence[str], hot: list[int]) -> Column:
     return F.xxhash64(*keys).isin(hot)
 
 
+def split_busy_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, which are safe to partition by key, and those of busy keys.
+
+    Every row is in one of the two, with all others of its key. The busy keys are found at once, by
+    a pass over the keys of `df`, and each part then reads `df` again.
+    """
+    probe = df.select(F.xxhash64(*keys).alias("key")).sample(PROBE_SHARE, seed=0)
+    busy = is_hot(keys, _heaviest(probe.groupBy("key").count(), BUSY_KEY_ROWS * PROBE_SHARE))
+    return df.where(~busy), df.where(busy)
+
+
 def spread_join(
     facts: DataFrame,
     lookup: DataFrame,

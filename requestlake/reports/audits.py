@@ -8,6 +8,7 @@ from requestlake.functions.parsing import parse_timestamp
 from requestlake.functions.ratios import percentage
 from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import count_by
+from requestlake.operators.skew import split_busy_keys
 from requestlake.operators.versions import is_older, latest_per_key, newest_records
 from requestlake.schema import (
     FINISHED_STATUSES,
@@ -170,10 +171,15 @@ def lifecycle_anomalies(silver: DataFrame) -> DataFrame:
 def _merged_records(archive: DataFrame) -> DataFrame:
     """Per request and batch: the rows `delivered`, the `record` merged, and the `previous` one.
 
-    A request has one row per day by the time it is sorted, however often it was delivered.
+    One shuffle by request serves both to choose each day's record and to line up the days. A busy
+    request is first cut down to one row per day, however often it was delivered.
     """
-    records = archive.select(*RECORD_FIELDS, "extract_date")
-    survivors = latest_per_key(records, [KEY, "extract_date"], delivered=F.count("*"))
+    per_day = [KEY, "extract_date"]
+    ordinary, busy = split_busy_keys(archive.select(*RECORD_FIELDS, "extract_date"), [KEY])
+    records = ordinary.withColumn("weight", F.lit(1)).unionByName(
+        latest_per_key(busy, per_day, weight=F.count("*"))
+    )
+    survivors = latest_per_key(records.repartition(KEY), per_day, delivered=F.sum("weight"))
     return survivors.withColumn("record", F.struct(*RECORD_FIELDS)).withColumn(
         "previous", F.lag("record").over(Window.partitionBy(KEY).orderBy("extract_date"))
     )

@@ -50,6 +50,7 @@ def lake(spark, tmp_path) -> Lake:
 def as_if_large(spark, monkeypatch):
     """Treat small inputs as large: nothing is broadcast, and hot keys are split."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "PROBE_SHARE", 1.0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

@@ -12,8 +12,8 @@ from requestlake.catalog import all_queries
 from requestlake.functions.geo import on_globe
 from requestlake.operators.merge import upsert_latest
 from requestlake.operators.sizes import fits_broadcast
-from requestlake.reports import activity, gold, repeats
-from requestlake.schema import COORDINATE_FIELDS, TIME_FIELDS
+from requestlake.reports import activity, audits, gold, repeats
+from requestlake.schema import ARCHIVE_SCHEMA, COORDINATE_FIELDS, TIME_FIELDS
 from requestlake.session import small_frame
 from requestlake.sources.bodies import records_of
 from requestlake.sources.paged import Extract
@@ -162,3 +162,11 @@ def test_a_request_is_not_shuffled_once_for_every_cell_around_it(spark):
     columns = "sr_number string, sr_type string, created_date timestamp_ntz"
     located = small_frame(spark, requests, f"{columns}, latitude double, longitude double")
     assert shuffled_rows(repeats.nearby_duplicate_candidates(located)) < 3 * len(requests)
+
+
+def test_merge_outcomes_shuffle_a_record_once_and_combine_a_busy_request_first(spark):
+    days = [DAY - timedelta(days=n) for n in range(4)]
+    ordinary = [record(f"R{n}", extract_date=day) for n in range(500) for day in days]
+    busy = [record("busy", str(n), extract_date=day) for n in range(1000) for day in days]
+    outcomes = audits.merge_outcomes_by_day(frame(spark, ordinary + busy, ARCHIVE_SCHEMA))
+    assert shuffled_rows(outcomes) < 1.5 * len(ordinary)

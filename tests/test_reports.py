@@ -109,6 +109,32 @@ def test_merges_are_compared_field_by_field(spark):
     assert rows(overwritten) == [("city", 1, 1, 0), ("ward", 0, 0, 1)]
 
 
+@pytest.mark.parametrize("flooding", [[], ["A"], [None, ""]])
+def test_merge_outcomes_with_nulls_and_repeats_are_the_same_for_busy_requests(spark, flooding):
+    batches = [
+        [record("A", "2"), record("A", "1"), record("", None), record(None), record(None, None)],
+        [record("A", "2"), record("A", "2"), record("", None), record(None)],
+        [record("A", "2"), record("A", "2", parent_sr_number=""), record("", ""), record(None)],
+        [record("A", "10"), record("", None), record(None)],
+    ]
+    flood = [{"sr_number": key} for key in flooding] * 1000
+    archive = [
+        fields | {"extract_date": date(2025, 5, day)}
+        for day, batch in enumerate(batches, start=1)
+        for fields in batch + flood
+    ]
+    assert rows(audits.merge_outcomes_by_day(frame(spark, archive, ARCHIVE_SCHEMA))) == [
+        (date(2025, 5, 1), 5 + len(flood), 2 + len(flood), 3, 0, 0, 0),
+        (date(2025, 5, 2), 4 + len(flood), 1 + len(flood), 1, 0, 2, 0),
+        (date(2025, 5, 3), 4 + len(flood), 1 + len(flood), 1, 2, 0, 0),
+        (date(2025, 5, 4), 3 + len(flood), len(flood), 1, 0, 0, 2),
+    ]
+
+
+def test_an_empty_archive_has_no_merge_outcomes(spark):
+    assert rows(audits.merge_outcomes_by_day(frame(spark, [], ARCHIVE_SCHEMA))) == []
+
+
 def test_variants_point_to_the_commonest_spelling(spark):
     wards = [{"ward": ward} for ward in ("7", "7", "07", "70", "0", "")]
     statuses = [{"status": status} for status in ("On Hold", " ON  HOLD")]
