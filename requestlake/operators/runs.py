status_transitions: shuffle an ordinary request once

Symptom: Counting moves between statuses wrote 3 times the archive's size to shuffles and read nearly 4 times it back.
Evidence: On a 33 MB archive every request crossed four shuffles of 49, 23, 17 and 11 MB, the second read twice, although only busy requests need their timeline cut into slices.
Fix: Partition ordinary requests by number once, carrying only the fields that can decide the status, and find their versions, runs and moves in place; busy requests keep the sliced path.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 362 -> 271 s, shuffle 1.03 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.25 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 671 -> 244 MB; at 6 GB of input CPU 1259 -> 701 s, shuffle 6.30 -> 2.10 GB, spill 0.04 -> 0.00 GB, read 0.97 -> 1.52 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 1242 -> 470 MB; with hot keys, at 1 GB of input CPU 362 -> 286 s, shuffle 0.97 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.24 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 503 -> 193 MB.

@@ -10,24 +10,29 @@ from requestlake.functions.dates import MICROS_PER_HOUR, epoch_micros
 _SLICE_MICROS = MICROS_PER_HOUR // 6
 
 
-def value_runs(timeline: DataFrame, key: str, time: str, value: str) -> DataFrame:
+def value_runs(
+    timeline: DataFrame, key: str, time: str, value: str, whole: bool = False
+) -> DataFrame:
     """One row per unbroken run of equal values, null included, in each key's timeline.
 
     A key may have only one row per time. The result has the key, the value, `valid_from`, the
     run's number of `versions`, and the next run's start and value as `valid_to` and `next_value`.
 
     Runs are first found within ten-minute slices. Only the first and last run of a slice can
-    continue in another, so only those two meet the rest of their key's timeline.
+    continue in another, so only those two meet the rest of their key's timeline. Timelines that are
+    known to be short can be taken `whole`, as one slice each, which leaves nothing to join up.
     """
     sliced = timeline.select(
         key,
         value,
         F.col(time).alias("valid_from"),
-        _slice_of(time, _SLICE_MICROS).alias("slice"),
+        (F.lit(0) if whole else _slice_of(time, _SLICE_MICROS)).alias("slice"),
     )
     pieces = _runs_within_slices(sliced, key, value)
-    enclosed = F.expr("place > 1 AND valid_to IS NOT NULL")
     columns = [key, value, "valid_from", "valid_to", "next_value", "versions"]
+    if whole:
+        return pieces.select(*columns)
+    enclosed = F.expr("place > 1 AND valid_to IS NOT NULL")
     joined = _join_across_slices(pieces.where(~enclosed), key, value)
     return pieces.where(enclosed).select(*columns).union(joined.select(*columns))
 

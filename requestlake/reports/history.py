@@ -1,5 +1,7 @@
 """What happened to requests over time. Bronze overwrites this, so it is read from the archive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,16 +12,29 @@ from requestlake.operators.cleaning import parse_fields
 from requestlake.operators.filters import require_fields
 from requestlake.operators.ranking import share_of_total
 from requestlake.operators.runs import value_runs
+from requestlake.operators.skew import split_busy_keys
 from requestlake.operators.versions import latest_per_key, newest_row
 from requestlake.schema import FINISHED_STATUSES, KEY, OPEN_STATUS, VERSION, fields_through
 
 _FIELDS = fields_through(VERSION)
 
+# Versions that tie are compared field by field, so no field after the status can decide it.
+_STATUS_FIELDS = (*_FIELDS[: _FIELDS.index("status") + 1], VERSION)
+
 
-def versions(archive: DataFrame) -> DataFrame:
-    """One row per request and readable `modified` time, however often and late it was delivered."""
-    timed = parse_fields(archive.select(*_FIELDS), [VERSION]).withColumnRenamed(VERSION, "modified")
-    return latest_per_key(require_fields(timed, [KEY, "modified"]), [KEY, "modified"], version=[])
+def versions(
+    archive: DataFrame, fields: Sequence[str] = _FIELDS, by_request: bool = False
+) -> DataFrame:
+    """One row per request and readable `modified` time, however often and late it was delivered.
+
+    With `by_request` they are partitioned by request, which spares later steps a shuffle. That is
+    only for an archive without busy requests.
+    """
+    timed = parse_fields(archive.select(*fields), [VERSION]).withColumnRenamed(VERSION, "modified")
+    readable = require_fields(timed, [KEY, "modified"])
+    if by_request:
+        readable = readable.repartition(KEY)
+    return latest_per_key(readable, [KEY, "modified"], version=[])
 
 
 def request_status_history(archive: DataFrame) -> DataFrame:
@@ -29,15 +44,28 @@ def request_status_history(archive: DataFrame) -> DataFrame:
 
 
 def status_transitions(archive: DataFrame) -> DataFrame:
-    """How often requests moved from one status to another, and after how many hours on average."""
-    moves = require_fields(_status_periods(archive), ["valid_to"]).withColumnsRenamed(
-        {"status": "from_status", "next_value": "to_status"}
+    """How often requests moved from one status to another, and after how many hours on average.
+
+    An ordinary request is shuffled once, and counted by its first move of each kind. A busy one is
+    spread over many tasks, so its moves of each kind are summed up instead.
+    """
+    kind = ("from_status", "to_status")
+    ordinary, busy = split_busy_keys(archive, [KEY])
+    place = F.row_number().over(Window.partitionBy(KEY, *kind).orderBy("valid_from"))
+    single = _status_moves(ordinary, by_request=True).select(
+        *kind, "wait", F.lit(1).alias("moves"), (place == 1).alias("is_first")
     )
-    wait = (epoch_micros("valid_to") - epoch_micros("valid_from")).cast("decimal(20,0)")
-    return moves.groupBy("from_status", "to_status").agg(
-        F.count("*").alias("transitions"),
-        F.count_distinct(KEY).alias("requests"),
-        (F.sum(wait).cast("double") / F.count("*") / MICROS_PER_HOUR).alias("avg_wait_hours"),
+    summed = (
+        _status_moves(busy)
+        .groupBy(KEY, *kind)
+        .agg(F.sum("wait").alias("wait"), F.count("*").alias("moves"))
+        .select(*kind, "wait", "moves", F.lit(True).alias("is_first"))
+    )
+    moves = single.unionByName(summed)
+    return moves.groupBy(*kind).agg(
+        F.sum("moves").alias("transitions"),
+        F.count_if("is_first").alias("requests"),
+        (F.sum("wait").cast("double") / F.sum("moves") / MICROS_PER_HOUR).alias("avg_wait_hours"),
     )
 
 
@@ -118,8 +146,18 @@ def status_snapshots_by_day(archive: DataFrame) -> DataFrame:
     return share_of_total(snapshots, "request_count", within=["extract_date"])
 
 
-def _status_periods(archive: DataFrame) -> DataFrame:
-    return value_runs(versions(archive), KEY, "modified", "status")
+def _status_periods(archive: DataFrame, by_request: bool = False) -> DataFrame:
+    timeline = versions(archive, _STATUS_FIELDS, by_request)
+    return value_runs(timeline, KEY, "modified", "status", whole=by_request)
+
+
+def _status_moves(archive: DataFrame, by_request: bool = False) -> DataFrame:
+    """Each move of a request between two statuses, with the `wait` before it in microseconds."""
+    ended = require_fields(_status_periods(archive, by_request), ["valid_to"])
+    wait = (epoch_micros("valid_to") - epoch_micros("valid_from")).cast("decimal(20,0)")
+    return ended.withColumn("wait", wait).withColumnsRenamed(
+        {"status": "from_status", "next_value": "to_status"}
+    )
 
 
 def _statuses_as_known(archive: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from requestlake.catalog import all_queries
 from requestlake.functions.geo import on_globe
 from requestlake.operators.merge import upsert_latest
 from requestlake.operators.sizes import fits_broadcast
-from requestlake.reports import activity, audits, gold, repeats
+from requestlake.reports import activity, audits, gold, history, repeats
 from requestlake.schema import ARCHIVE_SCHEMA, COORDINATE_FIELDS, TIME_FIELDS
 from requestlake.session import small_frame
 from requestlake.sources.bodies import records_of
@@ -170,3 +170,19 @@ def test_merge_outcomes_shuffle_a_record_once_and_combine_a_busy_request_first(s
     busy = [record("busy", str(n), extract_date=day) for n in range(1000) for day in days]
     outcomes = audits.merge_outcomes_by_day(frame(spark, ordinary + busy, ARCHIVE_SCHEMA))
     assert shuffled_rows(outcomes) < 1.5 * len(ordinary)
+
+
+def test_status_transitions_shuffle_an_ordinary_request_once(spark):
+    records = [
+        record(f"R{n}", f"2025-04-0{day}", status=status)
+        for n in range(500)
+        for day, status in enumerate(["Open", "Held", "Open", "Completed"], start=1)
+    ]
+    transitions = history.status_transitions(frame(spark, records, ARCHIVE_SCHEMA))
+    assert shuffled_rows(transitions) < 1.5 * len(records)
+
+
+def test_status_transitions_slice_a_busy_request_and_skip_later_fields(spark, as_if_large, folder):
+    plan = plan_of(all_queries()["status_transitions"](spark, folder))
+    assert re.search(r"Exchange hashpartitioning\(sr_number#\d+, slice", plan)
+    assert "created_date" not in plan

@@ -89,6 +89,34 @@ def test_a_late_version_changes_history_but_no_snapshot(spark):
     ]
 
 
+@pytest.mark.parametrize("flooding", [[], ["A"], [None, ""]])
+def test_transitions_with_nulls_and_ties_are_the_same_for_busy_requests(spark, flooding):
+    saved = [
+        ("2025-04-01", {"status": "Open"}),
+        ("2025-04-02", {"status": "Open"}),
+        ("2025-04-03", {"sr_type": "Tree"}),
+        ("2025-04-03 00:00:00", {"sr_type": "Road", "status": "Lost by its type"}),
+        ("2025-04-04", {"status": "Open"}),
+        ("2025-04-04", {"status": "Lost by its status", "origin": "Web"}),
+        ("2025-04-05", {}),
+        ("2025-04-05", {}),
+        ("2025-04-06", {"status": ""}),
+        ("soon", {"status": "Unreadable"}),
+        (None, {"status": "Untimed"}),
+    ]
+    records = [record(key, time, **fields) for key in ("A", "", None) for time, fields in saved]
+    records += [record(key, "2025-04-01", status="Open") for key in flooding] * 4000
+    assert rows(history.status_transitions(frame(spark, records, ARCHIVE_SCHEMA))) == [
+        (None, "", 2, 2, 24),
+        (None, "Open", 2, 2, 24),
+        ("Open", None, 4, 2, 36),
+    ]
+
+
+def test_an_empty_archive_has_no_transitions(spark):
+    assert rows(history.status_transitions(frame(spark, [], ARCHIVE_SCHEMA))) == []
+
+
 def test_a_request_is_late_by_the_standard_of_its_own_type(spark):
     old = {"created_date": "2025-04-20"}
     closed = [{"closed_date": "2025-04-29"}, {"sr_type": "Tree", "closed_date": "2025-04-30"}]
